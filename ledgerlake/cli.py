@@ -1,0 +1,112 @@
+"""Run the bank's jobs and look into its warehouse."""
+
+import argparse
+import logging
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+
+from ledgerlake.plans.bank import inventory, layers
+from ledgerlake.plans.bank.batch_job import RETRY_PAUSE_SECONDS, run_batch_job
+from ledgerlake.plans.bank.diagnostics import diagnose
+from ledgerlake.plans.bank.stream_job import run_stream_job
+from ledgerlake.session import build_session
+from ledgerlake.steps import headline
+from ledgerlake.tables.history import SAFE_RETENTION, describe_history
+from ledgerlake.tables.table import utc_now
+from ledgerlake.tables.upkeep import UpkeepPolicy
+from ledgerlake.tables.warehouse import LAYERS, Warehouse
+
+logger = logging.getLogger("ledgerlake")
+
+
+def _landing(options: argparse.Namespace) -> layers.Landing:
+    return layers.Landing(options.landing, options.plain, options.multiline)
+
+
+def _batch(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+    """Load the CSV folders by key, build silver and gold, and run the diagnostics."""
+    diagnosis = run_batch_job(warehouse, _landing(options), options.as_of, options.retry_pause)
+    return [inventory.layer_inventory(warehouse), diagnosis.to_frame(warehouse.spark)]
+
+
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+    """Stream the new CSV files into bronze and silver under quality rules, and refresh gold."""
+    run_stream_job(warehouse, _landing(options), options.as_of)
+    return [inventory.layer_inventory(warehouse), inventory.rule_report(warehouse)]
+
+
+def _diagnose(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+    """Check the stored layers without changing them."""
+    layers.publish_all(warehouse)
+    return [diagnose(warehouse, options.as_of).to_frame(warehouse.spark)]
+
+
+def _maintain(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+    """Recluster, compact, analyze and purge the tables that need it."""
+    return [layers.maintain_layers(warehouse, utc_now(), UpkeepPolicy(retention=options.retain))]
+
+
+def _history(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+    """List the latest commits of a table."""
+    return [describe_history(warehouse.table(options.layer, options.table), options.rows)]
+
+
+def _restore(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+    """Commit an earlier version of a table as its newest."""
+    warehouse.table(options.layer, options.table).restore(options.version)
+    layers.publish_all(warehouse)
+    return _history(warehouse, options)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+    """Run a SQL statement; tables have names like gold.customer_lifetime_value."""
+    layers.publish_all(warehouse)
+    return [warehouse.spark.sql(options.statement)]
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for run in (_batch, _stream, _diagnose, _maintain, _history, _restore, _sql):
+        command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        option = command.add_argument
+        option("--warehouse", required=True, help="folder of the stored layers")
+        option("--prefix", default="", help="put before the schema names, such as dev_")
+        option("--rows", type=int, default=100, help="rows to print per report")
+        if run in (_batch, _stream):
+            option("--landing", required=True, help="folder with a CSV subfolder per entity")
+            option("--plain", action="store_true", help="files lack landed_at and record_no")
+            option("--multiline", action="store_true", help="values may contain line breaks")
+        if run in (_batch, _stream, _diagnose):
+            option("--as-of", type=date.fromisoformat, default=utc_now().date(), metavar="DATE")
+        if run is _batch:
+            option("--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, metavar="SECONDS")
+        if run is _maintain:
+            option("--retain", type=_hours, default=SAFE_RETENTION, metavar="HOURS")
+        if run in (_history, _restore):
+            option("layer", choices=LAYERS)
+            option("table")
+        if run is _restore:
+            option("version", type=int)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
+    warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
+    try:
+        for report in options.run(warehouse, options):
+            report.show(options.rows, truncate=False)
+    except RuntimeError as error:
+        logger.error("%s", headline(error))
+        return 1
+    return 0

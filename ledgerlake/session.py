@@ -15,11 +15,22 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On a local disk Hadoop starts a process for every checksum file and every checkpoint rename.
+_LOCAL_DISK_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     app_name: str = "ledgerlake", settings: Mapping[str, str] | None = None
@@ -33,6 +44,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """Session on this machine alone, with partition counts that fit its cores."""
     return build_session(
         settings={
+            **_LOCAL_DISK_SETTINGS,
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.driver.host": "127.0.0.1",
