@@ -3,32 +3,48 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The variant types that each column type accepts. `"12"` and `12.0` are not integers.
-_ACCEPTED_TYPES = {
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-    "string": "^STRING",
+# The JSON type behind each of Spark's variant types. `"12"` and `12.0` are not integers.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
 }
 
 
 def parse_object(payload: Column | str) -> Column:
-    """Parse a payload once, for `is_object` and `typed_field`.
+    """A payload as a variant for `typed_field`; null unless it is exactly one valid JSON object.
 
     Spark stops reading after the first JSON value and would accept anything behind it. Inside an
     array, followed by its own hash, the payload has to parse to its very end.
     """
-    closing = F.xxhash64(payload).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), closing, F.lit("]")))
+    digest = F.xxhash64(payload)
+    wrapped = F.concat(F.lit("["), payload, F.lit(","), digest.cast("string"), F.lit("]"))
 
+    def if_complete(items: Column) -> Column:
+        is_complete = F.try_variant_get(items, "$[1]", "bigint") == digest
+        return F.when(is_complete, F.try_variant_get(items, "$[0]", "variant"))
 
-def is_object(payload: str, parsed: str) -> Column:
-    """True if the payload is exactly one valid JSON object, otherwise false."""
-    complete = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(payload))
-    return complete & F.col(payload).rlike(r"\A\s*\{")
+    # As the element of an array, the payload is parsed once however often the check refers to it.
+    checked = F.get(F.transform(F.array(F.try_parse_json(wrapped)), if_complete), 0)
+    return F.when(F.regexp_like(payload, F.lit(r"\A\s*\{")), checked)
 
 
-def typed_field(parsed: str, path: str, data_type: str) -> Column:
+def typed_field(document: Column | str, path: str, data_type: str) -> Column:
     """The `bigint`, `double` or `string` at a dotted, case-sensitive path, or null."""
-    value = F.try_variant_get(parsed, f"$[0].{path}", "variant")
-    fits = F.schema_of_variant(value).rlike(_ACCEPTED_TYPES[data_type])
-    return F.when(fits, value.try_cast(data_type))
+    value = F.try_variant_get(document, f"$.{path}", "variant")
+    found = F.schema_of_variant(value)
+    if data_type == "double":
+        return F.when(found.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(data_type))
+    return F.when(found == data_type.upper(), value.try_cast(data_type))
+
+
+def json_type(value: Column | str) -> Column:
+    """The JSON type of a variant, with `integer` for whole numbers within 64 bits."""
+    variant_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return names[variant_type]

@@ -42,3 +42,8 @@ def folder_name(value: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A column name as an identifier, safe for dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

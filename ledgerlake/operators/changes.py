@@ -119,10 +119,14 @@ def history(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     return periods.where(~F.col(DELETED)).select(*feed.keys, START_AT, END_AT, *feed.values)
 
 
+def valid_since(versions: DataFrame, moment: datetime | int) -> DataFrame:
+    """A history cut to a retention: the rows that reads of `moment` or later can still return."""
+    return versions.where(F.isnull(END_AT) | (F.col(END_AT) > F.lit(moment)))
+
+
 def valid_at(versions: DataFrame, moment: datetime | int) -> DataFrame:
     """The rows of a history that were valid at `moment`."""
-    ended = holds(F.col(END_AT) <= F.lit(moment))
-    return versions.where((F.col(START_AT) <= F.lit(moment)) & ~ended)
+    return valid_since(versions, moment).where(F.col(START_AT) <= F.lit(moment))
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

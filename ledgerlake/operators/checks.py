@@ -1,6 +1,6 @@
-"""Health checks. Each scans its input once and returns a few rows of counts, never row values."""
+"""Health checks. Each scans its input once and returns counts, never personal values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,7 @@ def control_figures(rows: DataFrame, amount: Column | str | None = None) -> Data
 
 
 def layer_parity(row_counts: DataFrame) -> DataFrame:
-    """Set the `row_count` of each `entity` and `layer` side by side, and name the first mismatch."""
+    """Set the `row_count` of each `entity` and `layer` side by side; name the first mismatch."""
     layers = [
         F.max(F.when(F.col("layer") == layer, F.col("row_count"))).alias(layer)
         for layer in ("bronze", "silver", "gold")
@@ -69,15 +69,16 @@ def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*map(counts, columns)).alias("counts")).select(F.inline("counts"))
 
 
-def orphan_counts(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Count the children whose `key` is null or belongs to no parent.
-
-    Children are counted per key before the join, so a parent with many children costs one row.
-    """
+def _children_per_key(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Children are counted before the join, so a parent with many of them costs one row."""
     known = parents.select(key).distinct().withColumn("_known", F.lit(True))
-    per_key = children.groupBy(key).count().join(known, key, "left")
+    return children.groupBy(key).count().join(known, key, "left")
+
+
+def orphan_counts(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Count the children whose `key` is null or belongs to no parent."""
     is_orphan = F.isnull("_known")
-    return per_key.agg(
+    return _children_per_key(children, parents, key).agg(
         _rows_where(F.lit(True)).alias("child_rows"),
         _rows_where(is_orphan).alias("orphan_count"),
         _rows_where(F.isnull(key)).alias("null_references"),
@@ -85,6 +86,12 @@ def orphan_counts(children: DataFrame, parents: DataFrame, key: str) -> DataFram
     )
 
 
+def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Each `parent_id` that children refer to but no parent has, with its `orphan_count`."""
+    unknown = _children_per_key(children.dropna(subset=[key]), parents, key).where("_known IS NULL")
+    return unknown.select(F.col(key).alias("parent_id"), F.col("count").alias("orphan_count"))
+
+
 def unmasked_values(rows: DataFrame) -> DataFrame:
     """Count the `ssn`, `email` and `phone` values that lack their mask. Nulls are not leaks."""
     leaks = {kind: F.count_if(is_unmasked(kind, kind)) for kind in PERSONAL_COLUMNS}
@@ -96,13 +103,23 @@ def unmasked_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def text_quality(rows: DataFrame, column: str) -> DataFrame:
-    """Count the padded, the missing and the distinct values of a text column."""
-    text = F.col(column)
+def text_quality(
+    rows: DataFrame, column: str, forms: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """Count the padded, the missing and the distinct values of a text column in each `form`.
+
+    The forms, such as raw and cleaned, are applied to the distinct values and not to every row.
+    """
+
+    def counts(form: str) -> Column:
+        text = forms[form](column)
+        return F.struct(
+            F.lit(form).alias("form"),
+            _rows_where(text != F.trim(text)).alias("dirty_whitespace"),
+            _rows_where(text.isNull() | (text == "")).alias("null_or_empty"),
+            F.count_distinct(text).alias("unique_values"),
+            _rows_where(F.lit(True)).alias("total_rows"),
+        )
+
     per_value = rows.groupBy(column).count()
-    return per_value.agg(
-        _rows_where(text != F.trim(text)).alias("dirty_whitespace"),
-        _rows_where(text.isNull() | (text == "")).alias("null_or_empty"),
-        F.count(text).alias("unique_values"),
-        _rows_where(F.lit(True)).alias("total_rows"),
-    )
+    return per_value.agg(F.array(*map(counts, forms)).alias("counts")).select(F.inline("counts"))

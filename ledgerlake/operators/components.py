@@ -19,7 +19,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    moved = lookup(edges, least.withColumnRenamed("node", "other"), ["other"])
+    moved = lookup(edges, least.withColumnRenamed("node", "other"), ["other"], row_id="node")
     return moved.select("node", F.coalesce("least", "other").alias("other"))
 
 
@@ -27,7 +27,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("other").alias("least"))
     node = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    moved = lookup(edges, least, ["node"], "inner")
+    moved = lookup(edges, least, ["node"], "inner", row_id="other")
     return moved.select(node.alias("node"), F.col("least").alias("other")).distinct()
 
 
@@ -49,7 +49,7 @@ def linked_groups(links: DataFrame, member: str, value: str) -> DataFrame:
     shared = least.where("other < greatest")
     # Throughout, an edge points from a node to a lesser one.
     edges = (
-        lookup(links, shared, [value], "inner")
+        lookup(links, shared, [value], "inner", row_id=member)
         .select(F.col(member).alias("node"), "other")
         .where("other < node")
         .distinct()

@@ -9,38 +9,38 @@ from ledgerlake.operators.slices import CARRY, SortKey, slice_hot_groups
 
 
 def as_of_join(
-    facts: DataFrame, states: DataFrame, keys: Sequence[str], at: str, since: str
+    facts: DataFrame, states: DataFrame, keys: Sequence[str], at: str, sequence: Sequence[str]
 ) -> DataFrame:
-    """Give each fact the other columns of its key's latest state with `since` at or before `at`.
+    """Give each fact the other columns of the last state that its key had at the moment `at`.
 
-    `states` has one row per key and `since`. Facts without such a state, or with a null key or
-    moment, get nulls. Facts and states are merged into one timeline per key and the latest state
-    is carried forward, so no fact is ever paired with all states of its key.
+    The first `sequence` column says from when a state holds, and up to two more break ties. Facts
+    without such a state, or with a null key or moment, get nulls. Facts and states are merged into
+    one timeline per key and the latest state is carried forward, so no fact is ever paired with
+    all states of its key.
     """
-    values = [column for column in states.columns if column not in (*keys, since)]
+    since, *tie_breakers = sequence
+    ties = {f"_tie_{index}": column for index, column in enumerate(tie_breakers)}
+    values = [column for column in states.columns if column not in (*keys, *sequence)]
     details = [column for column in facts.columns if column not in keys]
-    timeline = (
-        states.dropna(subset=[*keys, since])
-        .select(
-            *keys,
-            F.col(since).alias("_moment"),
-            F.lit(0).alias("_is_fact"),
-            F.struct(*values).alias("_state"),
-        )
-        .unionByName(
-            facts.select(
-                *keys,
-                F.col(at).alias("_moment"),
-                F.lit(1).alias("_is_fact"),
-                F.struct(*details).alias("_fact"),
-            ),
-            allowMissingColumns=True,
-        )
+    state_events = states.dropna(subset=[*keys, since]).select(
+        *keys,
+        F.col(since).alias("_moment"),
+        F.lit(0).alias("_is_fact"),
+        *[F.col(column).alias(name) for name, column in ties.items()],
+        F.struct(*values).alias("_state"),
     )
-    order = [SortKey("_moment", nulls_first=True), SortKey("_is_fact")]
+    fact_events = facts.select(
+        *keys,
+        F.col(at).alias("_moment"),
+        F.lit(1).alias("_is_fact"),
+        F.struct(*details).alias("_fact"),
+    )
+    timeline = state_events.unionByName(fact_events, allowMissingColumns=True)
+
+    order = [SortKey(column, nulls_first=True) for column in ("_moment", "_is_fact", *ties)]
     sliced = slice_hot_groups(timeline, keys, order)
     carried = sliced.with_carry(
-        F.max_by("_state", F.when(F.col("_is_fact") == 0, F.col("_moment"))),
+        F.max_by("_state", F.when(F.col("_is_fact") == 0, F.struct("_moment", *ties))),
         lambda state: F.last(state, ignorenulls=True),
     )
     so_far = sliced.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)

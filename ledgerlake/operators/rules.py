@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import holds
@@ -44,3 +44,13 @@ def violation_counts(rules: Sequence[Rule]) -> list[Column]:
     if len(set(names)) < len(names):
         raise ValueError(f"rule names must be unique: {names}")
     return [F.count_if(~rule.passes()).alias(rule.name) for rule in rules]
+
+
+def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each row once for every rule that it breaks, with that rule's `rule_name` and `action`."""
+    verdicts = [
+        F.when(~rule.passes(), F.struct(F.lit(rule.name), F.lit(rule.action))) for rule in rules
+    ]
+    offenders = rows.where(~all_of(rule.passes() for rule in rules))
+    broken = F.inline(F.array_compact(F.array(*verdicts))).alias("rule_name", "action")
+    return offenders.select("*", broken)

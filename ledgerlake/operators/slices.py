@@ -1,29 +1,26 @@
 """Cutting hot groups into ordered slices, so that no window has to sort a whole group in one task.
 
-One aggregate pass takes quantiles of the group's hash and of every sort column. A hash that fills
-several quantiles belongs to a hot group. Rows of hot groups get a slice number that never decreases
-along the sort order, so a window can run per slice and the slices can be stitched together from
-one summary row each. A slice is a pure function of the row: retried tasks agree on it.
+One aggregate pass finds the hot groups and the quantiles of every sort column. Rows of hot groups
+get a slice number that never decreases along the sort order, so a window can run per slice and the
+slices can be stitched together from one summary row each. A slice is a pure function of the row:
+retried tasks agree on it.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import isnan
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, TimestampType
 
 from ledgerlake.functions.search import constant_array, cuts_up_to
+from ledgerlake.operators.skew import frequent_values, quantile_count, quantiles
 
 SLICE = "_slice"
 PART = "_part"
 CARRY = "_carry"
 
-# There are as many quantiles as shuffle partitions, within these bounds.
-MIN_QUANTILES = 64
-MAX_QUANTILES = 4096
-
 # Slice numbers over more sort columns than this would not fit 64 bits.
 MAX_SORT_COLUMNS = 4
 
@@ -90,33 +87,28 @@ def as_number(rows: DataFrame, column: str) -> tuple[Column, str]:
     raise TypeError(f"{column} is a {data_type.simpleString()}, which has no exact quantiles")
 
 
-def _repeated(quantiles: Sequence) -> list:
-    return [value for value, count in Counter(quantiles).items() if count > 1]
-
-
 def _slice_number(
-    rows: DataFrame, order: Sequence[SortKey], quantiles: Sequence[Sequence]
+    rows: DataFrame, order: Sequence[SortKey], points_by_key: Sequence[Sequence]
 ) -> tuple[Column, Column]:
     """A row's slice, and whether all rows of that slice tie on every sort column.
 
     Null and each frequent value get a range of their own, which the next sort column cuts further.
     """
     number, tied = F.lit(0).cast("bigint"), F.lit(True)
-    for key, points in zip(order, quantiles, strict=True):
+    for key, points in zip(order, points_by_key, strict=True):
         value, value_type = as_number(rows, key.column)
-        cuts = sorted({point for point in points if point == point})
-        frequent = F.array_contains(
-            constant_array([point for point in _repeated(points) if point == point], value_type),
-            value,
-        )
+        numbers = [point for point in points if not isnan(point)]
+        cuts, frequent = sorted(set(numbers)), list(frequent_values(numbers))
+        is_frequent = F.array_contains(constant_array(frequent, value_type), value)
+        # Frequent values take the even places and the ranges between cuts the odd ones.
         last = 2 * len(cuts) + 2
-        ascending = 2 * cuts_up_to(value, cuts, value_type) - frequent.cast("int") + 1
+        ascending = 2 * cuts_up_to(value, cuts, value_type) - is_frequent.cast("int") + 1
         place = F.coalesce(
             last - ascending if key.descending else ascending,
             F.lit(0 if key.nulls_first else last),
         )
         number = number * (last + 1) + F.when(tied, place).otherwise(0)
-        tied = tied & (value.isNull() | frequent)
+        tied = tied & (value.isNull() | is_frequent)
     return number, tied
 
 
@@ -135,19 +127,16 @@ def slice_hot_groups(
     if not 1 <= len(order) <= MAX_SORT_COLUMNS:
         raise ValueError(f"slices need between 1 and {MAX_SORT_COLUMNS} sort columns")
     outline = rows if outline is None else outline
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(max(partitions, MIN_QUANTILES), MAX_QUANTILES)
-    grid = constant_array([(step + 0.5) / count for step in range(count)], "double")
+    count = quantile_count(rows.sparkSession)
     group_hash = F.hash(*group) if group else F.lit(0)
     measured = [group_hash, *(as_number(rows, key.column)[0] for key in order)]
-    sketches = outline.agg(*[F.percentile_approx(value, grid, 8 * count) for value in measured])
-    hashes, *quantiles = [points or [] for points in sketches.first()]
+    hashes, *points_by_key = quantiles(outline, measured, count)
 
-    hot_hashes = _repeated(hashes)
+    hot_hashes = list(frequent_values(hashes))
     place = salt = F.lit(None).cast("bigint")
     if hot_hashes:
         is_hot = F.array_contains(constant_array(hot_hashes, "int"), group_hash)
-        number, tied = _slice_number(rows, order, quantiles)
+        number, tied = _slice_number(rows, order, points_by_key)
         place = F.when(is_hot, number)
         salt = F.when(is_hot & tied, F.pmod(F.xxhash64(*outline.columns), count))
     part = F.struct(*group, SLICE, salt.alias("salt"))
