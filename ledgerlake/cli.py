@@ -1,16 +1,27 @@
-"""Run the bank's jobs and look into its warehouse."""
+"""Run the bank's jobs, look after its warehouse, and query it."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.bank import inventory, layers
 from ledgerlake.plans.bank.batch_job import RETRY_PAUSE_SECONDS, run_batch_job
 from ledgerlake.plans.bank.diagnostics import diagnose
 from ledgerlake.plans.bank.stream_job import run_stream_job
+from ledgerlake.queries import (
+    gold,
+    governance,
+    insights,
+    operations,
+    quality,
+    shop,
+    silver,
+    streams,
+)
 from ledgerlake.session import build_session
 from ledgerlake.steps import headline
 from ledgerlake.tables.history import SAFE_RETENTION, describe_history
@@ -20,91 +31,137 @@ from ledgerlake.tables.warehouse import LAYERS, Warehouse
 
 logger = logging.getLogger("ledgerlake")
 
+Command = Callable[[SparkSession, argparse.Namespace], list[DataFrame]]
+
+# The ready-made queries that the `query` command offers, by name.
+QUERIES = {
+    name: query
+    for module in (silver, gold, insights, governance, quality, streams, shop, operations)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.prefix)
+
 
 def _landing(options: argparse.Namespace) -> layers.Landing:
     return layers.Landing(options.landing, options.plain, options.multiline)
 
 
-def _batch(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+def _batch(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Load the CSV folders by key, build silver and gold, and run the diagnostics."""
+    warehouse = _warehouse(spark, options)
     diagnosis = run_batch_job(warehouse, _landing(options), options.as_of, options.retry_pause)
-    return [inventory.layer_inventory(warehouse), diagnosis.to_frame(warehouse.spark)]
+    return [inventory.layer_inventory(warehouse), diagnosis.to_frame(spark)]
 
 
-def _stream(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+def _stream(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Stream the new CSV files into bronze and silver under quality rules, and refresh gold."""
-    run_stream_job(warehouse, _landing(options), options.as_of)
+    warehouse = _warehouse(spark, options)
+    if not run_stream_job(warehouse, _landing(options), options.as_of):
+        logger.info("nothing new has arrived")
+        return []
     return [inventory.layer_inventory(warehouse), inventory.rule_report(warehouse)]
 
 
-def _diagnose(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+def _diagnose(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Check the stored layers without changing them."""
+    warehouse = _warehouse(spark, options)
     layers.publish_all(warehouse)
-    return [diagnose(warehouse, options.as_of).to_frame(warehouse.spark)]
+    return [diagnose(warehouse, options.as_of).to_frame(spark)]
 
 
-def _maintain(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Recluster, compact, analyze and purge the tables that need it."""
-    return [layers.maintain_layers(warehouse, utc_now(), UpkeepPolicy(retention=options.retain))]
+    policy = UpkeepPolicy(retention=timedelta(hours=options.retain))
+    return [layers.maintain_layers(_warehouse(spark, options), utc_now(), policy)]
 
 
-def _history(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+def _history(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """List the latest commits of a table."""
-    return [describe_history(warehouse.table(options.layer, options.table), options.rows)]
+    table = _warehouse(spark, options).table(options.layer, options.table)
+    return [describe_history(table, options.rows)]
 
 
-def _restore(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+def _restore(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Commit an earlier version of a table as its newest."""
+    warehouse = _warehouse(spark, options)
     warehouse.table(options.layer, options.table).restore(options.version)
     layers.publish_all(warehouse)
-    return _history(warehouse, options)
+    return _history(spark, options)
 
 
-def _sql(warehouse: Warehouse, options: argparse.Namespace) -> list[DataFrame]:
+def _sql(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Run a SQL statement; tables have names like gold.customer_lifetime_value."""
-    layers.publish_all(warehouse)
-    return [warehouse.spark.sql(options.statement)]
+    layers.publish_all(_warehouse(spark, options))
+    return [spark.sql(options.statement)]
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
+def _query(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Run a ready-made query on a folder of raw Parquet data sets; it needs no warehouse."""
+    result = QUERIES[options.name](spark, options.data)
+    if options.output is None:
+        return [result]
+    result.write.parquet(options.output)
+    return []
 
 
 def _parser() -> argparse.ArgumentParser:
+    def group() -> argparse.ArgumentParser:
+        return argparse.ArgumentParser(add_help=False)
+
+    stored, landed, dated, named = group(), group(), group(), group()
+    stored.add_argument("--warehouse", required=True, help="folder of the stored layers")
+    stored.add_argument("--prefix", default="", help="put before the schema names, such as dev_")
+    landed.add_argument("--landing", required=True, help="folder with a CSV subfolder per entity")
+    landed.add_argument("--plain", action="store_true", help="files lack landed_at and record_no")
+    landed.add_argument("--multiline", action="store_true", help="values may contain line breaks")
+    dated.add_argument(
+        "--as-of", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC"
+    )
+    named.add_argument("layer", choices=LAYERS)
+    named.add_argument("table")
+
     parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for run in (_batch, _stream, _diagnose, _maintain, _history, _restore, _sql):
-        command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+
+    def add(name: str, run: Command, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(run)
+        command = commands.add_parser(name, parents=groups, help=purpose, description=purpose)
+        command.add_argument("--rows", type=int, default=100, help="rows to print per report")
         command.set_defaults(run=run)
-        option = command.add_argument
-        option("--warehouse", required=True, help="folder of the stored layers")
-        option("--prefix", default="", help="put before the schema names, such as dev_")
-        option("--rows", type=int, default=100, help="rows to print per report")
-        if run in (_batch, _stream):
-            option("--landing", required=True, help="folder with a CSV subfolder per entity")
-            option("--plain", action="store_true", help="files lack landed_at and record_no")
-            option("--multiline", action="store_true", help="values may contain line breaks")
-        if run in (_batch, _stream, _diagnose):
-            option("--as-of", type=date.fromisoformat, default=utc_now().date(), metavar="DATE")
-        if run is _batch:
-            option("--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, metavar="SECONDS")
-        if run is _maintain:
-            option("--retain", type=_hours, default=SAFE_RETENTION, metavar="HOURS")
-        if run in (_history, _restore):
-            option("layer", choices=LAYERS)
-            option("table")
-        if run is _restore:
-            option("version", type=int)
+        return command
+
+    batch = add("batch", _batch, stored, landed, dated)
+    batch.add_argument("--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, metavar="SECONDS")
+    add("stream", _stream, stored, landed, dated)
+    add("diagnose", _diagnose, stored, dated)
+    maintain, hours = add("maintain", _maintain, stored), SAFE_RETENTION / timedelta(hours=1)
+    maintain.add_argument("--retain", type=float, default=hours, metavar="HOURS")
+    add("history", _history, stored, named)
+    add("restore", _restore, stored, named).add_argument("version", type=int)
+    add("sql", _sql, stored).add_argument("statement")
+
+    query = add("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("--data", required=True, help="folder of the raw data sets")
+    query.add_argument("--output", help="new folder for the whole result, as Parquet")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in QUERIES.items()
+    )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and print its reports. Returns the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
     try:
-        for report in options.run(warehouse, options):
+        for report in options.run(build_session(), options):
             report.show(options.rows, truncate=False)
     except RuntimeError as error:
         logger.error("%s", headline(error))

@@ -17,13 +17,14 @@ _BOOKING = ("transaction_id", "account_id", "event_time", "amount")
 
 
 def ingest_flow(target: Table, messages: DataFrame) -> Flow:
-    """Store every message with its typed fields, and its raw payload for fields nobody reads yet."""
+    """Store every message with its typed fields, and its raw payload for any other fields."""
     return append_flow(target, "bus", parse_bookings(messages), stamped)
 
 
 def _channel_events(messages: DataFrame) -> DataFrame:
     timed = parse_bookings(messages).where(F.isnotnull("event_time"))
-    return timed.select("payload", "event_time", "amount", upper_trimmed("channel").alias("channel"))
+    channel = upper_trimmed("channel").alias("channel")
+    return timed.select("payload", "event_time", "amount", channel)
 
 
 def _totals(count: str) -> list[Column]:

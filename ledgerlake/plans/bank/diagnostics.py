@@ -74,8 +74,10 @@ def leakage_report(warehouse: Warehouse) -> DataFrame:
 
     Raises `PersonalDataLeak`, which gives counts and never values, if gold has any.
     """
-    objects = {"silver_customers": (SILVER, CUSTOMERS.name), SECURE_CUSTOMERS: (GOLD, SECURE_CUSTOMERS)}
-    counts = {name: checks.unmasked_values(warehouse.read(*place)) for name, place in objects.items()}
+    counts = {
+        "silver_customers": checks.unmasked_values(warehouse.read(SILVER, CUSTOMERS.name)),
+        SECURE_CUSTOMERS: checks.unmasked_values(warehouse.read(GOLD, SECURE_CUSTOMERS)),
+    }
     report = union_labelled("object_name", counts)
     rows = report.collect()
     for row in rows:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,14 +148,24 @@ ENTITIES = (CUSTOMERS, ACCOUNTS, BRANCHES, TRANSACTIONS)
 RELATIONSHIPS = ((ACCOUNTS, CUSTOMERS), (ACCOUNTS, BRANCHES), (TRANSACTIONS, ACCOUNTS))
 
 
-class Bank(NamedTuple):
-    """The cleaned rows of all four entities, one per id."""
+class Bank:
+    """The cleaned rows of all four entities, one per id. `rows` is asked for each on first use."""
 
-    customers: DataFrame
-    accounts: DataFrame
-    branches: DataFrame
-    transactions: DataFrame
+    def __init__(self, rows: Callable[[Entity], DataFrame]):
+        self._rows = rows
 
-    @classmethod
-    def of(cls, rows: Callable[[Entity], DataFrame]) -> "Bank":
-        return cls(**{entity.name: rows(entity) for entity in ENTITIES})
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._rows(CUSTOMERS)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return self._rows(ACCOUNTS)
+
+    @cached_property
+    def branches(self) -> DataFrame:
+        return self._rows(BRANCHES)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self._rows(TRANSACTIONS)

@@ -11,7 +11,7 @@ SSN_DIGITS = 9
 
 
 def _identifiers(customers: DataFrame) -> DataFrame:
-    """Each customer's complete ssn and plausible email. Only emails have an `@`, so none collide."""
+    """Each customer's complete ssn and plausible email. Only emails have an `@`: none collide."""
     ssn, email = F.regexp_replace("ssn", "[^0-9]", ""), lower_trimmed("email")
     usable = F.array(F.when(F.length(ssn) == SSN_DIGITS, ssn), F.when(email.contains("@"), email))
     return customers.select("customer_id", F.explode(usable).alias("identifier")).dropna()
@@ -29,5 +29,5 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
         .join(members, "customer_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))
     )
-    sized = lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
+    sized = lookup(grouped, sizes, ["group_id"], row_id="customer_id").fillna({"group_size": 1})
     return sized.select("customer_id", "group_id", "group_size")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import utc_month
@@ -18,7 +18,9 @@ from ledgerlake.tables.merge import MergeResult
 from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
-def _figures(warehouse: Warehouse, layer: str, amounts: Mapping) -> DataFrame:
+def _figures(
+    warehouse: Warehouse, layer: str, amounts: Mapping[str, Column | str | None]
+) -> DataFrame:
     figures = {
         name: control_figures(warehouse.read(layer, name), amount)
         for name, amount in amounts.items()
@@ -29,7 +31,8 @@ def _figures(warehouse: Warehouse, layer: str, amounts: Mapping) -> DataFrame:
 def layer_inventory(warehouse: Warehouse) -> DataFrame:
     """Every object's row count, with the totals of amounts and balances to follow across layers."""
     entities = {entity.name: entity.amount for entity in ENTITIES}
-    gold = dict.fromkeys(layers.GOLD_OBJECTS) | {layers.FACT: "amount", layers.DORMANCY_MART: "balance"}
+    gold = dict.fromkeys(layers.GOLD_OBJECTS)
+    gold.update({layers.FACT: "amount", layers.DORMANCY_MART: "balance"})
     amounts = {BRONZE: entities, SILVER: entities, GOLD: gold}
     return union_labelled(
         "layer", {layer: _figures(warehouse, layer, amounts[layer]) for layer in amounts}
@@ -77,7 +80,9 @@ def bronze_status_report(warehouse: Warehouse, failure: StepsFailed | None) -> D
         (name, "FAILED" if name in errors else "OK", count, bool(errors), errors.get(name))
         for name, count in _bronze_row_counts(warehouse).items()
     ]
-    columns = "entity string, status string, table_rows bigint, run_failed boolean, error_message string"
+    columns = """
+        entity string, status string, table_rows bigint, run_failed boolean, error_message string
+    """
     return report_frame(warehouse.spark, rows, columns)
 
 

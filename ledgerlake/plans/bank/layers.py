@@ -1,7 +1,7 @@
 """Building each layer of the warehouse from the one below. Every step is safe to run again."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -18,8 +18,9 @@ from ledgerlake.sources.datasets import ARRIVAL, COLUMNS, EXPORT_COLUMNS
 from ledgerlake.sources.files import read_files, require_files, stream_files
 from ledgerlake.steps import run_isolated
 from ledgerlake.storage import pin, temporary_folder
+from ledgerlake.tables.history import written_between
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
-from ledgerlake.tables.table import Table, TableError
+from ledgerlake.tables.table import CLUSTER_KEYS, Table, TableError
 from ledgerlake.tables.upkeep import UpkeepPolicy, maintain
 from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -62,7 +63,7 @@ class Landing:
     def read(self, spark: SparkSession, entity: Entity, streaming: bool = False) -> DataFrame:
         columns = (EXPORT_COLUMNS if self.plain else COLUMNS)[entity.dataset]
         reader = stream_files if streaming else read_files
-        rows = reader(spark, self.folder(entity), "csv", columns, multiLine=self.multiline)
+        rows = reader(spark, self.folder(entity), "csv", columns, line_breaks=self.multiline)
         if not self.plain:
             return rows
         arrival = (F.col("_metadata.file_modification_time"), F.xxhash64(*rows.columns))
@@ -74,10 +75,15 @@ def for_each_entity(spark: SparkSession, step: Callable[[Entity], T]) -> dict[st
     return run_isolated(spark, {entity.name: partial(step, entity) for entity in ENTITIES})
 
 
+def _layout(table: Table, entity: Entity) -> dict[str, list[str]]:
+    """A new table is declared clustered by id: after upkeep, a correction touches few files."""
+    return {} if table.exists() else {CLUSTER_KEYS: [entity.key]}
+
+
 def upsert_bronze(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> MergeResult:
     """Keep the last arrival of each id exactly as it came. Rows without an id are rejected."""
     table = warehouse.table(BRONZE, entity.name)
-    result = upsert(table, stamped(landed), Merge([entity.key], ARRIVAL))
+    result = upsert(table, stamped(landed), Merge([entity.key], ARRIVAL), _layout(table, entity))
     logger.info("bronze %s: %s", entity.name, result)
     return result
 
@@ -85,6 +91,8 @@ def upsert_bronze(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> Me
 def build_bronze(
     warehouse: Warehouse, landed: Callable[[Entity], DataFrame]
 ) -> dict[str, MergeResult]:
+    """Upsert and publish all four bronze tables from the rows that `landed` gives for each."""
+
     def load(entity: Entity) -> MergeResult:
         result = upsert_bronze(warehouse, entity, landed(entity))
         warehouse.publish(BRONZE, entity.name)
@@ -103,64 +111,75 @@ def load_bronze(warehouse: Warehouse, landing: Landing) -> dict[str, MergeResult
 def upsert_silver(
     warehouse: Warehouse,
     entity: Entity,
-    current: DataFrame,
+    raw: DataFrame,
     as_of: date,
+    sequence: Sequence[str] = (),
     properties: Mapping[str, object] | None = None,
 ) -> MergeResult:
-    """Clean raw rows, one per id, and store those that differ from the silver table."""
+    """Clean raw rows and store those that differ from the silver table.
+
+    They must be one per id, unless a `sequence` says which of an id's rows is the latest.
+    """
     table = warehouse.table(SILVER, entity.name)
-    result = upsert(table, stamped(entity.clean(current, as_of)), Merge([entity.key]), properties)
+    marks = {**_layout(table, entity), **(properties or {})}
+    result = upsert(table, stamped(entity.clean(raw, as_of)), Merge([entity.key], sequence), marks)
     logger.info("silver %s: %s", entity.name, result)
     return result
 
 
+def _refine(warehouse: Warehouse, as_of: date, entity: Entity) -> MergeResult:
+    bronze, silver = (warehouse.table(layer, entity.name) for layer in (BRONZE, SILVER))
+    source = bronze.version()
+    mark = {_CLEANED_VERSION: source.number, _CLEANED_AS_OF: str(as_of) if entity.ages else ""}
+    news = None
+    if silver.property(_CLEANED_AS_OF) == mark[_CLEANED_AS_OF]:
+        news = written_between(bronze, silver.property(_CLEANED_VERSION), source.number)
+    raw, sequence = (bronze.read(source.number), ()) if news is None else (news, ARRIVAL)
+    result = upsert_silver(warehouse, entity, raw, as_of, sequence, mark)
+    if silver.version().rows < source.rows:
+        raise TableError(f"silver {entity.name} has fewer rows than bronze")
+    warehouse.publish(SILVER, entity.name)
+    return result
+
+
 def build_silver(warehouse: Warehouse, as_of: date) -> dict[str, MergeResult]:
     """Bring the silver tables up to date with bronze, and check that no row was lost.
 
-    Only bronze files written since the last run are read, unless ages are due for a new date.
+    Only the rows that bronze took in since the last run are read, unless ages are due for a new
+    date or bronze has been restored.
     """
-
-    def refine(entity: Entity) -> MergeResult:
-        bronze, silver = (warehouse.table(layer, entity.name) for layer in (BRONZE, SILVER))
-        source = bronze.version()
-        mark = {_CLEANED_VERSION: source.number, _CLEANED_AS_OF: str(as_of) if entity.ages else ""}
-        files = source.files.keys()
-        if silver.property(_CLEANED_AS_OF) == mark[_CLEANED_AS_OF]:
-            files -= bronze.version(silver.property(_CLEANED_VERSION)).files.keys()
-        result = upsert_silver(warehouse, entity, bronze.read_files(source, files), as_of, mark)
-        if silver.version().rows < source.rows:
-            raise TableError(f"silver {entity.name} has fewer rows than bronze")
-        warehouse.publish(SILVER, entity.name)
-        return result
-
     warehouse.require(BRONZE, [entity.name for entity in ENTITIES])
     warehouse.create_schemas([SILVER])
-    return for_each_entity(warehouse.spark, refine)
+    return for_each_entity(warehouse.spark, partial(_refine, warehouse, as_of))
 
 
-def refresh_gold(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    warehouse.table(GOLD, name).replace(stamped(rows))
+def refresh_gold(
+    warehouse: Warehouse, name: str, rows: DataFrame, properties: Mapping[str, object] | None = None
+) -> None:
+    """Replace one gold table in full, and point its catalog name at the new rows."""
+    warehouse.table(GOLD, name).replace(stamped(rows), properties)
     warehouse.publish(GOLD, name)
 
 
-def refresh_star(warehouse: Warehouse, bank: Bank, as_of: date) -> None:
+def refresh_star(
+    warehouse: Warehouse, bank: Bank, as_of: date, properties: Mapping[str, object] | None = None
+) -> None:
     """Replace the fact and the three marts in full. The marts share one pass over transactions."""
     spark = warehouse.spark
-
-    def refresh(name: str, build: Callable[..., DataFrame], *inputs: object) -> Callable[[], None]:
-        return lambda: refresh_gold(warehouse, name, build(bank, *inputs))
-
-    def refresh_marts() -> None:
-        with temporary_folder(spark) as folder:
-            activity = pin(marts.account_activity(bank.transactions), folder)
-            steps = {
-                REGION_MART: refresh(REGION_MART, marts.txn_summary_by_region, activity),
-                CUSTOMER_MART: refresh(CUSTOMER_MART, marts.customer_lifetime_value, activity),
-                DORMANCY_MART: refresh(DORMANCY_MART, marts.dormant_account_alerts, activity, as_of),
-            }
-            run_isolated(spark, steps)
-
-    run_isolated(spark, {FACT: refresh(FACT, marts.transactions_enriched), "marts": refresh_marts})
+    with temporary_folder(spark) as folder:
+        shared = {
+            "dimension": lambda: pin(marts.account_dimension(bank), folder),
+            "activity": lambda: pin(marts.account_activity(bank.transactions), folder),
+        }
+        dimension, activity = run_isolated(spark, shared).values()
+        contents = {
+            FACT: marts.transactions_enriched(bank.transactions, dimension),
+            REGION_MART: marts.txn_summary_by_region(dimension, activity),
+            CUSTOMER_MART: marts.customer_lifetime_value(bank, activity),
+            DORMANCY_MART: marts.dormant_account_alerts(bank, activity, as_of),
+        }
+        refresh = partial(refresh_gold, warehouse, properties=properties)
+        run_isolated(spark, {name: partial(refresh, name, rows) for name, rows in contents.items()})
 
 
 def prepare_gold(warehouse: Warehouse) -> list[str]:
@@ -183,7 +202,7 @@ def build_gold(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild all gold objects, and check that the fact has one row per silver transaction."""
     warehouse.require(SILVER, [entity.name for entity in ENTITIES])
     warehouse.create_schemas([GOLD])
-    bank = Bank.of(lambda entity: warehouse.read(SILVER, entity.name))
+    bank = Bank(lambda entity: warehouse.read(SILVER, entity.name))
     steps = {
         SECURE_CUSTOMERS: partial(publish_secure_customers, warehouse),
         "star": partial(refresh_star, warehouse, bank, as_of),
@@ -207,6 +226,7 @@ def publish_all(warehouse: Warehouse) -> None:
 
 
 def stored_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """The tables that exist, by names like `silver.accounts`."""
     tables = {f"{layer}.{name}": warehouse.table(layer, name) for layer, name in OBJECTS}
     return {name: table for name, table in tables.items() if table.exists()}
 

@@ -20,6 +20,7 @@ from ledgerlake.plans.bank.marts import activity_flag
 from ledgerlake.sources.datasets import ARRIVAL
 from ledgerlake.storage import pin, temporary_folder
 from ledgerlake.streaming.flows import Flow
+from ledgerlake.tables.history import unshared_rows, written_between
 from ledgerlake.tables.merge import Merge, upsert
 from ledgerlake.tables.table import Table
 
@@ -28,27 +29,27 @@ _LEDGER_VERSION = "activity.ledger_version"
 _SUMS = ("txn_count", "amounts", "cents")
 
 
+def _signed_bookings(ledger: Table, applied: int | None) -> DataFrame:
+    """The rows that came (`sign` 1) and went (`sign` -1) since the ledger version `applied`."""
+    now = ledger.version().number
+    if applied is None:
+        return union_labelled("sign", {1: ledger.read(now)})
+    went, came = unshared_rows(ledger, applied, now)
+    signed = union_labelled("sign", {1: came, -1: went})
+    # Rows that were only copied into a rewritten file would cancel out, and are left aside.
+    written = written_between(ledger, applied, now)
+    return signed if written is None else signed.join(written, "transaction_id", "left_semi")
+
+
 def _movements(ledger: Table, applied: int | None) -> DataFrame:
     """Per account: the change in its sums, its latest new date and its latest withdrawn date."""
-    now = ledger.version()
-    known = {} if applied is None else ledger.version(applied).files
-    signed = {1: ledger.read_files(now, now.files.keys() - known.keys())}
-    if known:
-        signed[-1] = ledger.read_files(ledger.version(applied), known.keys() - now.files.keys())
-    # Rows that were only copied into a rewritten file cancel out here.
-    net = (
-        union_labelled("sign", signed)
-        .where(F.isnotnull("account_id"))
-        .groupBy("account_id", "booked_at", "cents")
-        .agg(F.sum("sign").alias("times"))
-        .where("times != 0")
-    )
-    return net.groupBy("account_id").agg(
-        F.sum("times").alias("txn_count"),
-        F.expr("sum(if(cents IS NULL, 0, times)) AS amounts"),
-        F.expr("sum(coalesce(cents, 0) * times) AS cents"),
-        F.expr("max(booked_at) FILTER (WHERE times > 0) AS last_txn_date"),
-        F.expr("max(booked_at) FILTER (WHERE times < 0) AS withdrawn"),
+    signed = _signed_bookings(ledger, applied).where(F.isnotnull("account_id"))
+    return signed.groupBy("account_id").agg(
+        F.sum("sign").alias("txn_count"),
+        F.expr("sum(if(cents IS NULL, 0, sign)) AS amounts"),
+        F.expr("sum(coalesce(cents, 0) * sign) AS cents"),
+        F.expr("max(booked_at) FILTER (WHERE sign > 0) AS last_txn_date"),
+        F.expr("max(booked_at) FILTER (WHERE sign < 0) AS withdrawn"),
     )
 
 
@@ -61,17 +62,18 @@ def _updated_totals(totals: Table, ledger: Table, folder: str) -> DataFrame:
     if not totals.exists():
         return moved.drop("withdrawn")
     merged = moved.alias("moved").join(totals.read().alias("stored"), "account_id", "left")
-    latest = F.greatest("moved.last_txn_date", "stored.last_txn_date")
+    is_withdrawn = holds(F.col("withdrawn") >= F.col("stored.last_txn_date"))
+    is_matched = holds(F.col("moved.last_txn_date") >= F.col("withdrawn"))
     updated = merged.select(
         "account_id",
         *[F.expr(f"moved.{name} + coalesce(stored.{name}, 0) AS {name}") for name in _SUMS],
-        latest.alias("last_txn_date"),
-        holds(F.col("withdrawn") >= latest).alias("lost_latest"),
+        F.greatest("moved.last_txn_date", "stored.last_txn_date").alias("last_txn_date"),
+        (is_withdrawn & ~is_matched).alias("lost_latest"),
     )
     updated = pin(updated, folder)
     lost = updated.where("lost_latest").select("account_id")
     found = (
-        lookup(ledger.read(), lost, ["account_id"], "left_semi")
+        lookup(ledger.read(), lost, ["account_id"], "left_semi", row_id="transaction_id")
         .groupBy("account_id")
         .agg(F.max("booked_at").alias("found"))
     )

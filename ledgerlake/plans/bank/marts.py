@@ -78,17 +78,18 @@ def account_dimension(bank: Bank) -> DataFrame:
     customers = _customer_dimension(bank.customers)
     places = [F.col(name).alias(f"branch_{name}") for name in ("region", "state")]
     branches = bank.branches.select("branch_id", "branch_name", *places)
-    with_holder = attach_dimension(accounts, customers, "customer_id")
-    return attach_dimension(with_holder, branches, "branch_id").select(
-        *accounts.columns[:-2], *customers.columns, *branches.columns
-    )
+    with_holder = attach_dimension(accounts, customers, "customer_id", row_id="account_id")
+    with_branch = attach_dimension(with_holder, branches, "branch_id", row_id="account_id")
+    return with_branch.select(*accounts.columns[:-2], *customers.columns, *branches.columns)
+
 
+def transactions_enriched(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The star fact: exactly one row per transaction, whether or not its account is known.
 
-def transactions_enriched(bank: Bank) -> DataFrame:
-    """The star fact: exactly one row per transaction, whether or not its account is known."""
-    dimension = account_dimension(bank)
-    facts = bank.transactions.select(*_FACT_COLUMNS, "account_id")
-    enriched = attach_dimension(facts, dimension, "account_id")
+    Pass a stored `account_dimension`: its size then decides between a broadcast and a salted join.
+    """
+    facts = transactions.select(*_FACT_COLUMNS, "account_id")
+    enriched = attach_dimension(facts, dimension, "account_id", row_id="transaction_id")
     return enriched.select(*_FACT_COLUMNS, *dimension.columns)
 
 
@@ -120,9 +121,9 @@ def _added_up() -> list[Column]:
     ]
 
 
-def txn_summary_by_region(bank: Bank, activity: DataFrame, *also_by: str) -> DataFrame:
+def txn_summary_by_region(dimension: DataFrame, activity: DataFrame, *also_by: str) -> DataFrame:
     """Customers, accounts, transactions and money flows of each branch region."""
-    located = account_dimension(bank).where(F.isnotnull("branch_region"))
+    located = dimension.where(F.isnotnull("branch_region"))
     totals = (
         activity.join(located, "account_id")
         .groupBy(*also_by, "branch_region")
@@ -167,6 +168,7 @@ def activity_flag(
     at_risk_after: int = AT_RISK_AFTER_DAYS,
     dormant_after: int = DORMANT_AFTER_DAYS,
 ) -> Column:
+    """The flag for an account that has been idle for so many days; null days mean never used."""
     return (
         F.when(days_idle <= at_risk_after, ACTIVE)
         .when(days_idle <= dormant_after, AT_RISK)
@@ -190,5 +192,6 @@ def account_dormancy(accounts: DataFrame, activity: DataFrame, as_of: date) -> D
 def dormant_account_alerts(bank: Bank, activity: DataFrame, as_of: date) -> DataFrame:
     """`account_dormancy` with the name of the customer to contact."""
     flagged = account_dormancy(bank.accounts, activity, as_of)
-    named = lookup(flagged, _customer_dimension(bank.customers), ["customer_id"])
+    names = bank.customers.select("customer_id", F.col("full_name").alias("customer_name"))
+    named = lookup(flagged, names, ["customer_id"], row_id="account_id")
     return named.select(*flagged.columns[:2], "customer_name", *flagged.columns[2:])

@@ -10,11 +10,12 @@ from ledgerlake.operators.latest import top_rows
 from ledgerlake.operators.profile import estimated_distinct
 from ledgerlake.operators.ranking import with_rank
 from ledgerlake.operators.slices import SortKey
+from ledgerlake.plans.bank import marts
 from ledgerlake.plans.bank.entities import Bank
-from ledgerlake.plans.bank.marts import ACTIVE, account_activity, txn_summary_by_region
 
 
 def top_customers(lifetime_value: DataFrame, count: int = 10) -> DataFrame:
+    """The customers with the highest inflow; of equals, the smaller id comes first."""
     order = [F.desc("total_inflow"), F.asc("customer_id")]
     return top_rows(lifetime_value, order, count, "list_position").select(
         "list_position", "customer_id", "customer_name", "total_inflow", "total_transactions"
@@ -31,7 +32,7 @@ def customer_ranks(lifetime_value: DataFrame) -> DataFrame:
 
 def outreach_list(alerts: DataFrame) -> DataFrame:
     """All accounts that are not active, numbered from the never used to the most recently used."""
-    idle = alerts.where(F.col("activity_flag") != ACTIVE)
+    idle = alerts.where(F.col("activity_flag") != marts.ACTIVE)
     details = ["customer_name", "account_type", "balance", "days_since_last_txn", "activity_flag"]
     order = [
         SortKey("days_since_last_txn", descending=True, nulls_first=True),
@@ -42,6 +43,7 @@ def outreach_list(alerts: DataFrame) -> DataFrame:
 
 
 def activity_breakdown(alerts: DataFrame) -> DataFrame:
+    """The number of accounts with each activity flag."""
     return alerts.groupBy("activity_flag").agg(F.count(F.lit(1)).alias("account_count"))
 
 
@@ -60,9 +62,9 @@ def region_volume(summary: DataFrame) -> DataFrame:
 def monthly_region_volume(bank: Bank) -> DataFrame:
     """The regions of each month, ranked by their number of transactions."""
     month = "txn_year_month"
-    activity = account_activity(bank.transactions, month).where(F.isnotnull("last_at"))
+    activity = marts.account_activity(bank.transactions, month).where(F.isnotnull("last_at"))
     busiest_first = Window.partitionBy(month).orderBy(F.desc("total_transactions"))
-    return txn_summary_by_region(bank, activity, month).select(
+    return marts.txn_summary_by_region(marts.account_dimension(bank), activity, month).select(
         month,
         "branch_region",
         "total_transactions",
@@ -72,13 +74,17 @@ def monthly_region_volume(bank: Bank) -> DataFrame:
     )
 
 
-def estimated_region_summary(fact: DataFrame) -> DataFrame:
-    """Transactions per region, with accounts and customers counted by sketches, not by shuffling."""
+def estimated_region_summary(facts: DataFrame, weight: str | None = None) -> DataFrame:
+    """Transactions per region, with accounts and customers counted by sketches of fixed size.
+
+    On the stored fact only those sketches are shuffled. If each row of `facts` stands for several
+    transactions, `weight` names the column that says how many.
+    """
     return (
-        fact.where(F.isnotnull("branch_region"))
+        facts.where(F.isnotnull("branch_region"))
         .groupBy("branch_region")
         .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
+            F.sum(weight or F.lit(1)).alias("total_transactions"),
             estimated_distinct(F.col("account_id")).alias("approx_accounts"),
             estimated_distinct(F.col("customer_id")).alias("approx_customers"),
         )
@@ -89,7 +95,7 @@ def reach_by_principal(bank: Bank, grants: DataFrame) -> DataFrame:
     """The transactions, customers and net flow that each principal's row filter lets them see."""
     holders = bank.accounts.select("account_id", "customer_id")
     per_holder = (
-        account_activity(bank.transactions)
+        marts.account_activity(bank.transactions)
         .join(holders, "account_id", "left")
         .groupBy("customer_id")
         .agg(

@@ -4,7 +4,7 @@ Unlike the batch job it reads each file once and keeps every arrival, so the cur
 record is chosen only when gold is built, among the rows that the drop rules let through.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -22,7 +22,9 @@ from ledgerlake.steps import run_isolated
 from ledgerlake.streaming.flows import Flow, TableFeed, append_flow, upsert_flow
 from ledgerlake.tables.merge import Merge
 from ledgerlake.tables.table import Table
-from ledgerlake.tables.warehouse import BRONZE, SILVER, Warehouse
+from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
+
+_BUILT_FROM = "gold.built_from"
 
 
 def bronze_flow(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> Flow:
@@ -54,7 +56,7 @@ def fact_flow(target: Table, landed: DataFrame, accounts: Table, as_of: date) ->
     """
 
     def enrich(batch: DataFrame) -> DataFrame:
-        return stamped(lookup(batch, accounts.read(), [ACCOUNTS.key]))
+        return stamped(lookup(batch, accounts.read(), [ACCOUNTS.key], row_id="record_no"))
 
     cleaned = TRANSACTIONS.clean(landed, as_of)
     return append_flow(target, "landing", cleaned, enrich, TRANSACTIONS.rules)
@@ -84,24 +86,41 @@ def stream_to_silver(
     layers.for_each_entity(warehouse.spark, advance)
 
 
-def run_stream_job(warehouse: Warehouse, landing: layers.Landing, as_of: date) -> None:
-    """Process the files that have arrived since the last run, refresh gold, and stop."""
-    spark = warehouse.spark
-    require_files(spark, map(landing.folder, ENTITIES))
-    stream_to_silver(warehouse, partial(landing.read, spark, streaming=True), as_of)
-
+def _refresh_gold(warehouse: Warehouse, as_of: date, properties: Mapping[str, object]) -> None:
     def current(entity: Entity) -> DataFrame:
         rows = current_rows(warehouse.read(SILVER, entity.name))
         # A stored row has the ages of the day it arrived; gold reports those of `as_of`.
         return entity.derive(rows, as_of) if entity.ages else rows
 
-    def refresh_secure_customers() -> None:
-        masked = bank.customers.selectExpr(*layers.prepare_gold(warehouse))
-        layers.refresh_gold(warehouse, layers.SECURE_CUSTOMERS, masked)
+    bank = Bank(current)
+    masked = bank.customers.selectExpr(*layers.prepare_gold(warehouse))
+    secure = layers.SECURE_CUSTOMERS
+    steps = {
+        secure: partial(layers.refresh_gold, warehouse, secure, masked, properties),
+        "star": partial(layers.refresh_star, warehouse, bank, as_of, properties),
+    }
+    run_isolated(warehouse.spark, steps)
+
+
+def run_stream_job(warehouse: Warehouse, landing: layers.Landing, as_of: date) -> bool:
+    """Process the files that have arrived since the last run, refresh gold, and stop.
+
+    Gold is left alone if it was built from the same silver versions for the same date, so the job
+    can poll for arrivals at little cost. Returns whether gold was refreshed.
+    """
+    spark = warehouse.spark
+    require_files(spark, map(landing.folder, ENTITIES))
+    stream_to_silver(warehouse, partial(landing.read, spark, streaming=True), as_of)
 
-    bank = Bank.of(current)
-    refresh_star = partial(layers.refresh_star, warehouse, bank, as_of)
-    run_isolated(spark, {layers.SECURE_CUSTOMERS: refresh_secure_customers, "star": refresh_star})
+    silver = [warehouse.table(SILVER, entity.name).version().number for entity in ENTITIES]
+    sources = {"silver_versions": silver, "as_of": str(as_of)}
+    gold = [warehouse.table(GOLD, name) for name in layers.GOLD_OBJECTS]
+    is_stale = any(table.property(_BUILT_FROM) != sources for table in gold)
+    if is_stale:
+        _refresh_gold(warehouse, as_of, {_BUILT_FROM: sources})
+    else:
+        layers.publish_all(warehouse)
+    return is_stale
 
 
 def _winners(entity: Entity, landed: DataFrame, *values: str) -> DataFrame:
@@ -125,9 +144,10 @@ def reconcile_with_batch(transactions: DataFrame, accounts: DataFrame) -> DataFr
     holders = _winners(ACCOUNTS, accounts, "account_id", "customer_id").toDF(
         "account_id", "batch_account", "stream_account"
     )
-    # If the batch job's row has an account id, the stream keeps that same row: one join serves both.
+    # If the batch job's row has an account id, the stream keeps the same row: one join serves both.
     bookings = _winners(TRANSACTIONS, transactions, "account_id", "amount")
-    joined = lookup(bookings.select("*", "stream.account_id"), holders, ["account_id"]).withColumn(
+    keyed = bookings.select("*", "stream.account_id")
+    joined = lookup(keyed, holders, ["account_id"], row_id="transaction_id").withColumn(
         "batch_account", F.when(F.isnotnull("batch.account_id"), F.col("batch_account"))
     )
     paths = {"account_id": "_account.account_id", "customer_id": "_account.customer_id"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import upper_or_unknown, upper_trimmed
-from ledgerlake.functions.times import stamped
+from ledgerlake.functions.times import stamped, utc_date
 from ledgerlake.operators.changes import DELETED, ChangeFeed, last_changes
 from ledgerlake.operators.rules import DROP, FAIL, Rule, expect_all
 from ledgerlake.plans.monitoring import alert
@@ -60,7 +60,7 @@ def new_products_flow(target: Table, changes: DataFrame) -> Flow:
     """Append the rows of the feed's insert-only commits; any other commit is passed over whole."""
 
     def staged(batch: DataFrame) -> DataFrame:
-        inserts = insert_only_commits(batch, "commit_id", "operation = 'INSERT'")
+        inserts = insert_only_commits(batch, "commit_id", "operation = 'INSERT'", "change_id")
         return (
             inserts.select("change_id", "commit_id", *PRODUCT_FEED.keys, *PRODUCT_FEED.values)
             .distinct()
@@ -88,7 +88,31 @@ def merge_outcomes(before: DataFrame, after: DataFrame, changes: DataFrame) -> D
     return marked.select(*after.columns, outcome.alias("outcome"))
 
 
+def feed_activity(changes: DataFrame) -> DataFrame:
+    """Per day of arrival: the feed's changes by operation, and how late they came.
+
+    A change is late if it arrived after the day it happened. Repeated rows count once.
+    """
+    days_late = F.datediff(utc_date("received_at"), utc_date("process_date"))
+    distinct = changes.select(
+        "change_id",
+        "operation",
+        utc_date("received_at").alias("received_on"),
+        F.greatest(days_late, F.lit(0)).alias("days_late"),
+    ).distinct()
+    return distinct.groupBy("received_on").agg(
+        F.count(F.lit(1)).alias("changes"),
+        *[
+            F.count_if(F.col("operation") == operation).alias(f"{operation.lower()}s")
+            for operation in ("INSERT", "UPDATE", "DELETE")
+        ],
+        F.count_if(F.col("days_late") > 0).alias("late_changes"),
+        F.max("days_late").alias("max_days_late"),
+    )
+
+
 def category_summary(products: DataFrame) -> DataFrame:
+    """Product count, average and highest price per category, whatever its case and padding."""
     return products.groupBy(upper_trimmed("category").alias("category")).agg(
         F.count(F.lit(1)).alias("product_count"),
         F.avg("price").alias("avg_price"),

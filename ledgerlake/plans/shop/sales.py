@@ -15,7 +15,6 @@ from ledgerlake.functions.text import holds
 from ledgerlake.functions.times import stamped, utc_midnight
 from ledgerlake.operators.changes import DELETED
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.point_in_time import as_of_join
 from ledgerlake.operators.ranking import with_rank
 from ledgerlake.operators.slices import SortKey
@@ -29,6 +28,8 @@ LOW_STOCK = 50
 BRISK_SALES = 100
 SALES_WINDOW_DAYS = 30
 
+NORMAL = "NORMAL"
+
 
 def spend_by_customer(orders: DataFrame, since: date) -> DataFrame:
     """Each customer's spending from `since` on, before discounts. Guests count as one customer."""
@@ -40,7 +41,7 @@ def stock_levels(products: DataFrame, inventory: DataFrame, categories: Sequence
     """The stock of each product of the given categories in each warehouse."""
     details = ["product_name", "category", "price"]
     chosen = products.where(F.col("category").isin(*categories)).select("product_id", *details)
-    return lookup(inventory, chosen, ["product_id"], "inner").select(
+    return lookup(inventory, chosen, ["product_id"], "inner", row_id="warehouse_location").select(
         "product_id",
         "warehouse_location",
         *details,
@@ -49,30 +50,39 @@ def stock_levels(products: DataFrame, inventory: DataFrame, categories: Sequence
     )
 
 
-def restocking_needs(
+def stock_against_sales(
     products: DataFrame, inventory: DataFrame, orders: DataFrame, as_of: date
 ) -> DataFrame:
-    """Stock against recent sales for the products delivered since yesterday, summed by category."""
-    yesterday = as_of - timedelta(days=1)
-    delivered = products.where(F.col("landed_at") >= utc_midnight(F.lit(yesterday)))
+    """The `inventory_status` of each product that is stocked somewhere and was recently ordered."""
     stock = inventory.groupBy("product_id").agg(F.sum("stock_count").alias("stock"))
-    in_window = F.col("order_date").between(as_of - timedelta(days=SALES_WINDOW_DAYS), yesterday)
-    sales = orders.where(in_window).groupBy("product_id").agg(F.sum("quantity").alias("sales"))
+    first_day, last_day = as_of - timedelta(days=SALES_WINDOW_DAYS), as_of - timedelta(days=1)
+    recent = orders.where(F.col("order_date").between(first_day, last_day))
+    sales = recent.groupBy("product_id").agg(F.sum("quantity").alias("sales"))
     is_urgent = (F.col("stock") < SCARCE_STOCK) & (F.col("sales") > BRISK_SALES)
     status = (
         F.when(is_urgent, "HIGH_PRIORITY_RESTOCK")
         .when(F.col("stock") < LOW_STOCK, "LOW_STOCK")
-        .otherwise("NORMAL")
+        .otherwise(NORMAL)
     )
     return (
-        delivered.join(stock, "product_id")
+        products.select("product_id", "product_name", "category")
+        .join(stock, "product_id")
         .join(sales.fillna({"sales": 0}), "product_id")
-        .groupBy("category", status.alias("inventory_status"))
-        .agg(
-            F.count(F.lit(1)).alias("product_count"),
-            F.sum("sales").alias("total_sales"),
-            F.avg("stock").alias("avg_stock"),
-        )
+        .withColumn("inventory_status", status)
+    )
+
+
+def restocking_needs(
+    products: DataFrame, inventory: DataFrame, orders: DataFrame, as_of: date
+) -> DataFrame:
+    """`stock_against_sales` for the products delivered since yesterday, summed by category."""
+    yesterday = utc_midnight(F.lit(as_of - timedelta(days=1)))
+    delivered = products.where(F.col("landed_at") >= yesterday)
+    rated = stock_against_sales(delivered, inventory, orders, as_of)
+    return rated.groupBy("category", "inventory_status").agg(
+        F.count(F.lit(1)).alias("product_count"),
+        F.sum("sales").alias("total_sales"),
+        F.avg("stock").alias("avg_stock"),
     )
 
 
@@ -90,11 +100,10 @@ def ranked_orders(orders: DataFrame) -> DataFrame:
 def orders_at_list_price(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Each order beside its product's list price at the start of the day it was placed."""
     feed = PRODUCT_FEED
-    effective = latest_per_key(feed.essentials(changes), [*feed.keys, feed.time], feed.sequence)
     is_listed = ~F.col(DELETED)
-    listings = effective.select(
+    listings = feed.essentials(changes).select(
         *feed.keys,
-        feed.time,
+        *feed.sequence,
         is_listed.alias("was_listed"),
         F.when(is_listed, F.col("category")).alias("category"),
         F.when(is_listed, F.col("price")).alias("list_price"),
@@ -102,7 +111,7 @@ def orders_at_list_price(orders: DataFrame, changes: DataFrame) -> DataFrame:
     placed = orders.select("order_id", "product_id", "order_date", "quantity", "total_amount")
     placed = placed.withColumn("placed_at", utc_midnight("order_date"))
     gap = to_cents("total_amount") - F.col("quantity") * to_cents("list_price")
-    return as_of_join(placed, listings, feed.keys, "placed_at", feed.time).select(
+    return as_of_join(placed, listings, feed.keys, "placed_at", feed.sequence).select(
         "order_id",
         "product_id",
         "order_date",
@@ -119,6 +128,6 @@ def refresh_discounted_orders(result: Table, staging: Table, orders: DataFrame)
     An order whose discount is unknown has an unknown `price_after_discount`.
     """
     append_flow(staging, "orders", orders, stamped).run()
-    staged = staging.read().select("order_id", "customer_id", "product_id", "total_amount", "discount")
-    charged = F.col("total_amount") - F.col("discount")
-    result.replace(stamped(staged.withColumn("price_after_discount", charged)))
+    kept = ("order_id", "customer_id", "product_id", "total_amount", "discount")
+    charged = (F.col("total_amount") - F.col("discount")).alias("price_after_discount")
+    result.replace(stamped(staging.read().select(*kept, charged)))

@@ -4,20 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.functions.times import PROCESSED_AT, stamped
 from ledgerlake.plans.bank import inventory, layers, marts
 from ledgerlake.plans.bank.entities import CUSTOMERS, Entity
 from ledgerlake.queries import REPORTING_DATE
-from ledgerlake.queries.silver import cleaned_bank, warehouse_with
+from ledgerlake.queries.inputs import cleaned_bank, refreshed, warehouse_with
 from ledgerlake.sources.datasets import read_current
-from ledgerlake.tables.warehouse import GOLD, Warehouse, scratch_table
-
-
-def refreshed(name: str, rows: DataFrame) -> DataFrame:
-    """Store `rows` as the whole content of a table, with their processing time, and read them."""
-    table = scratch_table(rows.sparkSession, name)
-    table.replace(stamped(rows))
-    return table.read().drop(PROCESSED_AT)
+from ledgerlake.storage import pin
+from ledgerlake.tables.warehouse import GOLD, Warehouse
 
 
 def customers_secure(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -31,13 +24,16 @@ def transactions_enriched(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Every transaction with its account, customer and branch, the account number masked."""
-    return refreshed(layers.FACT, marts.transactions_enriched(cleaned_bank(spark, data_dir, as_of)))
+    bank = cleaned_bank(spark, data_dir, as_of)
+    dimension = pin(marts.account_dimension(bank))
+    return refreshed(layers.FACT, marts.transactions_enriched(bank.transactions, dimension))
 
 
 def txn_summary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, accounts, transactions and money flows per branch region."""
     bank = cleaned_bank(spark, data_dir)
-    summary = marts.txn_summary_by_region(bank, marts.account_activity(bank.transactions))
+    activity = marts.account_activity(bank.transactions)
+    summary = marts.txn_summary_by_region(marts.account_dimension(bank), activity)
     return refreshed(layers.REGION_MART, summary)
 
 

@@ -11,7 +11,7 @@ from ledgerlake.operators.joins import lookup, union_labelled
 from ledgerlake.plans.bank import diagnostics, layers, reports
 from ledgerlake.plans.bank.entities import ACCOUNTS, CUSTOMERS
 from ledgerlake.queries import REPORTING_DATE
-from ledgerlake.queries.silver import cleaned_bank, warehouse_with
+from ledgerlake.queries.inputs import cleaned_bank, warehouse_with
 from ledgerlake.sources.datasets import read_current, read_dataset
 from ledgerlake.tables.warehouse import SILVER
 
@@ -33,7 +33,7 @@ def mask_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     register_masks(spark)
     accounts = read_current(spark, data_dir, ACCOUNTS.dataset)
     customers = read_current(spark, data_dir, CUSTOMERS.dataset)
-    return lookup(accounts, customers, [CUSTOMERS.key]).selectExpr(
+    return lookup(accounts, customers, [CUSTOMERS.key], row_id=ACCOUNTS.key).selectExpr(
         "account_id",
         "mask_account(account_number) AS masked_account",
         *[f"mask_{kind}({kind}) AS masked_{kind}" for kind in ("ssn", "phone", "email", "address")],
@@ -56,7 +56,7 @@ def row_filtered_customers(
 def column_masks_by_role(
     spark: SparkSession, data_dir: str, principals: Sequence[str] = AUDITED_PRINCIPALS
 ) -> DataFrame:
-    """Every customer's ssn and phone as each principal gets them: clear, partial, hashed or null."""
+    """All customers' ssn and phone as each principal gets them: clear, partial, hashed or null."""
     grants = read_dataset(spark, data_dir, "access_grants")
     masks = {"ssn": "ssn", "phone": "phone"}
     customers = ProtectedTable(_stored_customers(spark, data_dir), grants, masks=masks)

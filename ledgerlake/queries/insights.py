@@ -10,7 +10,7 @@ from ledgerlake.plans.bank.entities import CUSTOMERS
 from ledgerlake.plans.bank.identity import duplicate_groups
 from ledgerlake.plans.bank.segments import value_segments
 from ledgerlake.queries import REPORTING_DATE, gold
-from ledgerlake.queries.silver import cleaned_bank
+from ledgerlake.queries.inputs import cleaned_bank
 from ledgerlake.sources.datasets import read_current
 
 
@@ -43,7 +43,8 @@ def activity_breakdown(
 def region_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions by number of transactions, busiest first."""
     bank = cleaned_bank(spark, data_dir)
-    summary = marts.txn_summary_by_region(bank, marts.account_activity(bank.transactions))
+    activity = marts.account_activity(bank.transactions)
+    summary = marts.txn_summary_by_region(marts.account_dimension(bank), activity)
     return reports.region_volume(summary)
 
 
@@ -54,8 +55,10 @@ def monthly_region_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per region, with estimated numbers of accounts and customers."""
-    fact = marts.transactions_enriched(cleaned_bank(spark, data_dir))
-    return reports.estimated_region_summary(fact)
+    bank = cleaned_bank(spark, data_dir)
+    activity = marts.account_activity(bank.transactions)
+    per_account = activity.join(marts.account_dimension(bank), "account_id")
+    return reports.estimated_region_summary(per_account, weight="transactions")
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

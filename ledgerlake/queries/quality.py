@@ -1,5 +1,6 @@
 """Checks on the data's completeness, consistency and freshness."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from ledgerlake.operators import checks
 from ledgerlake.operators.joins import union_labelled
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.profile import estimated_profile
+from ledgerlake.operators.rules import violations
 from ledgerlake.plans.bank import layers
 from ledgerlake.plans.bank.diagnostics import diagnose
 from ledgerlake.plans.bank.entities import ACCOUNTS, ENTITIES, RELATIONSHIPS, TRANSACTIONS, Entity
 from ledgerlake.plans.bank.stream_job import reconcile_with_batch
 from ledgerlake.queries import REPORTING_DATE
-from ledgerlake.queries.silver import warehouse_up_to_silver
+from ledgerlake.queries.inputs import warehouse_up_to_silver
+from ledgerlake.sources.bus import payload_fields
 from ledgerlake.sources.datasets import ARRIVAL, EXPORT_COLUMNS, read_current, read_dataset
 from ledgerlake.tables.warehouse import BRONZE, SILVER
 
@@ -46,25 +49,52 @@ def critical_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("entity", {each.name: check(each) for each in ENTITIES if each.critical})
 
 
-def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose parent is missing, for each relationship of the star schema."""
-    counts = {
-        f"{child.name} -> {parent.name}": checks.orphan_counts(
+def _per_relationship(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, DataFrame, str], DataFrame]
+) -> DataFrame:
+    findings = {
+        f"{child.name} -> {parent.name}": check(
             read_current(spark, data_dir, child.dataset),
             read_dataset(spark, data_dir, parent.dataset),
             parent.key,
         )
         for child, parent in RELATIONSHIPS
     }
-    return union_labelled("relationship", counts)
+    return union_labelled("relationship", findings)
+
+
+def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose parent is missing, counted for each relationship of the star schema."""
+    return _per_relationship(spark, data_dir, checks.orphan_counts)
+
+
+def missing_parent_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, branches and accounts that rows refer to and that the source must resend."""
+    return _per_relationship(spark, data_dir, checks.missing_parents)
+
+
+def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed record that breaks a quality rule, so that it can be fixed at its source."""
+
+    def offenders(entity: Entity) -> DataFrame:
+        cleaned = entity.clean(read_dataset(spark, data_dir, entity.dataset), REPORTING_DATE)
+        found = violations(cleaned, entity.rules).withColumn("record_id", F.col(entity.key))
+        return found.select("rule_name", "action", "record_id", *ARRIVAL)
+
+    return union_labelled("entity", {each.name: offenders(each) for each in ENTITIES}).distinct()
 
 
 def merchant_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded, missing and distinct merchant names before and after cleaning."""
     raw = read_current(spark, data_dir, TRANSACTIONS.dataset)
-    stages = {BRONZE: raw, SILVER: TRANSACTIONS.clean(raw, REPORTING_DATE)}
-    measured = {layer: checks.text_quality(rows, "merchant") for layer, rows in stages.items()}
-    return union_labelled("layer", measured).withColumnRenamed("unique_values", "unique_merchants")
+    forms = {BRONZE: F.col, SILVER: TRANSACTIONS.standard_forms["merchant"]}
+    measured = checks.text_quality(raw, "merchant", forms)
+    return measured.withColumnsRenamed({"form": "layer", "unique_values": "unique_merchants"})
+
+
+def bus_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that bus payloads have had, and when each first appeared."""
+    return payload_fields(read_dataset(spark, data_dir, "bus_messages"))
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.changes import history
+from ledgerlake.operators.changes import history, valid_at, valid_since
 from ledgerlake.plans.shop import catalogue, sales
 from ledgerlake.queries import REPORTING_DATE, YEAR_START
-from ledgerlake.queries.gold import refreshed
+from ledgerlake.queries.inputs import refreshed
 from ledgerlake.sources.datasets import ARRIVAL, current_rows, read_current, read_dataset
 from ledgerlake.tables.warehouse import scratch_table
 
@@ -56,6 +56,25 @@ def scd2_tracked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed("price_history", versions)
 
 
+def catalogue_as_of(spark: SparkSession, data_dir: str, moment: datetime = YEAR_START) -> DataFrame:
+    """The catalogue as it stood at `moment`, with the period for which each row was valid."""
+    changes = read_dataset(spark, data_dir, "product_changes")
+    return valid_at(history(changes, catalogue.PRODUCT_FEED), moment)
+
+
+def retained_product_history(
+    spark: SparkSession, data_dir: str, since: datetime = YEAR_START
+) -> DataFrame:
+    """The product history, stored without the versions that had ended by `since`."""
+    versions = history(read_dataset(spark, data_dir, "product_changes"), catalogue.PRODUCT_FEED)
+    return refreshed("product_history", valid_since(versions, since))
+
+
+def change_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts, updates and deletes per day of arrival, and how late they came."""
+    return catalogue.feed_activity(read_dataset(spark, data_dir, "product_changes"))
+
+
 def orders_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order was charged, against the list price on its day."""
     orders = read_dataset(spark, data_dir, "shop_orders")
@@ -89,6 +108,17 @@ def federated_product_metrics(
     )
 
 
+def restock_list(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Every product that still sells while its stock runs low, for the buyers to reorder."""
+    rated = sales.stock_against_sales(
+        read_current(spark, data_dir, "products"),
+        read_dataset(spark, data_dir, "inventory"),
+        read_dataset(spark, data_dir, "shop_orders"),
+        as_of,
+    )
+    return rated.where(F.col("inventory_status") != sales.NORMAL)
+
+
 def federated_copy_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """A local table of every customer's orders, numbered in time and ranked by amount."""
     ranked = sales.ranked_orders(read_dataset(spark, data_dir, "shop_orders"))

@@ -5,35 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.times import PROCESSED_AT
-from ledgerlake.plans.bank import inventory, layers
-from ledgerlake.plans.bank.entities import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS, Bank, Entity
+from ledgerlake.plans.bank import inventory
+from ledgerlake.plans.bank.entities import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS, Entity
 from ledgerlake.queries import REPORTING_DATE
-from ledgerlake.sources.datasets import ARRIVAL, read_current, read_dataset
-from ledgerlake.tables.warehouse import SILVER, Warehouse
-
-
-def cleaned(spark: SparkSession, data_dir: str, entity: Entity, as_of: date) -> DataFrame:
-    """An entity's silver rows, computed from the raw data set without storing them."""
-    return entity.clean(read_current(spark, data_dir, entity.dataset), as_of)
-
-
-def cleaned_bank(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> Bank:
-    return Bank.of(lambda entity: cleaned(spark, data_dir, entity, as_of))
-
-
-def warehouse_with(spark: SparkSession, data_dir: str, entity: Entity, as_of: date) -> Warehouse:
-    """A new warehouse that holds one entity's silver table."""
-    warehouse = Warehouse.scratch(spark)
-    layers.upsert_silver(warehouse, entity, read_current(spark, data_dir, entity.dataset), as_of)
-    return warehouse
-
-
-def warehouse_up_to_silver(spark: SparkSession, data_dir: str, as_of: date) -> Warehouse:
-    """A new warehouse with all bronze and silver tables."""
-    warehouse = Warehouse.scratch(spark)
-    layers.build_bronze(warehouse, lambda entity: read_dataset(spark, data_dir, entity.dataset))
-    layers.build_silver(warehouse, as_of)
-    return warehouse
+from ledgerlake.queries.inputs import warehouse_up_to_silver, warehouse_with
+from ledgerlake.sources.datasets import ARRIVAL
+from ledgerlake.tables.warehouse import SILVER
 
 
 def _stored(spark: SparkSession, data_dir: str, entity: Entity, as_of: date) -> DataFrame:

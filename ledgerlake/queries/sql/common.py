@@ -2,6 +2,26 @@
 
 TODAY = "DATE '2026-05-01'"
 
+KEYS = {
+    "customers": "customer_id",
+    "accounts": "account_id",
+    "branches": "branch_id",
+    "transactions": "transaction_id",
+}
+
+# The quality rules of the streaming job: entity, name, action and condition over landed rows.
+RULES = (
+    ("customers", "valid_customer_id", "drop", "customer_id IS NOT NULL"),
+    ("customers", "valid_email_format", "warn", "'@' IN email"),
+    ("accounts", "valid_account_id", "drop", "account_id IS NOT NULL"),
+    ("accounts", "valid_customer_fk", "drop", "customer_id IS NOT NULL"),
+    ("accounts", "non_negative_balance", "warn", "balance >= 0 OR account_type ~ '(?i) *credit *'"),
+    ("branches", "valid_branch_id", "drop", "branch_id IS NOT NULL"),
+    ("transactions", "valid_transaction_id", "drop", "transaction_id IS NOT NULL"),
+    ("transactions", "valid_account_fk", "drop", "account_id IS NOT NULL"),
+    ("transactions", "non_zero_amount", "warn", "amount != 0"),
+)
+
 _TIME_TEXT = (
     r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?)?"
 )
@@ -33,8 +53,8 @@ def total(amount: str) -> str:
 
 
 def current(rows: str, key: str) -> str:
-    return f"""SELECT * FROM {rows} WHERE {key} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY landed_at DESC, record_no DESC) = 1"""
+    return f"""SELECT * FROM {rows} WHERE {key} IS NOT NULL QUALIFY
+        row_number() OVER (PARTITION BY {key} ORDER BY landed_at DESC, record_no DESC) = 1"""
 
 
 def idle_flag(last_use: str) -> str:
@@ -43,12 +63,17 @@ def idle_flag(last_use: str) -> str:
         WHEN {last_use} IS NOT NULL THEN 'DORMANT' ELSE 'NEVER_USED' END"""
 
 
-def bank(accounts: str = "bank_accounts", transactions: str = "bank_transactions", **others: str) -> str:
+def bank(
+    customers: str = "bank_customers",
+    accounts: str = "bank_accounts",
+    branches: str = "bank_branches",
+    transactions: str = "bank_transactions",
+) -> str:
     """The bank's raw, silver and gold relations, over the given landed rows."""
     return f"""
-    raw_customers AS ({current(others.get("customers", "bank_customers"), "customer_id")}),
+    raw_customers AS ({current(customers, "customer_id")}),
     raw_accounts AS ({current(accounts, "account_id")}),
-    raw_branches AS ({current(others.get("branches", "bank_branches"), "branch_id")}),
+    raw_branches AS ({current(branches, "branch_id")}),
     raw_transactions AS ({current(transactions, "transaction_id")}),
     customers AS (
         SELECT *, concat_ws(' ', first_name, last_name) AS full_name,
@@ -125,8 +150,8 @@ PRODUCTS = f"catalogue AS ({current('products', 'product_id')})"
 
 
 def last_changes(condition: str = "true") -> str:
-    return f"""SELECT * FROM product_changes WHERE {condition} QUALIFY
-        row_number() OVER (PARTITION BY product_id ORDER BY process_date DESC, change_id DESC) = 1"""
+    return f"""SELECT * FROM product_changes WHERE {condition} QUALIFY row_number()
+        OVER (PARTITION BY product_id ORDER BY process_date DESC, change_id DESC) = 1"""
 
 
 def product_history(tracked: str) -> str:
@@ -134,8 +159,8 @@ def product_history(tracked: str) -> str:
     return f"""
     WITH moments AS (
         SELECT *, if(operation = 'DELETE', 'deleted', to_json(row({tracked}))::VARCHAR) AS state
-        FROM product_changes
-        QUALIFY row_number() OVER (PARTITION BY product_id, process_date ORDER BY change_id DESC) = 1),
+        FROM product_changes QUALIFY
+            row_number() OVER (PARTITION BY product_id, process_date ORDER BY change_id DESC) = 1),
     marked AS (
         SELECT *, state IS DISTINCT FROM lag(state) OVER timeline AS opens
         FROM moments WINDOW timeline AS (PARTITION BY product_id ORDER BY process_date)),

@@ -10,8 +10,8 @@ from ledgerlake.queries.sql.gold import (
 )
 
 _CALLERS = """
-    callers AS (
-        SELECT unnest(['auditor', 'helpdesk', 'analyst', 'visitor']) || '@bank.example' AS principal)
+    callers(principal) AS (
+        SELECT unnest(['auditor', 'helpdesk', 'analyst', 'visitor']) || '@bank.example')
 """
 
 MASK_FUNCTIONS = f"""

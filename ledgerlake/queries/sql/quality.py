@@ -1,6 +1,6 @@
 """Expected results of `ledgerlake.queries.quality`."""
 
-from ledgerlake.queries.sql.common import BANK, TODAY, current, utc
+from ledgerlake.queries.sql.common import BANK, BOOKINGS, KEYS, RULES, TODAY, current, utc
 
 DIAGNOSTICS_RUN = f"""
 WITH {BANK}
@@ -20,7 +20,7 @@ SELECT *, findings = 0 AS passed FROM (
 
 _LAST_ARRIVALS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, {utc('max(landed_at)')} AS last_updated FROM {name}"
-    for name in ("bank_customers", "bank_accounts", "bank_branches", "bank_transactions", "products")
+    for name in (*[f"bank_{entity}" for entity in KEYS], "products")
 )
 
 TABLE_FRESHNESS = f"""
@@ -46,6 +46,12 @@ CRITICAL_NULL_CHECKS = f"WITH {BANK} " + " UNION ALL ".join(
     for column in columns
 )
 
+_RELATIONSHIPS = (
+    ("accounts", "customers", "customer_id"),
+    ("accounts", "branches", "branch_id"),
+    ("transactions", "accounts", "account_id"),
+)
+
 REFERENTIAL_INTEGRITY = f"WITH {BANK} " + " UNION ALL ".join(
     f"""
     SELECT '{child} -> {parent}' AS relationship, count() AS child_rows,
@@ -54,13 +60,38 @@ REFERENTIAL_INTEGRITY = f"WITH {BANK} " + " UNION ALL ".join(
         count(DISTINCT child.{key}) - count(DISTINCT parent.{key}) AS missing_parents
     FROM raw_{child} child LEFT JOIN raw_{parent} parent ON child.{key} = parent.{key}
     """
-    for child, parent, key in (
-        ("accounts", "customers", "customer_id"),
-        ("accounts", "branches", "branch_id"),
-        ("transactions", "accounts", "account_id"),
-    )
+    for child, parent, key in _RELATIONSHIPS
+)
+
+MISSING_PARENT_LIST = f"WITH {BANK} " + " UNION ALL ".join(
+    f"""
+    SELECT '{child} -> {parent}' AS relationship, {key} AS parent_id, count() AS orphan_count
+    FROM raw_{child} ANTI JOIN raw_{parent} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}
+    """
+    for child, parent, key in _RELATIONSHIPS
 )
 
+RULE_VIOLATIONS = " UNION ".join(
+    f"""
+    SELECT '{entity}' AS entity, '{name}' AS rule_name, '{action}' AS action,
+        {KEYS[entity]} AS record_id, {utc("landed_at")} AS landed_at, record_no
+    FROM bank_{entity} WHERE ({condition}) IS NOT TRUE
+    """
+    for entity, name, action, condition in RULES
+)
+
+BUS_PAYLOAD_FIELDS = f"""
+WITH {BOOKINGS},
+fields AS (SELECT received_at, key, type, value FROM documents, json_each(document))
+SELECT key AS field_name,
+    CASE WHEN type LIKE '%BIGINT' AND try_cast(value AS BIGINT) IS NOT NULL THEN 'integer'
+        WHEN type IN ('UBIGINT', 'DOUBLE') THEN 'number' WHEN type = 'VARCHAR' THEN 'string'
+        ELSE lower(type) END AS json_type,
+    count() AS message_count, {utc("min(received_at)")} AS first_seen,
+    {utc("max(received_at)")} AS last_seen
+FROM fields GROUP BY 1, 2
+"""
+
 MERCHANT_QUALITY = f"WITH {BANK} " + " UNION ALL ".join(
     f"""
     SELECT '{layer}' AS layer,

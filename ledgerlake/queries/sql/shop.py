@@ -48,6 +48,25 @@ FROM batch WHERE operation != 'DELETE'
 
 SCD2_TRACKED_COLUMNS = product_history("category, price")
 
+RETAINED_PRODUCT_HISTORY = f"""
+FROM ({product_history("product_name, category, price")})
+WHERE end_at IS NULL OR end_at > TIMESTAMP '2026-01-01'
+"""
+
+CATALOGUE_AS_OF = f"FROM ({RETAINED_PRODUCT_HISTORY}) WHERE start_at <= TIMESTAMP '2026-01-01'"
+
+CHANGE_FEED_ACTIVITY = f"""
+WITH changes AS (
+    SELECT operation, {utc("received_at")}::DATE AS received_on,
+        received_on - {utc("process_date")}::DATE AS delay
+    FROM (SELECT DISTINCT * FROM product_changes))
+SELECT received_on, count() AS changes, count() FILTER (operation = 'INSERT') AS inserts,
+    count() FILTER (operation = 'UPDATE') AS updates,
+    count() FILTER (operation = 'DELETE') AS deletes, count() FILTER (delay > 0) AS late_changes,
+    greatest(max(delay), 0)::INT AS max_days_late
+FROM changes GROUP BY received_on
+"""
+
 ORDERS_AT_HISTORIC_PRICE = f"""
 WITH listings AS (
     SELECT product_id, {utc("process_date")} AS since, operation != 'DELETE' AS listed,
@@ -73,18 +92,29 @@ SELECT product_id, warehouse_location, product_name, category, price, stock_coun
 FROM catalogue JOIN inventory USING (product_id) WHERE category IN ('Electronics', 'Toys')
 """
 
-FEDERATED_PRODUCT_METRICS = f"""
-WITH {PRODUCTS},
-stocked AS (SELECT product_id, sum(stock_count) AS stock FROM inventory GROUP BY ALL),
+_RATED_PRODUCTS = f"""
+{PRODUCTS},
+stocked AS (SELECT product_id, sum(stock_count)::BIGINT AS stock FROM inventory GROUP BY ALL),
 sold AS (
-    SELECT product_id, coalesce(sum(quantity), 0) AS sales FROM shop_orders
-    WHERE order_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-30' GROUP BY ALL)
-SELECT category,
-    CASE WHEN stock < 10 AND sales > 100 THEN 'HIGH_PRIORITY_RESTOCK'
-        WHEN stock < 50 THEN 'LOW_STOCK' ELSE 'NORMAL' END AS inventory_status,
-    count() AS product_count, sum(sales)::BIGINT AS total_sales, avg(stock) AS avg_stock
-FROM catalogue JOIN stocked USING (product_id) JOIN sold USING (product_id)
-WHERE NOT {before("landed_at", "2026-04-30")} GROUP BY ALL
+    SELECT product_id, coalesce(sum(quantity), 0)::BIGINT AS sales FROM shop_orders
+    WHERE order_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-30' GROUP BY ALL),
+rated AS (
+    SELECT *, CASE WHEN stock < 10 AND sales > 100 THEN 'HIGH_PRIORITY_RESTOCK'
+        WHEN stock < 50 THEN 'LOW_STOCK' ELSE 'NORMAL' END AS inventory_status
+    FROM catalogue JOIN stocked USING (product_id) JOIN sold USING (product_id))
+"""
+
+FEDERATED_PRODUCT_METRICS = f"""
+WITH {_RATED_PRODUCTS}
+SELECT category, inventory_status, count() AS product_count, sum(sales)::BIGINT AS total_sales,
+    avg(stock) AS avg_stock
+FROM rated WHERE NOT {before("landed_at", "2026-04-30")} GROUP BY ALL
+"""
+
+RESTOCK_LIST = f"""
+WITH {_RATED_PRODUCTS}
+SELECT product_id, product_name, category, stock, sales, inventory_status
+FROM rated WHERE stock < 50
 """
 
 FEDERATED_COPY_RANKED = """

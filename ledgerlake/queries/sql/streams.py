@@ -1,38 +1,22 @@
 """Expected results of `ledgerlake.queries.streams`."""
 
-from ledgerlake.queries.sql.common import BANK, BOOKINGS, before, instant, tidy, total, utc
+from ledgerlake.queries.sql.common import BANK, BOOKINGS, RULES, before, instant, tidy, total, utc
 
-# Per entity: the columns that its drop rules require, and its warn rules with their conditions.
-_RULES = {
-    "customers": ({"valid_customer_id": "customer_id"}, {"valid_email_format": "'@' IN email"}),
-    "accounts": (
-        {"valid_account_id": "account_id", "valid_customer_fk": "customer_id"},
-        {"non_negative_balance": f"balance >= 0 OR {tidy('account_type')} = 'CREDIT'"},
-    ),
-    "branches": ({"valid_branch_id": "branch_id"}, {}),
-    "transactions": (
-        {"valid_transaction_id": "transaction_id", "valid_account_fk": "account_id"},
-        {"non_zero_amount": "amount != 0"},
-    ),
-}
 
+def _is_kept(entity: str) -> str:
+    drops = [test for owner, _, action, test in RULES if owner == entity and action == "drop"]
+    return " AND ".join(drops)
 
-def _rule_counts(entity: str) -> str:
-    required, warnings = _RULES[entity]
-    drops = {name: f"{column} IS NOT NULL" for name, column in required.items()}
-    return " UNION ALL ".join(
-        f"""
-        SELECT '{entity}' AS entity, '{name}' AS rule_name, '{action}' AS action,
-            count() FILTER ({condition}) AS passed_rows, count() - passed_rows AS failed_rows,
-            count() FILTER ({" AND ".join(drops.values())}) AS written_rows
-        FROM bank_{entity}
-        """
-        for action, conditions in (("drop", drops), ("warn", warnings))
-        for name, condition in conditions.items()
-    )
 
-
-SILVER_STREAM_BUILD = " UNION ALL ".join(map(_rule_counts, _RULES))
+SILVER_STREAM_BUILD = " UNION ALL ".join(
+    f"""
+    SELECT '{entity}' AS entity, '{name}' AS rule_name, '{action}' AS action,
+        count() FILTER ({condition}) AS passed_rows, count() - passed_rows AS failed_rows,
+        count() FILTER ({_is_kept(entity)}) AS written_rows
+    FROM bank_{entity}
+    """
+    for entity, name, action, condition in RULES
+)
 
 STREAM_SILVER_TRANSACTIONS = f"""
 WITH {BANK}
@@ -53,11 +37,20 @@ WITH {BOOKINGS}
 SELECT * EXCLUDE (payload) REPLACE ({utc("received_at")} AS received_at) FROM bookings
 """
 
+BUS_SCHEMA_EVOLUTION = f"""
+WITH {BOOKINGS}
+SELECT message_id, document ->> 'transaction_id' AS transaction_id,
+    document ->> 'channel' AS channel, document ->> 'currency' AS currency,
+    document ->> 'memo' AS memo
+FROM documents
+"""
+
 STREAM_SLIDING_TOTALS = f"""
 WITH {BOOKINGS},
 events AS (SELECT DISTINCT payload, event_time, channel, amount FROM bookings),
 placed AS (
-    SELECT time_bucket(INTERVAL 6 HOUR, event_time) - to_hours(unnest([0, 6, 12, 18])) AS window_start,
+    SELECT time_bucket(INTERVAL 6 HOUR, event_time) - to_hours(unnest([0, 6, 12, 18]))
+            AS window_start,
         {tidy("channel")} AS channel, amount
     FROM events WHERE event_time IS NOT NULL)
 SELECT window_start, channel, window_start + INTERVAL 24 HOUR AS window_end, count() AS txn_count,

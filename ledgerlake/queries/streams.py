@@ -1,5 +1,6 @@
 """Streaming flows, run over everything that is available; each returns the table it fed."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,10 @@ from ledgerlake.plans.bank import bookings, inventory, marts, stream_job
 from ledgerlake.plans.bank.entities import TRANSACTIONS
 from ledgerlake.plans.shop import catalogue, sales
 from ledgerlake.queries import REPORTING_DATE, YEAR_START
-from ledgerlake.queries.silver import cleaned_bank
+from ledgerlake.queries.inputs import cleaned_bank
 from ledgerlake.sources.datasets import read_dataset, stream_dataset
+from ledgerlake.streaming.flows import json_fields_flow
+from ledgerlake.tables.evolving import read_fields
 from ledgerlake.tables.warehouse import Warehouse, scratch_table
 
 
@@ -53,6 +56,18 @@ def bus_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read().drop("payload", PROCESSED_AT)
 
 
+def bus_schema_evolution(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = ("transaction_id", "channel", "currency", "memo"),
+) -> DataFrame:
+    """Some `fields` of a table that is told no names and gains a column for each one it is sent."""
+    bronze = scratch_table(spark, "bus_fields")
+    messages = stream_dataset(spark, data_dir, "bus_messages")
+    json_fields_flow(bronze, "bus", messages, "payload").run()
+    return read_fields(bronze, ["message_id"], fields)
+
+
 def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of live bookings per channel over 24 hours, every 6 hours."""
     totals = scratch_table(spark, "sliding_totals")

@@ -1,5 +1,6 @@
 """Spark session settings that suit the library's jobs, and small frames for their reports."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -7,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 # No result depends on these settings: dates are derived in UTC explicitly, and unreadable values
-# go through `try_` functions. Splitting skewed joins does rely on adaptive execution.
+# go through `try_` functions. They let Spark split skewed joins and keep stream state off the heap.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _STATE_STORE: f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,11 +42,15 @@ def build_session(
     app_name: str = "ledgerlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Session for a submitted job; master, memory and partition counts come from the cluster."""
+    # Py4J would log the end of every worker thread's connection.
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Session on this machine alone, with partition counts that fit its cores."""
     return build_session(
         settings={
@@ -51,6 +61,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
             "spark.driver.bindAddress": "127.0.0.1",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            **(settings or {}),
         }
     )
 

@@ -5,34 +5,60 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.json_fields import is_object, parse_object, typed_field
+from ledgerlake.functions.json_fields import json_type, parse_object, typed_field
 from ledgerlake.functions.times import parse_instant
 
 # A message's id holds its offset in this many low bits, and its partition above them.
 _OFFSET_BITS = 48
 
+_FIELDS = "_fields"
+
+
+def _with_fields(messages: DataFrame) -> DataFrame:
+    # The generator keeps Spark from parsing the payload again in every filter that follows.
+    return messages.withColumn(_FIELDS, F.explode(F.array(parse_object("payload"))))
+
 
 def parse_bookings(messages: DataFrame) -> DataFrame:
     """Add `is_malformed` and the typed fields of each message's `payload`; no message is lost.
 
     A field that is missing, unreadable or of another JSON type is null and leaves the rest intact.
     """
-    # The generator keeps Spark from parsing the payload again in every filter that follows.
-    parsed = messages.withColumn("_json", F.explode(F.array(parse_object("payload"))))
-    checked = parsed.withColumn("is_malformed", ~is_object("payload", "_json"))
-    usable = checked.withColumn("_json", F.when(~F.col("is_malformed"), F.col("_json")))
-    return usable.withColumns(
-        {
-            "transaction_id": typed_field("_json", "transaction_id", "bigint"),
-            "account_id": typed_field("_json", "account_id", "bigint"),
-            "event_time": parse_instant(typed_field("_json", "event_time", "string")),
-            "amount": typed_field("_json", "amount", "double"),
-            "merchant": typed_field("_json", "merchant", "string"),
-            "channel": typed_field("_json", "channel", "string"),
-            "currency": typed_field("_json", "currency", "string"),
-            "device_kind": typed_field("_json", "device.kind", "string"),
-        }
-    ).drop("_json")
+    return (
+        _with_fields(messages)
+        .withColumns(
+            {
+                "is_malformed": F.isnull(_FIELDS),
+                "transaction_id": typed_field(_FIELDS, "transaction_id", "bigint"),
+                "account_id": typed_field(_FIELDS, "account_id", "bigint"),
+                "event_time": parse_instant(typed_field(_FIELDS, "event_time", "string")),
+                "amount": typed_field(_FIELDS, "amount", "double"),
+                "merchant": typed_field(_FIELDS, "merchant", "string"),
+                "channel": typed_field(_FIELDS, "channel", "string"),
+                "currency": typed_field(_FIELDS, "currency", "string"),
+                "device_kind": typed_field(_FIELDS, "device.kind", "string"),
+            }
+        )
+        .drop(_FIELDS)
+    )
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Every top-level field and JSON type that producers have sent, how often, and since when.
+
+    It shows which fields are new and could get a column, and which arrive with the wrong type.
+    """
+    entries = F.explode(F.col(_FIELDS).cast("map<string, variant>")).alias("field_name", "value")
+    return (
+        _with_fields(messages)
+        .select("received_at", entries)
+        .groupBy("field_name", json_type("value").alias("json_type"))
+        .agg(
+            F.count(F.lit(1)).alias("message_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -48,5 +74,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: Any) -> DataFrame:
     """A topic's messages from its start. Needs Spark's Kafka connector on the class path."""
-    defaults = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka_records(spark.readStream.format("kafka").load(**{**defaults, **options}))
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    reader = reader.options(subscribe=topic, startingOffsets="earliest")
+    return from_kafka_records(reader.load(**options))

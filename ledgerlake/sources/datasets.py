@@ -1,4 +1,4 @@
-"""The raw data sets of the bank and its shop: their columns, and folders that hold them as Parquet."""
+"""The raw data sets of the bank and its shop: their columns, and reading them from Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 

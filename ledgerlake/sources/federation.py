@@ -37,6 +37,5 @@ class RemoteDatabase:
         least, greatest = whole.agg(F.min(split_by), F.max(split_by)).first()
         if least is None:
             return whole
-        return spark.read.options(
-            partitionColumn=split_by, lowerBound=least, upperBound=greatest, numPartitions=connections
-        ).table(f"{self.name}.{table}")
+        reader = spark.read.options(partitionColumn=split_by, numPartitions=connections)
+        return reader.options(lowerBound=least, upperBound=greatest).table(f"{self.name}.{table}")

@@ -48,12 +48,29 @@ def require_files(spark: SparkSession, folders: Iterable[str]) -> None:
         raise MissingSource(f"no files in: {', '.join(empty)}")
 
 
+def _options(file_format: str, line_breaks: bool = False, **others: Any) -> dict[str, Any]:
+    # For JSON, `multiLine` would mean one record per file and lose all lines but the first.
+    multi_line = {"multiLine": line_breaks} if file_format == "csv" else {}
+    return {**_READ_OPTIONS.get(file_format, {}), **multi_line, **others}
+
+
+def infer_schema(spark: SparkSession, path: str, file_format: str, **options: Any) -> StructType:
+    """The schema that Spark finds in a folder of alike files, at the cost of reading them once.
+
+    It takes digits for numbers, so declare the schema where leading zeros matter.
+    """
+    inferring = _options(file_format, inferSchema=True, mergeSchema=True, **options)
+    return spark.read.load(path, file_format, **inferring).schema
+
+
 def read_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str, **options: Any
 ) -> DataFrame:
-    """Read all files under `path`. CSV values with line breaks need `multiLine=True`."""
-    reader = spark.read.format(file_format).schema(schema)
-    return reader.options(**{**_READ_OPTIONS.get(file_format, {}), **options}).load(path)
+    """Read all files under `path`, with any of Spark's reader `options`.
+
+    `line_breaks=True` allows them inside values, at the price that one task reads a whole CSV file.
+    """
+    return spark.read.load(path, file_format, schema, **_options(file_format, **options))
 
 
 def stream_files(
@@ -64,8 +81,7 @@ def stream_files(
         # A file stream accepts a folder or a pattern, so the name becomes a pattern for itself.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(**{**_READ_OPTIONS.get(file_format, {}), **options}).load(path)
+    return spark.readStream.load(path, file_format, schema, **_options(file_format, **options))
 
 
 def export_files(rows: DataFrame, folder: str, file_format: str) -> None:

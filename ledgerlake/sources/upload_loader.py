@@ -1,91 +1,71 @@
 """Loading CSV uploads into a text table that gains a column for every new header name."""
 
-from collections.abc import Collection, Mapping
-from itertools import count
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_fields import field_named
-from ledgerlake.functions.text import quoted
-from ledgerlake.functions.times import PROCESSED_AT, stamped
 from ledgerlake.session import report_frame
 from ledgerlake.sources.uploads import SOURCE_FILE, read_upload_lines, well_formed
-from ledgerlake.tables.table import Table, TableError
+from ledgerlake.tables.evolving import append_fields
+from ledgerlake.tables.table import Table
 
-_COLUMN_OF_HEADER = "uploads.columns"
 _LOADED_THROUGH = "uploads.ledger_version"
 
-# More distinct header names than this mean that the files have no real header.
-MAX_COLUMNS = 2000
-
-
-def _with_new_names(known: Mapping[str, str], names: Collection[str]) -> dict[str, str]:
-    """Give each header name a column. Spark ignores case in names, so clashes get a number."""
-    columns = dict(known)
-    taken = {SOURCE_FILE, PROCESSED_AT, *(column.lower() for column in known.values())}
-    for name in sorted(set(names) - set(known)):
-        candidates = (f"{name}_{number}" if number > 1 else name for number in count(1))
-        columns[name] = next(column for column in candidates if column.lower() not in taken)
-        taken.add(columns[name].lower())
-    return columns
+# A load names its files in its plan. A larger backlog is worked off in several commits.
+FILES_PER_LOAD = 50_000
 
 
 def append_uploads(
     table: Table, folder: str, files: Collection[str], properties: Mapping[str, Any]
 ) -> None:
-    """Append the well-formed lines of `files`. Rows and new columns arrive in the same commit."""
+    """Append the well-formed lines of `files`, each with its `SOURCE_FILE`."""
     lines = read_upload_lines(table.spark, folder, files)
-    names = lines.where("is_header").select(F.explode("header").alias("name")).where("name != ''")
-    found = [row.name for row in names.distinct().take(MAX_COLUMNS + 1)]
-    columns = _with_new_names(table.property(_COLUMN_OF_HEADER, {}), found)
-    if len(columns) > MAX_COLUMNS:
-        raise TableError(f"the headers in {folder} have more than {MAX_COLUMNS} different names")
-    values = [field_named(name).alias(column) for name, column in columns.items()]
-    rows = stamped(well_formed(lines).select(SOURCE_FILE, *values))
-    table.append(rows, {**properties, _COLUMN_OF_HEADER: columns})
-
-
-def read_by_header(table: Table, names: Collection[str]) -> DataFrame:
-    """`SOURCE_FILE` and the values under the given header names, null for names never seen."""
-    columns = table.property(_COLUMN_OF_HEADER, {})
-    values = [
-        (F.col(quoted(columns[name])) if name in columns else F.lit(None).cast("string")).alias(name)
-        for name in names
-    ]
-    return table.read().select(SOURCE_FILE, *values)
+    names = lines.where("is_header").select(F.explode("header"))
+    append_fields(table, well_formed(lines), [SOURCE_FILE], names, field_named, properties)
+
+
+def _claim(ledger: Table, files: Sequence[str], run_no: int) -> int:
+    """Enter those of `files` in the ledger that it does not have yet. Returns how many."""
+    # A URL without a host is listed as `file:///x`, but its rows name it `file:/x`.
+    rows = [(file.replace(":///", ":/", 1), run_no) for file in files]
+    new = report_frame(ledger.spark, rows, f"{SOURCE_FILE} string, run_no int")
+    if ledger.exists():
+        new = new.join(ledger.read(), SOURCE_FILE, "left_anti")
+    claim = ledger.stage(new.hint("rebalance"))
+    if claim.rows or not ledger.exists():
+        ledger.append_segment(claim)
+    return claim.rows
 
 
 def _load_claimed(table: Table, ledger: Table, folder: str) -> None:
     for claim in ledger.versions(table.property(_LOADED_THROUGH, -1) + 1):
-        claimed = ledger.read_files(claim, claim.files_in(claim.new_folders))
-        files = [row[0] for row in claimed.select(SOURCE_FILE).collect()]
+        claimed = ledger.scan(claim.schema, claim.new_folders)
+        files = [row[SOURCE_FILE] for row in claimed.collect()]
         append_uploads(table, folder, files, {_LOADED_THROUGH: claim.number})
 
 
-def copy_new_files(table: Table, folder: str, run_no: int) -> int:
-    """Load the files whose path no earlier run has taken, whatever their content. Returns how many.
+def copy_new_files(
+    table: Table, folder: str, run_no: int, files_per_load: int = FILES_PER_LOAD
+) -> int:
+    """Load the files whose path no earlier run has taken, whatever their content; returns how many.
 
     New paths are first claimed in a ledger, and the commit of their rows names that claim. A run
     that stops in between is completed by the next one, so no file is lost or loaded twice.
     """
-    spark, ledger = table.spark, table.companion("ledger")
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).inputFiles()
-    # A URL without a host is listed as `file:///x`, but its rows name it `file:/x`.
-    rows = [(file.replace(":///", ":/", 1), run_no) for file in listing]
-    new = report_frame(spark, rows, f"{SOURCE_FILE} string, run_no int")
-    if ledger.exists():
-        new = new.join(ledger.read(), SOURCE_FILE, "left_anti")
-    claim = ledger.stage(new.hint("rebalance"))
-    if claim.rows or not ledger.exists():
-        ledger.append_segment(claim)
+    ledger = table.companion("ledger")
+    # Spark's listing has the empty files too, which a scan would pass over.
+    listed = table.spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    starts = range(0, max(len(listed), 1), files_per_load)
+    claimed = sum(_claim(ledger, listed[at : at + files_per_load], run_no) for at in starts)
     _load_claimed(table, ledger, folder)
-    return claim.rows
+    return claimed
 
 
 def loaded_files(table: Table) -> DataFrame:
-    """Each file that `copy_new_files` took, with its `run_no` and its `rows_loaded` in the table."""
+    """Each file that `copy_new_files` took, with its `run_no` and its `rows_loaded`."""
     counts = table.read().groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows_loaded"))
     ledger = table.companion("ledger").read()
     return ledger.join(counts, SOURCE_FILE, "left").fillna({"rows_loaded": 0})

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_fields import field_named, parse_as, split_line
-from ledgerlake.functions.text import quoted
+from ledgerlake.functions.text import quoted, sql_text
 from ledgerlake.operators.joins import all_of, lookup
+from ledgerlake.storage import pin
 
 SOURCE_FILE = "source_file"
 
@@ -37,23 +38,25 @@ def _lines_of_split_files(splits: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     ).where("line != ''")
-    headers = (
+    firsts = (
         lines.withColumn("position", F.struct("block", F.monotonically_increasing_id()))
         .groupBy(SOURCE_FILE)
-        .agg(F.min_by("line", "position").alias("first_line"))
-        .withColumn("header", split_line(F.col("first_line")))
+        .agg(F.min("block").alias("first_block"), F.min_by("line", "position").alias("first_line"))
     )
+    # Once written, the headers have a known size, and few of them are joined without a shuffle.
+    headers = pin(firsts.withColumn("header", split_line(F.col("first_line"))))
+    keyed = lookup(lines, headers, [SOURCE_FILE], row_id="line")
     # A data line may repeat the header's text. Such lines are alike, so any one can be the header.
-    keyed = lookup(lines.drop("block"), headers, [SOURCE_FILE], "inner")
+    is_candidate = F.expr("block = first_block AND line = first_line")
     is_first = F.row_number().over(Window.partitionBy(SOURCE_FILE).orderBy("line")) == 1
-    alike = keyed.where("line = first_line").withColumn("is_header", is_first)
-    others = keyed.where("line != first_line").withColumn("is_header", F.lit(False))
-    return others.unionByName(alike).drop("first_line")
+    candidates = keyed.where(is_candidate).withColumn("is_header", is_first)
+    others = keyed.where(~is_candidate).withColumn("is_header", F.lit(False))
+    return others.unionByName(candidates).select(SOURCE_FILE, "header", "line", "is_header")
 
 
 def _is_among(files: Collection[str]) -> Column:
     """A condition that Spark applies to the folder's listing, before any file is opened."""
-    literals = ", ".join("'" + file.replace("'", r"\'") + "'" for file in files)
+    literals = ", ".join(map(sql_text, files))
     return F.expr(f"_metadata.file_path IN ({literals or 'NULL'})")
 
 
@@ -72,9 +75,10 @@ def read_upload_lines(
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     split = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = _lines_of_whole_files(whole.where(wanted & is_small)).unionByName(
-        _lines_of_split_files(split.where(wanted & ~is_small))
-    )
+    lines = _lines_of_whole_files(whole.where(wanted & is_small))
+    large = split.where(wanted & ~is_small)
+    if not large.isEmpty():
+        lines = lines.unionByName(_lines_of_split_files(large))
     # The generator keeps Spark from copying the split into every filter that follows.
     fields = F.explode(F.array(split_line(F.col("line"))))
     fits_header = F.array_size("fields") == F.array_size("header")
@@ -84,6 +88,7 @@ def read_upload_lines(
 
 
 def well_formed(lines: DataFrame) -> DataFrame:
+    """The data lines whose fields can be found by name."""
     return lines.where("NOT is_header AND fields IS NOT NULL")
 
 

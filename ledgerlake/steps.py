@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+Name = TypeVar("Name", str, int)
 T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 8
@@ -32,7 +33,7 @@ def headline(error: BaseException) -> str:
     return f"{type(error).__name__}: {next(iter(message.splitlines()), '')}"
 
 
-def run_isolated(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_isolated(spark: SparkSession, steps: Mapping[Name, Callable[[], T]]) -> dict[Name, T]:
     """Run all steps to their end, then return their results or raise `StepsFailed`."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         futures = {

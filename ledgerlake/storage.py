@@ -32,7 +32,7 @@ class Folder:
         self._fs.mkdirs(self._at(name))
 
     def files(self, name: str = "") -> Iterator[tuple[str, int]]:
-        """Relative path and size of each file below `name`, without those Spark treats as hidden."""
+        """Relative path and size of each file below `name`, except for hidden ones."""
         if not self.exists(name):
             return
         for status in self._fs.listStatus(self._at(name)):

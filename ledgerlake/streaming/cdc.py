@@ -3,15 +3,16 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import holds
 from ledgerlake.operators.changes import DELETED, START_AT, ChangeFeed, history
-from ledgerlake.operators.joins import all_of, lookup
+from ledgerlake.operators.joins import lookup
 from ledgerlake.storage import pin, temporary_folder
 from ledgerlake.streaming.flows import Flow
-from ledgerlake.tables.merge import Merge, replace_matching, upsert
+from ledgerlake.tables.history import unshared_rows
+from ledgerlake.tables.merge import Merge, replace_where, upsert
 from ledgerlake.tables.table import Table, TableError, Version
 
 _SCD_TYPE = "scd.type"
@@ -39,21 +40,23 @@ def current_state_flow(target: Table, name: str, changes: DataFrame, feed: Chang
 
 
 def live_rows(target: Table) -> DataFrame:
+    """The rows of a type 1 target whose last change was no delete."""
     return target.read().where(~F.col(DELETED)).drop(DELETED)
 
 
 def _redo_from(target: Table, new_changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """Per changed key, the start of the last version that opened before its earliest new change.
+    """Per changed key, the start of the last version that opened before its `_earliest` change.
 
     Nothing before that moment can be affected. It is null if the whole history has to be redone.
     """
     earliest = new_changes.groupBy(*feed.keys).agg(F.min(feed.time).alias("_earliest"))
-    starts = lookup(target.read().select(*feed.keys, START_AT), earliest, feed.keys, "inner")
+    versions = target.read().select(*feed.keys, START_AT)
+    starts = lookup(versions, earliest, feed.keys, "inner", row_id=START_AT)
     return (
         starts.where(F.col(START_AT) < F.col("_earliest"))
         .unionByName(earliest, allowMissingColumns=True)
         .groupBy(*feed.keys)
-        .agg(F.max(START_AT).alias("_redo_from"))
+        .agg(F.min("_earliest").alias("_earliest"), F.max(START_AT).alias("_redo_from"))
     )
 
 
@@ -61,18 +64,20 @@ def _extend_history(
     target: Table, log: Table, logged: Version, feed: ChangeFeed, properties: Mapping[str, Any]
 ) -> None:
     """Rebuild the part of each key's history that changes not yet applied can reach."""
+    _, new_changes = unshared_rows(log, target.property(_APPLIED_THROUGH), logged.number)
 
-    def in_scope(moment: str):
-        same_key = all_of(F.col(f"stored.{key}") == F.col(f"scope.{key}") for key in feed.keys)
-        return same_key & ~holds(F.col(moment) < F.col("_redo_from"))
+    def is_reached(moment: str) -> Column:
+        return F.isnotnull("_earliest") & ~holds(F.col(moment) < F.col("_redo_from"))
 
-    applied = log.version(target.property(_APPLIED_THROUGH))
-    new_changes = log.read_files(logged, logged.files.keys() - applied.files.keys())
     with temporary_folder(target.spark) as folder:
         scope = pin(_redo_from(target, new_changes, feed), folder)
-        all_changes = log.read_files(logged, logged.files).alias("stored")
-        affected = all_changes.join(scope.alias("scope"), in_scope(feed.time), "left_semi")
-        replace_matching(target, history(affected, feed), scope, in_scope(START_AT), properties)
+
+        def with_scope(versions: DataFrame) -> DataFrame:
+            return lookup(versions, scope, feed.keys, row_id=START_AT)
+
+        changes = lookup(log.read(logged.number), scope, feed.keys, row_id=feed.sequence[-1])
+        rebuilt = history(changes.where(is_reached(feed.time)), feed)
+        replace_where(target, rebuilt, with_scope, is_reached(START_AT), properties)
 
 
 def history_flow(target: Table, name: str, changes: DataFrame, feed: ChangeFeed) -> Flow:
@@ -95,10 +100,10 @@ def history_flow(target: Table, name: str, changes: DataFrame, feed: ChangeFeed)
     return Flow(target, name, feed.essentials(changes).dropna(subset=list(feed.keys)), write)
 
 
-def insert_only_commits(changes: DataFrame, commit: str, is_insert: str) -> DataFrame:
+def insert_only_commits(changes: DataFrame, commit: str, is_insert: str, row_id: str) -> DataFrame:
     """The rows of the commits in which every row meets the SQL condition `is_insert`.
 
     All rows of a commit must be in `changes`, as they are when a commit arrives in one batch.
     """
     mixed = changes.where(~holds(F.expr(is_insert))).select(commit).distinct()
-    return lookup(changes.where(is_insert), mixed, [commit], "left_anti")
+    return lookup(changes.where(is_insert), mixed, [commit], "left_anti", row_id)

@@ -35,5 +35,5 @@ def distinct_within(events: DataFrame, time: str, lateness: str) -> DataFrame:
 
 def distinct_by_content(events: DataFrame, content: str) -> DataFrame:
     """One event per distinct text in `content`, however late; the state holds only its digest."""
-    digest = F.unhex(F.sha2(content, 256))
-    return events.withColumn("_digest", digest).drop(content).dropDuplicates(["_digest"]).drop("_digest")
+    digested = events.withColumn("_digest", F.unhex(F.sha2(content, 256))).drop(content)
+    return digested.dropDuplicates(["_digest"]).drop("_digest")

@@ -10,15 +10,18 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.functions.json_fields import parse_object
 from ledgerlake.operators.rules import Rule
-from ledgerlake.sources.upload_loader import append_uploads
+from ledgerlake.sources.upload_loader import FILES_PER_LOAD, append_uploads
 from ledgerlake.storage import Folder
+from ledgerlake.tables.evolving import append_fields
 from ledgerlake.tables.guarded import RuleViolation, append_checked
 from ledgerlake.tables.merge import Merge, upsert
-from ledgerlake.tables.table import CHANGING_OPERATIONS, Table, TableError, Version
+from ledgerlake.tables.table import Table, TableError
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -32,6 +35,8 @@ def unchanged(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class Flow:
+    """A stream, the table it feeds, and how `write` puts one micro-batch there."""
+
     target: Table
     name: str
     stream: DataFrame
@@ -122,12 +127,30 @@ def uploads_flow(target: Table, name: str, folder: str) -> Flow:
     listing = target.spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
-    arrivals = listing.load(folder, recursiveFileLookup=True).select("_metadata.file_path")
+    arrivals = listing.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_LOAD)
 
     def write(batch: DataFrame, progress: Mapping[str, Any]) -> None:
         append_uploads(target, folder, [row.file_path for row in batch.collect()], progress)
 
-    return Flow(target, name, arrivals, write)
+    return Flow(target, name, arrivals.select("_metadata.file_path"), write)
+
+
+def json_fields_flow(target: Table, name: str, messages: DataFrame, payload: str) -> Flow:
+    """Append each message with a text column for every top-level field of its JSON `payload`.
+
+    It serves a bus and a folder of JSON lines read as text alike. Nested values stay JSON, and a
+    payload that is no JSON object leaves all fields null.
+    """
+
+    def value_of(field_name: str) -> Column:
+        return F.col("_fields")[field_name]
+
+    def write(batch: DataFrame, progress: Mapping[str, Any]) -> None:
+        parsed = batch.withColumn("_fields", parse_object(payload).cast("map<string, string>"))
+        names = parsed.select(F.explode(F.map_keys("_fields")))
+        append_fields(target, parsed, batch.columns, names, value_of, progress)
+
+    return Flow(target, name, messages, write)
 
 
 def append_once(target: Table, name: str, rows: DataFrame) -> bool:
@@ -152,21 +175,15 @@ class TableFeed:
     def commits(self) -> DataFrame:
         return self.source.spark.readStream.schema("number bigint").json(self.source.log.path)
 
-    def _added_files(self, commit: Version) -> list[str]:
-        inserts = commit.metrics.get("inserted")
-        only_inserts = inserts is not None and not any(map(commit.metrics.get, ("updated", "deleted")))
-        if only_inserts:
-            return commit.files_in(commit.new_folders)
-        if commit.operation in CHANGING_OPERATIONS and not self.skip_change_commits:
-            raise TableError(f"version {commit.number} of {self.source.path} changes earlier rows")
-        return []
-
     def rows(self, commits: DataFrame) -> DataFrame:
-        locations = []
+        folders = []
         for (number,) in commits.collect():
             commit = self.source.version(number)
-            locations += self.source.locations(commit, self._added_files(commit))
-        return self.source.scan(self.source.version().schema, locations)
+            if commit.changes_earlier_rows and not self.skip_change_commits:
+                raise TableError(f"version {number} of {self.source.path} changes earlier rows")
+            if commit.new_folders and not commit.changes_earlier_rows:
+                folders += commit.new_folders
+        return self.source.scan(self.source.version().schema, folders)
 
     def flow(
         self, target: Table, name: str, transform: Transform = unchanged, rules: Sequence[Rule] = ()

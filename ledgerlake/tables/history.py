@@ -11,16 +11,23 @@ from ledgerlake.operators.changes import row_changes
 from ledgerlake.session import report_frame
 from ledgerlake.steps import run_isolated
 from ledgerlake.storage import Folder
-from ledgerlake.tables.table import RESTORE, Table
+from ledgerlake.tables.table import REPLACE, RESTORE, Table
 
 # Streams and long queries may still read a version for a while after it was superseded.
 SAFE_RETENTION = timedelta(hours=168)
 
+ROW_CHANGES = ("inserted", "updated", "deleted")
+
 _HISTORY_COLUMNS = """
     version int, committed_at timestamp, operation string, row_count bigint,
     rows_inserted bigint, rows_updated bigint, rows_deleted bigint, is_current boolean
 """
 
+_PURGE_COLUMNS = """
+    version int, listed_in_dry_run boolean, rows_before bigint, readable_after boolean,
+    rows_after bigint
+"""
+
 
 def describe_history(table: Table, last: int | None = None) -> DataFrame:
     """One row per commit, or per one of the `last` few, from the log alone.
@@ -31,27 +38,44 @@ def describe_history(table: Table, last: int | None = None) -> DataFrame:
     rows = []
     for version in table.versions(0 if last is None else newest - last + 1):
         unknown = None if version.operation == RESTORE else 0
-        changed = [version.metrics.get(kind, unknown) for kind in ("inserted", "updated", "deleted")]
+        changed = [version.metrics.get(kind, unknown) for kind in ROW_CHANGES]
         facts = (version.number, version.committed_at, version.operation, version.rows)
         rows.append((*facts, *changed, version.number == newest))
     return report_frame(table.spark, rows, _HISTORY_COLUMNS)
 
 
-def changes_between(table: Table, earlier: int, later: int, keys: Sequence[str]) -> DataFrame:
-    """The keys that were added, changed or removed. Files shared by both versions are not read."""
-    before, after = table.version(earlier), table.version(later)
-    return row_changes(
+def written_between(table: Table, earlier: int, later: int) -> DataFrame | None:
+    """The rows that were inserted or updated after version `earlier`, up to version `later`.
+
+    Nothing else is read, however the table was compacted or rewritten meanwhile. A key comes once
+    for each commit that wrote it. None if a replace, a restore or a purge lies in between.
+    """
+    commits = [table.version(number) for number in range(earlier + 1, later + 1)]
+    is_reset = any(commit.operation in (REPLACE, RESTORE) for commit in commits)
+    if is_reset or earlier + 1 < table.oldest_readable():
+        return None
+    folders = [folder for commit in commits for folder in commit.new_folders]
+    return table.scan(table.version(later).schema, folders)
+
+
+def unshared_rows(table: Table, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of each of two versions, without those in files that both use."""
+    before, after = table.readable_version(earlier), table.readable_version(later)
+    return (
         table.read_files(before, before.files.keys() - after.files.keys()),
         table.read_files(after, after.files.keys() - before.files.keys()),
-        keys,
-    ).where("action != 'unchanged'")
+    )
+
+
+def changes_between(table: Table, earlier: int, later: int, keys: Sequence[str]) -> DataFrame:
+    """The keys that were added, changed or removed from one version to another."""
+    return row_changes(*unshared_rows(table, earlier, later), keys).where("action != 'unchanged'")
 
 
 def readable_row_counts(table: Table) -> dict[int, int]:
     """Count the rows of every version that has not been purged, which proves its files intact."""
     numbers = range(table.oldest_readable(), table.version().number + 1)
-    counts = run_isolated(table.spark, {str(number): table.read(number).count for number in numbers})
-    return {int(number): count for number, count in counts.items()}
+    return run_isolated(table.spark, {number: table.read(number).count for number in numbers})
 
 
 @dataclass(frozen=True)
@@ -93,3 +117,16 @@ def purge(
     record = {"unused_files": [f"{table.data.path}/{file}" for file in sorted(unused)]}
     Folder(table.spark, f"{table.path}/purges").write_json(f"{first_kept:012d}.json", record)
     return Purge(expired, sorted(unused), sorted(filter(table.data.remove_own, unused)))
+
+
+def audited_purge(table: Table, now: datetime, retention: timedelta = SAFE_RETENTION) -> DataFrame:
+    """A dry run and then the purge, with each version's rows counted before and afterwards."""
+    listed = purge(table, now, retention, dry_run=True).versions
+    before = readable_row_counts(table)
+    purge(table, now, retention, dry_run=False)
+    after = readable_row_counts(table)
+    rows = [
+        (number, number in listed, count, number in after, after.get(number))
+        for number, count in before.items()
+    ]
+    return report_frame(table.spark, rows, _PURGE_COLUMNS)

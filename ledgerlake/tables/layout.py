@@ -2,12 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
+from math import isnan
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerlake.functions.search import constant_array, cuts_up_to
+from ledgerlake.operators.skew import quantiles
 from ledgerlake.operators.slices import as_number
 from ledgerlake.tables.table import CLUSTER_KEYS, Table, TableError, Version, folder_of
 
@@ -67,7 +69,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
         segment = table.stage(packed(table.read_segment(loose), sum(loose.files.values())))
         table.discard(loose)
     properties = {_CLUSTERED_FOLDERS: [*_clustered_folders(base), segment.folder]} if keys else {}
-    return table.commit("COMPACT", base, [segment], small, properties=properties)
+    return table.commit("COMPACT", base, remove=small, copied=[segment], properties=properties)
 
 
 def declare_clustering(table: Table, keys: Sequence[str]) -> Version:
@@ -101,7 +103,11 @@ def cluster(table: Table, file_count: int | None = None) -> Version:
     rows = table.read_files(base, pending)
     segment = table.stage(_sorted_ranges(rows, base.properties[CLUSTER_KEYS], count))
     properties = {_CLUSTERED_FOLDERS: [*_clustered_folders(base), segment.folder]}
-    return table.commit("CLUSTER", base, [segment], pending, properties=properties)
+    return table.commit("CLUSTER", base, remove=pending, copied=[segment], properties=properties)
+
+
+def _has_order(value: object) -> bool:
+    return value is not None and not (isinstance(value, float) and isnan(value))
 
 
 def _z_value(rows: DataFrame, row_count: int, columns: Sequence[str]) -> Column:
@@ -121,7 +127,7 @@ def _z_value(rows: DataFrame, row_count: int, columns: Sequence[str]) -> Column:
 
     z_value = F.lit(0)
     for index, (value, value_type) in enumerate(sortable):
-        seen = sorted(row[index] for row in sample if row[index] == row[index] is not None)
+        seen = sorted(row[index] for row in sample if _has_order(row[index]))
         cuts = sorted(set(seen))
         middles = [(bisect_left(seen, cut) + bisect_right(seen, cut)) / 2 for cut in cuts]
         bits = [spaced_bits(middle / len(seen), len(columns) - 1 - index) for middle in middles]
@@ -129,7 +135,7 @@ def _z_value(rows: DataFrame, row_count: int, columns: Sequence[str]) -> Column:
     return z_value
 
 
-def _aligned_boundaries(quantiles: Sequence[int], per_file: int) -> list[int]:
+def _aligned_boundaries(points: Sequence[int], per_file: int) -> list[int]:
     """The first Z value of every file but the first, from `per_file` quantiles for each file.
 
     A file that straddles the edge of a large cell spans both cells in every column. So each
@@ -137,15 +143,15 @@ def _aligned_boundaries(quantiles: Sequence[int], per_file: int) -> list[int]:
     """
     leeway = int(per_file * _BOUNDARY_LEEWAY)
     boundaries = []
-    for ideal in range(per_file, len(quantiles), per_file):
+    for ideal in range(per_file, len(points), per_file):
         nearest_first = sorted(range(-leeway, leeway + 1), key=abs)
         flipped_bits = {
-            ideal + shift: (quantiles[ideal + shift - 1] ^ quantiles[ideal + shift]).bit_length()
+            ideal + shift: (points[ideal + shift - 1] ^ points[ideal + shift]).bit_length()
             for shift in nearest_first
         }
         place = max(flipped_bits, key=flipped_bits.get)
         low_bits = max(flipped_bits[place] - 1, 0)
-        boundaries.append(quantiles[place] >> low_bits << low_bits)
+        boundaries.append(points[place] >> low_bits << low_bits)
     return boundaries
 
 
@@ -163,20 +169,29 @@ def zorder(table: Table, columns: Sequence[str], file_count: int | None = None)
     curve = rows.withColumn("_z", _z_value(rows, base.rows, columns))
 
     per_file = min(max(_MAX_QUANTILES // count, 1), 32)
-    steps = per_file * count
-    grid = constant_array([(step + 0.5) / steps for step in range(steps)], "double")
-    quantiles = curve.agg(F.percentile_approx("_z", grid, 4 * steps)).first()[0]
-    boundaries = _aligned_boundaries(quantiles, per_file)
+    (points,) = quantiles(curve, [F.col("_z")], per_file * count)
+    boundaries = _aligned_boundaries(points, per_file)
 
     # A Z value that fills several files repeats among the boundaries and is spread over them all.
     last = cuts_up_to(F.col("_z"), boundaries, "bigint")
     repeats = last - cuts_up_to(F.col("_z") - 1, boundaries, "bigint")
     file_no = last - F.pmod(F.hash(*rows.columns), F.greatest(repeats, F.lit(1)))
     arranged = curve.repartitionById(count, file_no).sortWithinPartitions("_z").drop("_z")
-    return table.commit("ZORDER", base, [table.stage(arranged)], base.files)
+    return table.commit("ZORDER", base, remove=base.files, copied=[table.stage(arranged)])
 
 
 def read_with_file_no(table: Table) -> DataFrame:
     """The current rows with `file_no`, the place of their file within the write that made it."""
     number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
     return table.read().withColumn("file_no", number)
+
+
+def layout_figures(table: Table, checksums: Sequence[Column]) -> DataFrame:
+    """The table's row count, `checksums` aggregates, files and bytes, to compare two layouts."""
+    state = table.version()
+    return table.read_files(state, state.files).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *checksums,
+        F.lit(len(state.files)).cast("bigint").alias("file_count"),
+        F.lit(state.size_bytes).cast("bigint").alias("size_bytes"),
+    )

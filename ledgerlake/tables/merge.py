@@ -4,7 +4,7 @@ A batch is written once before it meets the table. That evaluates its source a s
 Spark its size, so a small batch is broadcast and the table's keys are scanned without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -57,12 +57,14 @@ class Merge:
 
 @dataclass(frozen=True)
 class MergeResult:
-    source_rows: int
-    rejected: int
-    batch_keys: int
-    inserted: int
-    updated: int
-    deleted: int
+    """The batch's rows, those `rejected` for a null key, its distinct keys, and their effect."""
+
+    source_rows: int = 0
+    rejected: int = 0
+    batch_keys: int = 0
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,7 @@ def _stage_batch(table: Table, rows: DataFrame, merge: Merge) -> tuple[Segment,
 def _find_matches(
     table: Table, base: Version, batch: Segment, merge: Merge, seen: Mapping[str, Any]
 ) -> _Matches:
+    """Join the batch with the table's keys. Only three counts per matching file come back."""
     stored = table.read_files(base, base.files).withColumn("_file", file_of_row())
     if isinstance(base.schema[merge.keys[0]].dataType, IntegralType) and not merge.null_keys:
         # Ids mostly rise over time, so Parquet statistics rule out most of the older files.
@@ -128,34 +131,43 @@ def _find_matches(
     )
 
 
-def _stage_result(
+def _stage_winners(
     table: Table, base: Version | None, batch: Segment, merge: Merge, matches: _Matches
-) -> list[Segment]:
-    """The winning rows of the batch, and the other rows of the files that lose some."""
-    incoming = table.read_segment(batch).alias("incoming")
-
-    def stored(files: Sequence[str]) -> DataFrame:
-        return table.read_files(base, files).alias("stored")
-
-    winners = incoming
+) -> Segment:
+    """The rows of the batch that are to be stored. Usually that is the batch as it was written."""
+    winners = incoming = table.read_segment(batch).alias("incoming")
     if merge.delete_when:
         winners = winners.where(~merge.removes())
     if matches.unbeaten_files:
+        unbeaten = table.read_files(base, matches.unbeaten_files).alias("stored")
         loses = merge.same_key() & ~merge.wins(base.schema.names)
-        winners = winners.join(stored(matches.unbeaten_files), loses, "left_anti")
+        winners = winners.join(unbeaten, loses, "left_anti")
     if merge.keep and matches.updated:
+        beaten = table.read_files(base, matches.losing_files).alias("stored")
         kept = {name: F.coalesce(f"stored.{name}", f"incoming.{name}") for name in merge.keep}
-        winners = winners.join(stored(matches.losing_files), merge.same_key(), "left").select(
+        winners = winners.join(beaten, merge.same_key(), "left").select(
             *[kept.get(name, F.col(f"incoming.{name}")).alias(name) for name in base.schema.names]
         )
+    return batch if winners is incoming else table.stage(winners.drop(_REMOVE))
 
-    segments = [batch] if winners is incoming else []
-    rest = None if winners is incoming else winners.drop(_REMOVE)
-    if matches.losing_files:
-        beaten = merge.same_key() & merge.wins(base.schema.names)
-        survivors = stored(matches.losing_files).join(incoming, beaten, "left_anti")
-        rest = survivors if rest is None else survivors.unionByName(rest)
-    return segments if rest is None else [*segments, table.stage(rest)]
+
+def _stage_survivors(
+    table: Table, base: Version, batch: Segment, winners: Segment, merge: Merge, matches: _Matches
+) -> Segment:
+    """The other rows of the files that lose some.
+
+    They are joined with the winners alone, which are few even when a whole source is reloaded.
+    """
+    deciding = [*merge.keys, *merge.sequence]
+    rivals = table.read_segment(winners).select(*deciding)
+    if matches.deleted:
+        removals = table.read_segment(batch).where(merge.removes())
+        rivals = rivals.unionByName(removals.select(*deciding))
+    is_beaten = merge.same_key()
+    if merge.sequence:
+        is_beaten &= merge.wins(base.schema.names)
+    stored = table.read_files(base, matches.losing_files).alias("stored")
+    return table.stage(stored.join(rivals.alias("incoming"), is_beaten, "left_anti"))
 
 
 def _check_columns(table: Table, base: Version | None, rows: DataFrame) -> None:
@@ -191,53 +203,56 @@ def upsert(
         deleted=matches.deleted,
     )
 
-    changes_rows = bool(result.inserted or result.updated or result.deleted)
-    segments = _stage_result(table, base, batch, merge, matches) if changes_rows else []
+    written, copied = [], []
+    if result.inserted or result.updated or result.deleted:
+        written = [_stage_winners(table, base, batch, merge, matches)]
+    if matches.losing_files:
+        copied = [_stage_survivors(table, base, batch, written[0], merge, matches)]
     has_news = any(table.property(name) != value for name, value in (properties or {}).items())
-    if changes_rows or has_news or (base is None and create_empty):
+    if written or has_news or (base is None and create_empty):
         table.commit(
             MERGE,
             base,
-            segments,
+            written,
             matches.losing_files,
+            copied,
             rows=(base.rows if base else 0) + result.inserted - result.deleted,
             schema=base.schema if base else rows.drop(*merge.omit).schema.toNullable(),
             properties=properties,
             metrics=asdict(result),
         )
-    if batch not in segments:
+    if batch not in written:
         table.discard(batch)
     return result
 
 
-def replace_matching(
+def replace_where(
     table: Table,
     rows: DataFrame,
-    scope: DataFrame,
-    in_scope: Column,
+    annotate: Callable[[DataFrame], DataFrame],
+    condition: Column,
     properties: Mapping[str, Any] | None = None,
 ) -> Version:
-    """In one commit, remove the stored rows that match a row of `scope` and add `rows`.
+    """In one commit, remove the stored rows that meet `condition` and add `rows`.
 
-    `in_scope` is the join condition between the aliases `stored` and `scope`.
+    `annotate` adds whatever columns the condition needs to stored rows, keeping each row once.
     """
     base = table.version()
     _check_columns(table, base, rows)
-    scope = scope.alias("scope")
-    located = table.read_files(base, base.files).withColumn("_file", file_of_row()).alias("stored")
-    hits = dict(located.join(scope, in_scope, "left_semi").groupBy("_file").count().collect())
-    survivors = table.read_files(base, hits).alias("stored").join(scope, in_scope, "left_anti")
-
-    counted = Observation()
-    together = rows.withColumn("_is_new", F.lit(True)).unionByName(survivors, True)
-    segment = table.stage(together.observe(counted, F.count("_is_new").alias("new")).drop("_is_new"))
-    metrics = {"inserted": counted.get["new"], "deleted": sum(hits.values())}
+    located = annotate(table.read_files(base, base.files).withColumn("_file", file_of_row()))
+    hits = dict(located.where(condition).groupBy("_file").count().collect())
+    copied = []
+    if hits:
+        survivors = annotate(table.read_files(base, hits)).where(~holds(condition))
+        copied = [table.stage(survivors.select(*base.schema.names))]
+    added, deleted = table.stage(rows), sum(hits.values())
     return table.commit(
         MERGE,
         base,
-        [segment],
+        [added],
         hits,
-        rows=base.rows + metrics["inserted"] - metrics["deleted"],
+        copied,
+        rows=base.rows + added.rows - deleted,
         properties=properties,
-        metrics=metrics,
+        metrics={"inserted": added.rows, "deleted": deleted},
     )

@@ -22,9 +22,6 @@ from ledgerlake.storage import Folder
 
 APPEND, MERGE, REPLACE, RESTORE = "APPEND", "MERGE", "REPLACE", "RESTORE"
 
-# Operations that may update or delete rows. The others add rows or only rearrange them.
-CHANGING_OPERATIONS = (MERGE, REPLACE, RESTORE)
-
 CLUSTER_KEYS = "cluster.keys"
 
 
@@ -44,7 +41,12 @@ class Segment:
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state. `properties` pass on to later versions; `metrics` describe this one."""
+    """One committed state.
+
+    `files` has the size of every file in use, and `files_written` how many each of their folders
+    began with. `new_folders` hold exactly the rows that this commit inserted or updated.
+    `properties` pass on to later versions, while `metrics` describe only this one.
+    """
 
     number: int
     committed_at: datetime
@@ -61,8 +63,10 @@ class Version:
     def size_bytes(self) -> int:
         return sum(self.files.values())
 
-    def files_in(self, folders: Collection[str]) -> list[str]:
-        return [file for file in self.files if folder_of(file) in folders]
+    @property
+    def changes_earlier_rows(self) -> bool:
+        changed = self.metrics.get("updated", 0) + self.metrics.get("deleted", 0)
+        return self.operation == RESTORE or changed > 0
 
 
 _BEFORE_FIRST = Version(
@@ -94,6 +98,8 @@ def _widened(schema: StructType, written: StructType) -> StructType:
 
 
 class Table:
+    """The table in the folder `path`. Its first commit creates it; `clock` dates the commits."""
+
     def __init__(self, spark: SparkSession, path: str, clock: Callable[[], datetime] = utc_now):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -160,11 +166,16 @@ class Table:
         marks = Folder(self.spark, f"{self.path}/purges").files()
         return max((int(name.removesuffix(".json")) for name, _ in marks), default=0)
 
+    def readable_version(self, number: int) -> Version:
+        """The version with this number, provided that its files are still kept."""
+        state = self.version(number)
+        if number < self.oldest_readable():
+            raise TableError(f"version {number} of {self.path} has been purged")
+        return state
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits do not affect the result."""
-        state = self.version(version)
-        if version is not None and version < self.oldest_readable():
-            raise TableError(f"version {version} of {self.path} has been purged")
+        state = self.version() if version is None else self.readable_version(version)
         return self.read_files(state, state.files)
 
     def read_files(self, version: Version, files: Iterable[str]) -> DataFrame:
@@ -175,7 +186,7 @@ class Table:
 
     @staticmethod
     def locations(version: Version, files: Iterable[str]) -> list[str]:
-        """The fewest paths below `data/` that cover exactly `files`: whole folders where possible."""
+        """Paths below `data/` that cover exactly `files`: whole folders where possible."""
         by_folder = defaultdict(list)
         for file in files:
             by_folder[folder_of(file)].append(file)
@@ -215,16 +226,18 @@ class Table:
         base: Version | None,
         add: Sequence[Segment] = (),
         remove: Collection[str] = (),
+        copied: Sequence[Segment] = (),
         **changes: Any,
     ) -> Version:
         """Publish `base` with files added and removed, unless another commit came after `base`.
 
+        `add` brings new or changed rows, and `copied` unchanged rows out of the removed files.
         `changes` may set `rows`, `schema`, `metrics`, and `properties` to add to those of `base`.
         """
         base, removed = base or _BEFORE_FIRST, set(remove)
         files = {file: size for file, size in base.files.items() if file not in removed}
         written = dict(base.files_written)
-        for segment in add:
+        for segment in (*add, *copied):
             files.update(segment.files)
             written[segment.folder] = len(segment.files)
         state = replace(
@@ -278,9 +291,10 @@ class Table:
     ) -> Version:
         return self.append_segment(self.stage(rows, folder_by), lambda: properties or {})
 
-    def replace(self, rows: DataFrame, folder_by: Column | str | None = None) -> Version:
-        """Swap all rows and columns for new ones. `rows` may itself read this table."""
-        segment = self.stage(rows, folder_by)
+    def replace_segment(
+        self, segment: Segment, properties: Mapping[str, Any] | None = None
+    ) -> Version:
+        """Swap all rows and columns for staged ones."""
         base = self.current() or _BEFORE_FIRST
         return self.commit(
             REPLACE,
@@ -289,27 +303,34 @@ class Table:
             base.files,
             rows=segment.rows,
             schema=_widened(StructType(), segment.schema),
+            properties=properties,
             metrics={"inserted": segment.rows, "deleted": base.rows},
         )
 
+    def replace(
+        self,
+        rows: DataFrame,
+        properties: Mapping[str, Any] | None = None,
+        folder_by: Column | str | None = None,
+    ) -> Version:
+        """Swap all rows and columns for new ones. `rows` may itself read this table."""
+        return self.replace_segment(self.stage(rows, folder_by), properties)
+
     def create_if_absent(self, schema: StructType) -> None:
         with self._lock:
             if not self.exists():
                 self.commit("CREATE", None, schema=_widened(StructType(), schema))
 
     def restore(self, number: int) -> Version:
-        """Commit an earlier version's rows and columns as a new version; no file is copied.
+        """Commit an earlier version as a new one; no file is copied.
 
-        Properties stay as they are, so streams and syncs do not deliver undone rows again.
+        Its properties come back with its rows, so a sync or a layer build takes up from there.
+        A stream keeps its place in its checkpoint and does not deliver the undone rows again.
         """
-        if number < self.oldest_readable():
-            raise TableError(f"version {number} of {self.path} has been purged")
-        base = self.version()
         state = replace(
-            self.version(number),
+            self.readable_version(number),
             operation=RESTORE,
             new_folders=[],
-            properties=base.properties,
             metrics={"restored_version": number},
         )
-        return self._publish(state, base)
+        return self._publish(state, self.version())

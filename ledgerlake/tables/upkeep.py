@@ -1,5 +1,6 @@
 """Statistics and health of stored tables, and the unattended job that acts on them."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -11,9 +12,11 @@ from ledgerlake.operators.profile import estimated_profile, exact_profile
 from ledgerlake.session import report_frame
 from ledgerlake.steps import run_isolated
 from ledgerlake.tables import layout
-from ledgerlake.tables.history import SAFE_RETENTION, purge
+from ledgerlake.tables.history import ROW_CHANGES, SAFE_RETENTION, purge
 from ledgerlake.tables.table import RESTORE, Table, TableError
 
+logger = logging.getLogger(__name__)
+
 _STATISTICS = "statistics"
 
 RECENT_COMMITS = 5
@@ -54,6 +57,7 @@ def _health(table: Table) -> tuple:
         f"{version.number} {version.operation} {version.committed_at.isoformat()}"
         for version in table.versions(state.number - RECENT_COMMITS + 1)
     ]
+    logger.info("latest commits of %s: %s", table.path, "; ".join(recent))
     return (
         state.rows,
         state.number + 1,
@@ -104,7 +108,7 @@ def _analyze(table: Table, policy: UpkeepPolicy) -> tuple[bool, str]:
         changed = sum(
             version.rows
             if version.operation == RESTORE
-            else sum(version.metrics.get(kind, 0) for kind in ("inserted", "updated", "deleted"))
+            else sum(version.metrics.get(kind, 0) for kind in ROW_CHANGES)
             for version in table.versions(figures["version"] + 1)
         )
         is_due = changed > policy.changed_share * table.version().rows

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.functions.text import quoted
+from ledgerlake.functions.text import quoted, sql_text
 from ledgerlake.storage import scratch_path
 from ledgerlake.tables.table import Table, TableError, utc_now
 
@@ -39,6 +39,7 @@ class Warehouse:
         return cls(spark, root, f"scratch_{root[-12:]}_", clock)
 
     def table(self, layer: str, name: str) -> Table:
+        """The table of this name, stored yet or not. All threads get the same object."""
         if (layer, name) not in self._tables:
             table = Table(self.spark, f"{self.root}/{layer}/{name}", self.clock)
             self._tables.setdefault((layer, name), table)
@@ -52,8 +53,8 @@ class Warehouse:
 
     def create_schemas(self, layers: Iterable[str] = LAYERS) -> None:
         for layer in layers:
-            location = f"{self.root}/{layer}".replace("'", r"\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} LOCATION '{location}'")
+            location = sql_text(f"{self.root}/{layer}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} LOCATION {location}")
 
     def create_view(self, layer: str, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} AS {query}")
@@ -79,6 +80,7 @@ class Warehouse:
         return stored or self.spark.catalog.tableExists(self.sql_name(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The current rows of a stored table, or of the view of this name."""
         table = self.table(layer, name)
         return table.read() if table.exists() else self.spark.table(self.sql_name(layer, name))
 

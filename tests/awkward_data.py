@@ -48,8 +48,14 @@ TIME_TEXTS = [
     *("2025-11-01 23:59:59", "2025-11-02T00:00:00Z", " 2026-01-30T23:59:59.999999  "),
     *("2026-01-31T00:30:00+01:00", "2026-01-31T23:30:00-00:45", "2026-06-09T06:24:24"),
 ]
-EMAILS = [None, "", "nobody", "a@", "@x.example", " Ann@X.example ", "ann@x.example", "a@b@c", "🙂é@x"]
-SSNS = [None, "", "  ", "\t", "900-00-0001", "900000001", " 900-00-0002 ", "900-00-003", "XXX-XX-0004"]
+EMAILS = [
+    *(None, "", "nobody", "a@", "@x.example"),
+    *(" Ann@X.example ", "ann@x.example", "a@b@c", "🙂é@x"),
+]
+SSNS = [
+    *(None, "", "  ", "\t"),
+    *("900-00-0001", "900000001", " 900-00-0002 ", "900-00-003", "XXX-XX-0004"),
+]
 ADDRESSES = [None, "12 Elm Row", "12\t Elm", "12Elm", " 12 Elm", "12", "12 34 Elm", "Elm\n5 Row"]
 
 _HEADER = "transaction_id,account_id,transaction_date,amount,merchant,description"
@@ -114,7 +120,8 @@ def _changes(pick: random.Random) -> list[tuple]:
         values = map(pick.choice, (["Kite", "kite", None], ["toys ", None], [None, 5.0, 5.0, 7.25]))
         commit = pick.randrange(len(commits))
         product = pick.choice(_ids(40, hot=25)[1:])
-        rows.append((change_id, product, operation, *values, pick.choice(moments), commit, commits[commit]))
+        change = (change_id, product, operation, *values, pick.choice(moments))
+        rows.append((*change, commit, commits[commit]))
     return rows + pick.choices(rows, k=50)
 
 
@@ -130,7 +137,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     person = (TEXTS, TEXTS, chained_emails, phones, chained_ssns, DAYS, ADDRESSES, TEXTS, STATES)
     account = ([None, "007", "000000000042"], [*TEXTS, " credit"], AMOUNTS, [*TEXTS, " active "])
     booking = (TIME_TEXTS, TEXTS, AMOUNTS, [*TEXTS, "unknown"], TEXTS, FREE_TEXTS)
-    product_names = [text for text in FREE_TEXTS if "\n" not in (text or "")]
+    booked_to = [*_ids(170, 80), *[None] * 9]
+    file_names = ["a.csv", "A.csv", "_b", "c/d", *map(str, range(20))]
     categories = [*TEXTS, "Toys", "Electronics", "Unknown", "..", "%2F=:", "y" * 400]
     order_days = [None, *(moment.date() for moment in ARRIVALS)]
     principals = ["auditor@bank.example", "helpdesk@bank.example", "analyst@bank.example", "x", "X"]
@@ -138,12 +146,12 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "bank_customers": _landed(pick, 150, _ids(80), *person, [None, "00501"], DAYS),
         "bank_accounts": _landed(pick, 300, _ids(150), _ids(90, 40), _ids(14), *account, DAYS),
         "bank_branches": _landed(pick, 30, _ids(12), TEXTS, TEXTS, STATES, TEXTS, DAYS),
-        "bank_transactions": _landed(pick, 900, _ids(400, 200), [*_ids(170, 80), *[None] * 9], *booking),
-        "products": _landed(pick, 200, _ids(90), product_names, categories, AMOUNTS),
+        "bank_transactions": _landed(pick, 900, _ids(400, 200), booked_to, *booking),
+        "products": _landed(pick, 200, _ids(90), FREE_TEXTS, categories, AMOUNTS),
         "product_changes": _changes(pick),
         "bus_messages": _messages(pick),
         "landing_files": [
-            (number - 3, pick.choice(["a.csv", "A.csv", "_b", "c/d", *map(str, range(20))]), moment, text)
+            (number - 3, pick.choice(file_names), moment, text)
             for number, (text, moment) in enumerate(
                 (text, pick.choice(ARRIVALS)) for text in UPLOADS * 3
             )

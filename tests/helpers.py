@@ -25,7 +25,7 @@ def at(text: str) -> datetime:
 def _comparable(value):
     """Instants in UTC, and doubles without the last bits that the order of a sum decides."""
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return float(f"{value:.13g}") if isinstance(value, float) else value
 
 
@@ -34,8 +34,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
 
 
-def assert_rows(result: DataFrame, *expected: tuple) -> None:
-    assert Counter(rows_of(result)) == Counter(expected)
+def assert_rows(result: DataFrame | pa.Table, *expected: tuple) -> None:
+    """Fail unless the result has exactly these rows, in any order."""
+    found, wanted = Counter(rows_of(result)), Counter(expected)
+    extra, missing = list(found - wanted)[:3], list(wanted - found)[:3]
+    assert found == wanted, f"unexpected {extra}, missing {missing}"
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -45,15 +48,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_queries_match(spark: SparkSession, data_dir: str, sql_of: Mapping[Callable, str]) -> None:
+def assert_queries_match(
+    spark: SparkSession, data_dir: str, sql_of: Mapping[Callable, str]
+) -> None:
     """Run the queries side by side, and fail naming each one that differs from its SQL."""
 
     def compare(query: Callable) -> None:
         actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, sql_of[query])
         assert actual.column_names == expected.column_names, f"columns {actual.column_names}"
-        found, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
-        extra, missing = list(found - wanted)[:3], list(wanted - found)[:3]
-        assert found == wanted, f"unexpected {extra}, missing {missing}"
+        assert_rows(actual, *rows_of(expected))
 
     run_isolated(spark, {query.__name__: partial(compare, query) for query in sql_of})
 

@@ -24,11 +24,13 @@ def grants(frame):
 
 
 def test_each_caller_gets_their_rows_and_their_mask(spark, frame, grants):
-    people = frame("id int, state string, ssn string", (1, "qa ", SSN), (2, "QB", SSN), (3, None, None))
+    rows = [(1, "qa ", SSN), (2, "QB", SSN), (3, None, None)]
+    people = frame("id int, state string, ssn string", *rows)
     protected = ProtectedTable(people, grants, "state", {"ssn": "ssn"})
-    root, desk, stats, guest, stranger = identify(grants, ["root", "desk", "stats", "guest", "ROOT"])
+    principals = ["root", "desk", "stats", "guest", "ROOT"]
+    root, desk, stats, guest, stranger = identify(grants, principals)
 
-    assert_rows(protected.read_as(root), (1, "qa ", SSN), (2, "QB", SSN), (3, None, None))
+    assert_rows(protected.read_as(root), *rows)
     assert_rows(protected.read_as(stats), (2, "QB", sha256(SSN.encode()).hexdigest()))
     assert_rows(protected.read_as(guest))
     assert_rows(protected.read_as(stranger))

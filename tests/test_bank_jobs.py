@@ -16,6 +16,7 @@ from ledgerlake.plans.bank.stream_job import run_stream_job
 from ledgerlake.sources.datasets import EXPORT_COLUMNS
 from ledgerlake.sources.files import MissingSource
 from ledgerlake.steps import StepsFailed
+from ledgerlake.tables.layout import cluster
 from ledgerlake.tables.table import TableError
 from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tests.helpers import assert_rows
@@ -24,7 +25,8 @@ TODAY = date(2026, 5, 1)
 
 EXPORTS = {
     "customers": [
-        "1, Dora ,vale,Dora@Post.example,(000) 555-4150,900-18-1750,2004-04-29,38 Elm Row,Ash,qa,00501,",
+        "1, Dora ,vale,Dora@Post.example,(000) 555-4150,900-18-1750,2004-04-29,38 Elm Row,"
+        "Ash,qa,00501,",
         "2,Ivo,,no address,,,,,,,,",
     ],
     "accounts": ["10,1,5,000056789012,savings,10.5,active,2020-01-01", "11,2,6,007,cd,-1,closed,"],
@@ -99,18 +101,41 @@ def test_silver_rereads_only_what_changed_or_aged(warehouse, landing):
     assert_rows(warehouse.read(SILVER, "customers").select("age"), (23,), (None,))
 
 
+def test_silver_catches_up_across_upkeep_and_restores(warehouse, landing):
+    def amounts():
+        return warehouse.read(SILVER, "transactions").select("transaction_id", "amount")
+
+    layers.load_bronze(warehouse, landing)
+    layers.build_silver(warehouse, TODAY)
+    bronze, silver = (warehouse.table(layer, "transactions") for layer in (BRONZE, SILVER))
+    for day in (2, 3):
+        cluster(bronze)
+        land(landing, day, transactions=[f"101,10,,fee,-{day},,,"])
+        layers.load_bronze(warehouse, landing)
+    assert layers.build_silver(warehouse, TODAY)["transactions"].source_rows == 2
+    assert_rows(amounts(), (100, 20.0), (101, -3.0))
+
+    for table, amount in ((silver, -3.0), (bronze, -0.5)):
+        table.restore(0)
+        layers.build_silver(warehouse, TODAY)
+        assert_rows(amounts(), (100, 20.0), (101, amount))
+
+
 def test_one_broken_source_stops_neither_the_others_nor_the_diagnostics(warehouse, landing, caplog):
     Path(landing.root, "accounts", "day1.csv").write_text("error,code\nexport aborted,500\n")
     with caplog.at_level(logging.INFO), pytest.raises(StepsFailed, match="accounts") as failure:
         run_batch_job(warehouse, landing, TODAY, retry_pause_seconds=0)
 
-    assert set(versions(warehouse)) == {"bronze.customers", "bronze.branches", "bronze.transactions"}
+    loaded = {"bronze.customers", "bronze.branches", "bronze.transactions"}
+    assert versions(warehouse).keys() == loaded
     assert "bronze failed, retrying" in caplog.text and "silver.accounts" in caplog.text
     report = inventory.bronze_status_report(warehouse, failure.value)
-    assert_rows(report.where("status = 'FAILED'").select("entity", "table_rows"), ("accounts", None))
+    failed = report.where("status = 'FAILED'")
+    assert_rows(failed.select("entity", "table_rows"), ("accounts", None))
 
     land(landing, 1, accounts=EXPORTS["accounts"])
-    inserted = {name: load.inserted for name, load in layers.load_bronze(warehouse, landing).items()}
+    loads = layers.load_bronze(warehouse, landing)
+    inserted = {name: load.inserted for name, load in loads.items()}
     assert inserted == {"customers": 0, "accounts": 2, "branches": 0, "transactions": 0}
 
 
@@ -132,7 +157,8 @@ def test_diagnostics_run_what_they_can_and_change_nothing(warehouse, landing):
     before = versions(warehouse)
 
     diagnosis = diagnostics.diagnose(warehouse, TODAY)
-    assert (diagnosis.findings["missing_objects"], diagnosis.findings["parity_mismatches"]) == (5, 1)
+    assert diagnosis.findings["missing_objects"] == 5
+    assert diagnosis.findings["parity_mismatches"] == 1
     assert list(diagnosis.not_run) == ["masking"]
     assert versions(warehouse) == before
 
@@ -147,7 +173,10 @@ def test_a_leak_fails_the_job_without_repeating_the_value(warehouse, landing):
 
 
 def test_the_stream_job_takes_new_files_only_and_counts_its_rules(warehouse, landing):
-    run_stream_job(warehouse, landing, TODAY)
+    assert run_stream_job(warehouse, landing, TODAY)
+    settled = versions(warehouse)
+    assert not run_stream_job(warehouse, landing, TODAY)
+    assert versions(warehouse) == settled
     land(landing, 2, accounts=["10,,6,1,cd,1,active,"], transactions=["101,10,,fee,0,,,"])
     run_stream_job(warehouse, landing, date(2027, 5, 1))
 
@@ -181,3 +210,9 @@ def test_the_command_line_runs_the_job_and_its_upkeep(warehouse, landing, capsys
     statement = f"SELECT {gold}.mask_account(account_number) FROM {silver}.accounts"
     assert cli.main(["sql", *place, statement]) == 0
     assert "********9012" in capsys.readouterr().out
+
+
+def test_the_command_line_runs_a_ready_made_query(spark, small_data, tmp_path):
+    output = str(tmp_path / "regions")
+    assert cli.main(["query", "region_volume", "--data", small_data, "--output", output]) == 0
+    assert spark.read.parquet(output).where("list_position = 1").count() == 1

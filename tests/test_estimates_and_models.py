@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans.bank.dormancy_risk import dormancy_risk
 from ledgerlake.queries import insights, operations, quality
-from ledgerlake.queries.silver import cleaned_bank
+from ledgerlake.queries.inputs import cleaned_bank
 from ledgerlake.queries.sql.common import BANK, utc
 from tests.helpers import assert_rows, at, rows_of, run_sql
 
@@ -87,8 +87,10 @@ def test_segments_are_tighter_than_inflow_bands(spark, data_dir):
 
 def test_dormancy_risk_holds_up_on_the_following_quarter(spark, data_dir):
     sql = f"""
-        WITH {BANK}, days AS (SELECT account_id, DATE '2026-01-31' - transaction_date::DATE AS ago FROM fact)
-        SELECT account_id, min(ago) FILTER (ago > 0) AS idle, count() FILTER (ago BETWEEN -89 AND 0) = 0
+        WITH {BANK},
+        days AS (SELECT account_id, DATE '2026-01-31' - transaction_date::DATE AS ago FROM fact)
+        SELECT account_id, min(ago) FILTER (ago > 0) AS idle,
+            count() FILTER (ago BETWEEN -89 AND 0) = 0
         FROM days WHERE account_id IS NOT NULL GROUP BY account_id HAVING idle IS NOT NULL
     """
     scored = insights.dormancy_risk_model(spark, data_dir)

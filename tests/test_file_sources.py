@@ -10,8 +10,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerlake.sources import upload_loader, uploads
-from ledgerlake.sources.files import MissingSource, export_files, read_files, require_files
+from ledgerlake.sources.files import (
+    MissingSource,
+    export_files,
+    infer_schema,
+    read_files,
+    require_files,
+)
 from ledgerlake.streaming.flows import uploads_flow
+from ledgerlake.tables.evolving import read_fields
 from tests.awkward_data import DAYS, FREE_TEXTS, UPLOADS
 from tests.helpers import assert_rows, at, crashing, rows_of
 
@@ -33,7 +40,7 @@ def test_every_value_survives_export_and_reading(spark, frame, tmp_path, file_fo
     moment = at("2026-03-29 01:30:00.000001")
     rows = [(text, day, moment, 1e-7, text) for text in FREE_TEXTS for day in DAYS[:2]]
     export_files(frame(columns, *rows), str(tmp_path), file_format)
-    assert_rows(read_files(spark, str(tmp_path), file_format, columns, multiLine=True), *rows)
+    assert_rows(read_files(spark, str(tmp_path), file_format, columns, line_breaks=True), *rows)
 
 
 @pytest.mark.parametrize("content", ["name,id\n1,2\n", "error\n", "id,name\nseven,x\n"])
@@ -42,6 +49,13 @@ def test_an_export_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
         read_files(spark, upload(tmp_path, a=content), "csv", "id int, name string").collect()
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_a_schema_can_be_inferred_from_alike_files(spark, frame, tmp_path, file_format):
+    rows = frame("amount double, name string", (1.5, "a"), (2.0, None))
+    export_files(rows, str(tmp_path), file_format)
+    assert infer_schema(spark, str(tmp_path), file_format) == rows.schema
+
+
 def test_all_missing_sources_are_named_at_once(spark, tmp_path):
     folders = [upload(tmp_path / "full", a=""), upload(tmp_path / "bare", _SUCCESS="")]
     with pytest.raises(MissingSource, match=r"in: \S+bare, \S+absent$"):
@@ -69,7 +83,8 @@ def test_upload_lines_agree_with_pythons_csv_module(spark, tmp_path, whole_file_
     contents = {f"file{number}": text or "" for number, text in enumerate(UPLOADS)}
     lines = uploads.read_upload_lines(spark, upload(tmp_path, **contents), None, whole_file_bytes)
     expected = [row for name, text in contents.items() for row in python_csv_lines(name, text)]
-    assert_rows(lines.select(file_name(), "line", "is_header", F.array_join("fields", "|")), *expected)
+    found = lines.select(file_name(), "line", "is_header", F.array_join("fields", "|"))
+    assert_rows(found, *expected)
 
 
 def test_a_large_upload_is_read_by_several_tasks(spark, tmp_path):
@@ -112,6 +127,13 @@ def test_copying_takes_each_name_once_despite_a_crash(table, tmp_path, after_com
     assert_rows(upload_loader.loaded_files(table).drop(uploads.SOURCE_FILE), (1, 2), (1, 0), (2, 1))
 
 
+def test_a_backlog_is_copied_whole_in_several_commits(table, tmp_path):
+    folder = upload(tmp_path / "in", **{name: f"id\n{name}\n" for name in "abcde"})
+    assert upload_loader.copy_new_files(table, folder, 1, files_per_load=2) == 5
+    assert table.version().number == 2
+    assert_rows(table.read().select("id"), *zip("abcde"))
+
+
 def test_a_stream_of_uploads_gains_columns_without_rereading(table, tmp_path):
     folder = upload(tmp_path / "in", a="id\n1\n")
     uploads_flow(table, "teller", folder).run()
@@ -122,7 +144,7 @@ def test_a_stream_of_uploads_gains_columns_without_rereading(table, tmp_path):
     uploads_flow(table, "teller", folder).run()
 
     assert first_files < table.version().files.keys()
-    loaded = upload_loader.read_by_header(table, ["id", "ID", "fee", "a.b", "never"])
+    loaded = read_fields(table, [uploads.SOURCE_FILE], ["id", "ID", "fee", "a.b", "never"])
     assert sorted(row[1:] for row in rows_of(loaded)) == [
         ("1", None, None, None, None),
         ("2", "3", "0.5", "4", None),

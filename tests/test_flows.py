@@ -10,8 +10,9 @@ from ledgerlake.operators.changes import current_state
 from ledgerlake.operators.rules import DROP, FAIL, Rule
 from ledgerlake.plans.bank import bookings, live_activity
 from ledgerlake.streaming import cdc
-from ledgerlake.streaming.flows import TableFeed, append_flow, append_once
+from ledgerlake.streaming.flows import TableFeed, append_flow, append_once, json_fields_flow
 from ledgerlake.tables import layout
+from ledgerlake.tables.evolving import read_fields
 from ledgerlake.tables.guarded import RuleViolation, rule_counts
 from ledgerlake.tables.merge import Merge, upsert
 from ledgerlake.tables.table import Table, TableError
@@ -80,8 +81,8 @@ def test_flows_keep_their_progress_by_name(table, frame, inbox):
     stream = inbox.deliver((1, 5))
     for name in ("first", "first", "renamed"):
         append_flow(table, name, stream).run()
-    backfills = [append_once(table, "archive", frame("id int, price int", (0, 0))) for _ in range(2)]
-    assert backfills == [True, False]
+    archive = frame("id int, price int", (0, 0))
+    assert [append_once(table, "archive", archive) for _ in range(2)] == [True, False]
     assert_rows(table.read(), (1, 5), (1, 5), (0, 0))
 
 
@@ -113,6 +114,22 @@ def test_a_table_feed_ignores_compaction_and_stops_at_updates(spark, table, fram
     assert_rows(copy.read(), (1, 1), (2, 2), (3, 3), (5, 5))
 
 
+@both_crashes
+def test_a_json_stream_gains_a_column_for_each_new_field(table, bus, after_commit):
+    # The payloads, the cut-off one included, are made up for the test.
+    json_fields_flow(table, "bus", bus.deliver(('{"id":1}',), ('{"lost":',)), "payload").run()
+    later = bus.deliver(('{"id":"2","ID":3,"payload":true,"a.b":{"c":[1]}}',))
+    with crashing(table, after_commit):
+        json_fields_flow(table, "bus", later, "payload").run()
+    json_fields_flow(table, "bus", later, "payload").run()
+    assert_rows(
+        read_fields(table, [], ["id", "ID", "payload", "a.b", "lost"]),
+        ("1", None, None, None, None),
+        (None, None, None, None, None),
+        ("2", "3", "true", '{"c":[1]}', None),
+    )
+
+
 @both_crashes
 def test_sliding_totals_ignore_retries_across_restarts(table, bus, after_commit):
     first = bus.deliver(booking(1, "07:00", 0.1), booking(1, "07:00", 0.1))
@@ -158,7 +175,7 @@ def test_duplicates_are_remembered_only_until_the_watermark_passes(table, bus):
 def test_history_and_current_state_do_not_depend_on_arrival(spark, frame, tmp_path, after_commit):
     changes = random_changes(seed=4, count=450)
     inbox = Inbox(frame, tmp_path / "changes", FEED_COLUMNS)
-    versions, state = Table(spark, str(tmp_path / "versions")), Table(spark, str(tmp_path / "state"))
+    versions, state = (Table(spark, str(tmp_path / name)) for name in ("versions", "state"))
     for number, delivery in enumerate((changes[:300], changes[280:440], changes[440:])):
         stream = inbox.deliver(*delivery)
         for flow in (
@@ -187,7 +204,7 @@ def test_corrections_withdraw_what_they_replace(table, frame, tmp_path, after_co
     pick = random.Random(6).choice
     days = [None, *(f"2026-04-{day:02d}" for day in range(1, 29))]
     rows = [
-        (pick(range(60)), pick([None, *range(25)]), pick(days), pick([None, 1.0]), at(days[1]), number)
+        (*map(pick, (range(60), [None, *range(25)], days, [None, 1.0])), at(days[1]), number)
         for number in random.Random(7).sample(range(150), 150)
     ]
     inbox = Inbox(frame, tmp_path / "transactions", columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import csv_fields, masking, money, text, times
 from ledgerlake.functions.search import cuts_up_to
-from tests.helpers import assert_rows, at, rows_of
+from tests.helpers import at, rows_of
 
 
 @pytest.fixture
@@ -23,11 +23,13 @@ def check(frame):
 
 
 def test_trimming_removes_spaces_only(check):
-    check(text.upper_trimmed("value"), {" décor ": "DÉCOR", "\ta\xa0": "\tA\xa0", "  ": "", None: None})
+    expected = {" décor ": "DÉCOR", "\ta\xa0": "\tA\xa0", "  ": "", None: None}
+    check(text.upper_trimmed("value"), expected)
 
 
 def test_blank_text_becomes_unknown(check):
-    check(text.upper_or_unknown("value"), {None: "UNKNOWN", "  ": "UNKNOWN", " x ": "X", "\t": "\t"})
+    expected = {None: "UNKNOWN", "  ": "UNKNOWN", " x ": "X", "\t": "\t"}
+    check(text.upper_or_unknown("value"), expected)
 
 
 def test_email_domain_never_fails(check):
@@ -42,6 +44,11 @@ def test_folder_names_are_safe_and_distinct(frame):
     assert all(name.isascii() and "/" not in name and len(name) < 100 for name in found)
 
 
+def test_any_text_can_stand_in_sql(spark):
+    awkward = "it's \\' 100% `odd`"
+    assert spark.sql(f"SELECT {text.sql_text(awkward)}").first()[0] == awkward
+
+
 def test_time_text_is_read_in_its_accepted_forms(check):
     expected = {
         "2026-03-01": at("2026-03-01"),
@@ -97,7 +104,8 @@ def test_masks_accept_numbers(check):
 
 
 def test_strict_masks_show_nothing_of_short_values(check):
-    check(masking.mask("ssn", "value", strict=True), {"1750": "XXX-XX-", "900181750": "XXX-XX-1750"})
+    numbers = {"1750": "XXX-XX-", "900181750": "XXX-XX-1750"}
+    check(masking.mask("ssn", "value", strict=True), numbers)
     check(masking.mask("email", "value", strict=True), {"al@post.example": "***@post.example"})
 
 

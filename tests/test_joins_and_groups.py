@@ -2,12 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.components import linked_groups
 from ledgerlake.operators.joins import attach_dimension, lookup
 from ledgerlake.operators.latest import latest_per_key
-from tests.helpers import assert_rows, final_plan, settings
+from tests.helpers import assert_rows, final_plan, rows_of, settings
 
 # No broadcasts, and limits so low that a few thousand rows count as a skewed partition.
 AS_IF_LARGE = {
@@ -27,6 +28,27 @@ def test_a_hot_key_is_split_even_if_the_dimension_was_just_deduplicated(spark):
         assert "skew=true" in final_plan(lookup(facts, dimension, ["key"]))
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how, hot_key):
+    facts = spark.range(6000).selectExpr("id", f"int(if(id % 3 = 0, {hot_key}, id % 500)) AS key")
+    keys = spark.range(400).union(spark.range(2**40, 2**40 + 1))
+    dimension = keys.selectExpr("id AS key", "-id AS value")
+    with settings(spark, AS_IF_LARGE):
+        salted = lookup(facts, dimension, ["key"], how, row_id="id")
+        assert "_salt" in final_plan(salted)
+        assert_rows(salted, *rows_of(facts.join(dimension, "key", how)))
+
+
+def test_salting_balances_tasks_without_adaptive_execution(spark):
+    facts = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 1, id % 5000) AS key")
+    dimension = spark.range(5000).toDF("key")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(facts, dimension.withColumn("value", F.lit(1)), ["key"], row_id="id")
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 90_000 and max(sizes) < 2 * 90_000 / 32
+
+
 def test_star_join_keeps_facts_and_blanks_unknown_keys(frame):
     facts = frame("key int, amount int", (1, 10), (2, 20), (None, 30))
     joined = attach_dimension(facts, frame("key int, name string", (1, None), (None, "x")), "key")

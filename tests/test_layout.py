@@ -22,6 +22,10 @@ def scattered(spark, count: int, files: int):
     return rows.selectExpr("id", "id % 10 AS digit", "sha2(string(id), 256) AS filler")
 
 
+def nulls_first(key: tuple) -> tuple:
+    return tuple(() if value is None else (value,) for value in key)
+
+
 def by_file(rows: list[tuple]) -> list[list[tuple]]:
     files = defaultdict(list)
     for row in rows:
@@ -61,7 +65,8 @@ def test_compaction_leaves_large_files_alone(spark, table):
 def test_zorder_balances_files_and_narrows_both_columns(spark, request, data):
     data_dir = request.getfixturevalue(data)
     rows = rows_of(operations.zorder_layout(spark, data_dir))
-    assert_rows(read_dataset(spark, data_dir, "products").select(*PLACED), *[row[:4] for row in rows])
+    products = read_dataset(spark, data_dir, "products").select(*PLACED)
+    assert_rows(products, *[row[:4] for row in rows])
     assert {row[4] for row in rows} <= set(range(16))
     largest_tie = max(Counter(row[2:4] for row in rows).values(), default=0)
     assert all(len(file) <= len(rows) / 8 + largest_tie for file in by_file(rows))
@@ -86,7 +91,7 @@ def test_clustering_orders_files_by_key(spark, request, data):
     for stage, columns in ((1, slice(2, 4)), (2, slice(1, 2))):
         rows = [row[1:] for row in stages if row[0] == stage]
         assert_rows(products, *[row[:4] for row in rows])
-        keyed = [(tuple((v is not None, v or type(v)()) for v in row[columns]), row[4]) for row in rows]
+        keyed = [(nulls_first(row[columns]), row[4]) for row in rows]
         files_in_key_order = [file_no for _, file_no in sorted(keyed)]
         assert files_in_key_order == sorted(files_in_key_order)
         assert set(files_in_key_order) <= set(range(8))

@@ -96,10 +96,18 @@ def test_as_of_join_finds_the_latest_state(frame, keys):
 
     state_rows = frame("key int, since int, price int", *[(*at, v) for at, v in states.items()])
     fact_rows = frame("number int, key int, moment int", *facts)
-    joined = as_of_join(fact_rows, state_rows, ["key"], "moment", "since")
+    joined = as_of_join(fact_rows, state_rows, ["key"], "moment", ["since"])
     assert_rows(joined, *[(*fact, state_at(*fact[1:])) for fact in facts])
 
 
+def test_as_of_join_takes_the_last_of_many_states_at_one_moment(frame):
+    states = [(1, since, number, since + number) for since in (10, 20) for number in range(300)]
+    state_rows = frame("key int, since int, number int, price int", *states, *states[::3])
+    fact_rows = frame("key int, moment int", (1, 9), (1, 10), (1, 19), (1, 20))
+    joined = as_of_join(fact_rows, state_rows, ["key"], "moment", ["since", "number"])
+    assert_rows(joined, (1, 9, None), (1, 10, 309), (1, 19, 309), (1, 20, 319))
+
+
 @pytest.mark.parametrize("count", [12, 1500])
 @pytest.mark.parametrize(("tracked", "compared"), [(None, slice(0, 2)), (["price"], slice(1, 2))])
 def test_history_equals_a_replay_of_the_feed(frame, tracked, compared, count):

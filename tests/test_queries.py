@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from ledgerlake.cli import QUERIES
 from ledgerlake.queries import gold, insights, quality, shop, silver, streams
 from tests.helpers import assert_queries_match, settings
 
@@ -11,12 +12,11 @@ MODULES = ("silver", "gold", "insights", "governance", "quality", "streams", "sh
 
 
 def expected_sql(module: str) -> dict:
-    queries = vars(import_module(f"ledgerlake.queries.{module}"))
     statements = vars(import_module(f"ledgerlake.queries.sql.{module}"))
     return {
-        queries[name.lower()]: sql
-        for name, sql in statements.items()
-        if name.isupper() and name.lower() in queries
+        query: statements[name.upper()]
+        for name, query in QUERIES.items()
+        if name.upper() in statements
     }
 
 

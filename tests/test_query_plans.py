@@ -6,7 +6,8 @@ import pytest
 
 from ledgerlake.plans.bank import marts
 from ledgerlake.queries import governance, insights, operations, quality, shop
-from ledgerlake.queries.silver import cleaned_bank
+from ledgerlake.queries.inputs import cleaned_bank
+from ledgerlake.storage import pin
 from tests.helpers import final_plan, settings
 
 FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -42,11 +43,18 @@ def test_the_fact_shuffles_stored_transactions_once(spark, small_data, table):
     bank = cleaned_bank(spark, small_data)
     table.append(bank.transactions)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(marts.transactions_enriched(bank._replace(transactions=table.read())))
+        plan = final_plan(marts.transactions_enriched(table.read(), marts.account_dimension(bank)))
     above_the_scan = plan.split("FileScan parquet [transaction_id")[0]
     assert above_the_scan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_small_stored_dimension_spares_transactions_the_shuffle(spark, small_data, table):
+    bank = cleaned_bank(spark, small_data)
+    table.append(bank.transactions)
+    plan = final_plan(marts.transactions_enriched(table.read(), pin(marts.account_dimension(bank))))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_date_filters_reach_the_scan(spark, small_data):
     with settings(spark, FULL_PLAN_TEXT):
         plan = final_plan(shop.federated_total_spend(spark, small_data))

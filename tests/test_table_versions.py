@@ -2,13 +2,22 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from ledgerlake.storage import Folder, pin, temporary_folder
+from ledgerlake.storage import Folder, pin, shared_root, temporary_folder
 from ledgerlake.tables.backup import back_up
-from ledgerlake.tables.history import changes_between, describe_history, purge, readable_row_counts
+from ledgerlake.tables.history import (
+    audited_purge,
+    changes_between,
+    describe_history,
+    purge,
+    readable_row_counts,
+    written_between,
+)
+from ledgerlake.tables.layout import compact
 from ledgerlake.tables.merge import Merge, upsert
 from ledgerlake.tables.table import Table, TableError
 from tests.helpers import assert_rows, at
@@ -38,7 +47,8 @@ def test_a_reader_keeps_its_version(table, frame):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, frame):
     table.append(frame(COLUMNS, (1, 10)))
-    failing = spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('no'), 0) AS price")
+    price = "if(id = 7, raise_error('no'), 0) AS price"
+    failing = spark.range(8).selectExpr("int(id) AS key", price)
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert_rows(Table(spark, table.path).read(), (1, 10))
@@ -85,6 +95,23 @@ def test_restore_is_a_new_version(aged):
     assert_rows(changes_between(aged, 2, 3, ["key"]), (1, "changed", 10), (2, "removed", None))
 
 
+def test_rows_that_were_only_copied_do_not_count_as_written(table, frame):
+    table.append(frame(COLUMNS, (1, 10), (2, 20), (3, 30)).coalesce(1))
+    upsert(table, frame(COLUMNS, (1, 10), (2, 21), (4, 40)), Merge(["key"]))
+    compact(table)
+    upsert(table, frame(COLUMNS, (2, 22)), Merge(["key"]))
+    assert_rows(written_between(table, 0, 3), (2, 21), (4, 40), (2, 22))
+    assert_rows(written_between(table, 1, 2))
+    assert written_between(table, 0, table.restore(1).number) is None
+
+
+def test_an_audited_purge_counts_what_is_left(aged):
+    expected = [(0, True, 1, False, None), (1, False, 1, True, 1), (2, False, 2, True, 2)]
+    assert_rows(audited_purge(aged, NOW), *expected)
+    with pytest.raises(TableError, match="has been purged"):
+        changes_between(aged, 0, 2, ["key"])
+
+
 def test_purge_spares_what_was_current_within_the_retention(aged):
     planned = purge(aged, NOW)
     assert (planned.versions, planned.removed_files) == ([0], [])
@@ -145,3 +172,15 @@ def test_temporary_folders_go_and_foreign_ones_stay(spark, frame, tmp_path):
     assert not root.remove_own("theirs")
     assert not root.remove_own(f"{root.new_subfolder()}/../theirs")
     assert (tmp_path / "theirs").exists()
+
+
+def test_intermediate_results_go_to_the_clusters_folder(spark, frame):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(shared in file for file in pin(frame(COLUMNS, (1, 2))).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(cluster)
