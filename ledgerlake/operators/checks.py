@@ -13,6 +13,7 @@ from ledgerlake.functions.text import is_blank
 from ledgerlake.functions.times import days_until, utc_date
 from ledgerlake.operators.joins import union_labelled
 from ledgerlake.operators.latest import top_rows
+from ledgerlake.session import report_frame
 
 PERSONAL_COLUMNS = ("ssn", "email", "phone")
 
@@ -26,10 +27,28 @@ def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
 
-def control_figures(rows: DataFrame, amount: Column | str | None = None) -> DataFrame:
-    """`row_count` and the `control_total` of an amount, to reconcile one layer with another."""
-    total = F.lit(None).cast("double") if amount is None else money_sum(amount)
-    return rows.agg(F.count(F.lit(1)).alias("row_count"), total.alias("control_total"))
+def _per_table(values: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
+    """`table_name`, `row_count` and `aggregates` of frames with alike columns, in one stage.
+
+    Each name also comes as a row of nulls that is not counted, so that empty tables are reported.
+    """
+    rows = union_labelled("table_name", values).withColumn("_counts", F.lit(True))
+    names = report_frame(rows.sparkSession, [(name,) for name in values], "table_name string")
+    padded = rows.unionByName(names.coalesce(1), allowMissingColumns=True)
+    return padded.groupBy("table_name").agg(F.count("_counts").alias("row_count"), *aggregates)
+
+
+def control_figures(
+    tables: Mapping[str, DataFrame], amounts: Mapping[str, Column | str | None]
+) -> DataFrame:
+    """Each table's `row_count` and the `control_total` of its amount, to reconcile the layers."""
+
+    def amount_of(name: str) -> DataFrame:
+        amount = amounts.get(name)
+        return tables[name].select(F.lit(None).cast("double") if amount is None else amount)
+
+    values = {name: amount_of(name).toDF("amount") for name in tables}
+    return _per_table(values, money_sum("amount").alias("control_total"))
 
 
 def layer_parity(row_counts: DataFrame) -> DataFrame:
@@ -48,8 +67,8 @@ def layer_parity(row_counts: DataFrame) -> DataFrame:
 
 def freshness(tables: Mapping[str, DataFrame], written_at: str, as_of: date) -> DataFrame:
     """When each table was last written, numbered from the stalest; empty tables come first."""
-    newest = F.max(written_at).alias("last_updated")
-    report = union_labelled("table_name", {name: rows.agg(newest) for name, rows in tables.items()})
+    times = {name: rows.select(written_at) for name, rows in tables.items()}
+    report = _per_table(times, F.max(written_at).alias("last_updated")).drop("row_count")
     report = report.withColumn("days_behind", days_until(as_of, utc_date("last_updated")))
     stalest_first = [F.asc_nulls_first("last_updated"), F.asc("table_name")]
     return top_rows(report, stalest_first, len(tables), "list_position")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.slices import CARRY, SortKey, slice_hot_groups
 
 
@@ -13,7 +14,7 @@ def as_of_join(
 ) -> DataFrame:
     """Give each fact the other columns of the last state that its key had at the moment `at`.
 
-    The first `sequence` column says from when a state holds, and up to two more break ties. Facts
+    The first `sequence` column says from when a state holds, and any others break ties. Facts
     without such a state, or with a null key or moment, get nulls. Facts and states are merged into
     one timeline per key and the latest state is carried forward, so no fact is ever paired with
     all states of its key.
@@ -35,13 +36,19 @@ def as_of_join(
         F.lit(1).alias("_is_fact"),
         F.struct(*details).alias("_fact"),
     )
-    timeline = state_events.unionByName(fact_events, allowMissingColumns=True)
+    # Only the last state of a moment joins the timeline; measuring it needs no such shuffle.
+    effective = latest_per_key(state_events, [*keys, "_moment"], ["_moment", *ties])
+    timeline, outline = (
+        events.unionByName(fact_events, allowMissingColumns=True)
+        for events in (effective, state_events)
+    )
 
-    order = [SortKey(column, nulls_first=True) for column in ("_moment", "_is_fact", *ties)]
-    sliced = slice_hot_groups(timeline, keys, order)
+    order = [SortKey(column, nulls_first=True) for column in ("_moment", "_is_fact")]
+    sliced = slice_hot_groups(timeline, keys, order, outline)
+    position = F.when(F.col("_is_fact") == 0, F.struct("_moment", *ties))
     carried = sliced.with_carry(
-        F.max_by("_state", F.when(F.col("_is_fact") == 0, F.struct("_moment", *ties))),
-        lambda state: F.last(state, ignorenulls=True),
+        F.max_by(F.struct("_state", position.alias("position")), position),
+        lambda last: F.max_by(F.col(last)["_state"], F.col(last)["position"]),
     )
     so_far = sliced.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = F.coalesce(F.last("_state", ignorenulls=True).over(so_far), CARRY)

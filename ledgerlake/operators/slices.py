@@ -122,7 +122,7 @@ def slice_hot_groups(
 
     Rows that tie on every sort column in large numbers are salted over several parts of a slice.
     Quantiles and slice summaries take a scan each. If `rows` is costly to compute, `outline` can
-    serve for those: the same rows without the costly columns.
+    serve for those: the same rows without the costly columns, or before a costly deduplication.
     """
     if not 1 <= len(order) <= MAX_SORT_COLUMNS:
         raise ValueError(f"slices need between 1 and {MAX_SORT_COLUMNS} sort columns")

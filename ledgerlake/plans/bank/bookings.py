@@ -1,9 +1,9 @@
 """Flows over the live bookings on the message bus."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import money_sum
+from ledgerlake.functions.money import from_cents, money_sum, to_cents
 from ledgerlake.functions.text import upper_trimmed
 from ledgerlake.functions.times import parse_instant, stamped
 from ledgerlake.sources.bus import parse_bookings
@@ -27,23 +27,34 @@ def _channel_events(messages: DataFrame) -> DataFrame:
     return timed.select("payload", "event_time", "amount", channel)
 
 
-def _totals(count: str) -> list[Column]:
-    return [F.count(F.lit(1)).alias(count), money_sum("amount").alias("net_amount")]
-
-
 def sliding_totals_flow(
     target: Table, messages: DataFrame, width: str = "24 hours", slide: str = "6 hours"
 ) -> Flow:
-    """Keep running totals per channel and sliding window. Retries count once, none is too late."""
+    """Keep running totals per channel and sliding window; read them with `sliding_totals`.
+
+    Retries count once and no message is too late. Each batch's new messages are added to the stored
+    totals, so the stream's state holds no windows.
+    """
+
+    def totals(new_events: DataFrame) -> DataFrame:
+        sums = [F.count(F.lit(1)).alias("txn_count"), F.sum(to_cents("amount")).alias("cents")]
+        return windowed(new_events, "event_time", width, ["channel"], sums, slide)
+
     events = distinct_by_content(_channel_events(messages), "payload")
-    totals = windowed(events, "event_time", width, ["channel"], _totals("txn_count"), slide)
-    merge = Merge(["window_start", "channel"], null_keys=True)
-    return upsert_flow(target, "bus", totals, merge, output_mode="update")
+    merge = Merge(["window_start", "channel"], add=["txn_count", "cents"], null_keys=True)
+    return upsert_flow(target, "bus", events, merge, totals, output_mode="update")
+
+
+def sliding_totals(target: Table) -> DataFrame:
+    """The count and net amount of every window and channel that has had a message."""
+    net_amount = from_cents("cents").alias("net_amount")
+    return target.read().select("window_start", "channel", "window_end", "txn_count", net_amount)
 
 
 def hourly_totals_flow(target: Table, messages: DataFrame, lateness: str = "2 hours") -> Flow:
     """Append each hour's final totals per channel once event time is `lateness` past its end."""
-    events, totals = _channel_events(messages), _totals("message_count")
+    totals = [F.count(F.lit(1)).alias("message_count"), money_sum("amount").alias("net_amount")]
+    events = _channel_events(messages)
     closed = windowed(events, "event_time", "1 hour", ["channel"], totals, lateness=lateness)
     return append_flow(target, "bus", closed)
 
@@ -52,7 +63,8 @@ def distinct_bookings_flow(target: Table, messages: DataFrame, lateness: str = "
     """Append each booking once, remembering only `lateness` of event time."""
     usable = parse_bookings(messages).dropna(subset=["transaction_id", "event_time"])
     bookings = usable.select("transaction_id", "event_time", "account_id", "amount")
-    return append_flow(target, "bus", distinct_within(bookings, "event_time", lateness))
+    distinct = distinct_within(bookings, "event_time", lateness)
+    return append_flow(target, "bus", distinct, output_mode="update")
 
 
 def _exported_bookings(transactions: DataFrame) -> DataFrame:

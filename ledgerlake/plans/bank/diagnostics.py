@@ -12,19 +12,14 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.operators import checks
 from ledgerlake.operators.joins import attach_dimension, union_labelled
-from ledgerlake.plans.bank.entities import (
-    ACCOUNTS,
-    CUSTOMERS,
-    ENTITIES,
-    RELATIONSHIPS,
-    TRANSACTIONS,
-    Entity,
-)
-from ledgerlake.plans.bank.layers import FACT, OBJECTS, SECURE_CUSTOMERS, stored_tables
+from ledgerlake.plans.bank.entities import ACCOUNTS, CUSTOMERS, RELATIONSHIPS, TRANSACTIONS, Entity
+from ledgerlake.plans.bank.inventory import object_figures
+from ledgerlake.plans.bank.layers import FACT, OBJECTS, SECURE_CUSTOMERS
 from ledgerlake.session import report_frame
 from ledgerlake.steps import StepsFailed, headline, run_isolated
+from ledgerlake.tables.table import TableError
 from ledgerlake.tables.upkeep import health_report
-from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from ledgerlake.tables.warehouse import GOLD, SILVER, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -53,20 +48,13 @@ class Diagnosis:
 
 def row_count_parity(warehouse: Warehouse) -> DataFrame:
     """Each entity's stored row counts in bronze, silver and, for transactions, the gold fact."""
-
-    def counts(entity: Entity) -> dict[str, DataFrame]:
-        names = {BRONZE: entity.name, SILVER: entity.name}
-        if entity is TRANSACTIONS:
-            names[GOLD] = FACT
-        return {
-            layer: checks.control_figures(warehouse.read(layer, name))
-            for layer, name in names.items()
-            if warehouse.table(layer, name).exists()
-        }
-
-    stored = {entity.name: counts(entity) for entity in ENTITIES}
-    by_entity = {name: union_labelled("layer", found) for name, found in stored.items() if found}
-    return checks.layer_parity(union_labelled("entity", by_entity))
+    compared = [(layer, name) for layer, name in OBJECTS if layer != GOLD or name == FACT]
+    stored = {place: None for place in compared if warehouse.table(*place).exists()}
+    if not stored:
+        raise TableError(f"{warehouse.root} has no layers to compare")
+    name = F.col("object_name")
+    entity = F.when(name == FACT, TRANSACTIONS.name).otherwise(name)
+    return checks.layer_parity(object_figures(warehouse, stored).withColumn("entity", entity))
 
 
 def leakage_report(warehouse: Warehouse) -> DataFrame:
@@ -119,11 +107,12 @@ def _orphans(warehouse: Warehouse, child: Entity) -> dict[str, int]:
 def diagnose(warehouse: Warehouse, as_of: date) -> Diagnosis:
     """Run every check that the stored objects allow; a finding or an error stops no other."""
     missing = [f"{layer}.{name}" for layer, name in OBJECTS if not warehouse.exists(layer, name)]
-    stored = stored_tables(warehouse)
+    stored = warehouse.stored_tables()
 
     def freshness() -> list[Row]:
         frames = {name: table.read() for name, table in stored.items()}
-        return checks.freshness(frames, PROCESSED_AT, as_of).collect() if frames else []
+        stamped = {name: rows for name, rows in frames.items() if PROCESSED_AT in rows.columns}
+        return checks.freshness(stamped, PROCESSED_AT, as_of).collect() if stamped else []
 
     steps = {
         "freshness": freshness,

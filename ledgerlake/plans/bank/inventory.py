@@ -18,45 +18,46 @@ from ledgerlake.tables.merge import MergeResult
 from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
-def _figures(
-    warehouse: Warehouse, layer: str, amounts: Mapping[str, Column | str | None]
+def object_figures(
+    warehouse: Warehouse, amounts: Mapping[tuple[str, str], Column | str | None]
 ) -> DataFrame:
-    figures = {
-        name: control_figures(warehouse.read(layer, name), amount)
-        for name, amount in amounts.items()
-    }
-    return union_labelled("object_name", figures)
+    """The row count of each given `layer` and `object_name`, and the total of its amount."""
+    objects = {f"{layer}.{name}": warehouse.read(layer, name) for layer, name in amounts}
+    figures = control_figures(objects, dict(zip(objects, amounts.values(), strict=True)))
+    return figures.select(
+        F.substring_index("table_name", ".", 1).alias("layer"),
+        F.substring_index("table_name", ".", -1).alias("object_name"),
+        "row_count",
+        "control_total",
+    )
 
 
 def layer_inventory(warehouse: Warehouse) -> DataFrame:
     """Every object's row count, with the totals of amounts and balances to follow across layers."""
-    entities = {entity.name: entity.amount for entity in ENTITIES}
-    gold = dict.fromkeys(layers.GOLD_OBJECTS)
-    gold.update({layers.FACT: "amount", layers.DORMANCY_MART: "balance"})
-    amounts = {BRONZE: entities, SILVER: entities, GOLD: gold}
-    return union_labelled(
-        "layer", {layer: _figures(warehouse, layer, amounts[layer]) for layer in amounts}
-    )
+    amounts = {entity.name: entity.amount for entity in ENTITIES}
+    amounts.update({layers.FACT: "amount", layers.DORMANCY_MART: "balance"})
+    totalled = {(layer, name): amounts.get(name) for layer, name in layers.OBJECTS}
+    return object_figures(warehouse, totalled)
 
 
 def gold_inventory(warehouse: Warehouse) -> DataFrame:
     """Every gold object's row count and the total of its headline figure."""
     amounts = {
-        layers.SECURE_CUSTOMERS: None,
-        layers.FACT: "amount",
-        layers.REGION_MART: "net_flow",
-        layers.CUSTOMER_MART: "total_inflow",
-        layers.DORMANCY_MART: F.when(F.col("activity_flag") != ACTIVE, F.col("balance")),
+        (GOLD, layers.SECURE_CUSTOMERS): None,
+        (GOLD, layers.FACT): "amount",
+        (GOLD, layers.REGION_MART): "net_flow",
+        (GOLD, layers.CUSTOMER_MART): "total_inflow",
+        (GOLD, layers.DORMANCY_MART): F.when(F.col("activity_flag") != ACTIVE, F.col("balance")),
     }
-    return _figures(warehouse, GOLD, amounts)
+    return object_figures(warehouse, amounts).drop("layer")
 
 
 def _bronze_row_counts(warehouse: Warehouse) -> dict[str, int | None]:
-    def count(entity: Entity) -> int | None:
-        table = warehouse.table(BRONZE, entity.name)
-        return table.read().count() if table.exists() else None
-
-    return layers.for_each_entity(warehouse.spark, count)
+    """The rows read back from each entity's bronze table, None where there is no table."""
+    counts = dict.fromkeys(entity.name for entity in ENTITIES)
+    stored = {(BRONZE, name): None for name in counts if warehouse.table(BRONZE, name).exists()}
+    figures = object_figures(warehouse, stored).collect() if stored else []
+    return counts | {row.object_name: row.row_count for row in figures}
 
 
 def bronze_load_report(warehouse: Warehouse, results: Mapping[str, MergeResult]) -> DataFrame:
@@ -88,17 +89,19 @@ def bronze_status_report(warehouse: Warehouse, failure: StepsFailed | None) -> D
 
 def arrivals_by_month(warehouse: Warehouse) -> DataFrame:
     """Rows, ids and records per month of arrival in append-only bronze, to show what repeats."""
-
-    def profile(entity: Entity) -> DataFrame:
-        rows = warehouse.read(BRONZE, entity.name)
-        return rows.groupBy(utc_month("landed_at").alias("landed_month")).agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(F.isnull(entity.key)).alias("null_id_rows"),
-            F.count_distinct(entity.key).alias("distinct_ids"),
-            F.count_distinct("record_no").alias("distinct_records"),
+    arrivals = {
+        entity.name: warehouse.read(BRONZE, entity.name).select(
+            F.col(entity.key).alias("id"), utc_month("landed_at").alias("landed_month"), "record_no"
         )
-
-    return union_labelled("entity", {entity.name: profile(entity) for entity in ENTITIES})
+        for entity in ENTITIES
+    }
+    months = union_labelled("entity", arrivals).groupBy("entity", "landed_month")
+    return months.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.isnull("id")).alias("null_id_rows"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_distinct("record_no").alias("distinct_records"),
+    )
 
 
 def cleaning_report(warehouse: Warehouse) -> DataFrame:

@@ -22,7 +22,7 @@ from ledgerlake.tables.history import written_between
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
 from ledgerlake.tables.table import CLUSTER_KEYS, Table, TableError
 from ledgerlake.tables.upkeep import UpkeepPolicy, maintain
-from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from ledgerlake.tables.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -218,24 +218,19 @@ def publish_all(warehouse: Warehouse) -> None:
     """Name everything that is stored in the catalog, as a session without a metastore needs."""
     warehouse.create_schemas()
     prepare_gold(warehouse)
-    stored = [(layer, name) for layer, name in OBJECTS if warehouse.table(layer, name).exists()]
-    for layer, name in stored:
-        warehouse.publish(layer, name)
-    if (SILVER, CUSTOMERS.name) in stored and (GOLD, SECURE_CUSTOMERS) not in stored:
+    for layer in LAYERS:
+        for name in warehouse.table_names(layer):
+            warehouse.publish(layer, name)
+    is_view = not warehouse.table(GOLD, SECURE_CUSTOMERS).exists()
+    if is_view and warehouse.table(SILVER, CUSTOMERS.name).exists():
         publish_secure_customers(warehouse)
 
 
-def stored_tables(warehouse: Warehouse) -> dict[str, Table]:
-    """The tables that exist, by names like `silver.accounts`."""
-    tables = {f"{layer}.{name}": warehouse.table(layer, name) for layer, name in OBJECTS}
-    return {name: table for name, table in tables.items() if table.exists()}
-
-
 def maintain_layers(
     warehouse: Warehouse, now: datetime, policy: UpkeepPolicy = UpkeepPolicy()
 ) -> DataFrame:
     """Look after every stored table, and point the catalog at whatever files that leaves."""
     try:
-        return maintain(warehouse.spark, stored_tables(warehouse), now, policy)
+        return maintain(warehouse.spark, warehouse.stored_tables(), now, policy)
     finally:
         publish_all(warehouse)

@@ -72,7 +72,7 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of live bookings per channel over 24 hours, every 6 hours."""
     totals = scratch_table(spark, "sliding_totals")
     bookings.sliding_totals_flow(totals, stream_dataset(spark, data_dir, "bus_messages")).run()
-    return totals.read().select("window_start", "channel", "window_end", "txn_count", "net_amount")
+    return bookings.sliding_totals(totals)
 
 
 def append_flows_with_backfill(

@@ -81,10 +81,12 @@ def stream_files(
         # A file stream accepts a folder or a pattern, so the name becomes a pattern for itself.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.load(path, file_format, schema, **_options(file_format, **options))
+    # By default Spark would ignore a new file that is dated a week before the newest one it knows.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.load(path, file_format, schema, **_options(file_format, **options))
 
 
-def export_files(rows: DataFrame, folder: str, file_format: str) -> None:
+def export_files(rows: DataFrame, folder: str, file_format: str, **options: Any) -> None:
     """Add rows to a folder as files from which `read_files` gets back exactly the same values."""
     writer = rows.write.format(file_format).mode("append")
-    writer.options(**_WRITE_OPTIONS.get(file_format, {})).save(folder)
+    writer.options(**_WRITE_OPTIONS.get(file_format, {})).save(folder, **options)

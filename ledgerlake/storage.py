@@ -31,6 +31,10 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
+    def subfolders(self) -> list[str]:
+        children = self._fs.listStatus(self._at("")) if self.exists() else []
+        return sorted(child.getPath().getName() for child in children if child.isDirectory())
+
     def files(self, name: str = "") -> Iterator[tuple[str, int]]:
         """Relative path and size of each file below `name`, except for hidden ones."""
         if not self.exists(name):

@@ -28,12 +28,27 @@ def windowed(
     return totals.select(*bounds, *totals.columns[1:])
 
 
+def _first_arrivals(events: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it. Needs update mode.
+
+    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate folds them in the
+    tasks that read them, and a row is new if all its copies carry the same batch time.
+    """
+    timed = events.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    distinct = timed.groupBy(*events.columns).agg(is_new.alias("_is_new"))
+    return distinct.where("_is_new").drop("_is_new")
+
+
 def distinct_within(events: DataFrame, time: str, lateness: str) -> DataFrame:
-    """Each distinct event once. Events more than `lateness` behind are dropped and forgotten."""
-    return events.withWatermark(time, lateness).dropDuplicates()
+    """Each distinct event once, for a flow in update mode.
+
+    Events more than `lateness` behind are dropped, and those that were kept are then forgotten.
+    """
+    return _first_arrivals(events.withWatermark(time, lateness))
 
 
 def distinct_by_content(events: DataFrame, content: str) -> DataFrame:
-    """One event per distinct text in `content`, however late; the state holds only its digest."""
-    digested = events.withColumn("_digest", F.unhex(F.sha2(content, 256))).drop(content)
-    return digested.dropDuplicates(["_digest"]).drop("_digest")
+    """Like `distinct_within`, but no event is too late. Of `content` only a digest is kept."""
+    digested = events.withColumn(content, F.unhex(F.sha2(content, 256)))
+    return _first_arrivals(digested).drop(content)

@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.json_fields import parse_object
 from ledgerlake.operators.rules import Rule
+from ledgerlake.sources.files import stream_files
 from ledgerlake.sources.upload_loader import FILES_PER_LOAD, append_uploads
 from ledgerlake.storage import Folder
 from ledgerlake.tables.evolving import append_fields
 from ledgerlake.tables.guarded import RuleViolation, append_checked
-from ledgerlake.tables.merge import Merge, upsert
+from ledgerlake.tables.merge import Merge, MergeResult, upsert
 from ledgerlake.tables.table import Table, TableError
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -90,6 +91,7 @@ def append_flow(
     transform: Transform = unchanged,
     rules: Sequence[Rule] = (),
     skip_refused: bool = False,
+    output_mode: str = "append",
 ) -> Flow:
     """Append each micro-batch, after `transform`, under the given quality rules.
 
@@ -110,24 +112,30 @@ def append_flow(
                 refused.write_json(record, {"counts": counts, "quarantine": violation.quarantine})
             raise
 
-    return Flow(target, name, stream, write)
+    return Flow(target, name, stream, write, output_mode)
 
 
 def upsert_flow(
-    target: Table, name: str, stream: DataFrame, merge: Merge, output_mode: str = "append"
+    target: Table,
+    name: str,
+    stream: DataFrame,
+    merge: Merge,
+    transform: Transform = unchanged,
+    output_mode: str = "append",
 ) -> Flow:
-    """Merge each micro-batch into the target by key."""
-    return Flow(
-        target, name, stream, lambda batch, mark: upsert(target, batch, merge, mark), output_mode
-    )
+    """Merge each micro-batch, after `transform`, into the target by key."""
+
+    def write(batch: DataFrame, progress: Mapping[str, Any]) -> MergeResult:
+        return upsert(target, transform(batch), merge, progress)
+
+    return Flow(target, name, stream, write, output_mode)
 
 
 def uploads_flow(target: Table, name: str, folder: str) -> Flow:
     """Append each new CSV upload once, adding columns to the target as headers bring them."""
-    listing = target.spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    )
-    arrivals = listing.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_LOAD)
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": FILES_PER_LOAD}
+    arrivals = stream_files(target.spark, folder, "binaryFile", columns, **options)
 
     def write(batch: DataFrame, progress: Mapping[str, Any]) -> None:
         append_uploads(target, folder, [row.file_path for row in batch.collect()], progress)

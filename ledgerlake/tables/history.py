@@ -14,7 +14,8 @@ from ledgerlake.storage import Folder
 from ledgerlake.tables.table import REPLACE, RESTORE, Table
 
 # Streams and long queries may still read a version for a while after it was superseded.
-SAFE_RETENTION = timedelta(hours=168)
+SAFE_RETENTION_HOURS = 168
+SAFE_RETENTION = timedelta(hours=SAFE_RETENTION_HOURS)
 
 ROW_CHANGES = ("inserted", "updated", "deleted")
 

@@ -16,6 +16,7 @@ from ledgerlake.tables.table import CLUSTER_KEYS, Table, TableError, Version, fo
 TARGET_FILE_BYTES = 1 << 30
 
 _CLUSTERED_FOLDERS = "cluster.folders"
+_SPREAD = "_spread"
 
 # A Z-order column is reduced to its quantile with this many bits, learned from a sample.
 _RANK_BITS = 10
@@ -35,10 +36,15 @@ def needs_compaction(files: Mapping[str, int], target_bytes: int = TARGET_FILE_B
     return len(files) > 1 + sum(files.values()) / (target_bytes / 2)
 
 
-def _sorted_ranges(rows: DataFrame, keys: Sequence[str], file_count: int) -> DataFrame:
-    """Consecutive key ranges of equal size. A hash of the row spreads a hot key over several."""
-    spread = F.xxhash64(*rows.columns)
-    return rows.repartitionByRange(file_count, *keys, spread).sortWithinPartitions(*keys)
+def _with_spread(stored: DataFrame) -> DataFrame:
+    """Add a hash of where each row is stored. It tells even copies apart, and retries agree."""
+    return stored.withColumn(_SPREAD, F.hash("_metadata.file_path", "_metadata.row_index"))
+
+
+def _sorted_ranges(stored: DataFrame, keys: Sequence[str], file_count: int) -> DataFrame:
+    """Consecutive key ranges of equal size; a hot key is spread over several."""
+    ranges = _with_spread(stored).repartitionByRange(file_count, *keys, _SPREAD)
+    return ranges.sortWithinPartitions(*keys).drop(_SPREAD)
 
 
 def _clustered_folders(version: Version) -> list[str]:
@@ -166,7 +172,7 @@ def zorder(table: Table, columns: Sequence[str], file_count: int | None = None)
         return base
     count = file_count or _file_count(base.size_bytes, TARGET_FILE_BYTES)
     rows = table.read_files(base, base.files)
-    curve = rows.withColumn("_z", _z_value(rows, base.rows, columns))
+    curve = _with_spread(rows).withColumn("_z", _z_value(rows, base.rows, columns))
 
     per_file = min(max(_MAX_QUANTILES // count, 1), 32)
     (points,) = quantiles(curve, [F.col("_z")], per_file * count)
@@ -175,8 +181,8 @@ def zorder(table: Table, columns: Sequence[str], file_count: int | None = None)
     # A Z value that fills several files repeats among the boundaries and is spread over them all.
     last = cuts_up_to(F.col("_z"), boundaries, "bigint")
     repeats = last - cuts_up_to(F.col("_z") - 1, boundaries, "bigint")
-    file_no = last - F.pmod(F.hash(*rows.columns), F.greatest(repeats, F.lit(1)))
-    arranged = curve.repartitionById(count, file_no).sortWithinPartitions("_z").drop("_z")
+    file_no = last - F.pmod(_SPREAD, F.greatest(repeats, F.lit(1)))
+    arranged = curve.repartitionById(count, file_no).sortWithinPartitions("_z").drop("_z", _SPREAD)
     return table.commit("ZORDER", base, remove=base.files, copied=[table.stage(arranged)])
 
 

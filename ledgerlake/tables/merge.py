@@ -5,14 +5,14 @@ Spark its size, so a small batch is broadcast and the table's keys are scanned w
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ledgerlake.functions.text import holds
+from ledgerlake.functions.text import holds, quoted
 from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.operators.joins import all_of
 from ledgerlake.tables.table import MERGE, Segment, Table, TableError, Version, file_of_row
@@ -26,9 +26,15 @@ class Merge:
 
     With a `sequence`, the row with the greatest sequence wins, within the batch and against the
     table. Without one, the batch must have one row per key, which wins if any value other than the
-    processing time differs. A winning row that meets the SQL condition `delete_when` removes its
-    key; columns in `omit` serve that condition and are not stored. Columns in `keep` retain their
-    stored value. Null keys are rejected unless `null_keys`.
+    processing time differs.
+
+    Attributes:
+        delete_when: A SQL condition. A winning row that meets it removes its key.
+        omit: Columns that only serve `delete_when` and are not stored.
+        keep: Columns that retain their stored value.
+        add: Columns that are added to their stored value. Then every incoming row wins, and a
+            batch must not be applied twice.
+        null_keys: Whether null is a key like any other. By default such rows are rejected.
     """
 
     keys: Sequence[str]
@@ -36,20 +42,32 @@ class Merge:
     delete_when: str | None = None
     omit: Sequence[str] = ()
     keep: Sequence[str] = ()
+    add: Sequence[str] = ()
     null_keys: bool = False
 
     def same_key(self) -> Column:
-        operator = "<=>" if self.null_keys else "="
-        return all_of(F.expr(f"stored.`{key}` {operator} incoming.`{key}`") for key in self.keys)
+        """The join condition between rows under the aliases `stored` and `incoming`."""
+        operator, keys = "<=>" if self.null_keys else "=", map(quoted, self.keys)
+        return all_of(F.expr(f"stored.{key} {operator} incoming.{key}") for key in keys)
 
     def removes(self) -> Column:
         return F.col(_REMOVE) if self.delete_when else F.lit(False)
 
+    def merged(self, column: str) -> Column:
+        """What is stored in a column when an incoming row wins."""
+        stored, incoming = (F.col(f"{side}.{quoted(column)}") for side in ("stored", "incoming"))
+        if column in self.add:
+            return F.coalesce(stored + incoming, stored, incoming)
+        return F.coalesce(stored, incoming) if column in self.keep else incoming
+
     def wins(self, columns: Sequence[str]) -> Column:
+        """True if the incoming row beats the stored one, in a table with these columns."""
+        if self.add:
+            return F.lit(True)
         ignored = (*self.keys, *self.keep, PROCESSED_AT)
         compared = self.sequence or [column for column in columns if column not in ignored]
         stored, incoming = (
-            F.struct(*[f"{side}.`{column}`" for column in compared])
+            F.struct(*[f"{side}.{quoted(column)}" for column in compared])
             for side in ("stored", "incoming")
         )
         return incoming > stored if self.sequence else self.removes() | (incoming != stored)
@@ -142,12 +160,10 @@ def _stage_winners(
         unbeaten = table.read_files(base, matches.unbeaten_files).alias("stored")
         loses = merge.same_key() & ~merge.wins(base.schema.names)
         winners = winners.join(unbeaten, loses, "left_anti")
-    if merge.keep and matches.updated:
+    if (merge.keep or merge.add) and matches.updated:
         beaten = table.read_files(base, matches.losing_files).alias("stored")
-        kept = {name: F.coalesce(f"stored.{name}", f"incoming.{name}") for name in merge.keep}
-        winners = winners.join(beaten, merge.same_key(), "left").select(
-            *[kept.get(name, F.col(f"incoming.{name}")).alias(name) for name in base.schema.names]
-        )
+        values = [merge.merged(column).alias(column) for column in base.schema.names]
+        winners = winners.join(beaten, merge.same_key(), "left").select(*values)
     return batch if winners is incoming else table.stage(winners.drop(_REMOVE))
 
 
@@ -183,7 +199,7 @@ def upsert(
     properties: Mapping[str, Any] | None = None,
     create_empty: bool = True,
 ) -> MergeResult:
-    """Update, delete and insert in one commit. Applying a batch again changes nothing.
+    """Update, delete and insert in one commit. Without `add`, a rerun changes nothing.
 
     A batch that changes no row commits only to record new `properties`, or to create the table if
     `create_empty`.
@@ -191,6 +207,8 @@ def upsert(
     base = table.current()
     _check_columns(table, base, rows.drop(*merge.omit))
     batch, seen = _stage_batch(table, rows, merge)
+    if not seen["removals"]:
+        merge = replace(merge, delete_when=None)
     matches = _Matches()
     if base and base.files and batch.rows:
         matches = _find_matches(table, base, batch, merge, seen)

@@ -22,7 +22,9 @@ from ledgerlake.storage import Folder
 
 APPEND, MERGE, REPLACE, RESTORE = "APPEND", "MERGE", "REPLACE", "RESTORE"
 
+# Properties: the columns that a table is kept sorted by, and whether its files' columns differ.
 CLUSTER_KEYS = "cluster.keys"
+MIXED_COLUMNS = "files.mixed_columns"
 
 
 class TableError(RuntimeError):
@@ -273,13 +275,16 @@ class Table:
         """
         with self._lock:
             base = self.current() or _BEFORE_FIRST
+            marks = dict(properties())
+            if base.files and set(segment.schema.names) != set(base.schema.names):
+                marks[MIXED_COLUMNS] = True
             return self.commit(
                 APPEND,
                 base,
                 [segment],
                 rows=base.rows + segment.rows,
                 schema=_widened(base.schema, segment.schema),
-                properties=properties(),
+                properties=marks,
                 metrics={"inserted": segment.rows},
             )
 

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.text import quoted, sql_text
-from ledgerlake.storage import scratch_path
-from ledgerlake.tables.table import Table, TableError, utc_now
+from ledgerlake.storage import Folder, scratch_path
+from ledgerlake.tables.table import MIXED_COLUMNS, Table, TableError, utc_now
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
@@ -45,6 +45,18 @@ class Warehouse:
             self._tables.setdefault((layer, name), table)
         return self._tables[layer, name]
 
+    def table_names(self, layer: str) -> list[str]:
+        folders = Folder(self.spark, f"{self.root}/{layer}").subfolders()
+        return [name for name in folders if self.table(layer, name).exists()]
+
+    def stored_tables(self) -> dict[str, Table]:
+        """All tables that exist, by names like `silver.accounts`."""
+        return {
+            f"{layer}.{name}": self.table(layer, name)
+            for layer in LAYERS
+            for name in self.table_names(layer)
+        }
+
     def schema(self, layer: str) -> str:
         return quoted(self.prefix + layer)
 
@@ -71,7 +83,10 @@ class Warehouse:
         if state.files:
             pattern = f"{table.data.path}/{{{','.join(table.locations(state, state.files))}}}"
             columns = ", ".join(map(quoted, state.schema.names))
-            query = f"SELECT {columns} FROM parquet.{quoted(pattern)}"
+            # A view takes its columns from one file, unless it is told that files differ.
+            differ = state.properties.get(MIXED_COLUMNS, False)
+            reading = f"WITH (recursiveFileLookup = true, mergeSchema = {differ})"
+            query = f"SELECT {columns} FROM parquet.{quoted(pattern)} {reading}"
         self.create_view(layer, name, query)
 
     def exists(self, layer: str, name: str) -> bool:

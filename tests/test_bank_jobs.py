@@ -66,7 +66,7 @@ def regions(warehouse: Warehouse):
 
 
 def versions(warehouse: Warehouse) -> dict[str, int]:
-    return {name: table.version().number for name, table in layers.stored_tables(warehouse).items()}
+    return {name: table.version().number for name, table in warehouse.stored_tables().items()}
 
 
 def test_the_batch_job_publishes_masked_gold_and_applies_corrections(spark, warehouse, landing):
@@ -210,9 +210,3 @@ def test_the_command_line_runs_the_job_and_its_upkeep(warehouse, landing, capsys
     statement = f"SELECT {gold}.mask_account(account_number) FROM {silver}.accounts"
     assert cli.main(["sql", *place, statement]) == 0
     assert "********9012" in capsys.readouterr().out
-
-
-def test_the_command_line_runs_a_ready_made_query(spark, small_data, tmp_path):
-    output = str(tmp_path / "regions")
-    assert cli.main(["query", "region_volume", "--data", small_data, "--output", output]) == 0
-    assert spark.read.parquet(output).where("list_position = 1").count() == 1

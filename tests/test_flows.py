@@ -1,6 +1,7 @@
 """Streaming flows: each row arrives exactly once, wherever a run is cut short."""
 
 import json
+import os
 import random
 from datetime import date
 
@@ -86,6 +87,17 @@ def test_flows_keep_their_progress_by_name(table, frame, inbox):
     assert_rows(table.read(), (1, 5), (1, 5), (0, 0))
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_taken(table, inbox, tmp_path):
+    flow = append_flow(table, "in", inbox.deliver((1, 5)))
+    flow.run()
+    known = set((tmp_path / "inbox").iterdir())
+    inbox.deliver((2, 6))
+    for file in set((tmp_path / "inbox").iterdir()) - known:
+        os.utime(file, (1_000_000_000, 1_000_000_000))
+    flow.run()
+    assert_rows(table.read(), (1, 5), (2, 6))
+
+
 def test_a_flow_can_keep_running(table, inbox):
     query = append_flow(table, "in", inbox.deliver((1, 5))).start(processingTime="100 milliseconds")
     try:
@@ -142,7 +154,7 @@ def test_sliding_totals_ignore_retries_across_restarts(table, bus, after_commit)
     bus.deliver(booking(2, "05:59", 0.2), booking(3, "06:00", 0.4))
     flow.run()
     assert_rows(
-        table.read().select("window_start", "txn_count", "net_amount"),
+        bookings.sliding_totals(table).select("window_start", "txn_count", "net_amount"),
         (at("2026-03-31 18:00"), 1, 0.2),
         (at("2026-04-01 00:00"), 3, 0.7),
         (at("2026-04-01 06:00"), 2, 0.5),
@@ -171,6 +183,15 @@ def test_duplicates_are_remembered_only_until_the_watermark_passes(table, bus):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_copies_of_a_message_are_folded_before_the_shuffle(table, bus, capsys):
+    flow = bookings.distinct_bookings_flow(table, bus.deliver(*[booking(1, "08:00")] * 1000))
+    query = flow.start(availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.split("Exchange hashpartitioning")[1]
+    assert_rows(table.read().select("transaction_id"), (1,))
+
+
 @both_crashes
 def test_history_and_current_state_do_not_depend_on_arrival(spark, frame, tmp_path, after_commit):
     changes = random_changes(seed=4, count=450)

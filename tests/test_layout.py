@@ -99,6 +99,15 @@ def test_clustering_orders_files_by_key(spark, request, data):
         assert all(len(file) <= ceil(len(rows) / 4) + largest_tie for file in by_file(rows))
 
 
+def test_identical_rows_are_spread_over_files(spark, table):
+    table.append(spark.range(9000).selectExpr("if(id % 3 = 0, 5, id) AS x", "0 AS y"))
+    layout.zorder(table, ["x", "y"], file_count=16)
+    assert max(map(len, by_file(rows_of(layout.read_with_file_no(table))))) <= 9000 / 8
+    layout.declare_clustering(table, ["x"])
+    layout.cluster(table, 16)
+    assert max(map(len, by_file(rows_of(layout.read_with_file_no(table))))) <= 9000 / 8
+
+
 def test_clustering_again_touches_only_new_files(spark, table):
     table.append(scattered(spark, 100, files=2))
     layout.declare_clustering(table, ["digit"])

@@ -73,6 +73,13 @@ def test_null_can_be_allowed_as_a_key(table, frame):
     assert_rows(table.read(), (None, 2, None), (1, 2, None))
 
 
+def test_columns_can_add_up_and_null_adds_nothing(table, frame):
+    merge = Merge(["key"], add=["step"])
+    for rows in ([(1, 2, "a"), (2, None, "b"), (3, 5, "c")], [(1, 2, "a"), (3, None, "C")]):
+        upsert(table, frame(COLUMNS, *rows), merge)
+    assert_rows(table.read(), (1, 4, "a"), (2, None, "b"), (3, 5, "C"))
+
+
 def test_a_batch_with_other_columns_is_refused(table, frame):
     table.append(frame(COLUMNS, (1, 1, "a")))
     with pytest.raises(TableError, match="columns"):

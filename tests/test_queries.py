@@ -4,8 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from ledgerlake.cli import QUERIES
 from ledgerlake.queries import gold, insights, quality, shop, silver, streams
+from ledgerlake.queries.index import QUERIES
 from tests.helpers import assert_queries_match, settings
 
 MODULES = ("silver", "gold", "insights", "governance", "quality", "streams", "shop", "operations")
