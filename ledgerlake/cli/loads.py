@@ -9,7 +9,7 @@ from ledgerlake.sources.files import stream_files
 from ledgerlake.sources.upload_loader import copy_new_files
 from ledgerlake.streaming.cdc import current_state_flow, history_flow
 from ledgerlake.streaming.flows import json_fields_flow
-from ledgerlake.tables.sync import sync_append, sync_deduped
+from ledgerlake.tables.sync import sync_append, sync_deduped, sync_full
 from ledgerlake.tables.table import Table
 
 
@@ -38,7 +38,7 @@ def _sync(table: Table, options: Namespace) -> None:
     elif options.cursor:
         sync_append(table, source, options.cursor[0], _next_version(table))
     else:
-        table.replace(source)
+        sync_full(table, source)
 
 
 @changes_table

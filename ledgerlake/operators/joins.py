@@ -7,14 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.search import constant_array
-from ledgerlake.operators.skew import fits_broadcast, frequent_values, quantile_count, quantiles
-
-_SALT = "_salt"
-
-# Hot keys are looked for in one of this many rows, and get this many salts per quantile they fill.
-_PROBE_ONE_IN = 16
-_SALTS_PER_QUANTILE = 4
+from ledgerlake.operators.skew import SALT, fits_broadcast, salt_count, with_salt
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -31,22 +24,6 @@ def splittable(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     return dimension.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def _salt_count(facts: DataFrame, keys: Sequence[str], row_id: str) -> Column | None:
-    """The number of salts for a row's key, 1 unless it is hot; None if no key is.
-
-    The probe picks its rows by `row_id`, so Spark applies it before any deduplication on that id.
-    It only decides how the join is spread, never which rows take part.
-    """
-    key_hash = F.hash(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    probe = facts.where(F.pmod(F.xxhash64(row_id), _PROBE_ONE_IN) == 0)
-    (hashes,) = quantiles(probe, [key_hash], quantile_count(facts.sparkSession))
-    hot = frequent_values(hashes)
-    if not hot:
-        return None
-    counts = constant_array([1, *(filled * _SALTS_PER_QUANTILE for filled in hot.values())], "int")
-    return F.get(counts, F.array_position(constant_array(list(hot), "int"), key_hash).cast("int"))
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -61,12 +38,11 @@ def lookup(
     hot keys (null included) are also salted by it, and only their dimension rows are repeated.
     """
     needs_probe = row_id is not None and not fits_broadcast(dimension)
-    salts = _salt_count(facts, keys, row_id) if needs_probe else None
+    salts = salt_count(facts, keys, row_id) if needs_probe else None
     if salts is None:
         return facts.join(splittable(dimension, keys), list(keys), how)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(row_id), salts))
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return with_salt(facts, row_id, salts).join(repeated, [*keys, SALT], how).drop(SALT)
 
 
 def attach_dimension(

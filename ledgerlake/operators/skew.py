@@ -1,4 +1,4 @@
-"""Measuring how rows are spread over keys and values, from one pass with fixed-size sketches.
+"""Finding hot keys and frequent values with fixed-size sketches, and spreading their rows.
 
 A value that fills several of a column's quantiles holds a large share of its rows. Applied to the
 hash of a key, that finds hot keys of any type without counting every key.
@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.search import constant_array
 
+SALT = "_salt"
+
 # There are as many quantiles as shuffle partitions, within these bounds.
 MIN_QUANTILES = 64
 MAX_QUANTILES = 4096
 
+# Hot keys are looked for in one of this many rows, and get this many salts per quantile they fill.
+_PROBE_ONE_IN = 16
+_SALTS_PER_QUANTILE = 4
+
 
 def quantile_count(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,3 +44,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """True if the rows' size, as Spark knows it before running them, allows a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def salt_count(rows: DataFrame, keys: Sequence[str], row_id: str) -> Column | None:
+    """The number of salts that a key needs, 1 unless it is hot in `rows`; None if no key is.
+
+    The probe picks its rows by `row_id`, so Spark applies it before any deduplication on that id.
+    It only decides how rows are spread over tasks, never which rows take part.
+    """
+    key_hash = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    probe = rows.where(F.pmod(F.xxhash64(row_id), _PROBE_ONE_IN) == 0)
+    (hashes,) = quantiles(probe, [key_hash], quantile_count(rows.sparkSession))
+    hot = frequent_values(hashes)
+    if not hot:
+        return None
+    counts = constant_array([1, *(filled * _SALTS_PER_QUANTILE for filled in hot.values())], "int")
+    return F.get(counts, F.array_position(constant_array(list(hot), "int"), key_hash).cast("int"))
+
+
+def with_salt(rows: DataFrame, row_id: str, salts: Column | None) -> DataFrame:
+    """Add `SALT`, one of `salts` numbers. It depends on the row alone, so retried tasks agree."""
+    return rows.withColumn(SALT, F.lit(0) if salts is None else F.pmod(F.hash(row_id), salts))
+
+
+def gathered_by(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Shuffle the rows of each key into one task, and those of a hot key into several."""
+    salted = with_salt(rows, row_id, salt_count(rows, keys, row_id))
+    return salted.hint("rebalance", *keys, SALT).drop(SALT)

@@ -17,8 +17,8 @@ from ledgerlake.plans.bank.inventory import object_figures
 from ledgerlake.plans.bank.layers import FACT, OBJECTS, SECURE_CUSTOMERS
 from ledgerlake.session import report_frame
 from ledgerlake.steps import StepsFailed, headline, run_isolated
-from ledgerlake.tables.table import TableError
 from ledgerlake.tables.upkeep import health_report
+from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import GOLD, SILVER, Warehouse
 
 logger = logging.getLogger(__name__)

@@ -20,8 +20,9 @@ from ledgerlake.steps import run_isolated
 from ledgerlake.storage import pin, temporary_folder
 from ledgerlake.tables.history import written_between
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
-from ledgerlake.tables.table import CLUSTER_KEYS, Table, TableError
+from ledgerlake.tables.table import CLUSTER_KEYS, Table
 from ledgerlake.tables.upkeep import UpkeepPolicy, maintain
+from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 
 logger = logging.getLogger(__name__)

@@ -9,13 +9,14 @@ from ledgerlake.functions.text import upper_or_unknown, upper_trimmed
 from ledgerlake.functions.times import stamped, utc_date
 from ledgerlake.operators.changes import DELETED, ChangeFeed, last_changes
 from ledgerlake.operators.rules import DROP, FAIL, Rule, expect_all
+from ledgerlake.operators.skew import gathered_by
 from ledgerlake.plans.monitoring import alert
 from ledgerlake.session import report_frame
 from ledgerlake.streaming.cdc import insert_only_commits
 from ledgerlake.streaming.flows import Flow, append_flow
 from ledgerlake.tables.guarded import RuleViolation
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
-from ledgerlake.tables.table import Table, file_of_row
+from ledgerlake.tables.table import FILE_OF_ROW, Table
 
 logger = logging.getLogger(__name__)
 
@@ -131,16 +132,15 @@ def low_price_alert(products: DataFrame, threshold: float = 100.0) -> DataFrame:
 def export_by_category(export: Table, products: DataFrame) -> None:
     """Replace the export with one folder of products per category.
 
-    One write serves all categories. Spark gathers a small category in one file and spreads a large
-    one over many tasks.
+    One write serves all categories: a small one becomes one file, a large one takes many tasks.
     """
     labelled = products.withColumn("category", upper_or_unknown("category"))
-    export.replace(labelled.hint("rebalance", "category"), folder_by="category")
+    export.replace(gathered_by(labelled, ["category"], "product_id"), folder_by="category")
 
 
 def exported_categories(export: Table) -> DataFrame:
     """What each folder of the export holds: its number of products and its dearest one."""
-    folder = F.substring_index(file_of_row(), "/", 2).alias("folder")
+    folder = F.substring_index(F.expr(FILE_OF_ROW), "/", 2).alias("folder")
     dearest_first = F.struct(F.isnull("price"), -F.col("price"), "product_id")
     folders = export.read().groupBy(folder, "category")
     return folders.agg(

@@ -1,4 +1,4 @@
-"""Loading CSV uploads into a text table that gains a column for every new header name."""
+"""Loading CSV uploads: with learned types, or as text with a column for every header name."""
 
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_fields import field_named
 from ledgerlake.session import report_frame
-from ledgerlake.sources.uploads import SOURCE_FILE, read_upload_lines, well_formed
+from ledgerlake.sources.uploads import (
+    SOURCE_FILE,
+    as_types,
+    infer_types,
+    read_upload_lines,
+    typed_rows,
+    well_formed,
+)
 from ledgerlake.tables.evolving import append_fields
 from ledgerlake.tables.table import Table
 
@@ -18,6 +25,16 @@ _LOADED_THROUGH = "uploads.ledger_version"
 FILES_PER_LOAD = 50_000
 
 
+def learn_types(schema_table: Table, folder: str) -> None:
+    """Infer the types of a folder's columns from all its files, and store them for later runs."""
+    schema_table.replace(infer_types(read_upload_lines(schema_table.spark, folder)))
+
+
+def read_as_learned(schema_table: Table, folder: str) -> DataFrame:
+    """A folder's lines with the stored types. Those that no longer fit are marked as malformed."""
+    return typed_rows(read_upload_lines(schema_table.spark, folder), as_types(schema_table.read()))
+
+
 def append_uploads(
     table: Table, folder: str, files: Collection[str], properties: Mapping[str, Any]
 ) -> None:

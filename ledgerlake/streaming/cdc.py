@@ -13,7 +13,8 @@ from ledgerlake.storage import pin, temporary_folder
 from ledgerlake.streaming.flows import Flow
 from ledgerlake.tables.history import unshared_rows
 from ledgerlake.tables.merge import Merge, replace_where, upsert
-from ledgerlake.tables.table import Table, TableError, Version
+from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import TableError, Version
 
 _SCD_TYPE = "scd.type"
 _APPLIED_THROUGH = "scd.changes_version"
@@ -95,7 +96,7 @@ def history_flow(target: Table, name: str, changes: DataFrame, feed: ChangeFeed)
         if target.exists():
             _extend_history(target, log, logged, feed, properties)
         else:
-            target.append(history(log.read_files(logged, logged.files), feed), properties)
+            target.append(history(log.read(logged.number), feed), properties)
 
     return Flow(target, name, feed.essentials(changes).dropna(subset=list(feed.keys)), write)
 

@@ -7,6 +7,7 @@ already in the table. Several flows may feed one table; a renamed flow starts fr
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,8 @@ from ledgerlake.storage import Folder
 from ledgerlake.tables.evolving import append_fields
 from ledgerlake.tables.guarded import RuleViolation, append_checked
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
-from ledgerlake.tables.table import Table, TableError
+from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import TableError, Version
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +36,11 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _progress_of(name: str) -> str:
+    """The property of a target in which the flow of this name notes its last batch."""
+    return f"flow.{name}"
+
+
 @dataclass
 class Flow:
     """A stream, the table it feeds, and how `write` puts one micro-batch there."""
@@ -46,14 +53,19 @@ class Flow:
     last_result: Any = field(default=None, init=False)
     _failure: Exception | None = field(default=None, init=False)
 
+    @property
+    def checkpoint(self) -> Folder:
+        return Folder(self.target.spark, f"{self.target.path}/flows/{self.name}")
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        progress = f"flow.{self.name}"
-        if batch_id <= self.target.property(progress, -1):
+        # Batch numbers begin again with a new checkpoint, which has another id.
+        mark = f"{batch_id}-{self.checkpoint.read_json('metadata')['id']}"
+        if self.target.property(_progress_of(self.name)) == mark:
             # The rows are stored already, but stateful operators still have to see them.
             batch.write.format("noop").mode("append").save()
             return
         try:
-            self.last_result = self.write(batch, {progress: batch_id})
+            self.last_result = self.write(batch, {_progress_of(self.name): mark})
         except Exception as error:
             self._failure = error
             raise
@@ -62,7 +74,7 @@ class Flow:
         """Start the flow with a Spark trigger, such as `processingTime="1 minute"`."""
         return (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.target.path}/flows/{self.name}")
+            .option("checkpointLocation", self.checkpoint.path)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
@@ -101,7 +113,7 @@ def append_flow(
     refused = Folder(target.spark, f"{target.path}/refused/{name}")
 
     def write(batch: DataFrame, progress: Mapping[str, Any]) -> Any:
-        record = f"{progress.get(f'flow.{name}')}.json"
+        record = f"{progress.get(_progress_of(name))}.json"
         if skip_refused and refused.exists(record):
             return None
         try:
@@ -163,9 +175,9 @@ def json_fields_flow(target: Table, name: str, messages: DataFrame, payload: str
 
 def append_once(target: Table, name: str, rows: DataFrame) -> bool:
     """Backfill: append a batch unless the flow of this name has done so. Returns whether it did."""
-    if target.property(f"flow.{name}") is not None:
+    if target.property(_progress_of(name)) is not None:
         return False
-    target.append(rows, {f"flow.{name}": 0})
+    target.append(rows, {_progress_of(name): "once"})
     return True
 
 
@@ -173,25 +185,32 @@ def append_once(target: Table, name: str, rows: DataFrame) -> bool:
 class TableFeed:
     """A stored table as a stream: `commits` follows its log, and `rows` reads what they added.
 
-    Commits that only rearrange files bring nothing. One that updates or deletes rows stops the
-    stream, or is passed over whole with `skip_change_commits`.
+    A new flow starts with the table as it then stands. Later commits that only rearrange files
+    bring nothing. One that updates or deletes rows stops the stream, or is passed over whole with
+    `skip_change_commits`.
     """
 
     source: Table
     skip_change_commits: bool = False
 
     def commits(self) -> DataFrame:
-        return self.source.spark.readStream.schema("number bigint").json(self.source.log.path)
+        log = self.source.log.folder.path
+        return stream_files(self.source.spark, log, "json", "number bigint")
 
     def rows(self, commits: DataFrame) -> DataFrame:
-        folders = []
-        for (number,) in commits.collect():
-            commit = self.source.version(number)
-            if commit.changes_earlier_rows and not self.skip_change_commits:
+        """What a micro-batch of `commits` brings. Only their numbers are collected."""
+        numbers = {row.number for row in commits.collect()}
+        # Only a flow's first batch has the commits from 0 on.
+        covered = next(number for number in count() if number not in numbers)
+        start = self.source.readable_version(covered - 1) if covered else Version()
+        locations = self.source.locations(start.folders)
+        for number in sorted(numbers)[covered:]:
+            commit = self.source.readable_version(number)
+            if not commit.changes_earlier_rows:
+                locations += commit.new_folders
+            elif not self.skip_change_commits:
                 raise TableError(f"version {number} of {self.source.path} changes earlier rows")
-            if commit.new_folders and not commit.changes_earlier_rows:
-                folders += commit.new_folders
-        return self.source.scan(self.source.version().schema, folders)
+        return self.source.scan(self.source.version().schema, locations)
 
     def flow(
         self, target: Table, name: str, transform: Transform = unchanged, rules: Sequence[Rule] = ()

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from ledgerlake.operators.changes import row_changes
 from ledgerlake.tables.history import changes_between
 from ledgerlake.tables.merge import Merge, upsert
-from ledgerlake.tables.table import Table, Version
+from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import Version
 
 _SOURCE = "backup.source"
 _SOURCE_VERSION = "backup.source_version"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import quoted
 from ledgerlake.functions.times import PROCESSED_AT, stamped
-from ledgerlake.tables.table import Table, TableError, Version
+from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import TableError, Version
 
 _COLUMN_OF_FIELD = "evolving.columns"
 

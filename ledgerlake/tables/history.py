@@ -1,6 +1,6 @@
 """What happened to a table: its commits, the rows they changed, and giving up old versions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import pairwise, takewhile
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from ledgerlake.operators.changes import row_changes
 from ledgerlake.session import report_frame
 from ledgerlake.steps import run_isolated
-from ledgerlake.storage import Folder
-from ledgerlake.tables.table import REPLACE, RESTORE, Table
+from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import REPLACE, RESTORE, Version
 
 # Streams and long queries may still read a version for a while after it was superseded.
 SAFE_RETENTION_HOURS = 168
@@ -59,13 +59,18 @@ def written_between(table: Table, earlier: int, later: int) -> DataFrame | None:
     return table.scan(table.version(later).schema, folders)
 
 
+def _only_in(table: Table, version: Version, other: Version) -> DataFrame:
+    own = {folder: use for folder, use in version.folders.items() if folder not in other.folders}
+    locations = table.locations(own)
+    for folder in version.folders.keys() & other.folders.keys():
+        locations += set(other.folders[folder].dropped) - set(version.folders[folder].dropped)
+    return table.scan(version.schema, locations)
+
+
 def unshared_rows(table: Table, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
     """The rows of each of two versions, without those in files that both use."""
     before, after = table.readable_version(earlier), table.readable_version(later)
-    return (
-        table.read_files(before, before.files.keys() - after.files.keys()),
-        table.read_files(after, after.files.keys() - before.files.keys()),
-    )
+    return _only_in(table, before, after), _only_in(table, after, before)
 
 
 def changes_between(table: Table, earlier: int, later: int, keys: Sequence[str]) -> DataFrame:
@@ -88,6 +93,15 @@ class Purge:
     removed_files: Sequence[str]
 
 
+def _files_used(table: Table, versions: Iterable[Version]) -> set[str]:
+    """The files that any of the versions uses. Each folder is listed once."""
+    dropped_by_all: dict[str, set[str]] = {}
+    for version in versions:
+        for folder, use in version.folders.items():
+            dropped_by_all.setdefault(folder, set(use.dropped)).intersection_update(use.dropped)
+    return set().union(*(table.files_in(name, gone) for name, gone in dropped_by_all.items()))
+
+
 def purge(
     table: Table,
     now: datetime,
@@ -110,14 +124,13 @@ def purge(
         return Purge([], [], [])
 
     first_kept = expired[-1] + 1
-    unused = {file for number in expired for file in table.version(number).files}
-    for version in table.versions(first_kept):
-        unused -= version.files.keys()
+    needed = _files_used(table, table.versions(first_kept))
+    unused = sorted(_files_used(table, map(table.version, expired)) - needed)
     if dry_run:
-        return Purge(expired, sorted(unused), [])
-    record = {"unused_files": [f"{table.data.path}/{file}" for file in sorted(unused)]}
-    Folder(table.spark, f"{table.path}/purges").write_json(f"{first_kept:012d}.json", record)
-    return Purge(expired, sorted(unused), sorted(filter(table.data.remove_own, unused)))
+        return Purge(expired, unused, [])
+    record = {"unused_files": [f"{table.data.path}/{file}" for file in unused]}
+    table.purges.write_json(f"{first_kept:012d}.json", record)
+    return Purge(expired, unused, [file for file in unused if table.data.remove_own(file)])
 
 
 def audited_purge(table: Table, now: datetime, retention: timedelta = SAFE_RETENTION) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType
 from ledgerlake.functions.search import constant_array, cuts_up_to
 from ledgerlake.operators.skew import quantiles
 from ledgerlake.operators.slices import as_number
-from ledgerlake.tables.table import CLUSTER_KEYS, Table, TableError, Version, folder_of
+from ledgerlake.tables.table import CLUSTER_KEYS, Table
+from ledgerlake.tables.versions import FolderUse, TableError, Version
 
 TARGET_FILE_BYTES = 1 << 30
 
@@ -31,9 +32,11 @@ def _file_count(size_bytes: int, target_bytes: int) -> int:
     return max(1, round(size_bytes / target_bytes))
 
 
-def needs_compaction(files: Mapping[str, int], target_bytes: int = TARGET_FILE_BYTES) -> bool:
+def needs_compaction(
+    file_count: int, size_bytes: int, target_bytes: int = TARGET_FILE_BYTES
+) -> bool:
     """True if, beyond one file, the files average less than half the target size."""
-    return len(files) > 1 + sum(files.values()) / (target_bytes / 2)
+    return file_count > 1 + size_bytes / (target_bytes / 2)
 
 
 def _with_spread(stored: DataFrame) -> DataFrame:
@@ -49,30 +52,31 @@ def _sorted_ranges(stored: DataFrame, keys: Sequence[str], file_count: int) -> D
 
 def _clustered_folders(version: Version) -> list[str]:
     recorded = version.properties.get(_CLUSTERED_FOLDERS, [])
-    return [folder for folder in recorded if folder in version.files_written]
+    return [folder for folder in recorded if folder in version.folders]
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
     """Merge the small files into files of about `target_bytes`; a compact table is left alone."""
     base = table.version()
-    if not needs_compaction(base.files, target_bytes):
+    if not needs_compaction(base.file_count, base.size_bytes, target_bytes):
         return base
-    small = {file: size for file, size in base.files.items() if size < target_bytes / 2}
+    small = {file: size for file, size in table.files(base).items() if size < target_bytes / 2}
     keys = base.properties.get(CLUSTER_KEYS)
 
-    def packed(rows: DataFrame, size_bytes: int) -> DataFrame:
-        count = _file_count(size_bytes, target_bytes)
+    def packed(files: Mapping[str, int]) -> DataFrame:
+        rows, count = table.scan(base.schema, files), _file_count(sum(files.values()), target_bytes)
         if keys:
             return _sorted_ranges(rows, keys, count)
         # With a file to write for every core, joining input splits avoids the shuffle.
         is_wide = count >= table.spark.sparkContext.defaultParallelism
         return rows.coalesce(count) if is_wide else rows.repartition(count)
 
-    segment = table.stage(packed(table.read_files(base, small), sum(small.values())))
+    segment = table.stage(packed(small))
+    written = table.files_in(segment.folder)
     # Tiny files are mostly footers, so their size can overstate what the rows need.
-    while needs_compaction(segment.files, target_bytes):
-        loose = segment
-        segment = table.stage(packed(table.read_segment(loose), sum(loose.files.values())))
+    while needs_compaction(len(written), sum(written.values()), target_bytes):
+        loose, segment = segment, table.stage(packed(written))
+        written = table.files_in(segment.folder)
         table.discard(loose)
     properties = {_CLUSTERED_FOLDERS: [*_clustered_folders(base), segment.folder]} if keys else {}
     return table.commit("COMPACT", base, remove=small, copied=[segment], properties=properties)
@@ -83,7 +87,7 @@ def declare_clustering(table: Table, keys: Sequence[str]) -> Version:
     base = table.version()
     if not keys or not set(keys) <= set(base.schema.names):
         raise TableError(f"{table.path} cannot be clustered by {list(keys)}")
-    if any(file.count("/") > 1 for file in base.files):
+    if any(file.count("/") > 1 for file in table.files(base)):
         raise TableError(f"{table.path} is partitioned into folders and cannot be clustered")
     if base.properties.get(CLUSTER_KEYS) == list(keys):
         return base
@@ -91,22 +95,23 @@ def declare_clustering(table: Table, keys: Sequence[str]) -> Version:
     return table.commit("SET CLUSTERING", base, properties=properties)
 
 
-def unclustered_files(version: Version) -> dict[str, int]:
-    """The files of a clustered table that are not yet sorted by its present keys."""
+def unclustered_folders(version: Version) -> dict[str, FolderUse]:
+    """The folders of a clustered table that are not yet sorted by its present keys."""
     if not version.properties.get(CLUSTER_KEYS):
         return {}
     done = set(_clustered_folders(version))
-    return {file: size for file, size in version.files.items() if folder_of(file) not in done}
+    return {folder: use for folder, use in version.folders.items() if folder not in done}
 
 
 def cluster(table: Table, file_count: int | None = None) -> Version:
     """Sort the files written since the last run into key ranges; with none, do nothing."""
     base = table.version()
-    pending = unclustered_files(base)
+    pending = unclustered_folders(base)
     if not pending:
         return base
-    count = file_count or _file_count(sum(pending.values()), TARGET_FILE_BYTES)
-    rows = table.read_files(base, pending)
+    size_bytes = sum(use.size_bytes for use in pending.values())
+    count = file_count or _file_count(size_bytes, TARGET_FILE_BYTES)
+    rows = table.scan(base.schema, table.locations(pending))
     segment = table.stage(_sorted_ranges(rows, base.properties[CLUSTER_KEYS], count))
     properties = {_CLUSTERED_FOLDERS: [*_clustered_folders(base), segment.folder]}
     return table.commit("CLUSTER", base, remove=pending, copied=[segment], properties=properties)
@@ -171,7 +176,7 @@ def zorder(table: Table, columns: Sequence[str], file_count: int | None = None)
     if not base.rows:
         return base
     count = file_count or _file_count(base.size_bytes, TARGET_FILE_BYTES)
-    rows = table.read_files(base, base.files)
+    rows = table.read(base.number)
     curve = _with_spread(rows).withColumn("_z", _z_value(rows, base.rows, columns))
 
     per_file = min(max(_MAX_QUANTILES // count, 1), 32)
@@ -183,7 +188,7 @@ def zorder(table: Table, columns: Sequence[str], file_count: int | None = None)
     repeats = last - cuts_up_to(F.col("_z") - 1, boundaries, "bigint")
     file_no = last - F.pmod(_SPREAD, F.greatest(repeats, F.lit(1)))
     arranged = curve.repartitionById(count, file_no).sortWithinPartitions("_z").drop("_z", _SPREAD)
-    return table.commit("ZORDER", base, remove=base.files, copied=[table.stage(arranged)])
+    return table.commit("ZORDER", base, remove=base.folders, copied=[table.stage(arranged)])
 
 
 def read_with_file_no(table: Table) -> DataFrame:
@@ -195,9 +200,9 @@ def read_with_file_no(table: Table) -> DataFrame:
 def layout_figures(table: Table, checksums: Sequence[Column]) -> DataFrame:
     """The table's row count, `checksums` aggregates, files and bytes, to compare two layouts."""
     state = table.version()
-    return table.read_files(state, state.files).agg(
+    return table.read(state.number).agg(
         F.count(F.lit(1)).alias("row_count"),
         *checksums,
-        F.lit(len(state.files)).cast("bigint").alias("file_count"),
+        F.lit(state.file_count).cast("bigint").alias("file_count"),
         F.lit(state.size_bytes).cast("bigint").alias("size_bytes"),
     )

@@ -15,7 +15,8 @@ from pyspark.sql.types import IntegralType
 from ledgerlake.functions.text import holds, quoted
 from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.operators.joins import all_of
-from ledgerlake.tables.table import MERGE, Segment, Table, TableError, Version, file_of_row
+from ledgerlake.tables.table import FILE_OF_ROW, Segment, Table
+from ledgerlake.tables.versions import MERGE, TableError, Version
 
 _REMOVE = "_remove"
 
@@ -124,7 +125,7 @@ def _find_matches(
     table: Table, base: Version, batch: Segment, merge: Merge, seen: Mapping[str, Any]
 ) -> _Matches:
     """Join the batch with the table's keys. Only three counts per matching file come back."""
-    stored = table.read_files(base, base.files).withColumn("_file", file_of_row())
+    stored = table.read(base.number).withColumn("_file", F.expr(FILE_OF_ROW))
     if isinstance(base.schema[merge.keys[0]].dataType, IntegralType) and not merge.null_keys:
         # Ids mostly rise over time, so Parquet statistics rule out most of the older files.
         stored = stored.where(F.col(merge.keys[0]).between(seen["least_key"], seen["greatest_key"]))
@@ -157,11 +158,11 @@ def _stage_winners(
     if merge.delete_when:
         winners = winners.where(~merge.removes())
     if matches.unbeaten_files:
-        unbeaten = table.read_files(base, matches.unbeaten_files).alias("stored")
+        unbeaten = table.scan(base.schema, matches.unbeaten_files).alias("stored")
         loses = merge.same_key() & ~merge.wins(base.schema.names)
         winners = winners.join(unbeaten, loses, "left_anti")
     if (merge.keep or merge.add) and matches.updated:
-        beaten = table.read_files(base, matches.losing_files).alias("stored")
+        beaten = table.scan(base.schema, matches.losing_files).alias("stored")
         values = [merge.merged(column).alias(column) for column in base.schema.names]
         winners = winners.join(beaten, merge.same_key(), "left").select(*values)
     return batch if winners is incoming else table.stage(winners.drop(_REMOVE))
@@ -182,7 +183,7 @@ def _stage_survivors(
     is_beaten = merge.same_key()
     if merge.sequence:
         is_beaten &= merge.wins(base.schema.names)
-    stored = table.read_files(base, matches.losing_files).alias("stored")
+    stored = table.scan(base.schema, matches.losing_files).alias("stored")
     return table.stage(stored.join(rivals.alias("incoming"), is_beaten, "left_anti"))
 
 
@@ -210,7 +211,7 @@ def upsert(
     if not seen["removals"]:
         merge = replace(merge, delete_when=None)
     matches = _Matches()
-    if base and base.files and batch.rows:
+    if base and base.rows and batch.rows:
         matches = _find_matches(table, base, batch, merge, seen)
     result = MergeResult(
         source_rows=seen["source_rows"],
@@ -234,7 +235,6 @@ def upsert(
             written,
             matches.losing_files,
             copied,
-            rows=(base.rows if base else 0) + result.inserted - result.deleted,
             schema=base.schema if base else rows.drop(*merge.omit).schema.toNullable(),
             properties=properties,
             metrics=asdict(result),
@@ -257,11 +257,11 @@ def replace_where(
     """
     base = table.version()
     _check_columns(table, base, rows)
-    located = annotate(table.read_files(base, base.files).withColumn("_file", file_of_row()))
+    located = annotate(table.read(base.number).withColumn("_file", F.expr(FILE_OF_ROW)))
     hits = dict(located.where(condition).groupBy("_file").count().collect())
     copied = []
     if hits:
-        survivors = annotate(table.read_files(base, hits)).where(~holds(condition))
+        survivors = annotate(table.scan(base.schema, hits)).where(~holds(condition))
         copied = [table.stage(survivors.select(*base.schema.names))]
     added, deleted = table.stage(rows), sum(hits.values())
     return table.commit(
@@ -270,7 +270,6 @@ def replace_where(
         [added],
         hits,
         copied,
-        rows=base.rows + added.rows - deleted,
         properties=properties,
         metrics={"inserted": added.rows, "deleted": deleted},
     )

@@ -1,12 +1,11 @@
-"""Incremental copies of a source by a cursor column. The cursor is committed with the rows.
+"""Copies of a source table, in full or by a cursor column that is committed with the rows.
 
-A sync that stops midway therefore leaves no trace, and repeating one that finished finds nothing.
-To mirror a source in full, deletions included, use `Table.replace`.
+A sync that stops midway therefore leaves no trace, and repeating one that finished adds nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -25,7 +24,7 @@ def _beyond_cursor(target: Table, source: DataFrame, cursor: str) -> tuple[DataF
     data_type, position = source.schema[cursor].dataType, F.col(cursor)
     is_instant = isinstance(data_type, TimestampType)
 
-    def constant(text: str):
+    def constant(text: str) -> Column:
         return F.timestamp_micros(F.lit(int(text))) if is_instant else F.lit(text).cast(data_type)
 
     reached = target.property(_CURSOR)
@@ -35,6 +34,11 @@ def _beyond_cursor(target: Table, source: DataFrame, cursor: str) -> tuple[DataF
     return (unseen, None) if goal is None else (unseen.where(position <= constant(goal)), goal)
 
 
+def sync_full(target: Table, source: DataFrame) -> int:
+    """Mirror the source, the only mode in which deletions arrive. Returns the number of rows."""
+    return target.replace(source).rows
+
+
 def sync_append(target: Table, source: DataFrame, cursor: str, sync_no: int) -> int:
     """Append the rows beyond the stored cursor, marked with `sync_no`. Returns how many."""
     rows, goal = _beyond_cursor(target, source.withColumn("sync_no", F.lit(sync_no)), cursor)

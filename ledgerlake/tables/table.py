@@ -1,16 +1,16 @@
 """A Parquet table whose readers see each write whole or not at all.
 
-Every write goes to a new folder under `data/`. It becomes visible when a numbered JSON document
-under `log/` lists its files. Files never change, so old versions stay readable and a job that dies
-midway leaves the table as it was. One process writes a table at a time; any number may read it.
+Spark writes every batch of rows to a new folder under `data/`. It becomes visible when a version
+under `log/` names it. Files never change, so old versions stay readable and a job that dies midway
+leaves the table as it was. One process writes a table at a time; any number may read it.
 """
 
 import threading
-from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,72 +19,37 @@ from pyspark.sql.types import StructField, StructType
 
 from ledgerlake.functions.text import folder_name
 from ledgerlake.storage import Folder
-
-APPEND, MERGE, REPLACE, RESTORE = "APPEND", "MERGE", "REPLACE", "RESTORE"
+from ledgerlake.tables.versions import (
+    APPEND,
+    REPLACE,
+    RESTORE,
+    FolderUse,
+    TableError,
+    Version,
+    VersionLog,
+)
 
 # Properties: the columns that a table is kept sorted by, and whether its files' columns differ.
 CLUSTER_KEYS = "cluster.keys"
 MIXED_COLUMNS = "files.mixed_columns"
 
-
-class TableError(RuntimeError):
-    """A table or version is missing, or a write does not fit the table."""
+# The file that a row was read from, by its path below `data/`.
+FILE_OF_ROW = "substring_index(_metadata.file_path, '/data/', -1)"
 
 
 @dataclass(frozen=True)
 class Segment:
-    """The files of one write, by path below `data/` and with their sizes. Not yet visible."""
+    """A folder of rows that has been written and is not yet visible."""
 
     folder: str
-    files: Mapping[str, int]
     rows: int
     schema: StructType
 
 
-@dataclass(frozen=True)
-class Version:
-    """One committed state.
-
-    `files` has the size of every file in use, and `files_written` how many each of their folders
-    began with. `new_folders` hold exactly the rows that this commit inserted or updated.
-    `properties` pass on to later versions, while `metrics` describe only this one.
-    """
-
-    number: int
-    committed_at: datetime
-    operation: str
-    schema: StructType
-    rows: int
-    files: Mapping[str, int]
-    files_written: Mapping[str, int]
-    new_folders: Sequence[str]
-    properties: Mapping[str, Any]
-    metrics: Mapping[str, int]
-
-    @property
-    def size_bytes(self) -> int:
-        return sum(self.files.values())
-
-    @property
-    def changes_earlier_rows(self) -> bool:
-        changed = self.metrics.get("updated", 0) + self.metrics.get("deleted", 0)
-        return self.operation == RESTORE or changed > 0
-
-
-_BEFORE_FIRST = Version(
-    -1, datetime.min.replace(tzinfo=timezone.utc), "", StructType(), 0, {}, {}, [], {}, {}
-)
-
-
 def folder_of(file: str) -> str:
     return file.partition("/")[0]
 
 
-def file_of_row() -> Column:
-    """The file that a row was read from, named as in `Version.files`."""
-    return F.substring_index("_metadata.file_path", "/data/", -1)
-
-
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -107,66 +72,45 @@ class Table:
         self.path = path.rstrip("/")
         self.clock = clock
         self.data = Folder(spark, f"{self.path}/data")
-        self.log = Folder(spark, f"{self.path}/log")
-        self._latest = _BEFORE_FIRST
-        self._lock = threading.RLock()
+        self.log = VersionLog(Folder(spark, f"{self.path}/log"))
+        self.purges = Folder(spark, f"{self.path}/purges")
+        self._listed = cache(lambda folder: dict(self.data.files(folder)))
+        self._append_lock = threading.Lock()
 
     def companion(self, name: str) -> "Table":
         """A private table inside this one's folder, for the state of the job that feeds it."""
         return Table(self.spark, f"{self.path}/{name}", self.clock)
 
+    # Versions
+
     def current(self) -> Version | None:
         """The newest version, or None before the first commit."""
-        with self._lock:
-            number, stride = self._latest.number, 1
-            while stride:
-                if self.log.exists(f"{number + stride:012d}.json"):
-                    number, stride = number + stride, stride * 2
-                else:
-                    stride //= 2
-            if number < 0:
-                return None
-            self._latest = self.version(number)
-            return self._latest
+        return self.log.latest()
 
     def exists(self) -> bool:
         return self.current() is not None
 
     def property(self, name: str, default: Any = None) -> Any:
-        return (self.current() or _BEFORE_FIRST).properties.get(name, default)
+        """A property of the newest version."""
+        return (self.current() or Version()).properties.get(name, default)
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the newest."""
-        if number is None:
-            if not self.exists():
-                raise TableError(f"there is no table at {self.path}")
-            return self._latest
-        latest = self._latest
-        if number == latest.number >= 0:
-            return latest
-        if not self.log.exists(f"{number:012d}.json"):
-            raise TableError(f"{self.path} has no version {number}")
-        fields = self.log.read_json(f"{number:012d}.json")
-        fields["committed_at"] = datetime.fromisoformat(fields["committed_at"])
-        fields["schema"] = StructType.fromJson(fields["schema"])
-        return Version(**fields)
+        found = self.current() if number is None else self.log.get(number)
+        if found is None:
+            raise TableError(f"there is no table at {self.path}")
+        return found
 
     def versions(self, first: int = 0) -> Iterator[Version]:
-        last = (self.current() or _BEFORE_FIRST).number
-        return (self.version(number) for number in range(max(first, 0), last + 1))
+        return self.log.since(first)
 
     def version_at(self, moment: datetime) -> Version:
         """The newest version committed at or before `moment`, which needs a time zone."""
-        numbers = range(self.version().number + 1)
-        found = bisect_right(numbers, moment, key=lambda number: self.version(number).committed_at)
-        if not found:
-            raise TableError(f"{self.path} has no version as of {moment.isoformat()}")
-        return self.version(found - 1)
+        return self.log.at(moment)
 
     def oldest_readable(self) -> int:
         """The number of the first version that no purge has given up."""
-        marks = Folder(self.spark, f"{self.path}/purges").files()
-        return max((int(name.removesuffix(".json")) for name, _ in marks), default=0)
+        return max((int(name.removesuffix(".json")) for name, _ in self.purges.files()), default=0)
 
     def readable_version(self, number: int) -> Version:
         """The version with this number, provided that its files are still kept."""
@@ -175,32 +119,43 @@ class Table:
             raise TableError(f"version {number} of {self.path} has been purged")
         return state
 
+    # Reading
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits do not affect the result."""
         state = self.version() if version is None else self.readable_version(version)
-        return self.read_files(state, state.files)
-
-    def read_files(self, version: Version, files: Iterable[str]) -> DataFrame:
-        return self.scan(version.schema, self.locations(version, files))
+        return self.scan(state.schema, self.locations(state.folders))
 
     def read_segment(self, segment: Segment) -> DataFrame:
-        return self.scan(segment.schema, [segment.folder] if segment.files else [])
-
-    @staticmethod
-    def locations(version: Version, files: Iterable[str]) -> list[str]:
-        """Paths below `data/` that cover exactly `files`: whole folders where possible."""
-        by_folder = defaultdict(list)
-        for file in files:
-            by_folder[folder_of(file)].append(file)
+        return self.scan(segment.schema, [segment.folder] if segment.rows else [])
+
+    def scan(self, schema: StructType, locations: Iterable[str]) -> DataFrame:
+        """The rows of the given files and folders below `data/`."""
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self.data.path}/{location}" for location in locations])
+
+    def files_in(self, folder: str, without: Iterable[str] = ()) -> dict[str, int]:
+        """The size of each file that was written to a folder, by its path below `data/`."""
+        excluded = set(without)
+        return {file: size for file, size in self._listed(folder).items() if file not in excluded}
+
+    def files(self, version: Version | None = None) -> dict[str, int]:
+        """The size of each file of a version, by default the newest."""
+        return {
+            file: size
+            for folder, use in (version or self.version()).folders.items()
+            for file, size in self.files_in(folder, use.dropped).items()
+        }
+
+    def locations(self, folders: Mapping[str, FolderUse]) -> list[str]:
+        """What `scan` has to read of these folders: each as a whole unless it has lost files."""
         return [
             location
-            for folder, members in by_folder.items()
-            for location in ([folder] if len(members) == version.files_written[folder] else members)
+            for folder, use in folders.items()
+            for location in (self.files_in(folder, use.dropped) if use.dropped else [folder])
         ]
 
-    def scan(self, schema: StructType, locations: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.data.path}/{location}" for location in locations])
+    # Writing in two steps
 
     def stage(self, rows: DataFrame, folder_by: Column | str | None = None) -> Segment:
         """Write rows for a later commit, optionally with a subfolder per value of `folder_by`."""
@@ -213,13 +168,13 @@ class Table:
         else:
             writer = observed.withColumn("part", folder_name(folder_by)).write.partitionBy("part")
         writer.parquet(f"{self.data.path}/{folder}")
-        count = counted.get.get("rows", 0)
-        if not count:
-            self.data.remove_own(folder)
-        return Segment(folder, dict(self.data.files(folder)), count, rows.schema)
+        segment = Segment(folder, counted.get.get("rows", 0), rows.schema)
+        if not segment.rows:
+            self.discard(segment)
+        return segment
 
     def discard(self, segment: Segment) -> None:
-        """Remove a segment that this object staged and that will not be committed."""
+        """Remove a segment that this object staged and whose files no commit will use."""
         self.data.remove_own(segment.folder)
 
     def commit(
@@ -227,91 +182,100 @@ class Table:
         operation: str,
         base: Version | None,
         add: Sequence[Segment] = (),
-        remove: Collection[str] = (),
+        remove: Iterable[str] = (),
         copied: Sequence[Segment] = (),
-        **changes: Any,
+        *,
+        schema: StructType | None = None,
+        properties: Mapping[str, Any] | None = None,
+        metrics: Mapping[str, int] | None = None,
     ) -> Version:
-        """Publish `base` with files added and removed, unless another commit came after `base`.
+        """Publish a changed `base`, unless another commit has come after it.
 
-        `add` brings new or changed rows, and `copied` unchanged rows out of the removed files.
-        `changes` may set `rows`, `schema`, `metrics`, and `properties` to add to those of `base`.
+        `add` brings new or changed rows, `remove` names files or whole folders, and `copied` holds
+        the rows of those that stay. `inserted` and `deleted` in `metrics` adjust the row count.
         """
-        base, removed = base or _BEFORE_FIRST, set(remove)
-        files = {file: size for file, size in base.files.items() if file not in removed}
-        written = dict(base.files_written)
-        for segment in (*add, *copied):
-            files.update(segment.files)
-            written[segment.folder] = len(segment.files)
-        state = replace(
-            base,
+        base, metrics = base or Version(), metrics or {}
+        folders = self._without(base.folders, remove)
+        folders.update({new.folder: self._use(new.folder) for new in (*add, *copied) if new.rows})
+        state = Version(
             operation=operation,
-            files=files,
-            files_written={folder_of(file): written[folder_of(file)] for file in files},
-            new_folders=[segment.folder for segment in add if segment.files],
-            properties={**base.properties, **(changes.pop("properties", None) or {})},
-            metrics=changes.pop("metrics", {}),
-            **changes,
+            schema=schema or base.schema,
+            rows=base.rows + metrics.get("inserted", 0) - metrics.get("deleted", 0),
+            folders=folders,
+            new_folders=[segment.folder for segment in add if segment.rows],
+            properties={**base.properties, **(properties or {})},
+            metrics=metrics,
         )
         return self._publish(state, base)
 
+    def _use(self, folder: str, dropped: Sequence[str] = ()) -> FolderUse:
+        sizes = self.files_in(folder, dropped).values()
+        return FolderUse(len(sizes), sum(sizes), sorted(dropped))
+
+    def _without(
+        self, folders: Mapping[str, FolderUse], locations: Iterable[str]
+    ) -> dict[str, FolderUse]:
+        remaining, losses = dict(folders), defaultdict(list)
+        for location in locations:
+            losses[folder_of(location)].append(location)
+        for folder, lost in losses.items():
+            dropped = [*remaining.pop(folder).dropped, *lost]
+            if folder not in lost and self.files_in(folder, dropped):
+                remaining[folder] = self._use(folder, dropped)
+        return remaining
+
     def _publish(self, state: Version, after: Version) -> Version:
         committed_at = max(self.clock(), after.committed_at)
-        state = replace(state, number=after.number + 1, committed_at=committed_at)
-        encoded = {"committed_at": committed_at.isoformat(), "schema": state.schema.jsonValue()}
-        with self._lock:
-            try:
-                self.log.write_json(f"{state.number:012d}.json", {**vars(state), **encoded})
-            except FileExistsError as error:
-                raise TableError(f"{self.path} was changed by another writer") from error
-            self._latest = state
-        return state
+        numbered = replace(state, number=after.number + 1, committed_at=committed_at)
+        self.log.add(numbered)
+        return numbered
 
     def append_segment(
         self, segment: Segment, properties: Callable[[], Mapping[str, Any]] = dict
     ) -> Version:
         """Add staged rows, and any new columns. Threads may append side by side.
 
-        `properties` is called when no other commit can intervene, so it may update counters.
+        `properties` is called when no other append can intervene, so it may update counters.
         """
-        with self._lock:
-            base = self.current() or _BEFORE_FIRST
-            marks = dict(properties())
-            if base.files and set(segment.schema.names) != set(base.schema.names):
+        with self._append_lock:
+            base, marks = self.current() or Version(), dict(properties())
+            if base.folders and set(segment.schema.names) != set(base.schema.names):
                 marks[MIXED_COLUMNS] = True
             return self.commit(
                 APPEND,
                 base,
                 [segment],
-                rows=base.rows + segment.rows,
                 schema=_widened(base.schema, segment.schema),
                 properties=marks,
                 metrics={"inserted": segment.rows},
             )
 
-    def append(
-        self,
-        rows: DataFrame,
-        properties: Mapping[str, Any] | None = None,
-        folder_by: Column | str | None = None,
-    ) -> Version:
-        return self.append_segment(self.stage(rows, folder_by), lambda: properties or {})
-
     def replace_segment(
         self, segment: Segment, properties: Mapping[str, Any] | None = None
     ) -> Version:
         """Swap all rows and columns for staged ones."""
-        base = self.current() or _BEFORE_FIRST
+        base = self.current() or Version()
         return self.commit(
             REPLACE,
             base,
             [segment],
-            base.files,
-            rows=segment.rows,
+            base.folders,
             schema=_widened(StructType(), segment.schema),
             properties=properties,
             metrics={"inserted": segment.rows, "deleted": base.rows},
         )
 
+    # Writing in one step
+
+    def append(
+        self,
+        rows: DataFrame,
+        properties: Mapping[str, Any] | None = None,
+        folder_by: Column | str | None = None,
+    ) -> Version:
+        """Add rows, and any new columns."""
+        return self.append_segment(self.stage(rows, folder_by), lambda: properties or {})
+
     def replace(
         self,
         rows: DataFrame,
@@ -322,7 +286,7 @@ class Table:
         return self.replace_segment(self.stage(rows, folder_by), properties)
 
     def create_if_absent(self, schema: StructType) -> None:
-        with self._lock:
+        with self._append_lock:
             if not self.exists():
                 self.commit("CREATE", None, schema=_widened(StructType(), schema))
 

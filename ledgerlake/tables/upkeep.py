@@ -13,7 +13,8 @@ from ledgerlake.session import report_frame
 from ledgerlake.steps import run_isolated
 from ledgerlake.tables import layout
 from ledgerlake.tables.history import ROW_CHANGES, SAFE_RETENTION, purge
-from ledgerlake.tables.table import RESTORE, Table, TableError
+from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import RESTORE, TableError
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ def analyze(table: Table, columns: Sequence[str] | None = None, exact: bool = Fa
     """Profile the given columns, by default all, and commit the figures with the table."""
     base = table.version()
     profiler = exact_profile if exact else estimated_profile
-    profile = profiler(table.read_files(base, base.files), columns or base.schema.names)
+    profile = profiler(table.read(base.number), columns or base.schema.names)
     figures = {"version": base.number, "columns": profile.schema.toDDL(), "rows": profile.collect()}
     table.commit("ANALYZE", base, properties={_STATISTICS: figures})
 
@@ -62,9 +63,9 @@ def _health(table: Table) -> tuple:
         state.rows,
         state.number + 1,
         state.metrics.get("batch_keys", 0),
-        len(state.files),
+        state.file_count,
         state.size_bytes,
-        layout.needs_compaction(state.files),
+        layout.needs_compaction(state.file_count, state.size_bytes),
         recent,
     )
 
@@ -87,7 +88,7 @@ class UpkeepPolicy:
 
 def _recluster(table: Table, policy: UpkeepPolicy) -> tuple[bool, str]:
     state = table.version()
-    pending = sum(layout.unclustered_files(state).values())
+    pending = sum(use.size_bytes for use in layout.unclustered_folders(state).values())
     is_due = pending > policy.unclustered_share * state.size_bytes
     if is_due:
         layout.cluster(table, max(1, round(pending / policy.target_file_bytes)))
@@ -95,7 +96,8 @@ def _recluster(table: Table, policy: UpkeepPolicy) -> tuple[bool, str]:
 
 
 def _compact(table: Table, policy: UpkeepPolicy) -> tuple[bool, str]:
-    is_due = layout.needs_compaction(table.version().files, policy.target_file_bytes)
+    state = table.version()
+    is_due = layout.needs_compaction(state.file_count, state.size_bytes, policy.target_file_bytes)
     if is_due:
         layout.compact(table, policy.target_file_bytes)
     return is_due, "files average under half the target size" if is_due else "files are compact"
@@ -146,7 +148,7 @@ def maintain(
             before = tables[name].version()
             performed, reason = decide_and_do(tables[name], policy)
             after = tables[name].version()
-            sizes = (len(before.files), len(after.files), after.rows)
+            sizes = (before.file_count, after.file_count, after.rows)
             decisions.append((name, action, performed, reason, *sizes))
         return decisions
 

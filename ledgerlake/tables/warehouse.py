@@ -7,12 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.text import quoted, sql_text
 from ledgerlake.storage import Folder, scratch_path
-from ledgerlake.tables.table import MIXED_COLUMNS, Table, TableError, utc_now
+from ledgerlake.tables.table import FILE_OF_ROW, MIXED_COLUMNS, Table, utc_now
+from ledgerlake.tables.versions import TableError
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
 
 
+def _select_current_rows(table: Table) -> str:
+    """A SQL query for the table's current version that needs nothing but Spark."""
+    state = table.version()
+    if not state.folders:
+        nulls = [
+            f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+            for field in state.schema
+        ]
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    columns = ", ".join(map(quoted, state.schema.names))
+    folders = quoted(f"{table.data.path}/{{{','.join(state.folders)}}}")
+    # Spark takes the columns from one file, unless it is told that files differ.
+    differ = state.properties.get(MIXED_COLUMNS, False)
+    options = f"recursiveFileLookup = true, mergeSchema = {differ}"
+    query = f"SELECT {columns} FROM parquet.{folders} WITH ({options})"
+    dropped = [sql_text(file) for use in state.folders.values() for file in use.dropped]
+    return f"{query} WHERE {FILE_OF_ROW} NOT IN ({', '.join(dropped)})" if dropped else query
+
+
 class Warehouse:
     """Tables live in `<root>/<layer>/<name>` and are published as `<prefix><layer>.<name>`.
 
@@ -73,21 +93,7 @@ class Warehouse:
 
     def publish(self, layer: str, name: str) -> None:
         """Point a table's catalog name at its current version, for readers that use SQL."""
-        table = self.table(layer, name)
-        state = table.version()
-        nothing = ", ".join(
-            f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in state.schema
-        )
-        query = f"SELECT {nothing} WHERE false"
-        if state.files:
-            pattern = f"{table.data.path}/{{{','.join(table.locations(state, state.files))}}}"
-            columns = ", ".join(map(quoted, state.schema.names))
-            # A view takes its columns from one file, unless it is told that files differ.
-            differ = state.properties.get(MIXED_COLUMNS, False)
-            reading = f"WITH (recursiveFileLookup = true, mergeSchema = {differ})"
-            query = f"SELECT {columns} FROM parquet.{quoted(pattern)} {reading}"
-        self.create_view(layer, name, query)
+        self.create_view(layer, name, _select_current_rows(self.table(layer, name)))
 
     def exists(self, layer: str, name: str) -> bool:
         """True for a stored table, and for a view that the catalog has."""

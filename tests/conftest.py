@@ -13,6 +13,8 @@ from tests.awkward_data import awkward_rows, write_datasets
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        # As on a cluster, a failed task gets another attempt.
+        "spark.master": "local[4, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Test jobs are too short to repay the JVM's optimizing compiler.

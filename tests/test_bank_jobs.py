@@ -17,7 +17,7 @@ from ledgerlake.sources.datasets import EXPORT_COLUMNS
 from ledgerlake.sources.files import MissingSource
 from ledgerlake.steps import StepsFailed
 from ledgerlake.tables.layout import cluster
-from ledgerlake.tables.table import TableError
+from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tests.helpers import assert_rows
 

@@ -100,12 +100,11 @@ def test_an_inferred_schema_can_be_stored_and_used(spark, table, tmp_path):
     folder = upload(
         tmp_path / "in", a="id,price,day,note,void\n1,2,2026-01-05,3,\n", b="note,price\nn/a,0.5\n"
     )
-    lines = uploads.read_upload_lines(spark, folder)
-    table.replace(uploads.infer_types(lines))
+    upload_loader.learn_types(table, folder)
     types = uploads.as_types(table.read())
     assert types == dict(day="timestamp", id="bigint", note="string", price="double", void="string")
     assert_rows(
-        uploads.typed_rows(lines, types).select(*types),
+        upload_loader.read_as_learned(table, folder).select(*types),
         (at("2026-01-05"), 1, "3", 2.0, None),
         (None, None, "n/a", 0.5, None),
     )
@@ -137,13 +136,13 @@ def test_a_backlog_is_copied_whole_in_several_commits(table, tmp_path):
 def test_a_stream_of_uploads_gains_columns_without_rereading(table, tmp_path):
     folder = upload(tmp_path / "in", a="id\n1\n")
     uploads_flow(table, "teller", folder).run()
-    first_files = table.version().files.keys()
+    first_files = table.files().keys()
     upload(Path(folder), a="id\n9\n", b="fee,id,ID,a.b\n0.5,2,3,4\n")
     with crashing(table, after_commit=True):
         uploads_flow(table, "teller", folder).run()
     uploads_flow(table, "teller", folder).run()
 
-    assert first_files < table.version().files.keys()
+    assert first_files < table.files().keys()
     loaded = read_fields(table, [uploads.SOURCE_FILE], ["id", "ID", "fee", "a.b", "never"])
     assert sorted(row[1:] for row in rows_of(loaded)) == [
         ("1", None, None, None, None),

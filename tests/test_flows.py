@@ -4,19 +4,23 @@ import json
 import os
 import random
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from ledgerlake.operators.changes import current_state
 from ledgerlake.operators.rules import DROP, FAIL, Rule
 from ledgerlake.plans.bank import bookings, live_activity
+from ledgerlake.storage import Folder
 from ledgerlake.streaming import cdc
-from ledgerlake.streaming.flows import TableFeed, append_flow, append_once, json_fields_flow
+from ledgerlake.streaming.flows import Flow, TableFeed, append_flow, append_once, json_fields_flow
 from ledgerlake.tables import layout
 from ledgerlake.tables.evolving import read_fields
 from ledgerlake.tables.guarded import RuleViolation, rule_counts
+from ledgerlake.tables.history import purge
 from ledgerlake.tables.merge import Merge, upsert
-from ledgerlake.tables.table import Table, TableError
+from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import TableError
 from tests.helpers import Inbox, assert_rows, at, crashing, rows_of
 from tests.test_ordered_operators import FEED, FEED_COLUMNS, random_changes, replayed_history
 
@@ -87,6 +91,14 @@ def test_flows_keep_their_progress_by_name(table, frame, inbox):
     assert_rows(table.read(), (1, 5), (1, 5), (0, 0))
 
 
+def test_a_flow_that_lost_its_checkpoint_starts_over_and_skips_nothing(table, inbox, tmp_path):
+    append_flow(table, "in", inbox.deliver((1, 5))).run()
+    blank = Folder(table.spark, str(tmp_path / "blank"))
+    with mock.patch.object(Flow, "checkpoint", blank):
+        append_flow(table, "in", inbox.deliver((2, 6))).run()
+    assert_rows(table.read(), (1, 5), (1, 5), (2, 6))
+
+
 def test_a_file_that_arrives_with_an_old_date_is_still_taken(table, inbox, tmp_path):
     flow = append_flow(table, "in", inbox.deliver((1, 5)))
     flow.run()
@@ -126,6 +138,15 @@ def test_a_table_feed_ignores_compaction_and_stops_at_updates(spark, table, fram
     assert_rows(copy.read(), (1, 1), (2, 2), (3, 3), (5, 5))
 
 
+def test_a_table_feed_can_start_after_updates_and_a_purge(spark, table, frame, tmp_path):
+    copy = Table(spark, str(tmp_path / "copy"))
+    for price in (1, 2):
+        upsert(table, frame("id int, price int", (1, price)), Merge(["id"]))
+    purge(table, at("2999-01-01"), dry_run=False)
+    TableFeed(table).flow(copy, "feed").run()
+    assert_rows(copy.read(), (1, 2))
+
+
 @both_crashes
 def test_a_json_stream_gains_a_column_for_each_new_field(table, bus, after_commit):
     # The payloads, the cut-off one included, are made up for the test.

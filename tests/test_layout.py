@@ -10,7 +10,8 @@ import pytest
 from ledgerlake.queries import operations
 from ledgerlake.sources.datasets import read_dataset
 from ledgerlake.tables import layout, upkeep
-from ledgerlake.tables.table import TableError, utc_now
+from ledgerlake.tables.table import utc_now
+from ledgerlake.tables.versions import TableError
 from tests.helpers import assert_rows, rows_of
 
 PLACED = ("record_no", "product_id", "category", "price")
@@ -47,7 +48,7 @@ def mean_coverage(rows: list[tuple], column: int) -> float:
 def test_compaction_keeps_rows_and_old_files_and_is_idempotent(spark, table):
     before = table.append(scattered(spark, 400, files=40))
     after = layout.compact(table)
-    assert (len(before.files), len(after.files)) == (40, 1)
+    assert (before.file_count, after.file_count) == (40, 1)
     assert_rows(table.read(), *rows_of(table.read(before.number)))
     assert layout.compact(table) == after
 
@@ -56,8 +57,8 @@ def test_compaction_leaves_large_files_alone(spark, table):
     large = table.append(scattered(spark, 2000, files=1))
     table.append(scattered(spark, 12_000, files=60))
     after = layout.compact(table, target_bytes=large.size_bytes)
-    assert large.files.keys() <= after.files.keys()
-    assert 5 <= len(after.files) <= 9
+    assert table.files(large).keys() <= table.files(after).keys()
+    assert 5 <= after.file_count <= 9
     assert table.read().count() == 14_000
 
 
@@ -114,7 +115,7 @@ def test_clustering_again_touches_only_new_files(spark, table):
     first = layout.cluster(table, 2)
     assert layout.declare_clustering(table, ["digit"]) == layout.cluster(table, 2) == first
     table.append(scattered(spark, 50, files=2))
-    assert first.files.keys() < layout.cluster(table).files.keys()
+    assert table.files(first).keys() < table.files(layout.cluster(table)).keys()
     assert table.read().count() == 150
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from ledgerlake.functions.times import stamped
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
 from ledgerlake.tables.sync import sync_append, sync_deduped
-from ledgerlake.tables.table import TableError
+from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import scratch_table
 from tests.helpers import assert_rows, at, crashing
 
@@ -43,11 +43,13 @@ def test_an_upsert_reports_what_it_did_and_is_idempotent(table, frame):
 
 
 def test_only_files_with_replaced_rows_are_rewritten(table, frame):
-    cold = table.append(frame(COLUMNS, (1, 1, "a"), (9, 1, "z")).coalesce(1)).files.keys()
-    warm = table.append(frame(COLUMNS, (2, 1, "b"), (3, 1, "c")).coalesce(1)).files.keys() - cold
+    table.append(frame(COLUMNS, (1, 1, "a"), (9, 1, "z")).coalesce(1))
+    cold = table.files().keys()
+    table.append(frame(COLUMNS, (2, 1, "b"), (3, 1, "c")).coalesce(1))
+    warm = table.files().keys() - cold
     upsert(table, frame(COLUMNS, (1, 0, "stale"), (2, 2, "B")), BY_STEP)
-    assert cold <= table.version().files.keys()
-    assert not warm & table.version().files.keys()
+    assert cold <= table.files().keys()
+    assert not warm & table.files().keys()
     assert_rows(table.read(), (1, 1, "a"), (9, 1, "z"), (2, 2, "B"), (3, 1, "c"))
 
 

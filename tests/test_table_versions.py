@@ -19,7 +19,9 @@ from ledgerlake.tables.history import (
 )
 from ledgerlake.tables.layout import compact
 from ledgerlake.tables.merge import Merge, upsert
-from ledgerlake.tables.table import Table, TableError
+from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import TableError
+from ledgerlake.tables.warehouse import BRONZE, Warehouse
 from tests.helpers import assert_rows, at
 
 COLUMNS = "key int, price int"
@@ -58,7 +60,7 @@ def test_the_slower_of_two_writers_is_refused(spark, table, frame):
     base = table.append(frame(COLUMNS, (1, 10)))
     Table(spark, table.path).append(frame(COLUMNS, (2, 20)))
     with pytest.raises(TableError, match="another writer"):
-        table.commit("REPLACE", base, remove=base.files)
+        table.commit("REPLACE", base, remove=base.folders)
     assert_rows(table.read(), (1, 10), (2, 20))
 
 
@@ -105,6 +107,31 @@ def test_rows_that_were_only_copied_do_not_count_as_written(table, frame):
     assert written_between(table, 0, table.restore(1).number) is None
 
 
+def test_a_folder_that_lost_some_files_serves_the_rest(spark, frame):
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table(BRONZE, "prices")
+    table.append(spark.range(4, numPartitions=4).selectExpr("int(id) AS key", "0 AS price"))
+    for key in (1, 2):
+        upsert(table, frame(COLUMNS, (key, 9)), Merge(["key"]))
+    assert_rows(changes_between(table, 1, 2, ["key"]), (2, "changed", 9))
+    assert_rows(changes_between(table, 2, 1, ["key"]), (2, "changed", 0))
+    assert len(purge(table, at("2999-01-01"), dry_run=False).removed_files) == 2
+
+    warehouse.create_schemas()
+    warehouse.publish(BRONZE, "prices")
+    reopened = Table(spark, table.path)
+    for rows in (reopened.read(), spark.table(warehouse.sql_name(BRONZE, "prices"))):
+        assert_rows(rows, (0, 0), (1, 9), (2, 9), (3, 0))
+    state, sizes = reopened.version(), reopened.files().values()
+    assert (state.file_count, state.size_bytes) == (len(sizes), sum(sizes))
+
+
+def test_a_version_does_not_grow_with_the_number_of_files(spark, table):
+    table.append(spark.range(50, numPartitions=50))
+    ((_, size),) = table.log.folder.files()
+    assert table.version().file_count == 50 and size < 1000
+
+
 def test_an_audited_purge_counts_what_is_left(aged):
     expected = [(0, True, 1, False, None), (1, False, 1, True, 1), (2, False, 2, True, 2)]
     assert_rows(audited_purge(aged, NOW), *expected)
@@ -118,7 +145,7 @@ def test_purge_spares_what_was_current_within_the_retention(aged):
     assert readable_row_counts(aged) == {0: 1, 1: 1, 2: 2}
 
     done = purge(aged, NOW, dry_run=False)
-    assert done.removed_files == planned.unused_files == sorted(aged.version(0).files)
+    assert done.removed_files == planned.unused_files == sorted(aged.files(aged.version(0)))
     assert not any(Path(aged.data.path, file).exists() for file in done.removed_files)
     assert readable_row_counts(aged) == {1: 1, 2: 2}
     for use in (aged.read, aged.restore):
