@@ -8,9 +8,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.cli.options import add_warehouse_command, warehouse_of
-from ledgerlake.plans.bank import inventory, layers
+from ledgerlake.plans.bank import inventory
 from ledgerlake.plans.bank.batch_job import RETRY_PAUSE_SECONDS, run_batch_job
 from ledgerlake.plans.bank.diagnostics import diagnose
+from ledgerlake.plans.bank.housekeeping import maintain_layers, publish_all
+from ledgerlake.plans.bank.landing import Landing
 from ledgerlake.plans.bank.stream_job import run_stream_job
 from ledgerlake.tables.history import SAFE_RETENTION_HOURS
 from ledgerlake.tables.table import utc_now
@@ -19,8 +21,8 @@ from ledgerlake.tables.upkeep import UpkeepPolicy
 logger = logging.getLogger(__name__)
 
 
-def _landing(options: Namespace) -> layers.Landing:
-    return layers.Landing(options.landing, options.plain, options.multiline)
+def _landing(options: Namespace) -> Landing:
+    return Landing(options.landing, options.plain, options.multiline)
 
 
 def _batch(spark: SparkSession, options: Namespace) -> list[DataFrame]:
@@ -42,14 +44,14 @@ def _stream(spark: SparkSession, options: Namespace) -> list[DataFrame]:
 def _diagnose(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Check the stored layers without changing them."""
     warehouse = warehouse_of(spark, options)
-    layers.publish_all(warehouse)
+    publish_all(warehouse)
     return [diagnose(warehouse, options.as_of).to_frame(spark)]
 
 
 def _maintain(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Recluster, compact, analyze and purge the tables that need it."""
     policy = UpkeepPolicy(retention=timedelta(hours=options.retain))
-    return [layers.maintain_layers(warehouse_of(spark, options), utc_now(), policy)]
+    return [maintain_layers(warehouse_of(spark, options), utc_now(), policy)]
 
 
 def register(commands: Any) -> None:

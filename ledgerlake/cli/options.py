@@ -17,6 +17,7 @@ Command = Callable[[SparkSession, Namespace], list[DataFrame]]
 
 
 def add_command(commands: Any, name: str, run: Command) -> ArgumentParser:
+    """Declare a command among argparse's subparsers; the caller adds its own arguments."""
     purpose = inspect.getdoc(run)
     command = commands.add_parser(
         name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
@@ -27,6 +28,7 @@ def add_command(commands: Any, name: str, run: Command) -> ArgumentParser:
 
 
 def add_warehouse_command(commands: Any, name: str, run: Command) -> ArgumentParser:
+    """Declare a command whose options suit `warehouse_of`."""
     command = add_command(commands, name, run)
     command.add_argument("--warehouse", required=True, help="folder of the stored layers")
     command.add_argument("--prefix", default="", help="put before the schema names, such as dev_")
@@ -34,6 +36,7 @@ def add_warehouse_command(commands: Any, name: str, run: Command) -> ArgumentPar
 
 
 def add_table_command(commands: Any, name: str, run: Command) -> ArgumentParser:
+    """Declare a command whose options suit `table_of`."""
     command = add_warehouse_command(commands, name, run)
     command.add_argument("layer", choices=LAYERS)
     command.add_argument("table")

@@ -1,4 +1,4 @@
-"""Commands that answer questions: SQL on the warehouse, and the ready-made queries."""
+"""Commands that answer questions: SQL and alerts on the warehouse, and the ready-made queries."""
 
 import inspect
 from argparse import Namespace
@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.cli.options import add_command, add_warehouse_command, warehouse_of
-from ledgerlake.plans.bank import layers
+from ledgerlake.plans.bank.housekeeping import publish_all
+from ledgerlake.plans.monitoring import COMPARISONS, alert
 from ledgerlake.queries.index import QUERIES
 
 
@@ -21,10 +22,20 @@ def _delivered(result: DataFrame, options: Namespace) -> list[DataFrame]:
 
 def _sql(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Run a SQL statement; tables have names like gold.customer_lifetime_value."""
-    layers.publish_all(warehouse_of(spark, options))
+    publish_all(warehouse_of(spark, options))
     return _delivered(spark.sql(options.statement), options)
 
 
+def _alert(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Fail if a column of a SQL statement's result meets a condition, for a scheduler to report."""
+    publish_all(warehouse_of(spark, options))
+    judged = alert(spark.sql(options.statement), options.column, options.comparison, options.limit)
+    fired = judged.where("fired").count()
+    if fired:
+        raise RuntimeError(f"{options.column} {options.comparison} {options.limit} in {fired} rows")
+    return []
+
+
 def _query(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Run a ready-made query on a folder of raw Parquet data sets; it needs no warehouse."""
     query = QUERIES[options.name]
@@ -38,6 +49,12 @@ def register(commands: Any) -> None:
     sql = add_warehouse_command(commands, "sql", _sql)
     sql.add_argument("statement")
 
+    watch = add_warehouse_command(commands, "alert", _alert)
+    watch.add_argument("statement")
+    watch.add_argument("column")
+    watch.add_argument("comparison", choices=COMPARISONS)
+    watch.add_argument("limit", type=float)
+
     query = add_command(commands, "query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of the raw data sets")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def to_cents(amount: Column | str) -> Column:
+    """An amount as a whole number of cents, still a double."""
     return F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100)
 
 

@@ -20,6 +20,7 @@ def is_blank(text: Column | str) -> Column:
 
 
 def upper_or_unknown(text: Column | str) -> Column:
+    """Trimmed capitals, with `UNKNOWN` in place of null and blank text."""
     return F.when(is_blank(text), UNKNOWN).otherwise(upper_trimmed(text))
 
 

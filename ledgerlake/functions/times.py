@@ -31,16 +31,19 @@ def parse_instant(text: Column | str) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The day of an instant in UTC. A plain cast would use the session's time zone."""
     micros = F.unix_micros(instant)
     midnight = micros - F.pmod(micros, MICROS_PER_DAY)
     return F.date_from_unix_date(F.rint(midnight / MICROS_PER_DAY).cast("int"))
 
 
 def utc_month(instant: Column | str) -> Column:
+    """The month of an instant in UTC, as `yyyy-MM`."""
     return F.date_format(utc_date(instant), "yyyy-MM")
 
 
 def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a day begins in UTC."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * MICROS_PER_DAY)
 
 

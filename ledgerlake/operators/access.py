@@ -23,6 +23,8 @@ RULE_BY_ROLE = {"compliance": CLEAR, "support": PARTIAL, "analyst": HASH}
 
 @dataclass(frozen=True)
 class Caller:
+    """A principal and what their grants add up to; `identify` looks that up."""
+
     principal: str
     sees_all_rows: bool = False
     mask_rule: str = HIDDEN
@@ -75,6 +77,7 @@ class ProtectedTable:
     masks: Mapping[str, str] = field(default_factory=dict)
 
     def read_as(self, caller: Caller) -> DataFrame:
+        """The rows that the caller may see, with the sensitive columns as they may see them."""
         rows = self._rows
         if self.state_column and not caller.sees_all_rows:
             own = self._grants.where(F.col("principal") == caller.principal)
@@ -85,8 +88,11 @@ class ProtectedTable:
             {name: _masked(name, kind, caller.mask_rule) for name, kind in self.masks.items()}
         )
 
-    def expose(self, view_name: str, caller: Caller) -> None:
-        """Offer the caller's share to SQL under a name, for the session."""
+    def expose(self, view_name: str, caller: Caller | None = None) -> None:
+        """Offer a caller's share to this session's SQL; by default that of the session's user."""
+        if caller is None:
+            user = self._rows.sparkSession.sql("SELECT current_user()").first()[0]
+            (caller,) = identify(self._grants, [user])
         self.read_as(caller).createOrReplaceTempView(view_name)
 
 

@@ -42,6 +42,7 @@ class ChangeFeed:
 
     @property
     def time(self) -> str:
+        """The column that says when a change happened."""
         return self.sequence[0]
 
     def essentials(self, changes: DataFrame) -> DataFrame:

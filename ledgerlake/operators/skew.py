@@ -24,6 +24,7 @@ _SALTS_PER_QUANTILE = 4
 
 
 def quantile_count(spark: SparkSession) -> int:
+    """How finely to measure, so that one quantile is no more than a shuffle partition's share."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(max(partitions, MIN_QUANTILES), MAX_QUANTILES)
 

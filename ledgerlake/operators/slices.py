@@ -50,6 +50,7 @@ class Sliced:
     has_hot_groups: bool
 
     def window(self) -> WindowSpec:
+        """The ordered window over one part, which for a group that is not hot is all of it."""
         return Window.partitionBy(PART).orderBy(*[key.order() for key in self.order])
 
     def with_carry(self, summary: Column, combine: Callable[[str], Column]) -> DataFrame:

@@ -3,8 +3,11 @@
 from datetime import date
 
 from ledgerlake.operators.checks import PersonalDataLeak
-from ledgerlake.plans.bank import layers
+from ledgerlake.plans.bank.bronze import load_bronze
 from ledgerlake.plans.bank.diagnostics import Diagnosis, diagnose
+from ledgerlake.plans.bank.gold import build_gold
+from ledgerlake.plans.bank.landing import Landing
+from ledgerlake.plans.bank.silver import build_silver
 from ledgerlake.steps import with_retry
 from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -13,7 +16,7 @@ RETRY_PAUSE_SECONDS = 60
 
 def run_batch_job(
     warehouse: Warehouse,
-    landing: layers.Landing,
+    landing: Landing,
     as_of: date,
     retry_pause_seconds: float = RETRY_PAUSE_SECONDS,
 ) -> Diagnosis:
@@ -22,9 +25,9 @@ def run_batch_job(
     Diagnostics run and are logged even after a failure. Clear personal data in gold fails the job.
     """
     try:
-        with_retry(BRONZE, lambda: layers.load_bronze(warehouse, landing), retry_pause_seconds)
-        with_retry(SILVER, lambda: layers.build_silver(warehouse, as_of), retry_pause_seconds)
-        with_retry(GOLD, lambda: layers.build_gold(warehouse, as_of), retry_pause_seconds)
+        with_retry(BRONZE, lambda: load_bronze(warehouse, landing), retry_pause_seconds)
+        with_retry(SILVER, lambda: build_silver(warehouse, as_of), retry_pause_seconds)
+        with_retry(GOLD, lambda: build_gold(warehouse, as_of), retry_pause_seconds)
     finally:
         diagnosis = diagnose(warehouse, as_of)
     leaks = diagnosis.findings.get("unmasked_values")

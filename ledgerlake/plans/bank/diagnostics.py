@@ -42,6 +42,7 @@ class Diagnosis:
     health: Sequence[Row]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per check that ran; it has passed if it found nothing."""
         rows = [(name, count, count == 0) for name, count in self.findings.items()]
         return report_frame(spark, rows, "check_name string, findings bigint, passed boolean")
 

@@ -40,6 +40,7 @@ class Entity:
 
     @property
     def dataset(self) -> str:
+        """The name of the raw data set with this entity's landed rows."""
         return f"bank_{self.name}"
 
     def clean(self, raw: DataFrame, as_of: date) -> DataFrame:

@@ -1,31 +1,15 @@
-"""Building each layer of the warehouse from the one below. Every step is safe to run again."""
+"""The objects that the bank's three layers hold, and what building any of them has in common."""
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Callable
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from ledgerlake.functions.masking import register_masks
-from ledgerlake.functions.times import stamped
-from ledgerlake.plans.bank import marts
-from ledgerlake.plans.bank.entities import CUSTOMERS, ENTITIES, TRANSACTIONS, Bank, Entity
-from ledgerlake.sources.datasets import ARRIVAL, COLUMNS, EXPORT_COLUMNS
-from ledgerlake.sources.files import read_files, require_files, stream_files
+from ledgerlake.plans.bank.entities import ENTITIES, Entity
 from ledgerlake.steps import run_isolated
-from ledgerlake.storage import pin, temporary_folder
-from ledgerlake.tables.history import written_between
-from ledgerlake.tables.merge import Merge, MergeResult, upsert
 from ledgerlake.tables.table import CLUSTER_KEYS, Table
-from ledgerlake.tables.upkeep import UpkeepPolicy, maintain
-from ledgerlake.tables.versions import TableError
-from ledgerlake.tables.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
-
-logger = logging.getLogger(__name__)
+from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER
 
 T = TypeVar("T")
 
@@ -41,197 +25,12 @@ OBJECTS = (
     *[(GOLD, name) for name in GOLD_OBJECTS],
 )
 
-_CLEANED_VERSION = "silver.bronze_version"
-_CLEANED_AS_OF = "silver.as_of"
-
-
-@dataclass(frozen=True)
-class Landing:
-    """The folder in which CSV exports arrive, with a subfolder for each entity.
-
-    Plain exports lack the two arrival columns. They get their file's modification time and a hash
-    of the row, so a newer file wins. `multiline` allows line breaks inside values, at the price
-    that a single file is no longer read by several tasks.
-    """
-
-    root: str
-    plain: bool = False
-    multiline: bool = False
-
-    def folder(self, entity: Entity) -> str:
-        return f"{self.root}/{entity.name}"
-
-    def read(self, spark: SparkSession, entity: Entity, streaming: bool = False) -> DataFrame:
-        columns = (EXPORT_COLUMNS if self.plain else COLUMNS)[entity.dataset]
-        reader = stream_files if streaming else read_files
-        rows = reader(spark, self.folder(entity), "csv", columns, line_breaks=self.multiline)
-        if not self.plain:
-            return rows
-        arrival = (F.col("_metadata.file_modification_time"), F.xxhash64(*rows.columns))
-        return rows.withColumns(dict(zip(ARRIVAL, arrival, strict=True)))
-
 
 def for_each_entity(spark: SparkSession, step: Callable[[Entity], T]) -> dict[str, T]:
     """Run a step for all entities at once. Failures are raised together, after all have ended."""
     return run_isolated(spark, {entity.name: partial(step, entity) for entity in ENTITIES})
 
 
-def _layout(table: Table, entity: Entity) -> dict[str, list[str]]:
+def initial_layout(table: Table, entity: Entity) -> dict[str, list[str]]:
     """A new table is declared clustered by id: after upkeep, a correction touches few files."""
     return {} if table.exists() else {CLUSTER_KEYS: [entity.key]}
-
-
-def upsert_bronze(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> MergeResult:
-    """Keep the last arrival of each id exactly as it came. Rows without an id are rejected."""
-    table = warehouse.table(BRONZE, entity.name)
-    result = upsert(table, stamped(landed), Merge([entity.key], ARRIVAL), _layout(table, entity))
-    logger.info("bronze %s: %s", entity.name, result)
-    return result
-
-
-def build_bronze(
-    warehouse: Warehouse, landed: Callable[[Entity], DataFrame]
-) -> dict[str, MergeResult]:
-    """Upsert and publish all four bronze tables from the rows that `landed` gives for each."""
-
-    def load(entity: Entity) -> MergeResult:
-        result = upsert_bronze(warehouse, entity, landed(entity))
-        warehouse.publish(BRONZE, entity.name)
-        return result
-
-    warehouse.create_schemas()
-    return for_each_entity(warehouse.spark, load)
-
-
-def load_bronze(warehouse: Warehouse, landing: Landing) -> dict[str, MergeResult]:
-    """Load the four CSV folders, provided that all of them hold files."""
-    require_files(warehouse.spark, map(landing.folder, ENTITIES))
-    return build_bronze(warehouse, partial(landing.read, warehouse.spark))
-
-
-def upsert_silver(
-    warehouse: Warehouse,
-    entity: Entity,
-    raw: DataFrame,
-    as_of: date,
-    sequence: Sequence[str] = (),
-    properties: Mapping[str, object] | None = None,
-) -> MergeResult:
-    """Clean raw rows and store those that differ from the silver table.
-
-    They must be one per id, unless a `sequence` says which of an id's rows is the latest.
-    """
-    table = warehouse.table(SILVER, entity.name)
-    marks = {**_layout(table, entity), **(properties or {})}
-    result = upsert(table, stamped(entity.clean(raw, as_of)), Merge([entity.key], sequence), marks)
-    logger.info("silver %s: %s", entity.name, result)
-    return result
-
-
-def _refine(warehouse: Warehouse, as_of: date, entity: Entity) -> MergeResult:
-    bronze, silver = (warehouse.table(layer, entity.name) for layer in (BRONZE, SILVER))
-    source = bronze.version()
-    mark = {_CLEANED_VERSION: source.number, _CLEANED_AS_OF: str(as_of) if entity.ages else ""}
-    news = None
-    if silver.property(_CLEANED_AS_OF) == mark[_CLEANED_AS_OF]:
-        news = written_between(bronze, silver.property(_CLEANED_VERSION), source.number)
-    raw, sequence = (bronze.read(source.number), ()) if news is None else (news, ARRIVAL)
-    result = upsert_silver(warehouse, entity, raw, as_of, sequence, mark)
-    if silver.version().rows < source.rows:
-        raise TableError(f"silver {entity.name} has fewer rows than bronze")
-    warehouse.publish(SILVER, entity.name)
-    return result
-
-
-def build_silver(warehouse: Warehouse, as_of: date) -> dict[str, MergeResult]:
-    """Bring the silver tables up to date with bronze, and check that no row was lost.
-
-    Only the rows that bronze took in since the last run are read, unless ages are due for a new
-    date or bronze has been restored.
-    """
-    warehouse.require(BRONZE, [entity.name for entity in ENTITIES])
-    warehouse.create_schemas([SILVER])
-    return for_each_entity(warehouse.spark, partial(_refine, warehouse, as_of))
-
-
-def refresh_gold(
-    warehouse: Warehouse, name: str, rows: DataFrame, properties: Mapping[str, object] | None = None
-) -> None:
-    """Replace one gold table in full, and point its catalog name at the new rows."""
-    warehouse.table(GOLD, name).replace(stamped(rows), properties)
-    warehouse.publish(GOLD, name)
-
-
-def refresh_star(
-    warehouse: Warehouse, bank: Bank, as_of: date, properties: Mapping[str, object] | None = None
-) -> None:
-    """Replace the fact and the three marts in full. The marts share one pass over transactions."""
-    spark = warehouse.spark
-    with temporary_folder(spark) as folder:
-        shared = {
-            "dimension": lambda: pin(marts.account_dimension(bank), folder),
-            "activity": lambda: pin(marts.account_activity(bank.transactions), folder),
-        }
-        dimension, activity = run_isolated(spark, shared).values()
-        contents = {
-            FACT: marts.transactions_enriched(bank.transactions, dimension),
-            REGION_MART: marts.txn_summary_by_region(dimension, activity),
-            CUSTOMER_MART: marts.customer_lifetime_value(bank, activity),
-            DORMANCY_MART: marts.dormant_account_alerts(bank, activity, as_of),
-        }
-        refresh = partial(refresh_gold, warehouse, properties=properties)
-        run_isolated(spark, {name: partial(refresh, name, rows) for name, rows in contents.items()})
-
-
-def prepare_gold(warehouse: Warehouse) -> list[str]:
-    """Create the gold schema and its mask functions; returns the masked customers' select list."""
-    warehouse.create_schemas([GOLD])
-    register_masks(warehouse.spark, warehouse.schema(GOLD))
-    return marts.secure_customer_columns(warehouse.schema(GOLD))
-
-
-def publish_secure_customers(warehouse: Warehouse) -> None:
-    """Publish the masked customers as a view over silver, so that no second copy is stored."""
-    columns = ", ".join(prepare_gold(warehouse))
-    warehouse.create_schemas([SILVER])
-    warehouse.publish(SILVER, CUSTOMERS.name)
-    source = warehouse.sql_name(SILVER, CUSTOMERS.name)
-    warehouse.create_view(GOLD, SECURE_CUSTOMERS, f"SELECT {columns} FROM {source}")
-
-
-def build_gold(warehouse: Warehouse, as_of: date) -> None:
-    """Rebuild all gold objects, and check that the fact has one row per silver transaction."""
-    warehouse.require(SILVER, [entity.name for entity in ENTITIES])
-    warehouse.create_schemas([GOLD])
-    bank = Bank(lambda entity: warehouse.read(SILVER, entity.name))
-    steps = {
-        SECURE_CUSTOMERS: partial(publish_secure_customers, warehouse),
-        "star": partial(refresh_star, warehouse, bank, as_of),
-    }
-    run_isolated(warehouse.spark, steps)
-    facts = warehouse.table(GOLD, FACT).version().rows
-    transactions = warehouse.table(SILVER, TRANSACTIONS.name).version().rows
-    if facts != transactions:
-        raise TableError(f"the fact has {facts} rows for {transactions} silver transactions")
-
-
-def publish_all(warehouse: Warehouse) -> None:
-    """Name everything that is stored in the catalog, as a session without a metastore needs."""
-    warehouse.create_schemas()
-    prepare_gold(warehouse)
-    for layer in LAYERS:
-        for name in warehouse.table_names(layer):
-            warehouse.publish(layer, name)
-    is_view = not warehouse.table(GOLD, SECURE_CUSTOMERS).exists()
-    if is_view and warehouse.table(SILVER, CUSTOMERS.name).exists():
-        publish_secure_customers(warehouse)
-
-
-def maintain_layers(
-    warehouse: Warehouse, now: datetime, policy: UpkeepPolicy = UpkeepPolicy()
-) -> DataFrame:
-    """Look after every stored table, and point the catalog at whatever files that leaves."""
-    try:
-        return maintain(warehouse.spark, warehouse.stored_tables(), now, policy)
-    finally:
-        publish_all(warehouse)

@@ -16,8 +16,10 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.rules import is_kept
 from ledgerlake.plans.bank import layers
 from ledgerlake.plans.bank.entities import ACCOUNTS, ENTITIES, TRANSACTIONS, Bank, Entity
+from ledgerlake.plans.bank.gold import prepare_gold, refresh_gold, refresh_star
+from ledgerlake.plans.bank.housekeeping import publish_all
+from ledgerlake.plans.bank.landing import Landing
 from ledgerlake.sources.datasets import ARRIVAL, current_rows
-from ledgerlake.sources.files import require_files
 from ledgerlake.steps import run_isolated
 from ledgerlake.streaming.flows import Flow, TableFeed, append_flow, upsert_flow
 from ledgerlake.tables.merge import Merge
@@ -62,7 +64,7 @@ def fact_flow(target: Table, landed: DataFrame, accounts: Table, as_of: date) ->
     return append_flow(target, "landing", cleaned, enrich, TRANSACTIONS.rules)
 
 
-def stream_bronze(warehouse: Warehouse, landing: layers.Landing) -> None:
+def stream_bronze(warehouse: Warehouse, landing: Landing) -> None:
     """Take the CSV files that are new in the four landing folders, and stop."""
 
     def ingest(entity: Entity) -> None:
@@ -93,23 +95,23 @@ def _refresh_gold(warehouse: Warehouse, as_of: date, properties: Mapping[str, ob
         return entity.derive(rows, as_of) if entity.ages else rows
 
     bank = Bank(current)
-    masked = bank.customers.selectExpr(*layers.prepare_gold(warehouse))
+    masked = bank.customers.selectExpr(*prepare_gold(warehouse))
     secure = layers.SECURE_CUSTOMERS
     steps = {
-        secure: partial(layers.refresh_gold, warehouse, secure, masked, properties),
-        "star": partial(layers.refresh_star, warehouse, bank, as_of, properties),
+        secure: partial(refresh_gold, warehouse, secure, masked, properties),
+        "star": partial(refresh_star, warehouse, bank, as_of, properties),
     }
     run_isolated(warehouse.spark, steps)
 
 
-def run_stream_job(warehouse: Warehouse, landing: layers.Landing, as_of: date) -> bool:
+def run_stream_job(warehouse: Warehouse, landing: Landing, as_of: date) -> bool:
     """Process the files that have arrived since the last run, refresh gold, and stop.
 
     Gold is left alone if it was built from the same silver versions for the same date, so the job
     can poll for arrivals at little cost. Returns whether gold was refreshed.
     """
     spark = warehouse.spark
-    require_files(spark, map(landing.folder, ENTITIES))
+    landing.require_files(spark)
     stream_to_silver(warehouse, partial(landing.read, spark, streaming=True), as_of)
 
     silver = [warehouse.table(SILVER, entity.name).version().number for entity in ENTITIES]
@@ -119,7 +121,7 @@ def run_stream_job(warehouse: Warehouse, landing: layers.Landing, as_of: date) -
     if is_stale:
         _refresh_gold(warehouse, as_of, {_BUILT_FROM: sources})
     else:
-        layers.publish_all(warehouse)
+        publish_all(warehouse)
     return is_stale
 
 

@@ -16,7 +16,7 @@ PERCENTILES = (50, 95, 99)
 # A reported percentile lies within one thousandth of the group's size of its true position.
 PERCENTILE_ACCURACY = 1000
 
-_COMPARISONS = {
+COMPARISONS = {
     "<": operator.lt,
     "<=": operator.le,
     "=": operator.eq,
@@ -28,7 +28,7 @@ _COMPARISONS = {
 
 def alert(figures: DataFrame, column: str, comparison: str, threshold: float) -> DataFrame:
     """Add the `threshold` and whether each row `fired`. A null never fires; nothing is sent."""
-    fired = holds(_COMPARISONS[comparison](F.col(column), threshold))
+    fired = holds(COMPARISONS[comparison](F.col(column), threshold))
     return figures.withColumns({"threshold": F.lit(float(threshold)), "fired": fired})
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.bank import inventory, layers, marts
 from ledgerlake.plans.bank.entities import CUSTOMERS, Entity
+from ledgerlake.plans.bank.gold import build_gold, publish_secure_customers
+from ledgerlake.plans.bank.silver import upsert_silver
 from ledgerlake.queries import REPORTING_DATE
 from ledgerlake.queries.inputs import cleaned_bank, refreshed, warehouse_with
 from ledgerlake.sources.datasets import read_current
@@ -16,7 +18,7 @@ from ledgerlake.tables.warehouse import GOLD, Warehouse
 def customers_secure(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The analysts' view of customers: contact data and ssn masked, and only the year of birth."""
     warehouse = warehouse_with(spark, data_dir, CUSTOMERS, as_of)
-    layers.publish_secure_customers(warehouse)
+    publish_secure_customers(warehouse)
     return warehouse.read(GOLD, layers.SECURE_CUSTOMERS)
 
 
@@ -61,8 +63,8 @@ def gold_batch_build(spark: SparkSession, data_dir: str, as_of: date = REPORTING
 
     def store_silver(entity: Entity) -> None:
         current = read_current(spark, data_dir, entity.dataset)
-        layers.upsert_silver(warehouse, entity, current, as_of)
+        upsert_silver(warehouse, entity, current, as_of)
 
     layers.for_each_entity(spark, store_silver)
-    layers.build_gold(warehouse, as_of)
+    build_gold(warehouse, as_of)
     return inventory.gold_inventory(warehouse)

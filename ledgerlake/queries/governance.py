@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.masking import register_masks
 from ledgerlake.operators.access import ProtectedTable, identify
 from ledgerlake.operators.joins import lookup, union_labelled
-from ledgerlake.plans.bank import diagnostics, layers, reports
+from ledgerlake.plans.bank import diagnostics, reports
 from ledgerlake.plans.bank.entities import ACCOUNTS, CUSTOMERS
+from ledgerlake.plans.bank.gold import publish_secure_customers
 from ledgerlake.queries import REPORTING_DATE
 from ledgerlake.queries.inputs import cleaned_bank, warehouse_with
 from ledgerlake.sources.datasets import read_current, read_dataset
@@ -78,5 +79,5 @@ def row_filtered_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of clear personal values in silver and in the gold view; fails if gold has any."""
     warehouse = warehouse_with(spark, data_dir, CUSTOMERS, REPORTING_DATE)
-    layers.publish_secure_customers(warehouse)
+    publish_secure_customers(warehouse)
     return diagnostics.leakage_report(warehouse)

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.times import PROCESSED_AT, stamped
-from ledgerlake.plans.bank import layers
+from ledgerlake.plans.bank.bronze import build_bronze
 from ledgerlake.plans.bank.entities import Bank, Entity
+from ledgerlake.plans.bank.silver import build_silver, upsert_silver
 from ledgerlake.queries import REPORTING_DATE
 from ledgerlake.sources.datasets import read_current, read_dataset
 from ledgerlake.tables.warehouse import Warehouse, scratch_table
@@ -20,15 +21,15 @@ def cleaned_bank(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAT
 def warehouse_with(spark: SparkSession, data_dir: str, entity: Entity, as_of: date) -> Warehouse:
     """A new warehouse that holds one entity's silver table."""
     warehouse = Warehouse.scratch(spark)
-    layers.upsert_silver(warehouse, entity, read_current(spark, data_dir, entity.dataset), as_of)
+    upsert_silver(warehouse, entity, read_current(spark, data_dir, entity.dataset), as_of)
     return warehouse
 
 
 def warehouse_up_to_silver(spark: SparkSession, data_dir: str, as_of: date) -> Warehouse:
     """A new warehouse with all bronze and silver tables."""
     warehouse = Warehouse.scratch(spark)
-    layers.build_bronze(warehouse, lambda entity: read_dataset(spark, data_dir, entity.dataset))
-    layers.build_silver(warehouse, as_of)
+    build_bronze(warehouse, lambda entity: read_dataset(spark, data_dir, entity.dataset))
+    build_silver(warehouse, as_of)
     return warehouse
 
 

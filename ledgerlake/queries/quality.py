@@ -11,9 +11,9 @@ from ledgerlake.operators.joins import union_labelled
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.profile import estimated_profile
 from ledgerlake.operators.rules import violations
-from ledgerlake.plans.bank import layers
 from ledgerlake.plans.bank.diagnostics import diagnose
 from ledgerlake.plans.bank.entities import ACCOUNTS, ENTITIES, RELATIONSHIPS, TRANSACTIONS, Entity
+from ledgerlake.plans.bank.gold import build_gold
 from ledgerlake.plans.bank.stream_job import reconcile_with_batch
 from ledgerlake.queries import REPORTING_DATE
 from ledgerlake.queries.inputs import warehouse_up_to_silver
@@ -25,7 +25,7 @@ from ledgerlake.tables.warehouse import BRONZE, SILVER
 def diagnostics_run(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Build all three layers, then count the findings of every health check on them."""
     warehouse = warehouse_up_to_silver(spark, data_dir, as_of)
-    layers.build_gold(warehouse, as_of)
+    build_gold(warehouse, as_of)
     return diagnose(warehouse, as_of).to_frame(spark)
 
 

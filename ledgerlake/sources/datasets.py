@@ -60,6 +60,7 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_dataset`, as a stream that takes each file once."""
     return stream_files(spark, f"{data_dir}/{name}.parquet", "parquet", COLUMNS[name])
 
 
@@ -70,4 +71,5 @@ def current_rows(landed: DataFrame) -> DataFrame:
 
 
 def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `current_rows` of a data set of landed exports."""
     return current_rows(read_dataset(spark, data_dir, name))

@@ -194,6 +194,7 @@ class TableFeed:
     skip_change_commits: bool = False
 
     def commits(self) -> DataFrame:
+        """A stream with the `number` of each commit."""
         log = self.source.log.folder.path
         return stream_files(self.source.spark, log, "json", "number bigint")
 

@@ -13,6 +13,8 @@ _RULE_COUNTS = "rule_counts"
 
 
 class RuleCount(NamedTuple):
+    """How many rows met and broke one rule."""
+
     rule_name: str
     action: str
     passed_rows: int

@@ -52,6 +52,7 @@ class Merge:
         return all_of(F.expr(f"stored.{key} {operator} incoming.{key}") for key in keys)
 
     def removes(self) -> Column:
+        """True for the rows of a staged batch that ask for their key to be removed."""
         return F.col(_REMOVE) if self.delete_when else F.lit(False)
 
     def merged(self, column: str) -> Column:

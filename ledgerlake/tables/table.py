@@ -102,6 +102,7 @@ class Table:
         return found
 
     def versions(self, first: int = 0) -> Iterator[Version]:
+        """The versions from number `first` on, oldest first, purged ones included."""
         return self.log.since(first)
 
     def version_at(self, moment: datetime) -> Version:
@@ -286,6 +287,7 @@ class Table:
         return self.replace_segment(self.stage(rows, folder_by), properties)
 
     def create_if_absent(self, schema: StructType) -> None:
+        """Commit an empty table with these columns, unless there is a table already."""
         with self._append_lock:
             if not self.exists():
                 self.commit("CREATE", None, schema=_widened(StructType(), schema))

@@ -55,6 +55,7 @@ class Version:
 
     @property
     def changes_earlier_rows(self) -> bool:
+        """False if this commit only added rows or rearranged files."""
         changed = self.metrics.get("updated", 0) + self.metrics.get("deleted", 0)
         return self.operation == RESTORE or changed > 0
 

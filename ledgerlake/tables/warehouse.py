@@ -66,6 +66,7 @@ class Warehouse:
         return self._tables[layer, name]
 
     def table_names(self, layer: str) -> list[str]:
+        """The names of the tables that are stored in a layer."""
         folders = Folder(self.spark, f"{self.root}/{layer}").subfolders()
         return [name for name in folders if self.table(layer, name).exists()]
 
@@ -78,12 +79,14 @@ class Warehouse:
         }
 
     def schema(self, layer: str) -> str:
+        """A layer's schema in the catalog, quoted for SQL."""
         return quoted(self.prefix + layer)
 
     def sql_name(self, layer: str, name: str) -> str:
         return f"{self.schema(layer)}.{quoted(name)}"
 
     def create_schemas(self, layers: Iterable[str] = LAYERS) -> None:
+        """Create the layers' schemas in the catalog where they are absent."""
         for layer in layers:
             location = sql_text(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} LOCATION {location}")

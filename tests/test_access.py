@@ -39,6 +39,14 @@ def test_each_caller_gets_their_rows_and_their_mask(spark, frame, grants):
     assert_rows(spark.sql("SELECT id FROM people WHERE ssn = ?", [SSN]))
 
 
+def test_the_sessions_user_is_the_default_caller(spark, frame):
+    user = spark.sparkContext.sparkUser()
+    grants = frame("principal string, role_name string, state string", (user, "trainee", "QB"))
+    people = frame("id int, state string, ssn string", (1, "QA", SSN), (2, "QB", SSN))
+    ProtectedTable(people, grants, "state", {"ssn": "ssn"}).expose("people")
+    assert_rows(spark.table("people"), (2, "QB", None))
+
+
 def test_overlapping_grants_count_rows_once(frame, grants):
     per_state = frame("state string, rows int", ("QA", 1), ("QB", 10), (None, 100), ("*", 1000))
     expected = [("root", 1111), ("desk", 1), ("stats", 10), ("guest", None)]

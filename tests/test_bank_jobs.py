@@ -10,8 +10,11 @@ import pytest
 
 from ledgerlake import cli
 from ledgerlake.operators.checks import PersonalDataLeak
-from ledgerlake.plans.bank import diagnostics, inventory, layers
+from ledgerlake.plans.bank import diagnostics, inventory, layers, marts
 from ledgerlake.plans.bank.batch_job import run_batch_job
+from ledgerlake.plans.bank.bronze import load_bronze
+from ledgerlake.plans.bank.landing import Landing
+from ledgerlake.plans.bank.silver import build_silver
 from ledgerlake.plans.bank.stream_job import run_stream_job
 from ledgerlake.sources.datasets import EXPORT_COLUMNS
 from ledgerlake.sources.files import MissingSource
@@ -39,7 +42,7 @@ EXPORTS = {
 }
 
 
-def land(landing: layers.Landing, day: int, **lines: list[str]) -> None:
+def land(landing: Landing, day: int, **lines: list[str]) -> None:
     for entity, rows in lines.items():
         header = ",".join(part.split()[0] for part in EXPORT_COLUMNS[f"bank_{entity}"].split(","))
         file = Path(landing.root, entity, f"day{day}.csv")
@@ -49,8 +52,8 @@ def land(landing: layers.Landing, day: int, **lines: list[str]) -> None:
 
 
 @pytest.fixture
-def landing(tmp_path) -> layers.Landing:
-    landing = layers.Landing(str(tmp_path / "landing"), plain=True)
+def landing(tmp_path) -> Landing:
+    landing = Landing(str(tmp_path / "landing"), plain=True)
     land(landing, 1, **EXPORTS)
     return landing
 
@@ -88,12 +91,12 @@ def test_the_batch_job_publishes_masked_gold_and_applies_corrections(spark, ware
 
 
 def test_silver_rereads_only_what_changed_or_aged(warehouse, landing):
-    layers.load_bronze(warehouse, landing)
-    layers.build_silver(warehouse, TODAY)
-    again = layers.build_silver(warehouse, TODAY)
+    load_bronze(warehouse, landing)
+    build_silver(warehouse, TODAY)
+    again = build_silver(warehouse, TODAY)
     assert not any(result.source_rows for result in again.values())
 
-    later = layers.build_silver(warehouse, date(2027, 5, 1))
+    later = build_silver(warehouse, date(2027, 5, 1))
     assert {name: result.updated for name, result in later.items() if result.source_rows} == {
         "customers": 1,
         "accounts": 1,
@@ -105,19 +108,19 @@ def test_silver_catches_up_across_upkeep_and_restores(warehouse, landing):
     def amounts():
         return warehouse.read(SILVER, "transactions").select("transaction_id", "amount")
 
-    layers.load_bronze(warehouse, landing)
-    layers.build_silver(warehouse, TODAY)
+    load_bronze(warehouse, landing)
+    build_silver(warehouse, TODAY)
     bronze, silver = (warehouse.table(layer, "transactions") for layer in (BRONZE, SILVER))
     for day in (2, 3):
         cluster(bronze)
         land(landing, day, transactions=[f"101,10,,fee,-{day},,,"])
-        layers.load_bronze(warehouse, landing)
-    assert layers.build_silver(warehouse, TODAY)["transactions"].source_rows == 2
+        load_bronze(warehouse, landing)
+    assert build_silver(warehouse, TODAY)["transactions"].source_rows == 2
     assert_rows(amounts(), (100, 20.0), (101, -3.0))
 
     for table, amount in ((silver, -3.0), (bronze, -0.5)):
         table.restore(0)
-        layers.build_silver(warehouse, TODAY)
+        build_silver(warehouse, TODAY)
         assert_rows(amounts(), (100, 20.0), (101, amount))
 
 
@@ -134,26 +137,26 @@ def test_one_broken_source_stops_neither_the_others_nor_the_diagnostics(warehous
     assert_rows(failed.select("entity", "table_rows"), ("accounts", None))
 
     land(landing, 1, accounts=EXPORTS["accounts"])
-    loads = layers.load_bronze(warehouse, landing)
+    loads = load_bronze(warehouse, landing)
     inserted = {name: load.inserted for name, load in loads.items()}
     assert inserted == {"customers": 0, "accounts": 2, "branches": 0, "transactions": 0}
 
 
 def test_layers_refuse_to_start_without_their_inputs(warehouse, tmp_path):
-    partial = layers.Landing(str(tmp_path), plain=True)
+    partial = Landing(str(tmp_path), plain=True)
     land(partial, 1, customers=EXPORTS["customers"], accounts=[])
     with pytest.raises(MissingSource, match="branches.*transactions"):
-        layers.load_bronze(warehouse, partial)
+        load_bronze(warehouse, partial)
     assert not warehouse.table(BRONZE, "customers").exists()
     with pytest.raises(TableError, match="bronze.customers, bronze.accounts, bronze.branches"):
-        layers.build_silver(warehouse, TODAY)
+        build_silver(warehouse, TODAY)
 
 
 def test_diagnostics_run_what_they_can_and_change_nothing(warehouse, landing):
-    layers.load_bronze(warehouse, landing)
-    layers.build_silver(warehouse, TODAY)
+    load_bronze(warehouse, landing)
+    build_silver(warehouse, TODAY)
     land(landing, 2, transactions=["102,99,,fee,,,,"])
-    layers.load_bronze(warehouse, landing)
+    load_bronze(warehouse, landing)
     before = versions(warehouse)
 
     diagnosis = diagnostics.diagnose(warehouse, TODAY)
@@ -164,7 +167,7 @@ def test_diagnostics_run_what_they_can_and_change_nothing(warehouse, landing):
 
 
 def test_a_leak_fails_the_job_without_repeating_the_value(warehouse, landing):
-    unmasked = mock.patch.object(layers.marts, "secure_customer_columns", return_value=["*"])
+    unmasked = mock.patch.object(marts, "secure_customer_columns", return_value=["*"])
     with unmasked, pytest.raises(PersonalDataLeak):
         run_batch_job(warehouse, landing, TODAY)
     with pytest.raises(PersonalDataLeak) as leak:

@@ -80,6 +80,12 @@ def test_a_table_can_be_inspected_rearranged_and_backed_up(spark, run, warehouse
     assert items.oldest_readable() == items.version().number
 
 
+@pytest.mark.parametrize(("price", "status"), [("99.5", 1), ("100", 0), ("double(NULL)", 0)])
+def test_an_alert_fails_only_when_it_fires(warehouse, price, status):
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    assert cli.main(["alert", *place, f"SELECT {price} AS price", "price", "<", "100"]) == status
+
+
 def test_a_ready_made_query_writes_its_whole_result(spark, small_data, tmp_path):
     output = str(tmp_path / "flags")
     source = ["--data", small_data, "--as-of", "2036-01-01"]
