@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 
 def _landing(options: Namespace) -> Landing:
-    return Landing(options.landing, options.plain, options.multiline)
+    return Landing(options.landing, options.plain, options.multiline, options.since)
 
 
 def _batch(spark: SparkSession, options: Namespace) -> list[DataFrame]:
@@ -66,5 +66,7 @@ def register(commands: Any) -> None:
     for job in (batch, stream, check):
         today = utc_now().date()
         job.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+    stream.set_defaults(since=None)
+    batch.add_argument("--since", type=date.fromisoformat, help="skip files older than this day")
     batch.add_argument("--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, metavar="SECONDS")
     maintain.add_argument("--retain", type=float, default=SAFE_RETENTION_HOURS, metavar="HOURS")

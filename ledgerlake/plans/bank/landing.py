@@ -1,10 +1,12 @@
 """Where the bank's CSV exports arrive, and reading them as a batch or as a stream."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.times import utc_midnight
 from ledgerlake.plans.bank.entities import ENTITIES, Entity
 from ledgerlake.sources.datasets import ARRIVAL, COLUMNS, EXPORT_COLUMNS
 from ledgerlake.sources.files import read_files, require_files, stream_files
@@ -16,12 +18,14 @@ class Landing:
 
     Plain exports lack the two arrival columns. They get their file's modification time and a hash
     of the row, so a newer file wins. `multiline` allows line breaks inside values, at the price
-    that a single file is no longer read by several tasks.
+    that a single file is no longer read by several tasks. With `since`, files that were last
+    modified before that day are not opened, which spares a batch run what it has loaded before.
     """
 
     root: str
     plain: bool = False
     multiline: bool = False
+    since: date | None = None
 
     def folder(self, entity: Entity) -> str:
         return f"{self.root}/{entity.name}"
@@ -35,7 +39,10 @@ class Landing:
         columns = (EXPORT_COLUMNS if self.plain else COLUMNS)[entity.dataset]
         reader = stream_files if streaming else read_files
         rows = reader(spark, self.folder(entity), "csv", columns, line_breaks=self.multiline)
+        modified_at = F.col("_metadata.file_modification_time")
+        if self.since:
+            rows = rows.where(modified_at >= utc_midnight(F.lit(self.since)))
         if not self.plain:
             return rows
-        arrival = (F.col("_metadata.file_modification_time"), F.xxhash64(*rows.columns))
+        arrival = (modified_at, F.xxhash64(*rows.columns))
         return rows.withColumns(dict(zip(ARRIVAL, arrival, strict=True)))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -97,6 +98,14 @@ def crashing(table: Table, after_commit: bool) -> Iterator[None]:
         yield
 
 
+def upload(folder: Path, **contents: str) -> str:
+    """Put files with these names and contents into a folder, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 class Inbox:
     """A folder that rows are delivered to, and the stream that reads it."""
 

@@ -2,6 +2,7 @@
 
 import logging
 import os
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -90,6 +91,15 @@ def test_the_batch_job_publishes_masked_gold_and_applies_corrections(spark, ware
     assert versions(warehouse)["bronze.customers"] == versions(warehouse)["silver.customers"] == 0
 
 
+def test_a_batch_load_can_leave_older_files_unopened(warehouse, landing):
+    load_bronze(warehouse, landing)
+    land(landing, 1, transactions=["not,a,transaction"])
+    land(landing, 5, transactions=["102,10,,fee,-1,,,"])
+    loads = load_bronze(warehouse, replace(landing, since=date(2026, 4, 28)))
+    assert sum(load.source_rows for load in loads.values()) == 1
+    assert warehouse.read(BRONZE, "transactions").count() == 3
+
+
 def test_silver_rereads_only_what_changed_or_aged(warehouse, landing):
     load_bronze(warehouse, landing)
     build_silver(warehouse, TODAY)

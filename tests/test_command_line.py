@@ -7,8 +7,7 @@ import pytest
 from ledgerlake import cli
 from ledgerlake.tables.table import Table
 from ledgerlake.tables.warehouse import BRONZE, Warehouse
-from tests.helpers import assert_rows
-from tests.test_file_sources import upload
+from tests.helpers import assert_rows, upload
 
 
 @pytest.fixture

@@ -20,14 +20,7 @@ from ledgerlake.sources.files import (
 from ledgerlake.streaming.flows import uploads_flow
 from ledgerlake.tables.evolving import read_fields
 from tests.awkward_data import DAYS, FREE_TEXTS, UPLOADS
-from tests.helpers import assert_rows, at, crashing, rows_of
-
-
-def upload(folder: Path, **contents: str) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, content in contents.items():
-        (folder / name).write_bytes(content.encode())
-    return str(folder)
+from tests.helpers import assert_rows, at, crashing, rows_of, upload
 
 
 def file_name():

@@ -21,8 +21,8 @@ from ledgerlake.tables.history import purge
 from ledgerlake.tables.merge import Merge, upsert
 from ledgerlake.tables.table import Table
 from ledgerlake.tables.versions import TableError
+from tests.change_feeds import FEED, FEED_COLUMNS, random_changes, replayed_history
 from tests.helpers import Inbox, assert_rows, at, crashing, rows_of
-from tests.test_ordered_operators import FEED, FEED_COLUMNS, random_changes, replayed_history
 
 RULES = [
     Rule("priced", "price > 0"),

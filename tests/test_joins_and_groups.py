@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.components import linked_groups
 from ledgerlake.operators.joins import attach_dimension, lookup
 from ledgerlake.operators.latest import latest_per_key
+from ledgerlake.operators.skew import gathered_by
 from tests.helpers import assert_rows, final_plan, rows_of, settings
 
 # No broadcasts, and limits so low that a few thousand rows count as a skewed partition.
@@ -49,6 +50,14 @@ def test_salting_balances_tasks_without_adaptive_execution(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 2 * 90_000 / 32
 
 
+def test_gathering_keeps_cold_keys_together_and_splits_a_hot_one(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = gathered_by(rows, ["key"], "id").withColumn("task", F.spark_partition_id())
+        split = placed.groupBy("key").agg(F.count_distinct("task").alias("n")).where("n > 1")
+        assert_rows(split, (0, 4))
+
+
 def test_star_join_keeps_facts_and_blanks_unknown_keys(frame):
     facts = frame("key int, amount int", (1, 10), (2, 20), (None, 30))
     joined = attach_dimension(facts, frame("key int, name string", (1, None), (None, "x")), "key")

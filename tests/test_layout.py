@@ -7,6 +7,7 @@ from statistics import mean
 
 import pytest
 
+from ledgerlake.plans.shop.catalogue import export_by_category
 from ledgerlake.queries import operations
 from ledgerlake.sources.datasets import read_dataset
 from ledgerlake.tables import layout, upkeep
@@ -130,6 +131,17 @@ def test_clustering_and_folders_exclude_each_other(spark, table):
         table.append(rows, folder_by="filler")
 
 
+def test_an_export_has_a_folder_per_category_and_a_rerun_replaces_it(frame, table):
+    def exported(*categories: str | None) -> set[str]:
+        rows = [(number, category, 1.0) for number, category in enumerate(categories)]
+        export_by_category(table, frame("product_id int, category string, price double", *rows))
+        return {file.split("/")[1] for file in table.files()}
+
+    first = exported("a/b", " A/B", "a b", None, "")
+    assert len(first) == 3 and exported("a/b", "a b", None) == first
+    assert exported("a b") < first and table.read().count() == 1
+
+
 def test_upkeep_does_what_is_due_and_then_nothing(spark, table):
     def performed(days_later: int = 0) -> set[str]:
         report = upkeep.maintain(spark, {"numbers": table}, utc_now() + timedelta(days=days_later))
