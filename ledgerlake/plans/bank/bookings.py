@@ -41,7 +41,8 @@ def sliding_totals_flow(
         return windowed(new_events, "event_time", width, ["channel"], sums, slide)
 
     events = distinct_by_content(_channel_events(messages), "payload")
-    merge = Merge(["window_start", "channel"], add=["txn_count", "cents"], null_keys=True)
+    keys = ["window_start", "channel"]
+    merge = Merge(keys, add=["txn_count", "cents"], null_keys=True, unique=True)
     return upsert_flow(target, "bus", events, merge, totals, output_mode="update")
 
 

@@ -17,9 +17,11 @@ class Landing:
     """The folder in which CSV exports arrive, with a subfolder for each entity.
 
     Plain exports lack the two arrival columns. They get their file's modification time and a hash
-    of the row, so a newer file wins. `multiline` allows line breaks inside values, at the price
-    that a single file is no longer read by several tasks. With `since`, files that were last
-    modified before that day are not opened, which spares a batch run what it has loaded before.
+    of the row: a newer file wins, but within one file the order of lines does not decide.
+
+    `multiline` allows line breaks inside values, at the price that a single file is no longer read
+    by several tasks. With `since`, files that were last modified before that day are not opened,
+    which spares a batch run what it has loaded before.
     """
 
     root: str

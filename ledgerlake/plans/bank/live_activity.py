@@ -27,6 +27,7 @@ from ledgerlake.tables.table import Table
 _LEDGER_VERSION = "activity.ledger_version"
 
 _SUMS = ("txn_count", "amounts", "cents")
+_BY_ACCOUNT = Merge(["account_id"], delete_when="txn_count = 0", unique=True)
 
 
 def _signed_bookings(ledger: Table, applied: int | None) -> DataFrame:
@@ -97,8 +98,7 @@ def account_totals_flow(totals: Table, transactions: DataFrame) -> Flow:
         upsert(ledger, batch, Merge(["transaction_id"], ARRIVAL))
         mark = {**progress, _LEDGER_VERSION: ledger.version().number}
         with temporary_folder(totals.spark) as folder:
-            changed = _updated_totals(totals, ledger, folder)
-            upsert(totals, changed, Merge(["account_id"], delete_when="txn_count = 0"), mark)
+            upsert(totals, _updated_totals(totals, ledger, folder), _BY_ACCOUNT, mark)
 
     return Flow(totals, "transactions", bookings, write)
 

@@ -37,7 +37,8 @@ def upsert_silver(
     """
     table = warehouse.table(SILVER, entity.name)
     marks = {**initial_layout(table, entity), **(properties or {})}
-    result = upsert(table, stamped(entity.clean(raw, as_of)), Merge([entity.key], sequence), marks)
+    merge = Merge([entity.key], sequence, unique=not sequence)
+    result = upsert(table, stamped(entity.clean(raw, as_of)), merge, marks)
     logger.info("silver %s: %s", entity.name, result)
     return result
 

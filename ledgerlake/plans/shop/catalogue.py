@@ -74,7 +74,7 @@ def new_products_flow(target: Table, changes: DataFrame) -> Flow:
 def apply_changes(products: Table, changes: DataFrame, batch_name: str) -> MergeResult:
     """Update, delete or insert each product by its last change, in one commit per named batch."""
     last = last_changes(changes, PRODUCT_FEED).drop(*PRODUCT_FEED.sequence)
-    merge = Merge(PRODUCT_FEED.keys, delete_when=DELETED, omit=[DELETED])
+    merge = Merge(PRODUCT_FEED.keys, delete_when=DELETED, omit=[DELETED], unique=True)
     return upsert(products, last, merge, {"catalogue.batch": batch_name})
 
 

@@ -38,14 +38,21 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 
+def _quiet_routine_messages(spark: SparkSession) -> None:
+    """Py4J logs the end of every thread's connection, and Spark a trace for every path pattern."""
+    logging.getLogger("py4j").setLevel(logging.WARNING)
+    log4j = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    log4j.setLevel("org.apache.spark.sql.execution.streaming.sinks.FileStreamSink", "ERROR")
+
+
 def build_session(
     app_name: str = "ledgerlake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Session for a submitted job; master, memory and partition counts come from the cluster."""
-    # Py4J would log the end of every worker thread's connection.
-    logging.getLogger("py4j").setLevel(logging.WARNING)
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    _quiet_routine_messages(spark)
+    return spark
 
 
 def local_session(

@@ -22,6 +22,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def url(self) -> str:
+        """The path in a form that means the same in any session and working directory."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

@@ -32,5 +32,6 @@ def back_up(source: Table, backup: Table, keys: Sequence[str]) -> Version:
     else:
         compared = row_changes(backup.read(), source.read(state.number), keys)
         changes = compared.where("action != 'unchanged'")
-    upsert(backup, changes, Merge(keys, delete_when="action = 'removed'", omit=["action"]), mark)
+    merge = Merge(keys, delete_when="action = 'removed'", omit=["action"])
+    upsert(backup, changes, merge, mark)
     return backup.version()

@@ -36,6 +36,7 @@ class Merge:
         add: Columns that are added to their stored value. Then every incoming row wins, and a
             batch must not be applied twice.
         null_keys: Whether null is a key like any other. By default such rows are rejected.
+        unique: A promise that the batch has one row per key, which saves checking it.
     """
 
     keys: Sequence[str]
@@ -45,6 +46,7 @@ class Merge:
     keep: Sequence[str] = ()
     add: Sequence[str] = ()
     null_keys: bool = False
+    unique: bool = False
 
     def same_key(self) -> Column:
         """The join condition between rows under the aliases `stored` and `incoming`."""
@@ -194,6 +196,13 @@ def _check_columns(table: Table, base: Version | None, rows: DataFrame) -> None:
         raise TableError(f"{table.path} has the columns {stored}, the batch {dict(rows.dtypes)}")
 
 
+def _check_unique_keys(table: Table, batch: Segment, merge: Merge) -> None:
+    per_key = table.read_segment(batch).groupBy(*merge.keys).agg(F.count(F.lit(1)).alias("_copies"))
+    if not per_key.where("_copies > 1").isEmpty():
+        table.discard(batch)
+        raise TableError(f"a batch for {table.path} repeats keys and has no sequence to order them")
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -209,6 +218,8 @@ def upsert(
     base = table.current()
     _check_columns(table, base, rows.drop(*merge.omit))
     batch, seen = _stage_batch(table, rows, merge)
+    if not (merge.sequence or merge.unique):
+        _check_unique_keys(table, batch, merge)
     if not seen["removals"]:
         merge = replace(merge, delete_when=None)
     matches = _Matches()

@@ -24,7 +24,9 @@ def _select_current_rows(table: Table) -> str:
         ]
         return f"SELECT {', '.join(nulls)} WHERE false"
     columns = ", ".join(map(quoted, state.schema.names))
-    folders = quoted(f"{table.data.path}/{{{','.join(state.folders)}}}")
+    names = ",".join(state.folders)
+    pattern = names if len(state.folders) == 1 else "{" + names + "}"
+    folders = quoted(f"{table.data.url()}/{pattern}")
     # Spark takes the columns from one file, unless it is told that files differ.
     differ = state.properties.get(MIXED_COLUMNS, False)
     options = f"recursiveFileLookup = true, mergeSchema = {differ}"
@@ -88,7 +90,7 @@ class Warehouse:
     def create_schemas(self, layers: Iterable[str] = LAYERS) -> None:
         """Create the layers' schemas in the catalog where they are absent."""
         for layer in layers:
-            location = sql_text(f"{self.root}/{layer}")
+            location = sql_text(Folder(self.spark, f"{self.root}/{layer}").url())
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} LOCATION {location}")
 
     def create_view(self, layer: str, name: str, query: str) -> None:

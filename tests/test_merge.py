@@ -82,6 +82,12 @@ def test_columns_can_add_up_and_null_adds_nothing(table, frame):
     assert_rows(table.read(), (1, 4, "a"), (2, None, "b"), (3, 5, "C"))
 
 
+def test_repeated_keys_without_a_sequence_are_refused(table, frame):
+    with pytest.raises(TableError, match="repeats keys"):
+        upsert(table, frame(COLUMNS, (1, 1, "a"), (1, 2, "b")), Merge(["key"]))
+    assert not table.exists() and not any(table.data.files())
+
+
 def test_a_batch_with_other_columns_is_refused(table, frame):
     table.append(frame(COLUMNS, (1, 1, "a")))
     with pytest.raises(TableError, match="columns"):
