@@ -64,6 +64,7 @@ def local_session(
             **_LOCAL_DISK_SETTINGS,
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
             "spark.sql.shuffle.partitions": str(cores),

@@ -17,8 +17,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[4, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # Test jobs are too short to repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(cores=4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
