@@ -102,14 +102,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def pin(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Cut lineage by writing `rows` to shared storage, where they survive lost executors.
 
     Unlike a checkpoint, the Parquet copy has a known size and can be read column by column.
+    `options` go to Spark's Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "pinned")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
