@@ -1,7 +1,7 @@
 """Placing values among sorted cut points."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,11 @@ def cuts_up_to(value: Column, cuts: Sequence, element_type: str) -> Column:
         return F.when(F.get(table, found + stride - 1) <= value, found + stride).otherwise(found)
 
     return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+
+
+def looked_up(key: Column, table: Mapping[int, int]) -> Column:
+    """What `table` holds for an integer key, by binary search; null for any other key."""
+    keys = sorted(table)
+    place = cuts_up_to(key, keys, "bigint") - 1
+    is_listed = F.get(constant_array(keys, "bigint"), place) == key
+    return F.when(is_listed, F.get(constant_array([table[each] for each in keys], "bigint"), place))

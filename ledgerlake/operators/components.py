@@ -3,40 +3,64 @@
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). It needs a polylogarithmic number of passes however
 long a chain is, never adds edges, and reduces neighbourhoods with `min` instead of gathering them.
+
+Throughout, an edge points from a `node` to a lesser `other`.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.skew import KEY_ROWS, rows_per_task
 from ledgerlake.storage import pin, temporary_folder
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+def _neighbourhoods(edges: DataFrame, seen: Observation) -> DataFrame:
+    """Each node's degree and least neighbour. In a finished star, only the centre has several."""
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    nodes = both_ways.groupBy("node").agg(
+        F.count(F.lit(1)).alias(KEY_ROWS), F.min("other").alias("least")
+    )
+    unfinished = (F.col(KEY_ROWS) > 1) & (F.col("least") < F.col("node"))
+    return nodes.observe(seen, F.count_if(unfinished).alias("open"), F.max(KEY_ROWS).alias("most"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame, join: Callable) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    moved = lookup(edges, least.withColumnRenamed("node", "other"), ["other"], row_id="node")
-    return moved.select("node", F.coalesce("least", "other").alias("other"))
+    least = nodes.where("least < node").select("node", "least")
+    moved = join(edges.selectExpr("other AS node", "node AS other"), least, ["node"], "left")
+    return moved.selectExpr("other AS node", "coalesce(least, node) AS other")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    node = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    moved = lookup(edges, least, ["node"], "inner", row_id="other")
-    return moved.select(node.alias("node"), F.col("least").alias("other")).distinct()
+    moved = join(edges, least, ["node"], "inner")
+    return moved.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
+
 
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
+    """For edges between `node` and `other`, each `node` with `group_id`, its component's least.
 
-def _only_stars(edges: DataFrame) -> bool:
-    """True if every node that has a lesser neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(
-        F.count(F.lit(1)).alias("degree"), F.min("other").alias("least")
+    That least node itself gets no row. The result is stored, below `folder` if one is given.
+    """
+    directed = edges.where("node != other").selectExpr(
+        "greatest(node, other) AS node", "least(node, other) AS other"
     )
-    return degrees.where("degree > 1 AND least < node").isEmpty()
+    with temporary_folder(edges.sparkSession) as passes:
+        edges = pin(directed.distinct(), passes)
+        while True:
+            seen = Observation()
+            nodes = pin(_neighbourhoods(edges, seen), passes)
+            if not seen.get.get("open"):
+                return pin(edges.toDF("node", "group_id"), folder)
+            has_hot_nodes = seen.get["most"] > rows_per_task(edges.sparkSession)
+            join = partial(lookup, row_id="other", counts=nodes) if has_hot_nodes else lookup
+            halfway = pin(_large_star(edges, nodes, join), passes)
+            edges = pin(_small_star(halfway, join), passes)
 
 
 def linked_groups(links: DataFrame, member: str, value: str) -> DataFrame:
@@ -45,17 +69,11 @@ def linked_groups(links: DataFrame, member: str, value: str) -> DataFrame:
     Returns `member` and `group_id`, the least member of its group, for every member but that least
     one. Holders of one value are linked to the least of them, not to each other.
     """
-    least = links.groupBy(value).agg(F.min(member).alias("other"), F.max(member).alias("greatest"))
-    shared = least.where("other < greatest")
-    # Throughout, an edge points from a node to a lesser one.
-    edges = (
-        lookup(links, shared, [value], "inner", row_id=member)
-        .select(F.col(member).alias("node"), "other")
-        .where("other < node")
-        .distinct()
+    holders = links.groupBy(value).agg(
+        F.min(member).alias("other"), F.count(F.lit(1)).alias(KEY_ROWS)
     )
     with temporary_folder(links.sparkSession) as folder:
-        edges = pin(edges, folder)
-        while not _only_stars(edges):
-            edges = pin(_small_star(_large_star(edges)), folder)
-        return pin(edges.toDF(member, "group_id"))
+        shared = pin(holders.where(F.col(KEY_ROWS) > 1), folder)
+        edges = lookup(links, shared, [value], "inner", row_id=member, counts=shared)
+        groups = connected_components(edges.select(F.col(member).alias("node"), "other"))
+    return groups.toDF(member, "group_id")

@@ -30,15 +30,17 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     row_id: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of facts with a dimension that has one row per key.
 
     Spark broadcasts the dimension if its size allows. Beyond that both sides are shuffled, and
     adaptive execution splits oversized partitions. Given a `row_id` column that tells facts apart,
     hot keys (null included) are also salted by it, and only their dimension rows are repeated.
+    Finding them takes a pass over the facts' keys, unless `counts` has each key's `KEY_ROWS`.
     """
-    needs_probe = row_id is not None and not fits_broadcast(dimension)
-    salts = salt_count(facts, keys, row_id) if needs_probe else None
+    is_shuffled = row_id is not None and not fits_broadcast(dimension)
+    salts = salt_count(facts, keys, counts) if is_shuffled else None
     if salts is None:
         return facts.join(splittable(dimension, keys), list(keys), how)
     repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -46,10 +48,15 @@ def lookup(
 
 
 def attach_dimension(
-    facts: DataFrame, dimension: DataFrame, key: str, row_id: str | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    row_id: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One step of a star join: keep every fact, with a null `key` where no dimension row has it."""
-    joined = lookup(facts, dimension.withColumn("_found", F.lit(True)), [key], row_id=row_id)
+    marked = dimension.withColumn("_found", F.lit(True))
+    joined = lookup(facts, marked, [key], row_id=row_id, counts=counts)
     return joined.withColumn(key, F.when(F.col("_found"), F.col(key))).drop("_found")
 
 

@@ -1,44 +1,33 @@
-"""Finding hot keys and frequent values with fixed-size sketches, and spreading their rows.
+"""Finding hot keys by their row counts, and spreading their rows over several tasks.
 
-A value that fills several of a column's quantiles holds a large share of its rows. Applied to the
-hash of a key, that finds hot keys of any type without counting every key.
+A key is hot if it has more rows than one task should get, whatever its share of the table. Counts
+are combined in each task and then per key, so no reducer's input grows with the number of tasks.
+Only the hot keys come back, at most one for each task's worth of rows.
 """
 
-from collections import Counter
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.search import constant_array
+from ledgerlake.functions.search import looked_up
 
 SALT = "_salt"
 
-# There are as many quantiles as shuffle partitions, within these bounds.
-MIN_QUANTILES = 64
-MAX_QUANTILES = 4096
+# The column in which callers that have counted their keys already pass those counts.
+KEY_ROWS = "key_rows"
 
-# Hot keys are looked for in one of this many rows, and get this many salts per quantile they fill.
-_PROBE_ONE_IN = 16
-_SALTS_PER_QUANTILE = 4
+# The session setting that says how many rows of one key a task may get.
+ROWS_PER_TASK = "spark.ledgerlake.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
 
+# No sample for cut points is larger. Spark's own range partitioner has the same bound.
+MAX_SAMPLE_ROWS = 1_000_000
 
-def quantile_count(spark: SparkSession) -> int:
-    """How finely to measure, so that one quantile is no more than a shuffle partition's share."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, MIN_QUANTILES), MAX_QUANTILES)
 
-
-def quantiles(rows: DataFrame, values: Sequence[Column], count: int) -> list[list]:
-    """`count` evenly spaced quantiles of each numeric expression; none where it is always null."""
-    grid = constant_array([(step + 0.5) / count for step in range(count)], "double")
-    sketches = rows.agg(*[F.percentile_approx(value, grid, 8 * count) for value in values])
-    return [points or [] for points in sketches.first()]
-
-
-def frequent_values(points: Sequence) -> dict:
-    """The values that fill more than one of the quantiles in `points`, and how many each fills."""
-    return {value: filled for value, filled in Counter(points).items() if filled > 1}
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -47,20 +36,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def salt_count(rows: DataFrame, keys: Sequence[str], row_id: str) -> Column | None:
-    """The number of salts that a key needs, 1 unless it is hot in `rows`; None if no key is.
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys as typed in `rows`, which also fits a table with wider key types."""
+    return F.xxhash64(F.lit(0), *[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> dict[int, int]:
+    """The number of rows of each hot key, by its `key_hash`. Null is a key like any other.
 
-    The probe picks its rows by `row_id`, so Spark applies it before any deduplication on that id.
-    It only decides how rows are spread over tasks, never which rows take part.
+    `counts`, with the keys and `KEY_ROWS`, spares the pass over `rows`.
     """
-    key_hash = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    probe = rows.where(F.pmod(F.xxhash64(row_id), _PROBE_ONE_IN) == 0)
-    (hashes,) = quantiles(probe, [key_hash], quantile_count(rows.sparkSession))
-    hot = frequent_values(hashes)
-    if not hot:
-        return None
-    counts = constant_array([1, *(filled * _SALTS_PER_QUANTILE for filled in hot.values())], "int")
-    return F.get(counts, F.array_position(constant_array(list(hot), "int"), key_hash).cast("int"))
+    hashed = key_hash(rows, keys)
+    if counts is None:
+        counts = rows.groupBy(hashed).agg(F.count(F.lit(1)).alias(KEY_ROWS))
+    else:
+        counts = counts.select(hashed, KEY_ROWS)
+    return dict(counts.where(F.col(KEY_ROWS) > rows_per_task(rows.sparkSession)).collect())
+
+
+def sorted_sample(rows: DataFrame, row_count: int, size: int) -> list[tuple]:
+    """About `size` of `row_count` rows without nulls, in order. It only ever places cut points."""
+    fraction = min(1.0, min(size, MAX_SAMPLE_ROWS) / max(row_count, 1))
+    columns = rows.sample(fraction, seed=0).toArrow().columns
+    return sorted(zip(*[column.to_pylist() for column in columns]))
+
+
+def salt_count(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> Column | None:
+    """The number of salts that a key needs, 1 unless it is hot in `rows`; None if no key is."""
+    limit = rows_per_task(rows.sparkSession)
+    salts = {key: ceil(count / limit) for key, count in hot_keys(rows, keys, counts).items()}
+    return F.coalesce(looked_up(key_hash(rows, keys), salts), F.lit(1)) if salts else None
 
 
 def with_salt(rows: DataFrame, row_id: str, salts: Column | None) -> DataFrame:
@@ -70,5 +79,5 @@ def with_salt(rows: DataFrame, row_id: str, salts: Column | None) -> DataFrame:
 
 def gathered_by(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Shuffle the rows of each key into one task, and those of a hot key into several."""
-    salted = with_salt(rows, row_id, salt_count(rows, keys, row_id))
+    salted = with_salt(rows, row_id, salt_count(rows, keys))
     return salted.hint("rebalance", *keys, SALT).drop(SALT)

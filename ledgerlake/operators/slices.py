@@ -1,28 +1,29 @@
 """Cutting hot groups into ordered slices, so that no window has to sort a whole group in one task.
 
-One aggregate pass finds the hot groups and the quantiles of every sort column. Rows of hot groups
-get a slice number that never decreases along the sort order, so a window can run per slice and the
-slices can be stitched together from one summary row each. A slice is a pure function of the row:
-retried tasks agree on it.
+One aggregate pass finds the hot groups, and a small sample of their rows gives the cut points. Rows
+of hot groups get a slice number that never decreases along the sort order, so a window can run per
+slice and the slices can be stitched together from one summary row each. A slice is a pure function
+of the row: retried tasks agree on it.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import isnan
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, TimestampType
 
-from ledgerlake.functions.search import constant_array, cuts_up_to
-from ledgerlake.operators.skew import frequent_values, quantile_count, quantiles
+from ledgerlake.functions.search import constant_array, cuts_up_to, looked_up
+from ledgerlake.operators.skew import hot_keys, key_hash, rows_per_task, sorted_sample
 
 SLICE = "_slice"
 PART = "_part"
 CARRY = "_carry"
 
-# Slice numbers over more sort columns than this would not fit 64 bits.
-MAX_SORT_COLUMNS = 4
+_CUTS_PASSED = "_cuts_passed"
+_SAMPLED_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
@@ -85,32 +86,24 @@ def as_number(rows: DataFrame, column: str) -> tuple[Column, str]:
         return F.col(column).cast("bigint"), "bigint"
     if isinstance(data_type, DoubleType | FloatType):
         return F.col(column).cast("double"), "double"
-    raise TypeError(f"{column} is a {data_type.simpleString()}, which has no exact quantiles")
+    raise TypeError(f"{column} is a {data_type.simpleString()}, which cannot be sliced")
 
 
-def _slice_number(
-    rows: DataFrame, order: Sequence[SortKey], points_by_key: Sequence[Sequence]
-) -> tuple[Column, Column]:
-    """A row's slice, and whether all rows of that slice tie on every sort column.
-
-    Null and each frequent value get a range of their own, which the next sort column cuts further.
-    """
-    number, tied = F.lit(0).cast("bigint"), F.lit(True)
-    for key, points in zip(order, points_by_key, strict=True):
+def _position(rows: DataFrame, group: Sequence[str], order: Sequence[SortKey]) -> Column:
+    """A struct of plain numbers that rises along the sort order within each group."""
+    fields = [key_hash(rows, group)]
+    for key in order:
         value, value_type = as_number(rows, key.column)
-        numbers = [point for point in points if not isnan(point)]
-        cuts, frequent = sorted(set(numbers)), list(frequent_values(numbers))
-        is_frequent = F.array_contains(constant_array(frequent, value_type), value)
-        # Frequent values take the even places and the ranges between cuts the odd ones.
-        last = 2 * len(cuts) + 2
-        ascending = 2 * cuts_up_to(value, cuts, value_type) - is_frequent.cast("int") + 1
-        place = F.coalesce(
-            last - ascending if key.descending else ascending,
-            F.lit(0 if key.nulls_first else last),
+        # Spark sorts NaN above every number.
+        band = (
+            F.when(value.isNull(), -2 if key.nulls_first else 2)
+            .when(F.isnan(value), -1 if key.descending else 1)
+            .otherwise(0)
         )
-        number = number * (last + 1) + F.when(tied, place).otherwise(0)
-        tied = tied & (value.isNull() | is_frequent)
-    return number, tied
+        if key.descending:
+            value = -value if value_type == "double" else F.bitwise_not(value)
+        fields += [band, F.when(band == 0, value).otherwise(0)]
+    return F.struct(*[field.alias(f"at_{index}") for index, field in enumerate(fields)])
 
 
 def slice_hot_groups(
@@ -119,27 +112,36 @@ def slice_hot_groups(
     order: Sequence[SortKey],
     outline: DataFrame | None = None,
 ) -> Sliced:
-    """Split the groups that would outgrow a shuffle partition. Without `group`, all rows are one.
+    """Split the groups that have more rows than a task should. Without `group`, all rows are one.
 
-    Rows that tie on every sort column in large numbers are salted over several parts of a slice.
-    Quantiles and slice summaries take a scan each. If `rows` is costly to compute, `outline` can
-    serve for those: the same rows without the costly columns, or before a costly deduplication.
+    Rows that tie with a cut point get a slice of their own, which is salted into several parts if
+    they are many. Counts, cut points and slice summaries take a scan each. If `rows` is costly to
+    compute, `outline` can serve for those: the same rows without the costly columns, or before a
+    costly deduplication.
     """
-    if not 1 <= len(order) <= MAX_SORT_COLUMNS:
-        raise ValueError(f"slices need between 1 and {MAX_SORT_COLUMNS} sort columns")
     outline = rows if outline is None else outline
-    count = quantile_count(rows.sparkSession)
-    group_hash = F.hash(*group) if group else F.lit(0)
-    measured = [group_hash, *(as_number(rows, key.column)[0] for key in order)]
-    hashes, *points_by_key = quantiles(outline, measured, count)
-
-    hot_hashes = list(frequent_values(hashes))
-    place = salt = F.lit(None).cast("bigint")
-    if hot_hashes:
-        is_hot = F.array_contains(constant_array(hot_hashes, "int"), group_hash)
-        number, tied = _slice_number(rows, order, points_by_key)
-        place = F.when(is_hot, number)
-        salt = F.when(is_hot & tied, F.pmod(F.xxhash64(*outline.columns), count))
-    part = F.struct(*group, SLICE, salt.alias("salt"))
-    marked = [frame.withColumn(SLICE, place).withColumn(PART, part) for frame in (rows, outline)]
-    return Sliced(*marked, group, order, bool(hot_hashes))
+    position, hot = _position(rows, group, order), hot_keys(outline, group)
+    if not hot:
+        whole = {SLICE: F.lit(None).cast("int"), PART: F.struct(*group, F.lit(0).alias("salt"))}
+        return Sliced(rows.withColumns(whole), outline, group, order, has_hot_groups=False)
+
+    is_hot, hot_rows = looked_up(key_hash(rows, group), hot).isNotNull(), sum(hot.values())
+    positions = outline.where(is_hot).select(position.alias("position")).select("position.*")
+    slices = ceil(hot_rows / rows_per_task(rows.sparkSession))
+    sample = sorted_sample(positions, hot_rows, slices * _SAMPLED_PER_SLICE)
+    repeats = Counter(sample[:: max(1, len(sample) // slices)])
+    cuts = [dict(zip(positions.columns, cut, strict=True)) for cut in repeats]
+    cut_type = positions.schema.simpleString()
+
+    last_cut = F.col(_CUTS_PASSED) - 1
+    on_cut = F.get(constant_array(cuts, cut_type), last_cut).eqNullSafe(position)
+    parts = F.when(on_cut, F.get(constant_array(list(repeats.values()), "int"), last_cut))
+    salt = F.pmod(F.xxhash64(*outline.columns), parts)
+    marked = [
+        frame.withColumn(_CUTS_PASSED, F.when(is_hot, cuts_up_to(position, cuts, cut_type)))
+        .withColumn(SLICE, 2 * F.col(_CUTS_PASSED) - on_cut.cast("int"))
+        .withColumn(PART, F.struct(*group, SLICE, salt.alias("salt")))
+        .drop(_CUTS_PASSED)
+        for frame in (rows, outline)
+    ]
+    return Sliced(*marked, group, order, has_hot_groups=True)

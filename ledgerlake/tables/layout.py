@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerlake.functions.search import constant_array, cuts_up_to
-from ledgerlake.operators.skew import quantiles
+from ledgerlake.operators.skew import sorted_sample
 from ledgerlake.operators.slices import as_number
 from ledgerlake.tables.table import CLUSTER_KEYS, Table
 from ledgerlake.tables.versions import FolderUse, TableError, Version
@@ -25,7 +25,7 @@ _SAMPLE_ROWS = 2048
 
 # A file boundary may move by up to this share of a file to land on the edge of a large Z cell.
 _BOUNDARY_LEEWAY = 0.3
-_MAX_QUANTILES = 1 << 16
+_SAMPLED_PER_FILE = 1024
 
 
 def _file_count(size_bytes: int, target_bytes: int) -> int:
@@ -179,8 +179,10 @@ def zorder(table: Table, columns: Sequence[str], file_count: int | None = None)
     rows = table.read(base.number)
     curve = _with_spread(rows).withColumn("_z", _z_value(rows, base.rows, columns))
 
-    per_file = min(max(_MAX_QUANTILES // count, 1), 32)
-    (points,) = quantiles(curve, [F.col("_z")], per_file * count)
+    sample = sorted_sample(curve.select("_z"), base.rows, count * _SAMPLED_PER_FILE)
+    per_file = min(max(len(sample) // count, 1), 32)
+    steps = per_file * count
+    points = [sample[int((step + 0.5) / steps * len(sample))][0] for step in range(steps)]
     boundaries = _aligned_boundaries(points, per_file)
 
     # A Z value that fills several files repeats among the boundaries and is spread over them all.

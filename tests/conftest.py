@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators.skew import ROWS_PER_TASK
 from ledgerlake.session import local_session, report_frame
 from ledgerlake.tables.table import Table
 from tests.awkward_data import awkward_rows, write_datasets
@@ -15,6 +16,8 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         # As on a cluster, a failed task gets another attempt.
         "spark.master": "local[4, 2]",
+        # So few that the small test tables have hot keys.
+        ROWS_PER_TASK: "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -34,14 +37,25 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "table"))
 
 
+def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}/", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

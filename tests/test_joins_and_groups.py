@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.components import linked_groups
 from ledgerlake.operators.joins import attach_dimension, lookup
 from ledgerlake.operators.latest import latest_per_key
-from ledgerlake.operators.skew import gathered_by
+from ledgerlake.operators.skew import ROWS_PER_TASK, gathered_by, salt_count
 from tests.helpers import assert_rows, final_plan, rows_of, settings
 
 # No broadcasts, and limits so low that a few thousand rows count as a skewed partition.
@@ -58,6 +58,13 @@ def test_gathering_keeps_cold_keys_together_and_splits_a_hot_one(spark):
         assert_rows(split, (0, 4))
 
 
+def test_a_key_is_hot_by_its_rows_however_small_its_share(spark):
+    facts = spark.range(1_000_000).selectExpr("id", "if(id < 400, 0, id) AS key")
+    with settings(spark, {ROWS_PER_TASK: "50"}):
+        salts = facts.select("key", salt_count(facts, ["key"]).alias("salts"))
+        assert_rows(salts.where("salts > 1").distinct(), (0, 8))
+
+
 def test_star_join_keeps_facts_and_blanks_unknown_keys(frame):
     facts = frame("key int, amount int", (1, 10), (2, 20), (None, 30))
     joined = attach_dimension(facts, frame("key int, name string", (1, None), (None, "x")), "key")

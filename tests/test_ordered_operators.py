@@ -50,8 +50,14 @@ def test_no_window_gets_a_large_share_of_a_hot_group(spark, score):
     assert sliced.rows.groupBy(PART).count().agg(F.max("count")).first()[0] < 500
 
 
+def test_a_large_group_is_sliced_however_small_its_share(spark):
+    rows = spark.range(2_500_000).selectExpr("id", "if(id < 1000, 0, id) AS key")
+    sliced = slice_hot_groups(rows, ["key"], [SortKey("id")]).rows.where("key = 0")
+    assert sliced.groupBy(PART).count().agg(F.max("count")).first()[0] < 250
+
+
 def test_text_cannot_be_sliced(frame):
-    with pytest.raises(TypeError, match="quantiles"):
+    with pytest.raises(TypeError, match="cannot be sliced"):
         with_rank(frame("name string", ("a",)), "rank", [SortKey("name")])
 
 
