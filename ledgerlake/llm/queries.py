@@ -7,8 +7,22 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language, packing, token_counts
+from ledgerlake.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    language,
+    lm_scoring,
+    packing,
+    pii,
+    substrings,
+    token_counts,
+    toxicity,
+)
+from ledgerlake.llm.pii_examples import labelled_examples
+from ledgerlake.llm.pii_rules import RULE_KINDS
 from ledgerlake.llm.vocabularies import Encoder, tokenizer_file, word_pieces
+from ledgerlake.llm.words import WHITE_SPACE
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +39,11 @@ def byte_bpe_encoder() -> Encoder:
     return Encoder(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity_model(docs, labels.where(~held_out(4)))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
@@ -52,3 +71,59 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     identifier = language.fit_language_identifier(docs.where(~held_out(4)))
     predicted = language.identify_languages(docs, identifier)
     return predicted.select("doc_id", held_out(4), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the others."""
+    cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    # A lone space needs no replacing, and most gaps are one.
+    wide_gap = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    kept = F.regexp_replace(F.btrim("text", F.lit(WHITE_SPACE)), wide_gap, " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under trigrams counted from six sevenths of the corpus."""
+    scores = lm_scoring.score_texts(read_table(spark, data_dir, "documents"), ~held_out(7))
+    return scores.select("doc_id", held_out(7), *scores.columns[1:])
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, where links share 90% of their three-word shingles."""
+    rule = jaccard_join.Resemblance(shingle_words=3, threshold=0.9)
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), rule)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links of cosine 0.93 or more within its label, and its group."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a network that learned from three quarters of the labels."""
+    model = toxicity_model(spark, data_dir)
+    scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), model)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(4), "score", predicted)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with counts of what patterns found."""
+    tagger = pii.fit_span_tagger(labelled_examples(spark))
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), tagger)
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields]))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in RULE_KINDS],
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

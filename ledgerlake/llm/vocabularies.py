@@ -41,6 +41,9 @@ class Encoder:
         self._ranks = Path(ranks_file).read_bytes() if ranks_file else None
         self._added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
 
+    def __getstate__(self) -> dict:
+        return {name: vars(self)[name] for name in ("_definition", "_ranks", "_added")}
+
     @cached_property
     def _general(self) -> tokenizers.Tokenizer:
         return tokenizers.Tokenizer.from_str(self._definition)

@@ -1,5 +1,6 @@
 """The words of a batch of texts, and 64-bit fingerprints of runs of them."""
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,9 @@ from ledgerlake.llm.arrays import from_binary, offsets_of, scrambled, to_binary
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and return.
 WHITE_SPACE = " \t\n\v\f\r"
 
+# What may cling to either end of a word without being part of it.
+PUNCTUATION = string.punctuation + "«»‹›“”„‘’‚¡¿…–—"
+
 # Any odd number has an inverse modulo 2**64, which lets a polynomial hash roll by prefix sums.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
