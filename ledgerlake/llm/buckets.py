@@ -86,18 +86,15 @@ def _answer(key_type: type, bucket: pa.Table) -> pa.Table:
     asking, rivals = bucket.drop_null(), bucket.filter(bucket["doc_ids"].is_null())
     asked, others = (from_binary(part["keys"], key_type)[0] for part in (asking, rivals))
     lone = ~pd.Series(np.concatenate([asked, others])).duplicated(False).to_numpy()[: len(asked)]
-    found = {
-        "doc_id": from_binary(asking["doc_ids"], np.int64)[0][lone],
-        "place": from_binary(asking["places"], np.int32)[0][lone],
-    }
-    lists = pa.table(found).group_by("doc_id", use_threads=False).aggregate([("place", "list")])
-    return lists.rename_columns({"place_list": "places"})
+    doc_ids, _ = from_binary(asking["doc_ids"], np.int64)
+    places, _ = from_binary(asking["places"], np.int32)
+    return pa.table({"doc_id": doc_ids[lone], "place": places[lone]})
 
 
 def lone_places(
     docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys], buckets: int, key_type: type
 ) -> DataFrame:
-    """The `places` of the keys that occur exactly once in all of `docs`, per `doc_id` and bucket.
+    """The `doc_id` and `place` of each key that occurs exactly once in all of `docs`.
 
     Only a `key_type` of each fingerprint is sent. A narrow one can hide that a key is lone, but
     never makes a repeated key look lone. The answer does not depend on how rows were batched, so a
@@ -107,5 +104,5 @@ def lone_places(
     return (
         docs.mapInArrow(partial(_send, keys_of, buckets, key_type), columns)
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: _answer(key_type, bucket), "doc_id bigint, places array<int>")
+        .applyInArrow(lambda bucket: _answer(key_type, bucket), "doc_id bigint, place int")
     )

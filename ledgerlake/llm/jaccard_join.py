@@ -116,7 +116,7 @@ def _document_sets(docs: DataFrame, rule: Resemblance) -> DataFrame:
     documents = one_text_per_id(docs)
     buckets = bucket_count(text_bytes(docs) * rule.screened_share)
     lone = lone_places(documents, partial(_screened_shingles, rule), buckets, np.uint32)
-    own = lone.groupBy("doc_id").agg(F.sum(F.size("places")).alias("n_own"))
+    own = lone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_own"))
     described = documents.join(own, "doc_id", "left").mapInArrow(
         partial(_describe, rule),
         "doc_id bigint, n_shingles bigint, shingles array<bigint>, point binary",

@@ -116,7 +116,7 @@ def _cut(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _with_places(documents: DataFrame, name: str, lone: DataFrame) -> DataFrame:
-    gathered = lone.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias(name))
+    gathered = lone.groupBy("doc_id").agg(F.collect_list("place").alias(name))
     return documents.join(gathered, "doc_id", "left")
 
 
