@@ -2,6 +2,7 @@
 
 import logging
 from argparse import Namespace
+from collections.abc import Iterator
 from datetime import date, timedelta
 from typing import Any
 
@@ -13,16 +14,23 @@ from ledgerlake.plans.bank.batch_job import RETRY_PAUSE_SECONDS, run_batch_job
 from ledgerlake.plans.bank.diagnostics import diagnose
 from ledgerlake.plans.bank.housekeeping import maintain_layers, publish_all
 from ledgerlake.plans.bank.landing import Landing
+from ledgerlake.plans.bank.repair import repair_layers
 from ledgerlake.plans.bank.stream_job import run_stream_job
+from ledgerlake.plans.shop.catalogue_job import SUMMARY, run_catalogue_job
+from ledgerlake.sources.datasets import COLUMNS
+from ledgerlake.sources.files import BATCH_BYTES, stream_files
+from ledgerlake.steps import StepsFailed
 from ledgerlake.tables.history import SAFE_RETENTION_HOURS
 from ledgerlake.tables.table import utc_now
 from ledgerlake.tables.upkeep import UpkeepPolicy
+from ledgerlake.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def _landing(options: Namespace) -> Landing:
-    return Landing(options.landing, options.plain, options.multiline, options.since)
+    reading = (options.plain, options.multiline, options.since, options.by_name)
+    return Landing(options.landing, *reading, options.batch_bytes)
 
 
 def _batch(spark: SparkSession, options: Namespace) -> list[DataFrame]:
@@ -41,11 +49,36 @@ def _stream(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     return [inventory.layer_inventory(warehouse), inventory.rule_report(warehouse)]
 
 
-def _diagnose(spark: SparkSession, options: Namespace) -> list[DataFrame]:
-    """Check the stored layers without changing them."""
+def _catalogue(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Stream new product changes into a current table and a history, and summarize both."""
     warehouse = warehouse_of(spark, options)
-    publish_all(warehouse)
-    return [diagnose(warehouse, options.as_of).to_frame(spark)]
+    source = (options.changes, "parquet", COLUMNS["product_changes"])
+    run_catalogue_job(warehouse, stream_files(spark, *source, maxBytesPerTrigger=BATCH_BYTES))
+    return [warehouse.read(*SUMMARY)]
+
+
+def _damaged_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    """The warehouse with as many names in the catalog as can be published."""
+    warehouse = warehouse_of(spark, options)
+    try:
+        publish_all(warehouse)
+    except StepsFailed as failure:
+        logger.warning("%s", failure)
+    return warehouse
+
+
+def _diagnose(spark: SparkSession, options: Namespace) -> Iterator[DataFrame]:
+    """Check the stored layers without changing them; fails if a check cannot run."""
+    diagnosis = diagnose(_damaged_warehouse(spark, options), options.as_of)
+    yield diagnosis.to_frame(spark)
+    if diagnosis.not_run:
+        raise RuntimeError(f"some checks could not run: {diagnosis.not_run}")
+
+
+def _repair(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Rebuild the first incomplete layer and those after it, from stored bronze alone."""
+    warehouse = _damaged_warehouse(spark, options)
+    return [repair_layers(warehouse, options.as_of).report(warehouse)]
 
 
 def _maintain(spark: SparkSession, options: Namespace) -> list[DataFrame]:
@@ -58,15 +91,21 @@ def register(commands: Any) -> None:
     batch = add_warehouse_command(commands, "batch", _batch)
     stream = add_warehouse_command(commands, "stream", _stream)
     check = add_warehouse_command(commands, "diagnose", _diagnose)
+    repair = add_warehouse_command(commands, "repair", _repair)
+    catalogue = add_warehouse_command(commands, "catalogue", _catalogue)
+    catalogue.add_argument("--changes", required=True, help="folder of the feed's Parquet files")
     maintain = add_warehouse_command(commands, "maintain", _maintain)
     for job in (batch, stream):
         job.add_argument("--landing", required=True, help="folder with a CSV subfolder per entity")
         job.add_argument("--plain", action="store_true", help="files lack landed_at and record_no")
+        job.add_argument("--by-name", action="store_true", help="order plain files by name")
         job.add_argument("--multiline", action="store_true", help="values may contain line breaks")
-    for job in (batch, stream, check):
+    for job in (batch, stream, check, repair):
         today = utc_now().date()
         job.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
     stream.set_defaults(since=None)
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="per micro-batch")
+    batch.set_defaults(batch_bytes=BATCH_BYTES)
     batch.add_argument("--since", type=date.fromisoformat, help="skip files older than this day")
     batch.add_argument("--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, metavar="SECONDS")
     maintain.add_argument("--retain", type=float, default=SAFE_RETENTION_HOURS, metavar="HOURS")

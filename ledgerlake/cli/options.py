@@ -2,7 +2,7 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import wraps
 from typing import Any
 
@@ -13,7 +13,7 @@ from ledgerlake.tables.table import Table
 from ledgerlake.tables.warehouse import LAYERS, Warehouse
 
 # A command does its work and returns the reports to print. Its docstring is its help text.
-Command = Callable[[SparkSession, Namespace], list[DataFrame]]
+Command = Callable[[SparkSession, Namespace], Iterable[DataFrame]]
 
 
 def add_command(commands: Any, name: str, run: Command) -> ArgumentParser:

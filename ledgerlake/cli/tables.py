@@ -6,10 +6,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.cli.options import add_table_command, changes_table, table_of
+from ledgerlake.cli.options import add_table_command, changes_table, table_of, warehouse_of
+from ledgerlake.operators.access import Policy
 from ledgerlake.session import report_frame
 from ledgerlake.tables import history, layout, upkeep
 from ledgerlake.tables.backup import back_up
+from ledgerlake.tables.planner import collect_statistics
 from ledgerlake.tables.table import Table, utc_now
 
 
@@ -50,19 +52,30 @@ def _optimize(table: Table, options: Namespace) -> None:
 
 
 def _analyze(spark: SparkSession, options: Namespace) -> list[DataFrame]:
-    """Compute column statistics and keep them with the table."""
-    table = table_of(spark, options)
+    """Compute column statistics, keep them with the table, and hand them to the query planner."""
+    warehouse = warehouse_of(spark, options)
+    table = warehouse.table(options.layer, options.table)
     upkeep.analyze(table, options.columns, options.exact)
+    collect_statistics(warehouse, options.layer, options.table, options.columns)
     return [upkeep.stored_statistics(table)]
 
 
+def _protect(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Attach a row filter and masks to a table; SQL on its name then obeys the user's grants."""
+    masks = dict(mask.split("=") for mask in options.mask)
+    policy = Policy(options.grants, options.state_column, masks)
+    warehouse_of(spark, options).protect(options.layer, options.table, policy)
+    return []
+
+
 def _purge(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """List the versions beyond retention, and with --confirm give them up."""
     retention = timedelta(hours=options.retain)
     table, dry_run = table_of(spark, options), not options.confirm
     done = history.purge(table, utc_now(), retention, dry_run, options.force)
-    row = (done.versions, len(done.unused_files), dry_run)
-    return [report_frame(spark, [row], "versions array<int>, unused_files bigint, dry_run boolean")]
+    row = (done.versions, sum(done.listed.values()), sum(done.removed.values()), dry_run)
+    columns = "versions array<int>, files_listed bigint, files_removed bigint, dry_run boolean"
+    return [report_frame(spark, [row], columns)]
 
 
 def register(commands: Any) -> None:
@@ -85,6 +98,11 @@ def register(commands: Any) -> None:
     analyze.add_argument("--columns", nargs="+", help="default: all")
     analyze.add_argument("--exact", action="store_true", help="count distinct values exactly")
 
+    protect = add_table_command(commands, "protect", _protect)
+    protect.add_argument("--grants", required=True, help="their table, such as silver.grants")
+    protect.add_argument("--state-column", help="show only rows whose state here is granted")
+    protect.add_argument("--mask", nargs="+", default=[], metavar="COLUMN=KIND")
+
     purge = add_table_command(commands, "purge", _purge)
     purge.add_argument("--retain", type=float, default=history.SAFE_RETENTION_HOURS, help="hours")
     purge.add_argument("--confirm", action="store_true", help="without it, this is a dry run")

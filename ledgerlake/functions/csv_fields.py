@@ -28,7 +28,7 @@ def split_line(line: Column) -> Column:
     )
 
 
-def field_named(name: str, header: str = "header", fields: str = "fields") -> Column:
+def field_named(name: Column | str, header: str = "header", fields: str = "fields") -> Column:
     """The field under the first header entry equal to `name`; null if absent or empty."""
     index = (F.array_position(header, name) - 1).cast("int")
     return F.nullif(F.get(fields, index), F.lit(""))

@@ -1,6 +1,6 @@
 """Strictly typed fields of JSON payloads: a value of another JSON type counts as missing."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The JSON type behind each of Spark's variant types. `"12"` and `12.0` are not integers.
@@ -15,23 +15,35 @@ _JSON_TYPES = {
     "OBJECT": "object",
 }
 
+# Spark holds no parsed value of over 128 MiB. A payload of up to this size always stays below that.
+SAFE_PAYLOAD_BYTES = 24 << 20
 
-def parse_object(payload: Column | str) -> Column:
-    """A payload as a variant for `typed_field`; null unless it is exactly one valid JSON object.
+# Nothing but standard JSON, and no limit on the length of a string or a number.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+
+def with_object(rows: DataFrame, payload: str, name: str) -> DataFrame:
+    """Add a payload as a variant for `typed_field`; null unless it is exactly one JSON object.
 
-    Spark stops reading after the first JSON value and would accept anything behind it. Inside an
-    array, followed by its own hash, the payload has to parse to its very end.
+    Of repeated keys the last counts; Spark accepts them only by a setting, which stays in the
+    session. It stops reading after the first JSON value and would accept anything behind it. Inside
+    an array, followed by its own hash, the payload has to parse to its very end.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     digest = F.xxhash64(payload)
     wrapped = F.concat(F.lit("["), payload, F.lit(","), digest.cast("string"), F.lit("]"))
-
-    def if_complete(items: Column) -> Column:
-        is_complete = F.try_variant_get(items, "$[1]", "bigint") == digest
-        return F.when(is_complete, F.try_variant_get(items, "$[0]", "variant"))
-
-    # As the element of an array, the payload is parsed once however often the check refers to it.
-    checked = F.get(F.transform(F.array(F.try_parse_json(wrapped)), if_complete), 0)
-    return F.when(F.regexp_like(payload, F.lit(r"\A\s*\{")), checked)
+    items = F.from_json(wrapped, "array<variant>", _STRICT_JSON)
+    is_complete = F.try_variant_get(F.get(name, 1), "$", "bigint") == digest
+    is_object = F.regexp_like(payload, F.lit(r"\A\s*\{"))
+    # Generators keep Spark from computing each step again wherever its result is used.
+    for step in (items, F.when(is_object & is_complete, F.get(name, 0))):
+        rows = rows.withColumn(name, F.explode(F.array(step)))
+    return rows
 
 
 def typed_field(document: Column | str, path: str, data_type: str) -> Column:

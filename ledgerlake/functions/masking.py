@@ -17,7 +17,7 @@ STREET_NUMBER = r"^[0-9]+\s+"
 STRICT_MIN_LENGTH = 8
 
 
-def _mask_sql(value: str, strict: bool) -> dict[str, str]:
+def mask_sql(value: str, strict: bool = False) -> dict[str, str]:
     """The SQL of every mask over the string expression `value`. Null always masks to null."""
 
     def shown(count: int, of: str) -> str:
@@ -37,7 +37,7 @@ def _mask_sql(value: str, strict: bool) -> dict[str, str]:
 
 def mask(kind: str, column: str, strict: bool = False) -> Column:
     """Mask a column as an `ssn`, `phone`, `account`, `email` or `address`."""
-    return F.expr(_mask_sql(f"string({quoted(column)})", strict)[kind])
+    return F.expr(mask_sql(f"string({quoted(column)})", strict)[kind])
 
 
 def register_masks(spark: SparkSession, schema: str | None = None, strict: bool = False) -> None:
@@ -46,7 +46,7 @@ def register_masks(spark: SparkSession, schema: str | None = None, strict: bool
     Spark inlines SQL functions into the calling query, so they cost no more than `mask` does.
     """
     scope = f"FUNCTION {schema}." if schema else "TEMPORARY FUNCTION "
-    for kind, body in _mask_sql("clear", strict).items():
+    for kind, body in mask_sql("clear", strict).items():
         spark.sql(f"CREATE OR REPLACE {scope}mask_{kind}(clear STRING) RETURN {body}")
 
 

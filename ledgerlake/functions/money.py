@@ -21,3 +21,12 @@ def from_cents(cents: Column | str) -> Column:
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, null if there are none."""
     return from_cents(F.sum(to_cents(amount)))
+
+
+def unrounded_cents_sum(amount: str) -> Column:
+    """Aggregate: in cents, the sum of amounts that may have more than two decimals.
+
+    What lies below a cent is added apart in whole millionths, so the order still does not matter.
+    """
+    millionths = F.rint((F.col(amount) * 100 - to_cents(amount)) * 1e6)
+    return F.sum(to_cents(amount)) + F.sum(millionths) / 1e6

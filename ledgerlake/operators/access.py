@@ -1,115 +1,100 @@
 """Row filters and column masks that depend on who reads a table.
 
-Grants are rows of `principal`, `role_name` and `state`. The state `*` stands for all rows.
+Grants are rows of `principal`, `role_name` and `state`. The state `*` stands for all rows. The
+caller is SQL's `current_user()`, and grants are looked up anew by every query.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.masking import mask
-from ledgerlake.functions.text import holds, upper_trimmed
-from ledgerlake.operators.joins import lookup
+from ledgerlake.functions.masking import mask_sql
+from ledgerlake.functions.text import quoted
 
-ALL_STATES = "*"
+# A row is visible if one of the scopes that it lies in is among those that the caller holds. The
+# first is an aggregate over a caller's grants; both the filter and its audit are built from them.
+_HELD_SCOPES = "if(any(trim(state) = '*'), array('*'), collect_set(upper(trim(state))))"
+_ROW_SCOPES = "array_union(array('*'), array(upper(trim({state}))))"
 
-CLEAR, PARTIAL, HASH, HIDDEN = "clear", "partial", "hash", "hidden"
-
-# The first of these roles that a caller holds decides how they see sensitive columns.
-RULE_BY_ROLE = {"compliance": CLEAR, "support": PARTIAL, "analyst": HASH}
-
-
-@dataclass(frozen=True)
-class Caller:
-    """A principal and what their grants add up to; `identify` looks that up."""
-
-    principal: str
-    sees_all_rows: bool = False
-    mask_rule: str = HIDDEN
-
-
-def _with_clean_states(grants: DataFrame) -> DataFrame:
-    return grants.withColumn("state", upper_trimmed("state"))
-
-
-def _entitlements(grants: DataFrame) -> DataFrame:
-    rules = [
-        F.when(F.bool_or(F.col("role_name") == role), rule) for role, rule in RULE_BY_ROLE.items()
-    ]
-    return (
-        _with_clean_states(grants)
-        .groupBy("principal")
-        .agg(
-            holds(F.bool_or(F.col("state") == ALL_STATES)).alias("sees_all_rows"),
-            F.coalesce(*rules, F.lit(HIDDEN)).alias("mask_rule"),
-        )
-    )
-
-
-def identify(grants: DataFrame, principals: Sequence[str]) -> list[Caller]:
-    """What each of the principals is entitled to; one without grants is entitled to nothing."""
-    found = _entitlements(grants.where(F.col("principal").isin(*principals))).collect()
-    callers = {row.principal: Caller(**row.asDict()) for row in found}
-    return [callers.get(principal, Caller(principal)) for principal in principals]
+# An aggregate over a caller's grants: the first role that they hold decides how they see values.
+MASK_RULE = """
+    CASE WHEN any(role_name = 'compliance') THEN 'clear'
+        WHEN any(role_name = 'support') THEN 'partial'
+        WHEN any(role_name = 'analyst') THEN 'hash'
+        ELSE 'hidden' END
+"""
 
 
-def _masked(column: str, kind: str, rule: str) -> Column:
-    if rule == CLEAR:
-        return F.col(column)
-    if rule == PARTIAL:
-        return mask(kind, column)
-    return F.sha2(column, 256) if rule == HASH else F.lit(None).cast("string")
+def of_caller(aggregate: str, grants: str) -> str:
+    """A SQL expression for an aggregate over the caller's rows in the table named `grants`."""
+    return f"(SELECT {aggregate} FROM {grants} WHERE principal = current_user())"
 
 
 @dataclass(frozen=True)
-class ProtectedTable:
-    """Rows that are only handed out through `read_as`; the stored values are never altered.
+class Policy:
+    """What callers get of a table under the `grants` of a table such as `silver.grants`.
 
-    With a `state_column`, callers get only the rows of their granted states. `masks` names the
-    sensitive columns and the kind of partial mask for each.
+    With a `state_column`, they get only the rows of their granted states. `masks` names the
+    sensitive columns and the kind of partial mask for each. Stored values are never altered.
     """
 
-    _rows: DataFrame
-    _grants: DataFrame
+    grants: str
     state_column: str | None = None
     masks: Mapping[str, str] = field(default_factory=dict)
 
-    def read_as(self, caller: Caller) -> DataFrame:
-        """The rows that the caller may see, with the sensitive columns as they may see them."""
-        rows = self._rows
-        if self.state_column and not caller.sees_all_rows:
-            own = self._grants.where(F.col("principal") == caller.principal)
-            granted = own.select(upper_trimmed("state").alias("_state"))
-            keyed = rows.withColumn("_state", upper_trimmed(self.state_column))
-            rows = lookup(keyed, granted, ["_state"], "left_semi").drop("_state")
-        return rows.withColumns(
-            {name: _masked(name, kind, caller.mask_rule) for name, kind in self.masks.items()}
-        )
-
-    def expose(self, view_name: str, caller: Caller | None = None) -> None:
-        """Offer a caller's share to this session's SQL; by default that of the session's user."""
-        if caller is None:
-            user = self._rows.sparkSession.sql("SELECT current_user()").first()[0]
-            (caller,) = identify(self._grants, [user])
-        self.read_as(caller).createOrReplaceTempView(view_name)
+    def check(self, columns: Sequence[str]) -> None:
+        """Fail if the policy names a column or a kind of mask that does not exist."""
+        unknown = {self.state_column, *self.masks} - {None, *columns}
+        unknown |= set(self.masks.values()) - mask_sql("value").keys()
+        if unknown:
+            raise ValueError(f"the policy names unknown columns or masks: {sorted(unknown)}")
+
+    def guarded(self, query: str, columns: Sequence[str], grants: str) -> str:
+        """SQL for the caller's share of `query`, given the catalog name of the grants."""
+
+        def shown(column: str) -> str:
+            if column not in self.masks:
+                return quoted(column)
+            clear = f"string({quoted(column)})"
+            return f"""
+                CASE {of_caller(MASK_RULE, grants)} WHEN 'clear' THEN {clear}
+                    WHEN 'partial' THEN {mask_sql(clear)[self.masks[column]]}
+                    WHEN 'hash' THEN sha2({clear}, 256) END AS {quoted(column)}
+            """
+
+        visible = "true"
+        if self.state_column:
+            scopes = _ROW_SCOPES.format(state=quoted(self.state_column))
+            visible = f"arrays_overlap({of_caller(_HELD_SCOPES, grants)}, {scopes})"
+        return f"SELECT {', '.join(map(shown, columns))} FROM ({query}) WHERE {visible}"
+
+
+@contextmanager
+def acting_as(spark: SparkSession, principal: str) -> Iterator[None]:
+    """Make `principal` the user of the queries that this thread runs to their end in the block.
+
+    A SQL gateway does the same for whoever logged in. Here it serves audits by the files' owner.
+    """
+    user = getattr(spark._jvm, "org.apache.spark.sql.catalyst.CurrentUserContext").CURRENT_USER()
+    earlier = user.get()
+    user.set(principal)
+    try:
+        yield
+    finally:
+        user.set(earlier)
 
 
 def visible_totals(per_state: DataFrame, grants: DataFrame) -> DataFrame:
     """Per principal, the sums of additive figures over the states their row filter lets through.
 
-    `per_state` has a clean `state` and the figures. Joining these few totals, and not the rows
-    behind them, makes an audit of all principals cost about as much as one read.
+    `per_state` has a `state` and the figures. Joining these few totals, and not the rows behind
+    them, makes an audit of all principals cost about as much as one read.
     """
     sums = [F.sum(name).alias(name) for name in per_state.columns if name != "state"]
-    totals = per_state.rollup("state").agg((F.grouping("state") == 1).alias("sees_all_rows"), *sums)
-    totals = totals.where(F.col("sees_all_rows") | (F.col("state") != ALL_STATES))
-    scope = F.when(F.col("sees_all_rows"), ALL_STATES).otherwise(F.col("state"))
-    scopes = (
-        lookup(_with_clean_states(grants), _entitlements(grants), ["principal"])
-        .select("principal", scope.alias("state"))
-        .distinct()
-    )
-    reachable = scopes.join(totals.withColumn("state", scope), "state", "left")
+    in_scopes = per_state.withColumn("scope", F.explode(F.expr(_ROW_SCOPES.format(state="state"))))
+    held = grants.groupBy("principal").agg(F.explode_outer(F.expr(_HELD_SCOPES)).alias("scope"))
+    reachable = held.join(in_scopes.groupBy("scope").agg(*sums), "scope", "left")
     return reachable.groupBy("principal").agg(*sums)

@@ -6,9 +6,13 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from ledgerlake.operators.skew import SALT, fits_broadcast, salt_count, with_salt
 
+# Spark reduces a longer list to its bounds before it hands it to Parquet.
+_MOST_LISTED_KEYS = 10
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
@@ -60,6 +64,19 @@ def attach_dimension(
     return joined.withColumn(key, F.when(F.col("_found"), F.col(key))).drop("_found")
 
 
+def covering_filter(rows: DataFrame, key: str) -> Column:
+    """A condition that all non-null keys of `rows` meet and that a Parquet scan can skip files by.
+
+    It lists the keys if they are few, and else gives their bounds.
+    """
+    if not isinstance(rows.schema[key].dataType, IntegralType | StringType):
+        return F.lit(True)
+    some = [value for (value,) in rows.select(key).distinct().take(_MOST_LISTED_KEYS + 1)]
+    if len(some) <= _MOST_LISTED_KEYS:
+        return F.col(key).isin(some)
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

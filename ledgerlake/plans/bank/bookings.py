@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import from_cents, money_sum, to_cents
+from ledgerlake.functions.money import from_cents, unrounded_cents_sum
 from ledgerlake.functions.text import upper_trimmed
 from ledgerlake.functions.times import parse_instant, stamped
 from ledgerlake.sources.bus import parse_bookings
@@ -37,7 +37,7 @@ def sliding_totals_flow(
     """
 
     def totals(new_events: DataFrame) -> DataFrame:
-        sums = [F.count(F.lit(1)).alias("txn_count"), F.sum(to_cents("amount")).alias("cents")]
+        sums = [F.count(F.lit(1)).alias("txn_count"), unrounded_cents_sum("amount").alias("cents")]
         return windowed(new_events, "event_time", width, ["channel"], sums, slide)
 
     events = distinct_by_content(_channel_events(messages), "payload")
@@ -54,7 +54,8 @@ def sliding_totals(target: Table) -> DataFrame:
 
 def hourly_totals_flow(target: Table, messages: DataFrame, lateness: str = "2 hours") -> Flow:
     """Append each hour's final totals per channel once event time is `lateness` past its end."""
-    totals = [F.count(F.lit(1)).alias("message_count"), money_sum("amount").alias("net_amount")]
+    net_amount = from_cents(unrounded_cents_sum("amount")).alias("net_amount")
+    totals = [F.count(F.lit(1)).alias("message_count"), net_amount]
     events = _channel_events(messages)
     closed = windowed(events, "event_time", "1 hour", ["channel"], totals, lateness=lateness)
     return append_flow(target, "bus", closed)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from ledgerlake.functions.times import stamped
 from ledgerlake.plans.bank.entities import Entity
 from ledgerlake.plans.bank.landing import Landing
 from ledgerlake.plans.bank.layers import for_each_entity, initial_layout
-from ledgerlake.sources.datasets import ARRIVAL
+from ledgerlake.sources.datasets import ARRIVAL, EXPORT_FILE
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
 from ledgerlake.tables.warehouse import BRONZE, Warehouse
 
@@ -18,8 +19,15 @@ logger = logging.getLogger(__name__)
 
 
 def upsert_bronze(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> MergeResult:
-    """Merge landed rows by id, so that a rerun is harmless. Rows without an id are rejected."""
-    table, merge = warehouse.table(BRONZE, entity.name), Merge([entity.key], ARRIVAL)
+    """Merge landed rows by id, so that a rerun is harmless, and add any new columns.
+
+    Rows without an id are rejected.
+    """
+    table = warehouse.table(BRONZE, entity.name)
+    merge = Merge([entity.key], ARRIVAL, add_columns=True)
+    if EXPORT_FILE in landed.columns:
+        # A line's number in a plain export depends on how a run splits its files among tasks.
+        merge = replace(merge, sequence=[EXPORT_FILE], ties=ARRIVAL)
     result = upsert(table, stamped(landed), merge, initial_layout(table, entity))
     logger.info("bronze %s: %s", entity.name, result)
     return result

@@ -30,6 +30,15 @@ _MISSING_VALUE_CHECKS = {
     TRANSACTIONS.name: {"null_transaction_account": "account_id", "null_amount": "amount"},
 }
 
+CHECKS = (
+    "missing_objects",
+    "parity_mismatches",
+    "unmasked_values",
+    *(check for of_table in _MISSING_VALUE_CHECKS.values() for check in of_table),
+    "orphan_accounts",
+    "orphan_transactions",
+)
+
 
 @dataclass(frozen=True)
 class Diagnosis:
@@ -42,8 +51,9 @@ class Diagnosis:
     health: Sequence[Row]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per check that ran; it has passed if it found nothing."""
-        rows = [(name, count, count == 0) for name, count in self.findings.items()]
+        """One row per check. That a check could not run is a finding, so it has not passed."""
+        counts = {name: self.findings.get(name, 1) for name in CHECKS}
+        rows = [(name, count, count == 0) for name, count in counts.items()]
         return report_frame(spark, rows, "check_name string, findings bigint, passed boolean")
 
 

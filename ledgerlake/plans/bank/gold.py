@@ -1,6 +1,6 @@
 """Storing and publishing the gold layer. What its objects contain is defined in `marts`."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -19,6 +19,7 @@ from ledgerlake.plans.bank.layers import (
 )
 from ledgerlake.steps import run_isolated
 from ledgerlake.storage import pin, temporary_folder
+from ledgerlake.tables.table import ACCESS_POLICY
 from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import GOLD, SILVER, Warehouse
 
@@ -32,9 +33,13 @@ def refresh_gold(
 
 
 def refresh_star(
-    warehouse: Warehouse, bank: Bank, as_of: date, properties: Mapping[str, object] | None = None
+    warehouse: Warehouse,
+    bank: Bank,
+    as_of: date,
+    properties: Mapping[str, object] | None = None,
+    names: Sequence[str] = (FACT, REGION_MART, CUSTOMER_MART, DORMANCY_MART),
 ) -> None:
-    """Replace the fact and the three marts in full. The marts share one pass over transactions."""
+    """Replace the fact and the marts in full. One pass counts for the marts and the fact's join."""
     spark = warehouse.spark
     with temporary_folder(spark) as folder:
         shared = {
@@ -43,13 +48,13 @@ def refresh_star(
         }
         dimension, activity = run_isolated(spark, shared).values()
         contents = {
-            FACT: marts.transactions_enriched(bank.transactions, dimension),
+            FACT: marts.transactions_enriched(bank.transactions, dimension, activity),
             REGION_MART: marts.txn_summary_by_region(dimension, activity),
             CUSTOMER_MART: marts.customer_lifetime_value(bank, activity),
             DORMANCY_MART: marts.dormant_account_alerts(bank, activity, as_of),
         }
         refresh = partial(refresh_gold, warehouse, properties=properties)
-        run_isolated(spark, {name: partial(refresh, name, rows) for name, rows in contents.items()})
+        run_isolated(spark, {name: partial(refresh, name, contents[name]) for name in names})
 
 
 def prepare_gold(warehouse: Warehouse) -> list[str]:
@@ -65,6 +70,9 @@ def publish_secure_customers(warehouse: Warehouse) -> None:
     warehouse.create_schemas([SILVER])
     warehouse.publish(SILVER, CUSTOMERS.name)
     source = warehouse.sql_name(SILVER, CUSTOMERS.name)
+    if warehouse.table(SILVER, CUSTOMERS.name).property(ACCESS_POLICY):
+        # Like every gold object, the view is made of all stored rows and has masks of its own.
+        source = f"({warehouse.stored_rows_sql(SILVER, CUSTOMERS.name)})"
     warehouse.create_view(GOLD, SECURE_CUSTOMERS, f"SELECT {columns} FROM {source}")
 
 

@@ -1,33 +1,47 @@
 """Keeping the stored layers in shape between runs, and their names in the catalog current."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgerlake.plans.bank.entities import CUSTOMERS
 from ledgerlake.plans.bank.gold import prepare_gold, publish_secure_customers
 from ledgerlake.plans.bank.layers import SECURE_CUSTOMERS
+from ledgerlake.steps import run_isolated
+from ledgerlake.tables.planner import collect_statistics
 from ledgerlake.tables.upkeep import UpkeepPolicy, maintain
-from ledgerlake.tables.warehouse import GOLD, LAYERS, SILVER, Warehouse
+from ledgerlake.tables.warehouse import GOLD, SILVER, Warehouse
 
 
 def publish_all(warehouse: Warehouse) -> None:
-    """Name everything that is stored in the catalog, as a session without a metastore needs."""
+    """Name everything that is stored in the catalog, as a session without a metastore needs.
+
+    A table that cannot be read fails the call, but only after all others are published.
+    """
+
+    def publish(layer: str, name: str) -> None:
+        has_view = not warehouse.table(GOLD, SECURE_CUSTOMERS).exists()
+        if has_view and (layer, name) == (SILVER, CUSTOMERS.name):
+            publish_secure_customers(warehouse)
+        else:
+            warehouse.publish(layer, name)
+
     warehouse.create_schemas()
     prepare_gold(warehouse)
-    for layer in LAYERS:
-        for name in warehouse.table_names(layer):
-            warehouse.publish(layer, name)
-    is_view = not warehouse.table(GOLD, SECURE_CUSTOMERS).exists()
-    if is_view and warehouse.table(SILVER, CUSTOMERS.name).exists():
-        publish_secure_customers(warehouse)
+    steps = {name: partial(publish, *name.split(".", 1)) for name in warehouse.stored_tables()}
+    run_isolated(warehouse.spark, steps, at_once=1)
 
 
 def maintain_layers(
     warehouse: Warehouse, now: datetime, policy: UpkeepPolicy = UpkeepPolicy()
 ) -> DataFrame:
-    """Look after every stored table, and point the catalog at whatever files that leaves."""
+    """Look after every stored table, and give the catalog its new folders and statistics."""
     try:
-        return maintain(warehouse.spark, warehouse.stored_tables(), now, policy)
+        report = maintain(warehouse.spark, warehouse.stored_tables(), now, policy)
+        renewed = report.where("performed AND action != 'purge'").collect()
+        for name in {row.table_name for row in renewed}:
+            collect_statistics(warehouse, *name.split(".", 1))
+        return report
     finally:
         publish_all(warehouse)

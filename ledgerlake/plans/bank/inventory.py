@@ -1,6 +1,6 @@
 """Reports on what a run did and what the layers hold, read back from the stored objects."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +32,29 @@ def object_figures(
     )
 
 
-def layer_inventory(warehouse: Warehouse) -> DataFrame:
+def layer_inventory(
+    warehouse: Warehouse, objects: Collection[tuple[str, str]] = layers.OBJECTS
+) -> DataFrame:
     """Every object's row count, with the totals of amounts and balances to follow across layers."""
     amounts = {entity.name: entity.amount for entity in ENTITIES}
     amounts.update({layers.FACT: "amount", layers.DORMANCY_MART: "balance"})
-    totalled = {(layer, name): amounts.get(name) for layer, name in layers.OBJECTS}
+    totalled = {(layer, name): amounts.get(name) for layer, name in objects}
     return object_figures(warehouse, totalled)
 
 
+def arrival_report(warehouse: Warehouse, written: Collection[tuple[str, str]]) -> DataFrame:
+    """Whether a streaming run found new files, which objects it wrote, and what all now hold."""
+    stored = [place for place in layers.OBJECTS if warehouse.exists(*place)]
+    inventory = layer_inventory(warehouse, stored).collect() if stored else []
+    figures, fired = {row[:2]: row[2:] for row in inventory}, BRONZE in dict(written)
+    rows = [(*at, fired, at in written, *figures.get(at, (0, None))) for at in layers.OBJECTS]
+    columns = """
+        layer string, object_name string, fired boolean, written boolean, row_count bigint,
+        control_total double
+    """
+    return report_frame(warehouse.spark, rows, columns)
+
+
 def gold_inventory(warehouse: Warehouse) -> DataFrame:
     """Every gold object's row count and the total of its headline figure."""
     amounts = {

@@ -1,33 +1,40 @@
-"""Where the bank's CSV exports arrive, and reading them as a batch or as a stream."""
+"""Where the bank's CSV exports arrive, and reading them all or only the new ones."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.times import utc_midnight
+from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.plans.bank.entities import ENTITIES, Entity
-from ledgerlake.sources.datasets import ARRIVAL, COLUMNS, EXPORT_COLUMNS
-from ledgerlake.sources.files import read_files, require_files, stream_files
+from ledgerlake.sources.datasets import ARRIVAL, COLUMNS, EXPORT_COLUMNS, EXPORT_FILE
+from ledgerlake.sources.exports import read_exports
+from ledgerlake.sources.files import BATCH_BYTES, require_files, stream_file_urls
+
+# Spark numbers the rows of a task in this many low bits of `monotonically_increasing_id`.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Landing:
     """The folder in which CSV exports arrive, with a subfolder for each entity.
 
-    Plain exports lack the two arrival columns. They get their file's modification time and a hash
-    of the row: a newer file wins, but within one file the order of lines does not decide.
+    Fields are found by each file's own header. Plain exports lack the two arrival columns. There
+    the last line of an id wins, in the newest file, or with `by_name` in the last file by name.
 
     `multiline` allows line breaks inside values, at the price that a single file is no longer read
     by several tasks. With `since`, files that were last modified before that day are not opened,
-    which spares a batch run what it has loaded before.
+    which spares a batch run what it has loaded before. A stream takes `batch_bytes` at a time.
     """
 
     root: str
     plain: bool = False
     multiline: bool = False
     since: date | None = None
+    by_name: bool = False
+    batch_bytes: int = BATCH_BYTES
 
     def folder(self, entity: Entity) -> str:
         return f"{self.root}/{entity.name}"
@@ -36,15 +43,32 @@ class Landing:
         """Fail unless every entity's folder holds a file, naming all that do not."""
         require_files(spark, map(self.folder, ENTITIES))
 
-    def read(self, spark: SparkSession, entity: Entity, streaming: bool = False) -> DataFrame:
-        """An entity's landed rows, with their arrival columns."""
-        columns = (EXPORT_COLUMNS if self.plain else COLUMNS)[entity.dataset]
-        reader = stream_files if streaming else read_files
-        rows = reader(spark, self.folder(entity), "csv", columns, line_breaks=self.multiline)
-        modified_at = F.col("_metadata.file_modification_time")
+    def new_files(self, spark: SparkSession, entity: Entity) -> DataFrame:
+        """A stream with the URL of each of an entity's files, for `read`."""
+        return stream_file_urls(spark, self.folder(entity), maxBytesPerTrigger=self.batch_bytes)
+
+    def _with_arrival(self, scan: DataFrame) -> DataFrame:
+        file = [F.col("_metadata.file_modification_time"), F.col("_metadata.file_name")]
+        # A task has fewer rows than a block has bytes, so these numbers rise through a file.
+        row_in_task = F.pmod(F.monotonically_increasing_id(), 1 << _ROW_BITS)
+        arrival = zip(ARRIVAL, (file[0], F.col("_metadata.file_block_start") + row_in_task))
+        order = F.struct(*(file[::-1] if self.by_name else file))
+        return scan.withColumns({**dict(arrival), EXPORT_FILE: order})
+
+    def read(
+        self, spark: SparkSession, entity: Entity, files: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows of an entity's folder, or of some `files` in it, with their order of arrival."""
+        options = {"line_breaks": self.multiline}
         if self.since:
-            rows = rows.where(modified_at >= utc_midnight(F.lit(self.since)))
-        if not self.plain:
-            return rows
-        arrival = (modified_at, F.xxhash64(*rows.columns))
-        return rows.withColumns(dict(zip(ARRIVAL, arrival, strict=True)))
+            eve = self.since - timedelta(days=1)
+            options |= {"modifiedAfter": f"{eve}T23:59:59.999", "timeZone": "UTC"}
+        source = self.folder(entity) if files is None else files
+        reserved = [PROCESSED_AT, EXPORT_FILE]
+        if self.plain:
+            columns, required = EXPORT_COLUMNS[entity.dataset], [entity.key]
+            options |= {"reserved": [*reserved, *ARRIVAL], "per_scan": self._with_arrival}
+        else:
+            columns, required = COLUMNS[entity.dataset], [entity.key, *ARRIVAL]
+            options |= {"reserved": reserved}
+        return read_exports(spark, source, columns, required, **options)

@@ -32,5 +32,5 @@ def for_each_entity(spark: SparkSession, step: Callable[[Entity], T]) -> dict[st
 
 
 def initial_layout(table: Table, entity: Entity) -> dict[str, list[str]]:
-    """A new table is declared clustered by id: after upkeep, a correction touches few files."""
+    """A new table is declared clustered by id, so that upkeep fuses the ranges of its batches."""
     return {} if table.exists() else {CLUSTER_KEYS: [entity.key]}

@@ -1,7 +1,7 @@
 """Each account's totals, kept current from a stream in which transactions get corrected.
 
 A ledger beside the totals holds the current version of every transaction. After each micro-batch,
-the ledger's removed and added files say exactly what was withdrawn and what was booked, and only
+the ledger's removed and added folders say exactly what was withdrawn and what was booked, and only
 that difference is applied to the totals.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import from_cents, to_cents
@@ -26,6 +26,8 @@ from ledgerlake.tables.table import Table
 
 _LEDGER_VERSION = "activity.ledger_version"
 
+_LOOK_BACK_SECONDS = 90 * 86_400
+
 _SUMS = ("txn_count", "amounts", "cents")
 _BY_ACCOUNT = Merge(["account_id"], delete_when="txn_count = 0", unique=True)
 
@@ -37,7 +39,7 @@ def _signed_bookings(ledger: Table, applied: int | None) -> DataFrame:
         return union_labelled("sign", {1: ledger.read(now)})
     went, came = unshared_rows(ledger, applied, now)
     signed = union_labelled("sign", {1: came, -1: went})
-    # Rows that were only copied into a rewritten file would cancel out, and are left aside.
+    # Rows that were only copied into a rewritten folder would cancel out, and are left aside.
     written = written_between(ledger, applied, now)
     return signed if written is None else signed.join(written, "transaction_id", "left_semi")
 
@@ -54,6 +56,28 @@ def _movements(ledger: Table, applied: int | None) -> DataFrame:
     )
 
 
+def _latest_dates(ledger: Table, lost: DataFrame, folder: str) -> DataFrame:
+    """As `found`, the latest date in the ledger of each account whose latest was `withdrawn`.
+
+    Most have another not long before it. Ids rise with time, so a search back to there skips the
+    older files; only if an account has none is the rest of the ledger read.
+    """
+
+    def search(accounts: DataFrame, period: Column) -> DataFrame:
+        bookings = ledger.read().where(period)
+        own = lookup(bookings, accounts, ["account_id"], "left_semi", row_id="transaction_id")
+        return own.groupBy("account_id").agg(F.max("booked_at").alias("found"))
+
+    earliest, count = lost.agg(F.unix_seconds(F.min("withdrawn")), F.count(F.lit(1))).first()
+    if not count:
+        return search(lost, F.lit(False))
+    is_recent = F.col("booked_at") >= F.timestamp_seconds(F.lit(earliest - _LOOK_BACK_SECONDS))
+    recent = pin(search(lost, is_recent), folder)
+    if recent.count() == count:
+        return recent
+    return recent.unionByName(search(lost.join(recent, "account_id", "left_anti"), ~is_recent))
+
+
 def _updated_totals(totals: Table, ledger: Table, folder: str) -> DataFrame:
     """New totals of the accounts that moved.
 
@@ -70,14 +94,11 @@ def _updated_totals(totals: Table, ledger: Table, folder: str) -> DataFrame:
         *[F.expr(f"moved.{name} + coalesce(stored.{name}, 0) AS {name}") for name in _SUMS],
         F.greatest("moved.last_txn_date", "stored.last_txn_date").alias("last_txn_date"),
         (is_withdrawn & ~is_matched).alias("lost_latest"),
+        "withdrawn",
     )
     updated = pin(updated, folder)
-    lost = updated.where("lost_latest").select("account_id")
-    found = (
-        lookup(ledger.read(), lost, ["account_id"], "left_semi", row_id="transaction_id")
-        .groupBy("account_id")
-        .agg(F.max("booked_at").alias("found"))
-    )
+    lost = updated.where("lost_latest").select("account_id", "withdrawn")
+    found = _latest_dates(ledger, lost, folder)
     return updated.join(found, "account_id", "left").select(
         "account_id", *_SUMS, F.expr("if(lost_latest, found, last_txn_date) AS last_txn_date")
     )

@@ -14,6 +14,7 @@ from ledgerlake.functions.masking import mask
 from ledgerlake.functions.money import from_cents, to_cents
 from ledgerlake.functions.times import days_until, utc_date
 from ledgerlake.operators.joins import attach_dimension, lookup
+from ledgerlake.operators.skew import KEY_ROWS
 from ledgerlake.plans.bank.entities import Bank
 
 ACTIVE, AT_RISK, DORMANT, NEVER_USED = "ACTIVE", "AT_RISK", "DORMANT", "NEVER_USED"
@@ -83,13 +84,17 @@ def account_dimension(bank: Bank) -> DataFrame:
     return with_branch.select(*accounts.columns[:-2], *customers.columns, *branches.columns)
 
 
-def transactions_enriched(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
+def transactions_enriched(
+    transactions: DataFrame, dimension: DataFrame, activity: DataFrame | None = None
+) -> DataFrame:
     """The star fact: exactly one row per transaction, whether or not its account is known.
 
     Pass a stored `account_dimension`: its size then decides between a broadcast and a salted join.
+    `activity`, with each account's number of `transactions`, spares the pass that finds hot ones.
     """
+    counts = None if activity is None else activity.withColumnRenamed("transactions", KEY_ROWS)
     facts = transactions.select(*_FACT_COLUMNS, "account_id")
-    enriched = attach_dimension(facts, dimension, "account_id", row_id="transaction_id")
+    enriched = attach_dimension(facts, dimension, "account_id", "transaction_id", counts)
     return enriched.select(*_FACT_COLUMNS, *dimension.columns)
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from ledgerlake.functions.times import stamped
 from ledgerlake.plans.bank.entities import ENTITIES, Entity
 from ledgerlake.plans.bank.layers import for_each_entity, initial_layout
-from ledgerlake.sources.datasets import ARRIVAL
+from ledgerlake.sources.datasets import arrival_order
 from ledgerlake.tables.history import written_between
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
-from ledgerlake.tables.versions import TableError
+from ledgerlake.tables.versions import TableError, Version
 from ledgerlake.tables.warehouse import BRONZE, SILVER, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,20 +37,24 @@ def upsert_silver(
     """
     table = warehouse.table(SILVER, entity.name)
     marks = {**initial_layout(table, entity), **(properties or {})}
-    merge = Merge([entity.key], sequence, unique=not sequence)
+    merge = Merge([entity.key], sequence, unique=not sequence, add_columns=True)
     result = upsert(table, stamped(entity.clean(raw, as_of)), merge, marks)
     logger.info("silver %s: %s", entity.name, result)
     return result
 
 
+def _cleaned_mark(entity: Entity, source: Version, as_of: date) -> dict[str, object]:
+    return {_CLEANED_VERSION: source.number, _CLEANED_AS_OF: str(as_of) if entity.ages else ""}
+
+
 def _refine(warehouse: Warehouse, as_of: date, entity: Entity) -> MergeResult:
     bronze, silver = (warehouse.table(layer, entity.name) for layer in (BRONZE, SILVER))
     source = bronze.version()
-    mark = {_CLEANED_VERSION: source.number, _CLEANED_AS_OF: str(as_of) if entity.ages else ""}
-    news = None
+    mark, news = _cleaned_mark(entity, source, as_of), None
     if silver.property(_CLEANED_AS_OF) == mark[_CLEANED_AS_OF]:
         news = written_between(bronze, silver.property(_CLEANED_VERSION), source.number)
-    raw, sequence = (bronze.read(source.number), ()) if news is None else (news, ARRIVAL)
+    raw = bronze.read(source.number) if news is None else news
+    sequence = () if news is None else arrival_order(news)
     result = upsert_silver(warehouse, entity, raw, as_of, sequence, mark)
     if silver.version().rows < source.rows:
         raise TableError(f"silver {entity.name} has fewer rows than bronze")
@@ -67,3 +71,18 @@ def build_silver(warehouse: Warehouse, as_of: date) -> dict[str, MergeResult]:
     warehouse.require(BRONZE, [entity.name for entity in ENTITIES])
     warehouse.create_schemas([SILVER])
     return for_each_entity(warehouse.spark, partial(_refine, warehouse, as_of))
+
+
+def rebuild_silver(warehouse: Warehouse, as_of: date) -> None:
+    """Replace the silver tables with cleaned bronze, trusting nothing that they hold or record."""
+
+    def rebuild(entity: Entity) -> None:
+        bronze, silver = (warehouse.table(layer, entity.name) for layer in (BRONZE, SILVER))
+        source = bronze.version()
+        cleaned = entity.clean(bronze.read(source.number).repartitionByRange(entity.key), as_of)
+        marks = {**initial_layout(silver, entity), **_cleaned_mark(entity, source, as_of)}
+        silver.replace_segment(silver.stage_ranges(stamped(cleaned), [entity.key]), marks)
+        warehouse.publish(SILVER, entity.name)
+
+    warehouse.create_schemas([SILVER])
+    for_each_entity(warehouse.spark, rebuild)

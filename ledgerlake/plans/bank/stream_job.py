@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.times import stamped
+from ledgerlake.functions.times import PROCESSED_AT, stamped
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.rules import is_kept
 from ledgerlake.plans.bank import layers
@@ -19,9 +19,12 @@ from ledgerlake.plans.bank.entities import ACCOUNTS, ENTITIES, TRANSACTIONS, Ban
 from ledgerlake.plans.bank.gold import prepare_gold, refresh_gold, refresh_star
 from ledgerlake.plans.bank.housekeeping import publish_all
 from ledgerlake.plans.bank.landing import Landing
-from ledgerlake.sources.datasets import ARRIVAL, current_rows
+from ledgerlake.session import report_frame
+from ledgerlake.sources.datasets import ARRIVAL, COLUMNS, EXPORT_FILE, current_rows
+from ledgerlake.sources.files import BATCH_BYTES, urls_of
 from ledgerlake.steps import run_isolated
-from ledgerlake.streaming.flows import Flow, TableFeed, append_flow, upsert_flow
+from ledgerlake.storage import pin, temporary_folder
+from ledgerlake.streaming.flows import Flow, append_flow, relay_flow, stream_table, upsert_flow
 from ledgerlake.tables.merge import Merge
 from ledgerlake.tables.table import Table
 from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
@@ -31,14 +34,24 @@ _BUILT_FROM = "gold.built_from"
 
 def bronze_flow(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> Flow:
     """Append every arriving row as it came, repeats and rows without an id included."""
-    return append_flow(warehouse.table(BRONZE, entity.name), "landing", landed, stamped)
+    return relay_flow(warehouse.table(BRONZE, entity.name), "landing", landed, stamped)
 
 
-def silver_flow(warehouse: Warehouse, entity: Entity, as_of: date) -> Flow:
+def landing_flow(warehouse: Warehouse, landing: Landing, entity: Entity) -> Flow:
+    """Like `bronze_flow` for the new files of a landing folder, each read by its own header."""
+    spark, bronze = warehouse.spark, warehouse.table(BRONZE, entity.name)
+
+    def rows_of(files: DataFrame) -> DataFrame:
+        return stamped(landing.read(spark, entity, urls_of(files)))
+
+    return relay_flow(bronze, "landing", landing.new_files(spark, entity), rows_of)
+
+
+def silver_flow(warehouse: Warehouse, entity: Entity, as_of: date, batch_bytes: int) -> Flow:
     """Clean the rows that are new in bronze and append those that break no drop rule."""
-    feed = TableFeed(warehouse.table(BRONZE, entity.name))
+    raw = stream_table(warehouse.table(BRONZE, entity.name), batch_bytes)
     silver = warehouse.table(SILVER, entity.name)
-    return feed.flow(silver, BRONZE, lambda raw: stamped(entity.clean(raw, as_of)), entity.rules)
+    return append_flow(silver, BRONZE, entity.clean(raw, as_of), stamped, entity.rules)
 
 
 def cleaning_flow(target: Table, entity: Entity, landed: DataFrame, as_of: date) -> Flow:
@@ -66,63 +79,75 @@ def fact_flow(target: Table, landed: DataFrame, accounts: Table, as_of: date) ->
 
 def stream_bronze(warehouse: Warehouse, landing: Landing) -> None:
     """Take the CSV files that are new in the four landing folders, and stop."""
-
-    def ingest(entity: Entity) -> None:
-        bronze_flow(warehouse, entity, landing.read(warehouse.spark, entity, streaming=True)).run()
-
-    layers.for_each_entity(warehouse.spark, ingest)
+    ingest = partial(landing_flow, warehouse, landing)
+    layers.for_each_entity(warehouse.spark, lambda entity: ingest(entity).run())
 
 
 def stream_to_silver(
-    warehouse: Warehouse, landed: Callable[[Entity], DataFrame], as_of: date
+    warehouse: Warehouse,
+    ingest: Callable[[Entity], Flow],
+    as_of: date,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Run each entity's bronze and then silver flow; no entity waits for another."""
+    """Run each entity's flow into bronze and then its silver flow; no entity waits for another.
+
+    An entity of which no file has ever arrived gets no tables.
+    """
 
     def advance(entity: Entity) -> None:
-        bronze_flow(warehouse, entity, landed(entity)).run()
-        silver_flow(warehouse, entity, as_of).run()
-        for layer in (BRONZE, SILVER):
-            warehouse.publish(layer, entity.name)
+        ingest(entity).run(create_empty=False)
+        if warehouse.table(BRONZE, entity.name).exists():
+            silver_flow(warehouse, entity, as_of, batch_bytes).run()
+            for layer in (BRONZE, SILVER):
+                warehouse.publish(layer, entity.name)
 
     warehouse.create_schemas()
     layers.for_each_entity(warehouse.spark, advance)
 
 
-def _refresh_gold(warehouse: Warehouse, as_of: date, properties: Mapping[str, object]) -> None:
-    def current(entity: Entity) -> DataFrame:
-        rows = current_rows(warehouse.read(SILVER, entity.name))
-        # A stored row has the ages of the day it arrived; gold reports those of `as_of`.
-        return entity.derive(rows, as_of) if entity.ages else rows
-
-    bank = Bank(current)
-    masked = bank.customers.selectExpr(*prepare_gold(warehouse))
-    secure = layers.SECURE_CUSTOMERS
-    steps = {
-        secure: partial(refresh_gold, warehouse, secure, masked, properties),
-        "star": partial(refresh_star, warehouse, bank, as_of, properties),
-    }
-    run_isolated(warehouse.spark, steps)
+def _current_silver(warehouse: Warehouse, as_of: date, folder: str, entity: Entity) -> DataFrame:
+    """The last arrival of each id, stored so that all of gold shares one deduplication."""
+    silver = warehouse.table(SILVER, entity.name)
+    if not silver.exists():
+        return entity.clean(report_frame(warehouse.spark, [], COLUMNS[entity.dataset]), as_of)
+    rows = pin(current_rows(silver.read()).drop(*ARRIVAL, EXPORT_FILE, PROCESSED_AT), folder)
+    # A stored row has the ages of the day it arrived; gold reports those of `as_of`.
+    return entity.derive(rows, as_of) if entity.ages else rows
 
 
-def run_stream_job(warehouse: Warehouse, landing: Landing, as_of: date) -> bool:
+def _refresh_gold(warehouse: Warehouse, as_of: date, properties: Mapping[str, object]) -> None:
+    spark, secure = warehouse.spark, layers.SECURE_CUSTOMERS
+    with temporary_folder(spark) as folder:
+        current = layers.for_each_entity(spark, partial(_current_silver, warehouse, as_of, folder))
+        bank = Bank(lambda entity: current[entity.name])
+        masked = bank.customers.selectExpr(*prepare_gold(warehouse))
+        steps = {
+            secure: partial(refresh_gold, warehouse, secure, masked, properties),
+            "star": partial(refresh_star, warehouse, bank, as_of, properties),
+        }
+        run_isolated(spark, steps)
+
+
+def run_stream_job(warehouse: Warehouse, landing: Landing, as_of: date) -> list[tuple[str, str]]:
     """Process the files that have arrived since the last run, refresh gold, and stop.
 
     Gold is left alone if it was built from the same silver versions for the same date, so the job
-    can poll for arrivals at little cost. Returns whether gold was refreshed.
+    can poll for arrivals at little cost. A run also finishes whatever an interrupted one left.
+    Returns the layer and name of every object that it wrote to.
     """
-    spark = warehouse.spark
-    landing.require_files(spark)
-    stream_to_silver(warehouse, partial(landing.read, spark, streaming=True), as_of)
-
-    silver = [warehouse.table(SILVER, entity.name).version().number for entity in ENTITIES]
-    sources = {"silver_versions": silver, "as_of": str(as_of)}
-    gold = [warehouse.table(GOLD, name) for name in layers.GOLD_OBJECTS]
-    is_stale = any(table.property(_BUILT_FROM) != sources for table in gold)
-    if is_stale:
+    tables = {place: warehouse.table(*place) for place in layers.OBJECTS}
+    before = {place: table.current() for place, table in tables.items()}
+    ingest = partial(landing_flow, warehouse, landing)
+    stream_to_silver(warehouse, ingest, as_of, landing.batch_bytes)
+
+    silver = [tables[SILVER, entity.name].current() for entity in ENTITIES]
+    sources = {"silver_versions": [each and each.number for each in silver], "as_of": str(as_of)}
+    gold = [tables[GOLD, name] for name in layers.GOLD_OBJECTS]
+    if any(silver) and any(table.property(_BUILT_FROM) != sources for table in gold):
         _refresh_gold(warehouse, as_of, {_BUILT_FROM: sources})
     else:
         publish_all(warehouse)
-    return is_stale
+    return [place for place, table in tables.items() if table.current() != before[place]]
 
 
 def _winners(entity: Entity, landed: DataFrame, *values: str) -> DataFrame:

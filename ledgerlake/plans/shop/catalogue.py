@@ -1,8 +1,9 @@
 """The product catalogue: its change feed, quality gate, summaries and exports."""
 
 import logging
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import upper_or_unknown, upper_trimmed
@@ -15,11 +16,14 @@ from ledgerlake.session import report_frame
 from ledgerlake.streaming.cdc import insert_only_commits
 from ledgerlake.streaming.flows import Flow, append_flow
 from ledgerlake.tables.guarded import RuleViolation
+from ledgerlake.tables.history import purge
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
-from ledgerlake.tables.table import FILE_OF_ROW, Table
+from ledgerlake.tables.table import Table
 
 logger = logging.getLogger(__name__)
 
+_EXPORT_DIGEST = "export.digest"
+
 PRODUCT_FEED = ChangeFeed(
     keys=["product_id"],
     sequence=["process_date", "change_id"],
@@ -132,15 +136,27 @@ def low_price_alert(products: DataFrame, threshold: float = 100.0) -> DataFrame:
 def export_by_category(export: Table, products: DataFrame) -> None:
     """Replace the export with one folder of products per category.
 
-    One write serves all categories: a small one becomes one file, a large one takes many tasks.
+    One write serves all categories: a small one becomes one file, a large one takes many tasks. A
+    rerun with the same products leaves the folders as they are. With other products, the earlier
+    export is purged at once: removed if this run wrote it, and else listed for removal.
     """
-    labelled = products.withColumn("category", upper_or_unknown("category"))
-    export.replace(gathered_by(labelled, ["category"], "product_id"), folder_by="category")
+    labelled, written = products.withColumn("category", upper_or_unknown("category")), Observation()
+    row_digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    gathered = gathered_by(labelled, ["category"], "product_id")
+    observed = gathered.observe(written, F.sum(row_digest).cast("string").alias("digest"))
+    segment = export.stage(observed, folder_by="category")
+    digest = written.get.get("digest") or "empty"
+    if digest == export.property(_EXPORT_DIGEST):
+        export.discard(segment)
+    else:
+        replaced = export.replace_segment(segment, {_EXPORT_DIGEST: digest})
+        just_after = replaced.committed_at + timedelta.resolution
+        purge(export, just_after, retention=timedelta(0), dry_run=False, force=True)
 
 
 def exported_categories(export: Table) -> DataFrame:
     """What each folder of the export holds: its number of products and its dearest one."""
-    folder = F.substring_index(F.expr(FILE_OF_ROW), "/", 2).alias("folder")
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
     dearest_first = F.struct(F.isnull("price"), -F.col("price"), "product_id")
     folders = export.read().groupBy(folder, "category")
     return folders.agg(

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.bank import inventory, layers, marts
-from ledgerlake.plans.bank.entities import CUSTOMERS, Entity
+from ledgerlake.plans.bank.entities import CUSTOMERS, TRANSACTIONS, Entity
 from ledgerlake.plans.bank.gold import build_gold, publish_secure_customers
 from ledgerlake.plans.bank.silver import upsert_silver
 from ledgerlake.queries import REPORTING_DATE
 from ledgerlake.queries.inputs import cleaned_bank, refreshed, warehouse_with
-from ledgerlake.sources.datasets import read_current
+from ledgerlake.sources.datasets import read_current, read_dataset
 from ledgerlake.storage import pin
 from ledgerlake.tables.warehouse import GOLD, Warehouse
 
@@ -28,7 +28,11 @@ def transactions_enriched(
     """Every transaction with its account, customer and branch, the account number masked."""
     bank = cleaned_bank(spark, data_dir, as_of)
     dimension = pin(marts.account_dimension(bank))
-    return refreshed(layers.FACT, marts.transactions_enriched(bank.transactions, dimension))
+    # Counting arrivals finds the hot accounts as well, from one column and without deduplicating.
+    arrivals = read_dataset(spark, data_dir, TRANSACTIONS.dataset).groupBy("account_id").count()
+    activity = arrivals.withColumnRenamed("count", "transactions")
+    fact = marts.transactions_enriched(bank.transactions, dimension, activity)
+    return refreshed(layers.FACT, fact)
 
 
 def txn_summary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,25 @@
 """Who sees what: masks, row filters and the audits that check them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.masking import register_masks
-from ledgerlake.operators.access import ProtectedTable, identify
+from ledgerlake.operators.access import MASK_RULE, Policy, acting_as, of_caller
 from ledgerlake.operators.joins import lookup, union_labelled
 from ledgerlake.plans.bank import diagnostics, reports
 from ledgerlake.plans.bank.entities import ACCOUNTS, CUSTOMERS
 from ledgerlake.plans.bank.gold import publish_secure_customers
+from ledgerlake.plans.bank.silver import upsert_silver
 from ledgerlake.queries import REPORTING_DATE
 from ledgerlake.queries.inputs import cleaned_bank, warehouse_with
 from ledgerlake.sources.datasets import read_current, read_dataset
-from ledgerlake.tables.warehouse import SILVER
+from ledgerlake.steps import run_isolated
+from ledgerlake.storage import scratch_path
+from ledgerlake.tables.warehouse import SILVER, Warehouse
 
 # The standing principals that access reviews look at, one for each level of trust.
 AUDITED_PRINCIPALS = (
@@ -24,9 +29,43 @@ AUDITED_PRINCIPALS = (
     "visitor@bank.example",
 )
 
+GRANTS = "access_grants"
+ROW_FILTER = Policy(f"{SILVER}.{GRANTS}", state_column="state")
+COLUMN_MASKS = Policy(f"{SILVER}.{GRANTS}", masks={"ssn": "ssn", "phone": "phone"})
 
-def _stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse_with(spark, data_dir, CUSTOMERS, REPORTING_DATE).read(SILVER, CUSTOMERS.name)
+# What an analyst asks of customers and accounts. It knows nothing of any policy.
+_HOLDINGS_BY_STATE = """
+    SELECT state, count(*) AS customer_count, coalesce(sum(accounts), 0) AS account_count,
+        sum(cents) / 100 AS total_balance, count(DISTINCT ssn) AS distinct_ssn,
+        min(phone) AS least_phone
+    FROM {silver}.customers LEFT JOIN (
+        SELECT customer_id, count(*) AS accounts, sum(rint(balance * 100)) AS cents
+        FROM {silver}.accounts GROUP BY customer_id
+    ) USING (customer_id)
+    GROUP BY state
+"""
+
+
+def _protected_customers(spark: SparkSession, data_dir: str, policy: Policy) -> Warehouse:
+    warehouse = warehouse_with(spark, data_dir, CUSTOMERS, REPORTING_DATE)
+    warehouse.table(SILVER, GRANTS).replace(read_dataset(spark, data_dir, "access_grants"))
+    warehouse.protect(SILVER, CUSTOMERS.name, policy)
+    return warehouse
+
+
+def _as_each(warehouse: Warehouse, principals: Sequence[str], statement: str) -> DataFrame:
+    """What each `principal` gets for the same statement, in a new session of their own."""
+    spark, statement = warehouse.spark, statement.format(silver=warehouse.schema(SILVER))
+
+    def answer(principal: str) -> DataFrame:
+        session, folder = spark.newSession(), scratch_path(spark, "answer")
+        with acting_as(session, principal):
+            rows = session.sql(statement)
+            rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    answers = run_isolated(spark, {name: partial(answer, name) for name in principals})
+    return union_labelled("principal", answers)
 
 
 def mask_functions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,29 +84,36 @@ def row_filtered_customers(
     spark: SparkSession, data_dir: str, principals: Sequence[str] = AUDITED_PRINCIPALS
 ) -> DataFrame:
     """The customers that each principal gets from the table protected by a row filter."""
-    grants = read_dataset(spark, data_dir, "access_grants")
-    customers = ProtectedTable(_stored_customers(spark, data_dir), grants, state_column="state")
-    seen = {
-        caller.principal: customers.read_as(caller).select("customer_id", "state", "signup_date")
-        for caller in identify(grants, principals)
-    }
-    return union_labelled("principal", seen)
+    statement = "SELECT customer_id, state, signup_date FROM {silver}.customers"
+    return _as_each(_protected_customers(spark, data_dir, ROW_FILTER), principals, statement)
 
 
 def column_masks_by_role(
     spark: SparkSession, data_dir: str, principals: Sequence[str] = AUDITED_PRINCIPALS
 ) -> DataFrame:
     """All customers' ssn and phone as each principal gets them: clear, partial, hashed or null."""
-    grants = read_dataset(spark, data_dir, "access_grants")
-    masks = {"ssn": "ssn", "phone": "phone"}
-    customers = ProtectedTable(_stored_customers(spark, data_dir), grants, masks=masks)
-    seen = {
-        caller.principal: customers.read_as(caller).select(
-            "customer_id", F.lit(caller.mask_rule).alias("mask_rule"), *masks
-        )
-        for caller in identify(grants, principals)
-    }
-    return union_labelled("principal", seen)
+    rule = of_caller(MASK_RULE, f"{{silver}}.{GRANTS}")
+    statement = f"SELECT customer_id, {rule} AS mask_rule, ssn, phone FROM {{silver}}.customers"
+    return _as_each(_protected_customers(spark, data_dir, COLUMN_MASKS), principals, statement)
+
+
+def protected_table_sql(
+    spark: SparkSession,
+    data_dir: str,
+    principals: Sequence[str] = AUDITED_PRINCIPALS,
+    revoked_role: str = "compliance",
+) -> DataFrame:
+    """What plain SQL on protected customers tells each principal, before and after a revocation."""
+    warehouse = _protected_customers(spark, data_dir, replace(ROW_FILTER, masks=COLUMN_MASKS.masks))
+    accounts = read_current(spark, data_dir, ACCOUNTS.dataset)
+    upsert_silver(warehouse, ACCOUNTS, accounts, REPORTING_DATE)
+    warehouse.publish(SILVER, ACCOUNTS.name)
+    before = _as_each(warehouse, principals, _HOLDINGS_BY_STATE)
+    grants = warehouse.table(SILVER, GRANTS)
+    grants.replace(grants.read().where(F.col("role_name") != revoked_role))
+    warehouse.publish(SILVER, GRANTS)
+    after = _as_each(warehouse, principals, _HOLDINGS_BY_STATE)
+    return union_labelled("round_no", {1: before, 2: after})
 
 
 def row_filtered_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:

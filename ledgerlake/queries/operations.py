@@ -6,8 +6,12 @@ from ledgerlake.operators.joins import union_labelled
 from ledgerlake.plans import monitoring
 from ledgerlake.sources.datasets import read_current, read_dataset
 from ledgerlake.tables import layout, upkeep
+from ledgerlake.tables.planner import collect_statistics
 from ledgerlake.tables.table import Table
-from ledgerlake.tables.warehouse import scratch_table
+from ledgerlake.tables.warehouse import BRONZE, Warehouse, scratch_table
+
+# The columns that queries join and filter products by.
+PRODUCT_STATISTICS = ("product_id", "category", "price")
 
 
 def _stored_products(products: DataFrame) -> Table:
@@ -41,8 +45,11 @@ def cluster_by_keys(spark: SparkSession, data_dir: str, file_count: int = 8) ->
 
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of the product table's id, category and price, as kept with the table."""
-    table = _stored_products(read_current(spark, data_dir, "products"))
-    upkeep.analyze(table, ["product_id", "category", "price"], exact=True)
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table(BRONZE, "products")
+    table.replace(read_current(spark, data_dir, "products"))
+    upkeep.analyze(table, PRODUCT_STATISTICS, exact=True)
+    collect_statistics(warehouse, BRONZE, "products", PRODUCT_STATISTICS)
     return upkeep.stored_statistics(table)
 
 

@@ -5,7 +5,6 @@ pass `RemoteDatabase.read` results to the same functions of `ledgerlake.plans.sh
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.changes import history, valid_at, valid_since
 from ledgerlake.plans.shop import catalogue, sales
+from ledgerlake.plans.shop.catalogue_job import PRICE_FEED
 from ledgerlake.queries import REPORTING_DATE, YEAR_START
 from ledgerlake.queries.inputs import refreshed
 from ledgerlake.sources.datasets import ARRIVAL, current_rows, read_current, read_dataset
@@ -51,8 +51,7 @@ def merge_with_deletes(
 
 def scd2_tracked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's history of category and price; a new name alone opens no version."""
-    feed = replace(catalogue.PRODUCT_FEED, tracked=["category", "price"])
-    versions = history(read_dataset(spark, data_dir, "product_changes"), feed)
+    versions = history(read_dataset(spark, data_dir, "product_changes"), PRICE_FEED)
     return refreshed("price_history", versions)
 
 

@@ -43,6 +43,19 @@ SELECT caller.principal, customer_id, caller.mask_rule,
 FROM (SELECT *, unnest((SELECT list(rules) FROM rules)) AS caller FROM raw_customers)
 """
 
+PROTECTED_TABLE_SQL = " UNION ALL ".join(
+    f"""(
+    WITH access_grants AS (FROM main.access_grants WHERE {in_force}),
+    visible AS ({ROW_FILTERED_CUSTOMERS}), masked AS ({COLUMN_MASKS_BY_ROLE}), {BANK}
+    SELECT {number} AS round_no, principal, state, count(DISTINCT customer_id) AS customer_count,
+        count(account_id) AS account_count, {total("balance")} AS total_balance,
+        count(DISTINCT ssn) AS distinct_ssn, min(phone) AS least_phone
+    FROM visible JOIN masked USING (principal, customer_id) LEFT JOIN accounts USING (customer_id)
+    GROUP BY principal, state
+    )"""
+    for number, in_force in ((1, "true"), (2, "role_name != 'compliance'"))
+)
+
 ROW_FILTERED_FACT_TOTALS = f"""
 WITH {BANK},
 scopes AS (SELECT principal, list({tidy("state")}) AS states FROM access_grants GROUP BY ALL)

@@ -3,7 +3,7 @@
 from ledgerlake.queries.sql.common import BANK, BOOKINGS, RULES, before, instant, tidy, total, utc
 
 
-def _is_kept(entity: str) -> str:
+def is_kept(entity: str) -> str:
     drops = [test for owner, _, action, test in RULES if owner == entity and action == "drop"]
     return " AND ".join(drops)
 
@@ -12,7 +12,7 @@ SILVER_STREAM_BUILD = " UNION ALL ".join(
     f"""
     SELECT '{entity}' AS entity, '{name}' AS rule_name, '{action}' AS action,
         count() FILTER ({condition}) AS passed_rows, count() - passed_rows AS failed_rows,
-        count() FILTER ({_is_kept(entity)}) AS written_rows
+        count() FILTER ({is_kept(entity)}) AS written_rows
     FROM bank_{entity}
     """
     for entity, name, action, condition in RULES
@@ -37,14 +37,6 @@ WITH {BOOKINGS}
 SELECT * EXCLUDE (payload) REPLACE ({utc("received_at")} AS received_at) FROM bookings
 """
 
-BUS_SCHEMA_EVOLUTION = f"""
-WITH {BOOKINGS}
-SELECT message_id, document ->> 'transaction_id' AS transaction_id,
-    document ->> 'channel' AS channel, document ->> 'currency' AS currency,
-    document ->> 'memo' AS memo
-FROM documents
-"""
-
 STREAM_SLIDING_TOTALS = f"""
 WITH {BOOKINGS},
 events AS (SELECT DISTINCT payload, event_time, channel, amount FROM bookings),

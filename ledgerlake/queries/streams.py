@@ -1,6 +1,5 @@
 """Streaming flows, run over everything that is available; each returns the table it fed."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.plans.bank import bookings, inventory, marts, stream_job
-from ledgerlake.plans.bank.entities import TRANSACTIONS
+from ledgerlake.plans.bank.entities import TRANSACTIONS, Entity
 from ledgerlake.plans.shop import catalogue, sales
 from ledgerlake.queries import REPORTING_DATE, YEAR_START
 from ledgerlake.queries.inputs import cleaned_bank
 from ledgerlake.sources.datasets import read_dataset, stream_dataset
-from ledgerlake.streaming.flows import json_fields_flow
-from ledgerlake.tables.evolving import read_fields
+from ledgerlake.streaming.flows import Flow
 from ledgerlake.tables.warehouse import Warehouse, scratch_table
 
 
@@ -23,9 +21,12 @@ def silver_stream_build(
 ) -> DataFrame:
     """Stream the four entities through bronze into silver, and report every rule's counts."""
     warehouse = Warehouse.scratch(spark)
-    stream_job.stream_to_silver(
-        warehouse, lambda entity: stream_dataset(spark, data_dir, entity.dataset), as_of
-    )
+
+    def ingest(entity: Entity) -> Flow:
+        landed = stream_dataset(spark, data_dir, entity.dataset)
+        return stream_job.bronze_flow(warehouse, entity, landed)
+
+    stream_job.stream_to_silver(warehouse, ingest, as_of)
     return inventory.rule_report(warehouse)
 
 
@@ -53,19 +54,7 @@ def bus_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bus message with the typed fields of its payload, broken payloads flagged."""
     bronze = scratch_table(spark, "bus_bookings")
     bookings.ingest_flow(bronze, stream_dataset(spark, data_dir, "bus_messages")).run()
-    return bronze.read().drop("payload", PROCESSED_AT)
-
-
-def bus_schema_evolution(
-    spark: SparkSession,
-    data_dir: str,
-    fields: Sequence[str] = ("transaction_id", "channel", "currency", "memo"),
-) -> DataFrame:
-    """Some `fields` of a table that is told no names and gains a column for each one it is sent."""
-    bronze = scratch_table(spark, "bus_fields")
-    messages = stream_dataset(spark, data_dir, "bus_messages")
-    json_fields_flow(bronze, "bus", messages, "payload").run()
-    return read_fields(bronze, ["message_id"], fields)
+    return bronze.read().drop("payload", "is_oversized", PROCESSED_AT)
 
 
 def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +84,9 @@ def append_flows_with_backfill(
 def stream_skip_change_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the change feed brought in commits of nothing but inserts."""
     target = scratch_table(spark, "new_products")
-    catalogue.new_products_flow(target, stream_dataset(spark, data_dir, "product_changes")).run()
+    # A commit may span files, and all its rows have to be judged in one batch.
+    changes = stream_dataset(spark, data_dir, "product_changes", batch_bytes=None)
+    catalogue.new_products_flow(target, changes).run()
     return target.read()
 
 

@@ -1,7 +1,8 @@
 """Spark session settings that suit the library's jobs, and small frames for their reports."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 # No result depends on these settings: dates are derived in UTC explicitly, and unreadable values
-# go through `try_` functions. They let Spark split skewed joins and keep stream state off the heap.
+# go through `try_` functions. They let Spark split skewed joins, plan with statistics, and keep
+# stream state off the heap.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.cbo.enabled": "true",
     _STATE_STORE: f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -74,6 +77,19 @@ def local_session(
     )
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings until the block ends."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A job's few report rows as a local relation, which needs no task to be read."""
     struct = StructType.fromDDL(schema)

@@ -1,11 +1,10 @@
 """Live bookings that arrive as JSON messages on a message bus."""
 
-from typing import Any
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.json_fields import json_type, parse_object, typed_field
+from ledgerlake.functions.json_fields import SAFE_PAYLOAD_BYTES, json_type, typed_field, with_object
+from ledgerlake.functions.text import holds
 from ledgerlake.functions.times import parse_instant
 
 # A message's id holds its offset in this many low bits, and its partition above them.
@@ -14,21 +13,19 @@ _OFFSET_BITS = 48
 _FIELDS = "_fields"
 
 
-def _with_fields(messages: DataFrame) -> DataFrame:
-    # The generator keeps Spark from parsing the payload again in every filter that follows.
-    return messages.withColumn(_FIELDS, F.explode(F.array(parse_object("payload"))))
-
-
 def parse_bookings(messages: DataFrame) -> DataFrame:
     """Add `is_malformed` and the typed fields of each message's `payload`; no message is lost.
 
     A field that is missing, unreadable or of another JSON type is null and leaves the rest intact.
+    `is_oversized` tells apart the unparsed payloads that may be valid JSON too large for Spark.
     """
+    is_large = holds(F.octet_length("payload") > SAFE_PAYLOAD_BYTES)
     return (
-        _with_fields(messages)
+        with_object(messages, "payload", _FIELDS)
         .withColumns(
             {
                 "is_malformed": F.isnull(_FIELDS),
+                "is_oversized": F.isnull(_FIELDS) & is_large,
                 "transaction_id": typed_field(_FIELDS, "transaction_id", "bigint"),
                 "account_id": typed_field(_FIELDS, "account_id", "bigint"),
                 "event_time": parse_instant(typed_field(_FIELDS, "event_time", "string")),
@@ -50,7 +47,7 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     """
     entries = F.explode(F.col(_FIELDS).cast("map<string, variant>")).alias("field_name", "value")
     return (
-        _with_fields(messages)
+        with_object(messages, "payload", _FIELDS)
         .select("received_at", entries)
         .groupBy("field_name", json_type("value").alias("json_type"))
         .agg(
@@ -70,10 +67,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("received_at"),
     )
-
-
-def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: Any) -> DataFrame:
-    """A topic's messages from its start. Needs Spark's Kafka connector on the class path."""
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    reader = reader.options(subscribe=topic, startingOffsets="earliest")
-    return from_kafka_records(reader.load(**options))

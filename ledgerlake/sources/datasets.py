@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.latest import latest_per_key
-from ledgerlake.sources.files import read_files, stream_files
+from ledgerlake.sources.files import BATCH_BYTES, read_files, stream_files
 
 # Rows of exports get these two columns on arrival. Together they order the versions of a record.
 ARRIVAL = ("landed_at", "record_no")
 _ARRIVAL_COLUMNS = "landed_at timestamp, record_no bigint"
 
+# Rows of exports that came without them also get this one, which orders their files.
+EXPORT_FILE = "export_file"
+
 # Account numbers and zip codes are text, so that their leading zeros survive.
 EXPORT_COLUMNS = {
     "bank_customers": """
@@ -59,15 +62,23 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, f"{data_dir}/{name}.parquet", "parquet", COLUMNS[name])
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_dataset`, as a stream that takes each file once."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", "parquet", COLUMNS[name])
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """Like `read_dataset`, as a stream that takes each file once, `batch_bytes` at a time."""
+    bound = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return stream_files(spark, f"{data_dir}/{name}.parquet", "parquet", COLUMNS[name], **bound)
+
+
+def arrival_order(landed: DataFrame) -> tuple[str, str]:
+    """The column that orders the deliveries of landed rows, and the one that orders each's rows."""
+    return (EXPORT_FILE, ARRIVAL[1]) if EXPORT_FILE in landed.columns else ARRIVAL
 
 
 def current_rows(landed: DataFrame) -> DataFrame:
     """The last arrival of each id, which is the first column. Rows without an id have none."""
     key = landed.columns[0]
-    return latest_per_key(landed.where(landed[key].isNotNull()), [key], ARRIVAL)
+    return latest_per_key(landed.where(landed[key].isNotNull()), [key], arrival_order(landed))
 
 
 def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,13 +1,21 @@
 """Folders of CSV, JSON, Parquet or ORC files with a declared schema, as batches or as streams."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.storage import Folder
 
+# The URL of the file that a row or line was read from.
+SOURCE_FILE = "source_file"
+
+# A stateless stream takes this much of a backlog per micro-batch, which is all a failure can undo.
+BATCH_BYTES = 256 << 30
+
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # With these options every value survives a write and a read: outer spaces, quotes, backslashes,
@@ -64,13 +72,43 @@ def infer_schema(spark: SparkSession, path: str, file_format: str, **options: An
 
 
 def read_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType | str, **options: Any
+    spark: SparkSession,
+    source: str | Sequence[str],
+    file_format: str,
+    schema: StructType | str,
+    **options: Any,
 ) -> DataFrame:
-    """Read all files under `path`, with any of Spark's reader `options`.
+    """Read all files under a path, or those with the given URLs, with Spark's reader `options`.
 
     `line_breaks=True` allows them inside values, at the price that one task reads a whole CSV file.
     """
-    return spark.read.load(path, file_format, schema, **_options(file_format, **options))
+    if not isinstance(source, str):
+        # As in Spark's own file streams, the names are taken literally and not as patterns.
+        source, options = list(map(unquote, source)), {"__globPaths__": False, **options}
+    return spark.read.load(source, file_format, schema, **_options(file_format, **options))
+
+
+def read_lines(spark: SparkSession, source: str | Sequence[str], **options: Any) -> DataFrame:
+    """Every non-empty `line` with its `SOURCE_FILE` and the `block` of it that one task reads.
+
+    A byte order mark is no text, and neither is a return before a line feed or the file's end.
+    """
+    lines = read_files(spark, source, "text", "value string", lineSep="\n", **options).select(
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+    )
+    return lines.where("line != ''")
+
+
+def first_lines(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per file of `read_lines`: its `first_line`, the `first_block` with it, and `aggregates`."""
+    placed = lines.withColumn("position", F.struct("block", F.monotonically_increasing_id()))
+    return placed.groupBy(SOURCE_FILE).agg(
+        F.min_by("line", "position").alias("first_line"),
+        F.min("block").alias("first_block"),
+        *aggregates,
+    )
 
 
 def stream_files(
@@ -86,6 +124,18 @@ def stream_files(
     return reader.load(path, file_format, schema, **_options(file_format, **options))
 
 
+def stream_file_urls(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
+    """A stream that names each file once as `SOURCE_FILE`, for files without fixed columns."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = stream_files(spark, folder, "binaryFile", columns, **options)
+    return files.select(F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
+def urls_of(files: DataFrame) -> list[str]:
+    """The `SOURCE_FILE` of each row of one bounded load, for `read_files`."""
+    return [url for (url,) in files.select(SOURCE_FILE).collect()]
+
+
 def export_files(rows: DataFrame, folder: str, file_format: str, **options: Any) -> None:
     """Add rows to a folder as files from which `read_files` gets back exactly the same values."""
     writer = rows.write.format(file_format).mode("append")

@@ -1,24 +1,34 @@
 """Loading CSV uploads: with learned types, or as text with a column for every header name."""
 
-from collections.abc import Collection, Mapping, Sequence
+import json
+import logging
+import re
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_fields import field_named
 from ledgerlake.session import report_frame
+from ledgerlake.sources.files import SOURCE_FILE, urls_of
 from ledgerlake.sources.uploads import (
-    SOURCE_FILE,
     as_types,
     infer_types,
     read_upload_lines,
     typed_rows,
     well_formed,
 )
-from ledgerlake.tables.evolving import append_fields
+from ledgerlake.storage import Folder, temporary_folder
+from ledgerlake.tables.evolving import Fields, append_fields
 from ledgerlake.tables.table import Table
 
+logger = logging.getLogger(__name__)
+
+# What Hadoop's writers leave beside their files, and the hidden-looking names that Spark does read.
+_NO_DRAFT = re.compile(r"/(_SUCCESS|_temporary|\.[^/]*\.crc|_[^/]*=[^/]*)$")
+
+_LEDGER_COLUMNS = f"{SOURCE_FILE} string, run_no int"
 _LOADED_THROUGH = "uploads.ledger_version"
 
 # A load names its files in its plan. A larger backlog is worked off in several commits.
@@ -35,20 +45,37 @@ def read_as_learned(schema_table: Table, folder: str) -> DataFrame:
     return typed_rows(read_upload_lines(schema_table.spark, folder), as_types(schema_table.read()))
 
 
-def append_uploads(
-    table: Table, folder: str, files: Collection[str], properties: Mapping[str, Any]
-) -> None:
+def append_uploads(table: Table, files: Sequence[str], properties: Mapping[str, Any]) -> None:
     """Append the well-formed lines of `files`, each with its `SOURCE_FILE`."""
-    lines = read_upload_lines(table.spark, folder, files)
-    names = lines.where("is_header").select(F.explode("header"))
-    append_fields(table, well_formed(lines), [SOURCE_FILE], names, field_named, properties)
+    with temporary_folder(table.spark) as scratch:
+        lines = read_upload_lines(table.spark, files, scratch)
+        fields = Fields("header", field_named, announced_by=lines.where("is_header"))
+        append_fields(table, well_formed(lines), [SOURCE_FILE], fields, properties)
+
+
+def skipped_uploads(spark: SparkSession, folder: str) -> list[str]:
+    """Log and return the URLs that no load takes, since Spark reads no name that marks a draft.
+
+    Those start with a dot, or with an underscore and have no equals sign. Renamed, they are loaded.
+    """
+    hidden = Folder(spark, folder).hidden_entries()
+    skipped = [url for url in hidden if not _NO_DRAFT.search(url)]
+    if skipped:
+        logger.warning("%d uploads have hidden names and are skipped: %s", len(skipped), skipped)
+    return skipped
+
+
+def _listed_urls(spark: SparkSession, folder: str) -> list[str]:
+    """Spark's listing, which unlike a scan has the empty files too, fetched in one call."""
+    listing = spark.read.text(folder, recursiveFileLookup=True)._jdf.inputFiles()
+    encoder = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    # A URL without a host is listed as `file:///x`, but its rows name it `file:/x`.
+    return [url.replace(":///", ":/", 1) for url in json.loads(encoder.writeValueAsString(listing))]
 
 
 def _claim(ledger: Table, files: Sequence[str], run_no: int) -> int:
     """Enter those of `files` in the ledger that it does not have yet. Returns how many."""
-    # A URL without a host is listed as `file:///x`, but its rows name it `file:/x`.
-    rows = [(file.replace(":///", ":/", 1), run_no) for file in files]
-    new = report_frame(ledger.spark, rows, f"{SOURCE_FILE} string, run_no int")
+    new = report_frame(ledger.spark, [(file, run_no) for file in files], _LEDGER_COLUMNS)
     if ledger.exists():
         new = new.join(ledger.read(), SOURCE_FILE, "left_anti")
     claim = ledger.stage(new.hint("rebalance"))
@@ -57,11 +84,11 @@ def _claim(ledger: Table, files: Sequence[str], run_no: int) -> int:
     return claim.rows
 
 
-def _load_claimed(table: Table, ledger: Table, folder: str) -> None:
+def _load_claimed(table: Table, ledger: Table, present: set[str]) -> None:
+    """A file that has vanished since an earlier run claimed it counts as empty."""
     for claim in ledger.versions(table.property(_LOADED_THROUGH, -1) + 1):
-        claimed = ledger.scan(claim.schema, claim.new_folders)
-        files = [row[SOURCE_FILE] for row in claimed.collect()]
-        append_uploads(table, folder, files, {_LOADED_THROUGH: claim.number})
+        files = present.intersection(urls_of(ledger.scan(claim.schema, claim.new_folders)))
+        append_uploads(table, sorted(files), {_LOADED_THROUGH: claim.number})
 
 
 def copy_new_files(
@@ -70,19 +97,23 @@ def copy_new_files(
     """Load the files whose path no earlier run has taken, whatever their content; returns how many.
 
     New paths are first claimed in a ledger, and the commit of their rows names that claim. A run
-    that stops in between is completed by the next one, so no file is lost or loaded twice.
+    that stops in between is completed by the next one, so no file is lost or loaded twice. The
+    `skipped_uploads` are entered in a ledger of their own.
     """
-    ledger = table.companion("ledger")
-    # Spark's listing has the empty files too, which a scan would pass over.
-    listed = table.spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    ledger, listed = table.companion("ledger"), _listed_urls(table.spark, folder)
     starts = range(0, max(len(listed), 1), files_per_load)
     claimed = sum(_claim(ledger, listed[at : at + files_per_load], run_no) for at in starts)
-    _load_claimed(table, ledger, folder)
+    _load_claimed(table, ledger, set(listed))
+    if skipped := skipped_uploads(table.spark, folder):
+        _claim(table.companion("skipped"), skipped, run_no)
     return claimed
 
 
 def loaded_files(table: Table) -> DataFrame:
-    """Each file that `copy_new_files` took, with its `run_no` and its `rows_loaded`."""
+    """Each file that `copy_new_files` met, with its `run_no` and `rows_loaded`, null if skipped."""
     counts = table.read().groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    ledger = table.companion("ledger").read()
-    return ledger.join(counts, SOURCE_FILE, "left").fillna({"rows_loaded": 0})
+    ledger, skipped = table.companion("ledger"), table.companion("skipped")
+    taken = ledger.read().join(counts, SOURCE_FILE, "left").fillna({"rows_loaded": 0})
+    if not skipped.exists():
+        return taken
+    return taken.unionByName(skipped.read(), allowMissingColumns=True)

@@ -4,87 +4,45 @@ Lines end with LF or CRLF, empty lines do not count, and a file's first line is
 line is well-formed if its quoted fields are closed and it has as many fields as that header.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_fields import field_named, parse_as, split_line
-from ledgerlake.functions.text import quoted, sql_text
+from ledgerlake.functions.text import quoted
 from ledgerlake.operators.joins import all_of, lookup
+from ledgerlake.operators.skew import KEY_ROWS
+from ledgerlake.sources.files import SOURCE_FILE, first_lines, read_lines
 from ledgerlake.storage import pin
 
-SOURCE_FILE = "source_file"
-
-# Files up to this size are read whole by one task. Larger ones are split across tasks by line.
-WHOLE_FILE_BYTES = 16 << 20
-
 _INFERRED_TYPES = {"bigint": "integer_count", "double": "number_count", "timestamp": "time_count"}
 
 
-def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    lines = F.array_remove(F.split("value", r"\r?\n"), "")
-    return (
-        files.select(F.col("_metadata.file_path").alias(SOURCE_FILE), lines.alias("lines"))
-        .select(SOURCE_FILE, "lines", split_line(F.get("lines", 0)).alias("header"))
-        .select(SOURCE_FILE, "header", F.posexplode("lines").alias("position", "line"))
-        .select(SOURCE_FILE, "header", "line", (F.col("position") == 0).alias("is_header"))
-    )
-
+def read_upload_lines(
+    spark: SparkSession, source: str | Sequence[str], scratch: str | None = None
+) -> DataFrame:
+    """Every non-empty line of a folder's files, or of those with the given URLs.
 
-def _lines_of_split_files(splits: DataFrame) -> DataFrame:
-    lines = splits.select(
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    ).where("line != ''")
-    firsts = (
-        lines.withColumn("position", F.struct("block", F.monotonically_increasing_id()))
-        .groupBy(SOURCE_FILE)
-        .agg(F.min("block").alias("first_block"), F.min_by("line", "position").alias("first_line"))
-    )
+    Each has its `SOURCE_FILE`, the `header` names of that file, its text as `line`, `is_header`,
+    and its unquoted `fields`, which are null unless the line is well-formed. Files of every size
+    are split across tasks by line. Their headers are stored first, below `scratch` if it is given.
+    """
+    lines = read_lines(spark, source, recursiveFileLookup=True)
+    firsts = first_lines(lines, F.count(F.lit(1)).alias(KEY_ROWS))
     # Once written, the headers have a known size, and few of them are joined without a shuffle.
-    headers = pin(firsts.withColumn("header", split_line(F.col("first_line"))))
-    keyed = lookup(lines, headers, [SOURCE_FILE], row_id="line")
+    headers = pin(firsts.withColumn("header", split_line(F.col("first_line"))), scratch)
+    keyed = lookup(lines, headers, [SOURCE_FILE], row_id="line", counts=headers)
     # A data line may repeat the header's text. Such lines are alike, so any one can be the header.
     is_candidate = F.expr("block = first_block AND line = first_line")
     is_first = F.row_number().over(Window.partitionBy(SOURCE_FILE).orderBy("line")) == 1
     candidates = keyed.where(is_candidate).withColumn("is_header", is_first)
     others = keyed.where(~is_candidate).withColumn("is_header", F.lit(False))
-    return others.unionByName(candidates).select(SOURCE_FILE, "header", "line", "is_header")
-
-
-def _is_among(files: Collection[str]) -> Column:
-    """A condition that Spark applies to the folder's listing, before any file is opened."""
-    literals = ", ".join(map(sql_text, files))
-    return F.expr(f"_metadata.file_path IN ({literals or 'NULL'})")
-
-
-def read_upload_lines(
-    spark: SparkSession,
-    folder: str,
-    only: Collection[str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Every non-empty line of the folder's files, or of `only` those with the given URLs.
-
-    Each has its `SOURCE_FILE`, the `header` names of that file, its text as `line`, `is_header`,
-    and its unquoted `fields`, which are null unless the line is well-formed.
-    """
-    wanted = F.lit(True) if only is None else _is_among(only)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    split = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = _lines_of_whole_files(whole.where(wanted & is_small))
-    large = split.where(wanted & ~is_small)
-    if not large.isEmpty():
-        lines = lines.unionByName(_lines_of_split_files(large))
+    marked = others.unionByName(candidates)
     # The generator keeps Spark from copying the split into every filter that follows.
-    fields = F.explode(F.array(split_line(F.col("line"))))
-    fits_header = F.array_size("fields") == F.array_size("header")
-    return lines.withColumn("fields", fields).withColumn(
-        "fields", F.when(fits_header, F.col("fields"))
-    )
+    split = marked.withColumn("fields", F.explode(F.array(split_line(F.col("line")))))
+    fields = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
+    return split.select(SOURCE_FILE, "header", "line", "is_header", fields.alias("fields"))
 
 
 def well_formed(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
-Name = TypeVar("Name", str, int)
+Name = TypeVar("Name", bound=Hashable)
 T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 8
@@ -33,9 +33,11 @@ def headline(error: BaseException) -> str:
     return f"{type(error).__name__}: {next(iter(message.splitlines()), '')}"
 
 
-def run_isolated(spark: SparkSession, steps: Mapping[Name, Callable[[], T]]) -> dict[Name, T]:
+def run_isolated(
+    spark: SparkSession, steps: Mapping[Name, Callable[[], T]], at_once: int = MAX_CONCURRENT_STEPS
+) -> dict[Name, T]:
     """Run all steps to their end, then return their results or raise `StepsFailed`."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = {
             name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()

@@ -35,23 +35,32 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
-    def subfolders(self) -> list[str]:
-        children = self._fs.listStatus(self._at("")) if self.exists() else []
+    def subfolders(self, name: str = "") -> list[str]:
+        children = self._fs.listStatus(self._at(name)) if self.exists(name) else []
         return sorted(child.getPath().getName() for child in children if child.isDirectory())
 
-    def files(self, name: str = "") -> Iterator[tuple[str, int]]:
-        """Relative path and size of each file below `name`, except for hidden ones."""
+    def files(self, name: str = "") -> Iterator[str]:
+        """The paths of the files below `name` that are not hidden, looked at only as needed."""
         if not self.exists(name):
             return
         for status in self._fs.listStatus(self._at(name)):
             child = status.getPath().getName()
-            if child.startswith(("_", ".")):
-                continue
-            relative = f"{name}/{child}" if name else child
-            if status.isDirectory():
-                yield from self.files(relative)
-            else:
-                yield relative, status.getLen()
+            if not child.startswith(("_", ".")):
+                relative = f"{name}/{child}" if name else child
+                yield from self.files(relative) if status.isDirectory() else [relative]
+
+    def hidden_entries(self) -> Iterator[str]:
+        """The URLs, at any depth, that Spark passes over as their name starts with `_` or `.`."""
+        levels = ""
+        while len(self._fs.globStatus(self._at(f"{levels}*"))):
+            for status in self._fs.globStatus(self._at(f"{levels}[_.]*")):
+                yield status.getPath().toUri().toString()
+            levels += "[!_.]*/"
+
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number and the bytes of the files that Spark wrote below `name`, in one request."""
+        summary = self._fs.getContentSummary(self._at(name))
+        return summary.getFileCount() - self.exists(f"{name}/_SUCCESS"), summary.getLength()
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._at(name))
@@ -78,6 +87,15 @@ class Folder:
         self._made.add(name)
         return name
 
+    def move_own(self, name: str, target: str) -> bool:
+        """Give a subfolder from `new_subfolder` another name in one step, unless that is taken."""
+        if name not in self._made or self.exists(target):
+            return False
+        self.create(target.rpartition("/")[0])
+        if not self._fs.rename(self._at(name), self._at(target)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {target}")
+        return True
+
     def remove_own(self, name: str) -> bool:
         """Remove `name` if it is, or lies in, a subfolder from `new_subfolder`; else leave it."""
         parts = name.split("/")

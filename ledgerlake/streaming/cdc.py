@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import holds
 from ledgerlake.operators.changes import DELETED, START_AT, ChangeFeed, history
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import covering_filter, lookup
 from ledgerlake.storage import pin, temporary_folder
 from ledgerlake.streaming.flows import Flow
 from ledgerlake.tables.history import unshared_rows
 from ledgerlake.tables.merge import Merge, replace_where, upsert
-from ledgerlake.tables.table import Table
+from ledgerlake.tables.table import Segment, Table
 from ledgerlake.tables.versions import TableError, Version
 
 _SCD_TYPE = "scd.type"
@@ -45,14 +45,12 @@ def live_rows(target: Table) -> DataFrame:
     return target.read().where(~F.col(DELETED)).drop(DELETED)
 
 
-def _redo_from(target: Table, new_changes: DataFrame, feed: ChangeFeed) -> DataFrame:
+def _redo_from(versions: DataFrame, earliest: DataFrame, feed: ChangeFeed) -> DataFrame:
     """Per changed key, the start of the last version that opened before its `_earliest` change.
 
     Nothing before that moment can be affected. It is null if the whole history has to be redone.
     """
-    earliest = new_changes.groupBy(*feed.keys).agg(F.min(feed.time).alias("_earliest"))
-    versions = target.read().select(*feed.keys, START_AT)
-    starts = lookup(versions, earliest, feed.keys, "inner", row_id=START_AT)
+    starts = lookup(versions.select(*feed.keys, START_AT), earliest, feed.keys, "inner", START_AT)
     return (
         starts.where(F.col(START_AT) < F.col("_earliest"))
         .unionByName(earliest, allowMissingColumns=True)
@@ -61,24 +59,36 @@ def _redo_from(target: Table, new_changes: DataFrame, feed: ChangeFeed) -> DataF
     )
 
 
+def _stage_by_key(table: Table, rows: DataFrame, feed: ChangeFeed, *then: str) -> Segment:
+    """Write rows in ranges of their key. The columns `then` cut a hot key into several."""
+    return table.stage_ranges(rows.repartitionByRange(*feed.keys, *then), feed.keys)
+
+
 def _extend_history(
     target: Table, log: Table, logged: Version, feed: ChangeFeed, properties: Mapping[str, Any]
 ) -> None:
-    """Rebuild the part of each key's history that changes not yet applied can reach."""
+    """Rebuild the part of each key's history that changes not yet applied can reach.
+
+    Log and history lie in ranges of the key, and only those of the changed keys are read.
+    """
     _, new_changes = unshared_rows(log, target.property(_APPLIED_THROUGH), logged.number)
+    earliest = new_changes.groupBy(*feed.keys).agg(F.min(feed.time).alias("_earliest"))
+    nearby = covering_filter(new_changes, feed.keys[0])
 
     def is_reached(moment: str) -> Column:
         return F.isnotnull("_earliest") & ~holds(F.col(moment) < F.col("_redo_from"))
 
     with temporary_folder(target.spark) as folder:
-        scope = pin(_redo_from(target, new_changes, feed), folder)
+        scope = pin(_redo_from(target.read().where(nearby), earliest, feed), folder)
 
         def with_scope(versions: DataFrame) -> DataFrame:
             return lookup(versions, scope, feed.keys, row_id=START_AT)
 
-        changes = lookup(log.read(logged.number), scope, feed.keys, row_id=feed.sequence[-1])
-        rebuilt = history(changes.where(is_reached(feed.time)), feed)
-        replace_where(target, rebuilt, with_scope, is_reached(START_AT), properties)
+        changes = log.read(logged.number).where(nearby)
+        reached = lookup(changes, scope, feed.keys, row_id=feed.sequence[-1])
+        rebuilt = history(pin(reached.where(is_reached(feed.time)), folder), feed)
+        added, is_redone = _stage_by_key(target, rebuilt, feed, START_AT), is_reached(START_AT)
+        replace_where(target, added, feed.keys, nearby, with_scope, is_redone, properties)
 
 
 def history_flow(target: Table, name: str, changes: DataFrame, feed: ChangeFeed) -> Flow:
@@ -91,12 +101,15 @@ def history_flow(target: Table, name: str, changes: DataFrame, feed: ChangeFeed)
 
     def write(batch: DataFrame, progress: Mapping[str, Any]) -> None:
         is_logged = progress and all(log.property(key) == mark for key, mark in progress.items())
-        logged = log.version() if is_logged else log.append(batch, progress)
+        if not is_logged:
+            log.append_segment(_stage_by_key(log, batch, feed, *feed.sequence), lambda: progress)
+        logged = log.version()
         properties = {**claim, **progress, _APPLIED_THROUGH: logged.number}
         if target.exists():
             _extend_history(target, log, logged, feed, properties)
         else:
-            target.append(history(log.read(logged.number), feed), properties)
+            whole = _stage_by_key(target, history(log.read(logged.number), feed), feed, START_AT)
+            target.append_segment(whole, lambda: properties)
 
     return Flow(target, name, feed.essentials(changes).dropna(subset=list(feed.keys)), write)
 

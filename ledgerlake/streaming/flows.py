@@ -6,25 +6,23 @@ already in the table. Several flows may feed one table; a renamed flow starts fr
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import count
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.json_fields import parse_object
+from ledgerlake.functions.json_fields import with_object
 from ledgerlake.operators.rules import Rule
-from ledgerlake.sources.files import stream_files
-from ledgerlake.sources.upload_loader import FILES_PER_LOAD, append_uploads
+from ledgerlake.sources.files import BATCH_BYTES, stream_file_urls, stream_files, urls_of
+from ledgerlake.sources.upload_loader import FILES_PER_LOAD, append_uploads, skipped_uploads
 from ledgerlake.storage import Folder
-from ledgerlake.tables.evolving import append_fields
+from ledgerlake.tables.evolving import Fields, append_fields
 from ledgerlake.tables.guarded import RuleViolation, append_checked
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
-from ledgerlake.tables.table import Table
-from ledgerlake.tables.versions import TableError, Version
+from ledgerlake.tables.table import STREAMED, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -80,17 +78,17 @@ class Flow:
             .start()
         )
 
-    def run(self) -> Any:
+    def run(self, create_empty: bool = True) -> Any:
         """Process what is available and stop. Returns what writing the last batch returned.
 
-        Afterwards the target exists, even if the stream has had no rows yet.
+        With `create_empty` the target exists afterwards, even if the stream has had no rows yet.
         """
         self.last_result = self._failure = None
         try:
             self.start(availableNow=True).awaitTermination()
         except StreamingQueryException as error:
             raise self._failure or error
-        if not self.target.exists():
+        if create_empty and not self.target.exists():
             no_rows = self.target.spark.read.schema(self.stream.schema).parquet()
             self.last_result = self.write(no_rows, {})
         return self.last_result
@@ -145,14 +143,13 @@ def upsert_flow(
 
 def uploads_flow(target: Table, name: str, folder: str) -> Flow:
     """Append each new CSV upload once, adding columns to the target as headers bring them."""
-    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    skipped_uploads(target.spark, folder)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": FILES_PER_LOAD}
-    arrivals = stream_files(target.spark, folder, "binaryFile", columns, **options)
 
     def write(batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        append_uploads(target, folder, [row.file_path for row in batch.collect()], progress)
+        append_uploads(target, urls_of(batch), progress)
 
-    return Flow(target, name, arrivals.select("_metadata.file_path"), write)
+    return Flow(target, name, stream_file_urls(target.spark, folder, **options), write)
 
 
 def json_fields_flow(target: Table, name: str, messages: DataFrame, payload: str) -> Flow:
@@ -161,14 +158,13 @@ def json_fields_flow(target: Table, name: str, messages: DataFrame, payload: str
     It serves a bus and a folder of JSON lines read as text alike. Nested values stay JSON, and a
     payload that is no JSON object leaves all fields null.
     """
-
-    def value_of(field_name: str) -> Column:
-        return F.col("_fields")[field_name]
+    fields = Fields("_names", lambda field_name: F.col("_fields")[field_name])
 
     def write(batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        parsed = batch.withColumn("_fields", parse_object(payload).cast("map<string, string>"))
-        names = parsed.select(F.explode(F.map_keys("_fields")))
-        append_fields(target, parsed, batch.columns, names, value_of, progress)
+        texts = F.col("_fields").cast("map<string, string>")
+        parsed = with_object(batch, payload, "_fields").withColumn("_fields", texts)
+        named = parsed.withColumn("_names", F.map_keys("_fields"))
+        append_fields(target, named, batch.columns, fields, progress)
 
     return Flow(target, name, messages, write)
 
@@ -181,42 +177,34 @@ def append_once(target: Table, name: str, rows: DataFrame) -> bool:
     return True
 
 
-@dataclass(frozen=True)
-class TableFeed:
-    """A stored table as a stream: `commits` follows its log, and `rows` reads what they added.
+def relay_flow(
+    target: Table, name: str, stream: DataFrame, transform: Transform = unchanged
+) -> Flow:
+    """Append each micro-batch, after `transform`, so that `stream_table` passes its rows on.
 
-    A new flow starts with the table as it then stands. Later commits that only rearrange files
-    bring nothing. One that updates or deletes rows stops the stream, or is passed over whole with
-    `skip_change_commits`.
+    A batch's folder appears in one step under a name that a repeat of the batch finds taken. So
+    Spark's file source sees whole batches only, and each of them once.
     """
 
-    source: Table
-    skip_change_commits: bool = False
-
-    def commits(self) -> DataFrame:
-        """A stream with the `number` of each commit."""
-        log = self.source.log.folder.path
-        return stream_files(self.source.spark, log, "json", "number bigint")
-
-    def rows(self, commits: DataFrame) -> DataFrame:
-        """What a micro-batch of `commits` brings. Only their numbers are collected."""
-        numbers = {row.number for row in commits.collect()}
-        # Only a flow's first batch has the commits from 0 on.
-        covered = next(number for number in count() if number not in numbers)
-        start = self.source.readable_version(covered - 1) if covered else Version()
-        locations = self.source.locations(start.folders)
-        for number in sorted(numbers)[covered:]:
-            commit = self.source.readable_version(number)
-            if not commit.changes_earlier_rows:
-                locations += commit.new_folders
-            elif not self.skip_change_commits:
-                raise TableError(f"version {number} of {self.source.path} changes earlier rows")
-        return self.source.scan(self.source.version().schema, locations)
-
-    def flow(
-        self, target: Table, name: str, transform: Transform = unchanged, rules: Sequence[Rule] = ()
-    ) -> Flow:
-        """An `append_flow` of the source's new rows."""
-        return append_flow(
-            target, name, self.commits(), lambda commits: transform(self.rows(commits)), rules
-        )
+    def write(batch: DataFrame, progress: Mapping[str, Any]) -> None:
+        segment = target.stage(transform(batch))
+        if segment.rows:
+            staged, folder = segment, f"{STREAMED}/{progress[_progress_of(name)]}"
+            segment = replace(staged, folder=folder)
+            if not target.data.move_own(staged.folder, folder):
+                target.discard(staged)
+                segment = replace(segment, rows=target.read_segment(segment).count())
+        target.append_segment(segment, lambda: progress)
+
+    return Flow(target, name, stream, write)
+
+
+def stream_table(source: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows that `relay_flow` appends to a table, as a plain stream of Parquet files.
+
+    Updates, deletes and rearranged files are written elsewhere and never reach it.
+    """
+    source.data.create(STREAMED)
+    folder, schema = f"{source.data.path}/{STREAMED}", source.version().schema
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    return stream_files(source.spark, folder, "parquet", schema, **options)

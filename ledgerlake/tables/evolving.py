@@ -1,21 +1,36 @@
 """Tables that gain a text column for every field name that their source starts to send."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.search import constant_array
 from ledgerlake.functions.text import quoted
 from ledgerlake.functions.times import PROCESSED_AT, stamped
 from ledgerlake.tables.table import Table
-from ledgerlake.tables.versions import TableError, Version
+from ledgerlake.tables.versions import Version
 
 _COLUMN_OF_FIELD = "evolving.columns"
 
-# More distinct names than this mean that the source sends data where names belong.
+# A table gains no more columns than this. Fields beyond them are kept in the map `OTHER_FIELDS`.
 MAX_COLUMNS = 2000
+OTHER_FIELDS = "other_fields"
+
+
+@dataclass(frozen=True)
+class Fields:
+    """The array column with a record's field `names`, and how to get the `value_of` one of them.
+
+    `announced_by` may be fewer rows that have all the names, such as the headers of files.
+    """
+
+    names: str
+    value_of: Callable[[Column | str], Column]
+    announced_by: DataFrame | None = None
 
 
 def _with_new_names(
@@ -31,34 +46,54 @@ def _with_new_names(
     return columns
 
 
+def _admitted_names(arrays: DataFrame, known: Collection[str]) -> tuple[list[str], bool]:
+    """The new names that get a column, and whether others are left without.
+
+    If not all fit, those of the narrowest records go first, and a record that is too wide by itself
+    takes no room from later ones.
+    """
+    room = MAX_COLUMNS - len(known)
+    new = F.array_except("names", constant_array(["", *known], "string"))
+    widths = arrays.toDF("names").select(F.explode(new).alias("name"), F.size("names").alias("of"))
+    ranked = widths.groupBy("name").agg(F.min("of").alias("width")).orderBy("width", "name")
+    found = ranked.take(room + 1)
+    if len(found) <= room:
+        return [row.name for row in found], False
+    return [row.name for row in found if row.width < found[-1].width], True
+
+
 def append_fields(
     table: Table,
     records: DataFrame,
     keep: Sequence[str],
-    names: DataFrame,
-    value_of: Callable[[str], Column],
+    fields: Fields,
     properties: Mapping[str, Any],
 ) -> Version:
-    """Append the `keep` columns of `records` and `value_of` every field name seen so far.
+    """Append the `keep` columns of `records` and all their fields; no record can block another.
 
-    `names` has one column with the field names that these records use. Rows and new columns arrive
-    in the same commit, and rows stored earlier read as null there without being rewritten.
+    Rows and new columns arrive in the same commit, and rows stored earlier read as null there
+    without being rewritten.
     """
-    distinct = names.toDF("name").where("name != ''").distinct()
-    found = [row.name for row in distinct.take(MAX_COLUMNS + 1)]
-    columns = _with_new_names(table.property(_COLUMN_OF_FIELD, {}), found, [*keep, PROCESSED_AT])
-    if len(columns) > MAX_COLUMNS:
-        raise TableError(f"{table.path} would get more than {MAX_COLUMNS} columns")
-    values = [value_of(name).alias(column) for name, column in columns.items()]
+    known = table.property(_COLUMN_OF_FIELD, {})
+    named = records if fields.announced_by is None else fields.announced_by
+    admitted, has_others = _admitted_names(named.select(fields.names), known)
+    columns = _with_new_names(known, admitted, [*keep, PROCESSED_AT, OTHER_FIELDS])
+    values = [fields.value_of(name).alias(column) for name, column in columns.items()]
+    if has_others:
+        others = F.array_except(fields.names, constant_array(["", *columns], "string"))
+        other_values = F.transform(others, lambda name: fields.value_of(name))
+        values.append(F.map_from_arrays(others, other_values).alias(OTHER_FIELDS))
     rows = stamped(records.select(*keep, *values))
     return table.append(rows, {**properties, _COLUMN_OF_FIELD: columns})
 
 
 def read_fields(table: Table, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The `keep` columns and the fields with exactly these names, null for names never seen."""
-    columns = table.property(_COLUMN_OF_FIELD, {})
+    columns, rows = table.property(_COLUMN_OF_FIELD, {}), table.read()
 
     def value_of(name: str) -> Column:
-        return F.col(quoted(columns[name])) if name in columns else F.lit(None).cast("string")
+        if name in columns:
+            return F.col(quoted(columns[name]))
+        return F.col(OTHER_FIELDS)[name] if OTHER_FIELDS in rows.columns else F.lit(None)
 
-    return table.read().select(*keep, *[value_of(name).alias(name) for name in names])
+    return rows.select(*keep, *[value_of(name).cast("string").alias(name) for name in names])

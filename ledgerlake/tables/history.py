@@ -1,6 +1,6 @@
 """What happened to a table: its commits, the rows they changed, and giving up old versions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import pairwise, takewhile
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgerlake.operators.changes import row_changes
 from ledgerlake.session import report_frame
 from ledgerlake.steps import run_isolated
-from ledgerlake.tables.table import Table
+from ledgerlake.tables.table import STREAMED, Table
 from ledgerlake.tables.versions import REPLACE, RESTORE, Version
 
 # Streams and long queries may still read a version for a while after it was superseded.
@@ -60,15 +60,11 @@ def written_between(table: Table, earlier: int, later: int) -> DataFrame | None:
 
 
 def _only_in(table: Table, version: Version, other: Version) -> DataFrame:
-    own = {folder: use for folder, use in version.folders.items() if folder not in other.folders}
-    locations = table.locations(own)
-    for folder in version.folders.keys() & other.folders.keys():
-        locations += set(other.folders[folder].dropped) - set(version.folders[folder].dropped)
-    return table.scan(version.schema, locations)
+    return table.scan(version.schema, version.folders.keys() - other.folders.keys())
 
 
 def unshared_rows(table: Table, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of each of two versions, without those in files that both use."""
+    """The rows of each of two versions, without those in folders that both use."""
     before, after = table.readable_version(earlier), table.readable_version(later)
     return _only_in(table, before, after), _only_in(table, after, before)
 
@@ -86,20 +82,24 @@ def readable_row_counts(table: Table) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class Purge:
-    """The expired versions, the files that only they use, and those of them that were removed."""
+    """The expired versions, and the folders that only they use, with their numbers of files.
+
+    The `removed` folders are gone. The `listed` ones still take up space.
+    """
 
     versions: Sequence[int]
-    unused_files: Sequence[str]
-    removed_files: Sequence[str]
+    listed: Mapping[str, int]
+    removed: Mapping[str, int]
+
+    def __str__(self) -> str:
+        return (
+            f"{len(self.versions)} versions are beyond retention; of their files, "
+            f"{sum(self.removed.values())} were removed and {sum(self.listed.values())} only listed"
+        )
 
 
-def _files_used(table: Table, versions: Iterable[Version]) -> set[str]:
-    """The files that any of the versions uses. Each folder is listed once."""
-    dropped_by_all: dict[str, set[str]] = {}
-    for version in versions:
-        for folder, use in version.folders.items():
-            dropped_by_all.setdefault(folder, set(use.dropped)).intersection_update(use.dropped)
-    return set().union(*(table.files_in(name, gone) for name, gone in dropped_by_all.items()))
+def _file_counts(versions: Iterable[Version]) -> dict[str, int]:
+    return {folder: size.file_count for each in versions for folder, size in each.folders.items()}
 
 
 def purge(
@@ -111,9 +111,9 @@ def purge(
 ) -> Purge:
     """Give up the versions that were superseded more than `retention` ago.
 
-    They can no longer be read, and the files that only they use are listed under `purges/`. Of
-    those files, the ones that this `table` object wrote are removed at once. The library deletes
-    nothing that an earlier run wrote: that is left to the storage's own cleanup, from the list.
+    They can no longer be read. Of the folders that only they use, those that this `table` object
+    wrote are removed at once. The library deletes nothing that an earlier run wrote: it lists such
+    folders under `purges/` for the storage's own cleanup. What streams read from is always spared.
     """
     if retention < SAFE_RETENTION and not force:
         raise ValueError(f"a retention under {SAFE_RETENTION} can break readers; pass force=True")
@@ -121,16 +121,21 @@ def purge(
     superseded = takewhile(lambda pair: pair[1][1] < now - retention, pairwise(commits))
     expired = [number for (number, _), _ in superseded]
     if not expired:
-        return Purge([], [], [])
+        return Purge([], {}, {})
 
     first_kept = expired[-1] + 1
-    needed = _files_used(table, table.versions(first_kept))
-    unused = sorted(_files_used(table, map(table.version, expired)) - needed)
+    needed = _file_counts(table.versions(first_kept))
+    unused = {
+        folder: files
+        for folder, files in _file_counts(map(table.version, expired)).items()
+        if folder not in needed and not folder.startswith(STREAMED)
+    }
     if dry_run:
-        return Purge(expired, unused, [])
-    record = {"unused_files": [f"{table.data.path}/{file}" for file in unused]}
+        return Purge(expired, unused, {})
+    record = {"unused_folders": [f"{table.data.path}/{folder}" for folder in unused]}
     table.purges.write_json(f"{first_kept:012d}.json", record)
-    return Purge(expired, unused, [file for file in unused if table.data.remove_own(file)])
+    removed = {name: unused.pop(name) for name in list(unused) if table.data.remove_own(name)}
+    return Purge(expired, unused, removed)
 
 
 def audited_purge(table: Table, now: datetime, retention: timedelta = SAFE_RETENTION) -> DataFrame:

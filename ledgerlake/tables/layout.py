@@ -1,7 +1,7 @@
 """Rearranging a table's files for faster reads. Rows never change, and old files stay in place."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from math import isnan
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql.types import StringType
 from ledgerlake.functions.search import constant_array, cuts_up_to
 from ledgerlake.operators.skew import sorted_sample
 from ledgerlake.operators.slices import as_number
-from ledgerlake.tables.table import CLUSTER_KEYS, Table
-from ledgerlake.tables.versions import FolderUse, TableError, Version
+from ledgerlake.tables.table import CLUSTER_KEYS, VALUE, Segment, Table
+from ledgerlake.tables.versions import FolderSize, TableError, Version
 
 TARGET_FILE_BYTES = 1 << 30
 
@@ -44,10 +44,12 @@ def _with_spread(stored: DataFrame) -> DataFrame:
     return stored.withColumn(_SPREAD, F.hash("_metadata.file_path", "_metadata.row_index"))
 
 
-def _sorted_ranges(stored: DataFrame, keys: Sequence[str], file_count: int) -> DataFrame:
-    """Consecutive key ranges of equal size; a hot key is spread over several."""
+def _stage_clustered(
+    table: Table, stored: DataFrame, keys: Sequence[str], file_count: int
+) -> Segment:
+    """Write consecutive key ranges of equal size; a hot key is spread over several."""
     ranges = _with_spread(stored).repartitionByRange(file_count, *keys, _SPREAD)
-    return ranges.sortWithinPartitions(*keys).drop(_SPREAD)
+    return table.stage_ranges(ranges.drop(_SPREAD), keys)
 
 
 def _clustered_folders(version: Version) -> list[str]:
@@ -56,29 +58,32 @@ def _clustered_folders(version: Version) -> list[str]:
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Merge the small files into files of about `target_bytes`; a compact table is left alone."""
+    """Merge the folders of small files into files of about `target_bytes`, if that is worth it."""
     base = table.version()
     if not needs_compaction(base.file_count, base.size_bytes, target_bytes):
         return base
-    small = {file: size for file, size in table.files(base).items() if size < target_bytes / 2}
+    small = {
+        folder: size.size_bytes
+        for folder, size in base.folders.items()
+        if size.size_bytes < size.file_count * target_bytes / 2
+    }
     keys = base.properties.get(CLUSTER_KEYS)
 
-    def packed(files: Mapping[str, int]) -> DataFrame:
-        rows, count = table.scan(base.schema, files), _file_count(sum(files.values()), target_bytes)
+    def packed(folders: Iterable[str], size_bytes: int) -> Segment:
+        rows, count = table.scan(base.schema, folders), _file_count(size_bytes, target_bytes)
         if keys:
-            return _sorted_ranges(rows, keys, count)
+            return _stage_clustered(table, rows, keys, count)
         # With a file to write for every core, joining input splits avoids the shuffle.
         is_wide = count >= table.spark.sparkContext.defaultParallelism
-        return rows.coalesce(count) if is_wide else rows.repartition(count)
+        return table.stage(rows.coalesce(count) if is_wide else rows.repartition(count))
 
-    segment = table.stage(packed(small))
-    written = table.files_in(segment.folder)
+    segment = packed(small, sum(small.values()))
     # Tiny files are mostly footers, so their size can overstate what the rows need.
-    while needs_compaction(len(written), sum(written.values()), target_bytes):
-        loose, segment = segment, table.stage(packed(written))
-        written = table.files_in(segment.folder)
+    while needs_compaction(*(written := table.data.usage(segment.folder)), target_bytes):
+        loose, segment = segment, packed([segment.folder], written[1])
         table.discard(loose)
-    properties = {_CLUSTERED_FOLDERS: [*_clustered_folders(base), segment.folder]} if keys else {}
+    sorted_folders = [*_clustered_folders(base), *table.parts_of(segment)]
+    properties = {_CLUSTERED_FOLDERS: sorted_folders} if keys else {}
     return table.commit("COMPACT", base, remove=small, copied=[segment], properties=properties)
 
 
@@ -87,7 +92,8 @@ def declare_clustering(table: Table, keys: Sequence[str]) -> Version:
     base = table.version()
     if not keys or not set(keys) <= set(base.schema.names):
         raise TableError(f"{table.path} cannot be clustered by {list(keys)}")
-    if any(file.count("/") > 1 for file in table.files(base)):
+    subfolders = (name for folder in base.folders for name in table.data.subfolders(folder))
+    if any(name.startswith(VALUE) for name in subfolders):
         raise TableError(f"{table.path} is partitioned into folders and cannot be clustered")
     if base.properties.get(CLUSTER_KEYS) == list(keys):
         return base
@@ -95,12 +101,12 @@ def declare_clustering(table: Table, keys: Sequence[str]) -> Version:
     return table.commit("SET CLUSTERING", base, properties=properties)
 
 
-def unclustered_folders(version: Version) -> dict[str, FolderUse]:
+def unclustered_folders(version: Version) -> dict[str, FolderSize]:
     """The folders of a clustered table that are not yet sorted by its present keys."""
     if not version.properties.get(CLUSTER_KEYS):
         return {}
     done = set(_clustered_folders(version))
-    return {folder: use for folder, use in version.folders.items() if folder not in done}
+    return {folder: size for folder, size in version.folders.items() if folder not in done}
 
 
 def cluster(table: Table, file_count: int | None = None) -> Version:
@@ -109,11 +115,11 @@ def cluster(table: Table, file_count: int | None = None) -> Version:
     pending = unclustered_folders(base)
     if not pending:
         return base
-    size_bytes = sum(use.size_bytes for use in pending.values())
+    size_bytes = sum(size.size_bytes for size in pending.values())
     count = file_count or _file_count(size_bytes, TARGET_FILE_BYTES)
-    rows = table.scan(base.schema, table.locations(pending))
-    segment = table.stage(_sorted_ranges(rows, base.properties[CLUSTER_KEYS], count))
-    properties = {_CLUSTERED_FOLDERS: [*_clustered_folders(base), segment.folder]}
+    rows = table.scan(base.schema, pending)
+    segment = _stage_clustered(table, rows, base.properties[CLUSTER_KEYS], count)
+    properties = {_CLUSTERED_FOLDERS: [*_clustered_folders(base), *table.parts_of(segment)]}
     return table.commit("CLUSTER", base, remove=pending, copied=[segment], properties=properties)
 
 

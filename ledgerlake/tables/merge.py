@@ -1,7 +1,8 @@
-"""Applying batches of changed rows to a table, rewriting only the files that hold those rows.
+"""Applying batches of changed rows to a table, rewriting only the folders that hold those rows.
 
 A batch is written once before it meets the table. That evaluates its source a single time and tells
 Spark its size, so a small batch is broadcast and the table's keys are scanned without a shuffle.
+Batches are laid out in ranges of their key, so that later changes to nearby keys touch few folders.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +16,8 @@ from pyspark.sql.types import IntegralType
 from ledgerlake.functions.text import holds, quoted
 from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.operators.joins import all_of
-from ledgerlake.tables.table import FILE_OF_ROW, Segment, Table
+from ledgerlake.operators.skew import fits_broadcast
+from ledgerlake.tables.table import FOLDER_OF_ROW, MIXED_COLUMNS, Segment, Table, widened
 from ledgerlake.tables.versions import MERGE, TableError, Version
 
 _REMOVE = "_remove"
@@ -37,6 +39,8 @@ class Merge:
             batch must not be applied twice.
         null_keys: Whether null is a key like any other. By default such rows are rejected.
         unique: A promise that the batch has one row per key, which saves checking it.
+        ties: Columns that break ties of the sequence, within the batch only.
+        add_columns: Whether the batch may bring new columns, and lack some, which are then null.
     """
 
     keys: Sequence[str]
@@ -47,6 +51,8 @@ class Merge:
     add: Sequence[str] = ()
     null_keys: bool = False
     unique: bool = False
+    ties: Sequence[str] = ()
+    add_columns: bool = False
 
     def same_key(self) -> Column:
         """The join condition between rows under the aliases `stored` and `incoming`."""
@@ -91,13 +97,13 @@ class MergeResult:
 
 @dataclass(frozen=True)
 class _Matches:
-    """The stored rows that share a key with the batch, and the files they are in."""
+    """The stored rows that share a key with the batch, and the folders they are in."""
 
     updated: int = 0
     deleted: int = 0
     unbeaten: int = 0
-    losing_files: Sequence[str] = ()
-    unbeaten_files: Sequence[str] = ()
+    losing_folders: Sequence[str] = ()
+    unbeaten_folders: Sequence[str] = ()
 
 
 def _stage_batch(table: Table, rows: DataFrame, merge: Merge) -> tuple[Segment, dict[str, Any]]:
@@ -105,14 +111,14 @@ def _stage_batch(table: Table, rows: DataFrame, merge: Merge) -> tuple[Segment,
     batch = rows.withColumn("_copies", F.lit(1))
     if merge.sequence:
         values = F.struct(*[column for column in rows.columns if column not in merge.keys])
-        newest = F.max_by(values, F.struct(*merge.sequence)).alias("_newest")
+        newest = F.max_by(values, F.struct(*merge.sequence, *merge.ties)).alias("_newest")
         batch = rows.groupBy(*merge.keys).agg(newest, F.count(F.lit(1)).alias("_copies"))
         batch = batch.select(*merge.keys, "_newest.*", "_copies").select(*rows.columns, "_copies")
     if merge.delete_when:
         batch = batch.withColumn(_REMOVE, holds(F.expr(merge.delete_when)))
     has_key = all_of(F.isnotnull(key) for key in merge.keys if not merge.null_keys)
     seen = Observation()
-    batch = batch.observe(
+    batch = batch.repartitionByRange(*merge.keys).observe(
         seen,
         F.sum("_copies").alias("source_rows"),
         F.sum(F.when(~has_key, F.col("_copies"))).alias("rejected"),
@@ -120,23 +126,23 @@ def _stage_batch(table: Table, rows: DataFrame, merge: Merge) -> tuple[Segment,
         F.min(merge.keys[0]).alias("least_key"),
         F.max(merge.keys[0]).alias("greatest_key"),
     )
-    segment = table.stage(batch.where(has_key).drop("_copies", *merge.omit))
+    segment = table.stage_ranges(batch.where(has_key).drop("_copies", *merge.omit), merge.keys)
     return segment, {name: value or 0 for name, value in seen.get.items()}
 
 
 def _find_matches(
     table: Table, base: Version, batch: Segment, merge: Merge, seen: Mapping[str, Any]
 ) -> _Matches:
-    """Join the batch with the table's keys. Only three counts per matching file come back."""
-    stored = table.read(base.number).withColumn("_file", F.expr(FILE_OF_ROW))
+    """Join the batch with the table's keys. Only three counts per matching folder come back."""
+    stored = table.read(base.number).withColumn("_folder", F.expr(FOLDER_OF_ROW))
     if isinstance(base.schema[merge.keys[0]].dataType, IntegralType) and not merge.null_keys:
-        # Ids mostly rise over time, so Parquet statistics rule out most of the older files.
+        # Parquet statistics then rule out the files of all other ranges.
         stored = stored.where(F.col(merge.keys[0]).between(seen["least_key"], seen["greatest_key"]))
     wins, removes = merge.wins(base.schema.names), merge.removes()
-    per_file = (
+    found = (
         stored.alias("stored")
         .join(table.read_segment(batch).alias("incoming"), merge.same_key())
-        .groupBy("_file")
+        .groupBy("_folder")
         .agg(
             F.count_if(wins & ~removes).alias("updated"),
             F.count_if(wins & removes).alias("deleted"),
@@ -145,11 +151,11 @@ def _find_matches(
         .collect()
     )
     return _Matches(
-        updated=sum(file.updated for file in per_file),
-        deleted=sum(file.deleted for file in per_file),
-        unbeaten=sum(file.unbeaten for file in per_file),
-        losing_files=[file["_file"] for file in per_file if file.updated or file.deleted],
-        unbeaten_files=[file["_file"] for file in per_file if file.unbeaten],
+        updated=sum(each.updated for each in found),
+        deleted=sum(each.deleted for each in found),
+        unbeaten=sum(file.unbeaten for file in found),
+        losing_folders=[each["_folder"] for each in found if each.updated or each.deleted],
+        unbeaten_folders=[each["_folder"] for each in found if each.unbeaten],
     )
 
 
@@ -160,21 +166,21 @@ def _stage_winners(
     winners = incoming = table.read_segment(batch).alias("incoming")
     if merge.delete_when:
         winners = winners.where(~merge.removes())
-    if matches.unbeaten_files:
-        unbeaten = table.scan(base.schema, matches.unbeaten_files).alias("stored")
+    if matches.unbeaten_folders:
+        unbeaten = table.scan(base.schema, matches.unbeaten_folders).alias("stored")
         loses = merge.same_key() & ~merge.wins(base.schema.names)
         winners = winners.join(unbeaten, loses, "left_anti")
     if (merge.keep or merge.add) and matches.updated:
-        beaten = table.scan(base.schema, matches.losing_files).alias("stored")
+        beaten = table.scan(base.schema, matches.losing_folders).alias("stored")
         values = [merge.merged(column).alias(column) for column in base.schema.names]
         winners = winners.join(beaten, merge.same_key(), "left").select(*values)
-    return batch if winners is incoming else table.stage(winners.drop(_REMOVE))
+    return batch if winners is incoming else table.stage_ranges(winners.drop(_REMOVE), merge.keys)
 
 
 def _stage_survivors(
     table: Table, base: Version, batch: Segment, winners: Segment, merge: Merge, matches: _Matches
 ) -> Segment:
-    """The other rows of the files that lose some.
+    """The other rows of the folders that lose some.
 
     They are joined with the winners alone, which are few even when a whole source is reloaded.
     """
@@ -186,8 +192,20 @@ def _stage_survivors(
     is_beaten = merge.same_key()
     if merge.sequence:
         is_beaten &= merge.wins(base.schema.names)
-    stored = table.scan(base.schema, matches.losing_files).alias("stored")
-    return table.stage(stored.join(rivals.alias("incoming"), is_beaten, "left_anti"))
+    stored = table.scan(base.schema, matches.losing_folders).alias("stored")
+    survivors = stored.join(rivals.alias("incoming"), is_beaten, "left_anti")
+    # A broadcast leaves the stored rows in their ranges; a shuffle scatters them.
+    ranged = survivors if fits_broadcast(rivals) else survivors.repartitionByRange(*merge.keys)
+    return table.stage_ranges(ranged, merge.keys)
+
+
+def _with_all_columns(base: Version, rows: DataFrame, merge: Merge) -> tuple[Version, DataFrame]:
+    """The table and the batch, each with null in the columns that only the other has."""
+    schema = widened(base.schema, rows.drop(*merge.omit).schema)
+    lacking = [field for field in schema if field.name not in rows.columns]
+    if schema != base.schema:
+        base = replace(base, schema=schema, properties={**base.properties, MIXED_COLUMNS: True})
+    return base, rows.withColumns({each.name: F.lit(None).cast(each.dataType) for each in lacking})
 
 
 def _check_columns(table: Table, base: Version | None, rows: DataFrame) -> None:
@@ -212,10 +230,12 @@ def upsert(
 ) -> MergeResult:
     """Update, delete and insert in one commit. Without `add`, a rerun changes nothing.
 
-    A batch that changes no row commits only to record new `properties`, or to create the table if
-    `create_empty`.
+    A batch that changes no row commits only to record new `properties` or columns, or to create the
+    table if `create_empty`.
     """
-    base = table.current()
+    base = stored = table.current()
+    if base and merge.add_columns:
+        base, rows = _with_all_columns(base, rows, merge)
     _check_columns(table, base, rows.drop(*merge.omit))
     batch, seen = _stage_batch(table, rows, merge)
     if not (merge.sequence or merge.unique):
@@ -237,15 +257,15 @@ def upsert(
     written, copied = [], []
     if result.inserted or result.updated or result.deleted:
         written = [_stage_winners(table, base, batch, merge, matches)]
-    if matches.losing_files:
+    if matches.losing_folders:
         copied = [_stage_survivors(table, base, batch, written[0], merge, matches)]
     has_news = any(table.property(name) != value for name, value in (properties or {}).items())
-    if written or has_news or (base is None and create_empty):
+    if written or has_news or base is not stored or (base is None and create_empty):
         table.commit(
             MERGE,
             base,
             written,
-            matches.losing_files,
+            matches.losing_folders,
             copied,
             schema=base.schema if base else rows.drop(*merge.omit).schema.toNullable(),
             properties=properties,
@@ -258,30 +278,26 @@ def upsert(
 
 def replace_where(
     table: Table,
-    rows: DataFrame,
+    added: Segment,
+    keys: Sequence[str],
+    within: Column,
     annotate: Callable[[DataFrame], DataFrame],
     condition: Column,
     properties: Mapping[str, Any] | None = None,
 ) -> Version:
-    """In one commit, remove the stored rows that meet `condition` and add `rows`.
+    """In one commit, remove the stored rows that meet `condition` and add the staged ones.
 
-    `annotate` adds whatever columns the condition needs to stored rows, keeping each row once.
+    `within` is a plain filter on `keys` that all those rows pass; it spares the search all other
+    ranges. `annotate` adds whatever columns the condition needs, keeping each row once.
     """
     base = table.version()
-    _check_columns(table, base, rows)
-    located = annotate(table.read(base.number).withColumn("_file", F.expr(FILE_OF_ROW)))
-    hits = dict(located.where(condition).groupBy("_file").count().collect())
+    _check_columns(table, base, table.read_segment(added))
+    located = table.read(base.number).where(within).withColumn("_folder", F.expr(FOLDER_OF_ROW))
+    hits = dict(annotate(located).where(condition).groupBy("_folder").count().collect())
     copied = []
     if hits:
         survivors = annotate(table.scan(base.schema, hits)).where(~holds(condition))
-        copied = [table.stage(survivors.select(*base.schema.names))]
-    added, deleted = table.stage(rows), sum(hits.values())
-    return table.commit(
-        MERGE,
-        base,
-        [added],
-        hits,
-        copied,
-        properties=properties,
-        metrics={"inserted": added.rows, "deleted": deleted},
-    )
+        ranged = survivors.select(*base.schema.names).repartitionByRange(*keys)
+        copied = [table.stage_ranges(ranged, keys)]
+    metrics = {"inserted": added.rows, "deleted": sum(hits.values())}
+    return table.commit(MERGE, base, [added], hits, copied, properties=properties, metrics=metrics)

@@ -3,14 +3,15 @@
 Spark writes every batch of rows to a new folder under `data/`. It becomes visible when a version
 under `log/` names it. Files never change, so old versions stay readable and a job that dies midway
 leaves the table as it was. One process writes a table at a time; any number may read it.
+
+A version is a set of whole folders. Single files are never listed, named or tracked here.
 """
 
 import threading
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
-from functools import cache
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,18 +24,32 @@ from ledgerlake.tables.versions import (
     APPEND,
     REPLACE,
     RESTORE,
-    FolderUse,
+    FolderSize,
     TableError,
     Version,
     VersionLog,
 )
 
-# Properties: the columns that a table is kept sorted by, and whether its files' columns differ.
+# Properties: the columns that a table is kept sorted by, whether its files' columns differ, and
+# who may see what of it.
 CLUSTER_KEYS = "cluster.keys"
 MIXED_COLUMNS = "files.mixed_columns"
+ACCESS_POLICY = "access.policy"
+
+# Subfolders of a write are named after these: one per range of keys, or one per value.
+RANGE, VALUE = "key_range__", "value__"
+
+# A shuffled write has at most this many ranges, however many files it has.
+_MOST_RANGES = 256
 
-# The file that a row was read from, by its path below `data/`.
-FILE_OF_ROW = "substring_index(_metadata.file_path, '/data/', -1)"
+# The folder below `data/` that holds the appends which streams can read.
+STREAMED = "streamed"
+
+# The folder that a row was read from, as its version names it.
+FOLDER_OF_ROW = (
+    "regexp_extract(substring_index(_metadata.file_path, '/data/', -1), "
+    f"'^({STREAMED}/)?[^/]+(/{RANGE}=[0-9]+)?', 0)"
+)
 
 
 @dataclass(frozen=True)
@@ -44,17 +59,14 @@ class Segment:
     folder: str
     rows: int
     schema: StructType
-
-
-def folder_of(file: str) -> str:
-    return file.partition("/")[0]
+    has_ranges: bool = False
 
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _widened(schema: StructType, written: StructType) -> StructType:
+def widened(schema: StructType, written: StructType) -> StructType:
     """`schema` with the new columns of `written`; older files read as null there."""
     types = {field.name: field.dataType.simpleString() for field in schema}
     for field in written:
@@ -74,7 +86,6 @@ class Table:
         self.data = Folder(spark, f"{self.path}/data")
         self.log = VersionLog(Folder(spark, f"{self.path}/log"))
         self.purges = Folder(spark, f"{self.path}/purges")
-        self._listed = cache(lambda folder: dict(self.data.files(folder)))
         self._append_lock = threading.Lock()
 
     def companion(self, name: str) -> "Table":
@@ -111,7 +122,7 @@ class Table:
 
     def oldest_readable(self) -> int:
         """The number of the first version that no purge has given up."""
-        return max((int(name.removesuffix(".json")) for name, _ in self.purges.files()), default=0)
+        return max((int(name.removesuffix(".json")) for name in self.purges.files()), default=0)
 
     def readable_version(self, number: int) -> Version:
         """The version with this number, provided that its files are still kept."""
@@ -125,55 +136,53 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits do not affect the result."""
         state = self.version() if version is None else self.readable_version(version)
-        return self.scan(state.schema, self.locations(state.folders))
+        return self.scan(state.schema, state.folders)
 
     def read_segment(self, segment: Segment) -> DataFrame:
         return self.scan(segment.schema, [segment.folder] if segment.rows else [])
 
-    def scan(self, schema: StructType, locations: Iterable[str]) -> DataFrame:
-        """The rows of the given files and folders below `data/`."""
+    def scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        """The rows of the given folders below `data/`."""
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.data.path}/{location}" for location in locations])
-
-    def files_in(self, folder: str, without: Iterable[str] = ()) -> dict[str, int]:
-        """The size of each file that was written to a folder, by its path below `data/`."""
-        excluded = set(without)
-        return {file: size for file, size in self._listed(folder).items() if file not in excluded}
-
-    def files(self, version: Version | None = None) -> dict[str, int]:
-        """The size of each file of a version, by default the newest."""
-        return {
-            file: size
-            for folder, use in (version or self.version()).folders.items()
-            for file, size in self.files_in(folder, use.dropped).items()
-        }
-
-    def locations(self, folders: Mapping[str, FolderUse]) -> list[str]:
-        """What `scan` has to read of these folders: each as a whole unless it has lost files."""
-        return [
-            location
-            for folder, use in folders.items()
-            for location in (self.files_in(folder, use.dropped) if use.dropped else [folder])
-        ]
+        return reader.parquet(*[f"{self.data.path}/{folder}" for folder in folders])
 
     # Writing in two steps
 
-    def stage(self, rows: DataFrame, folder_by: Column | str | None = None) -> Segment:
-        """Write rows for a later commit, optionally with a subfolder per value of `folder_by`."""
-        if folder_by is not None and self.property(CLUSTER_KEYS):
-            raise TableError(f"{self.path} is clustered and cannot be partitioned into folders")
+    def _write(
+        self, rows: DataFrame, subfolders: Mapping[str, Column], order: Sequence[str] = ()
+    ) -> Segment:
         folder, counted = self.data.new_subfolder(), Observation()
-        observed = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
-        if folder_by is None:
-            writer = observed.write
-        else:
-            writer = observed.withColumn("part", folder_name(folder_by)).write.partitionBy("part")
-        writer.parquet(f"{self.data.path}/{folder}")
-        segment = Segment(folder, counted.get.get("rows", 0), rows.schema)
+        placed = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
+        if subfolders:
+            placed = placed.withColumns(dict(subfolders)).sortWithinPartitions(*subfolders, *order)
+        placed.write.parquet(f"{self.data.path}/{folder}", partitionBy=list(subfolders) or None)
+        segment = Segment(folder, counted.get.get("rows", 0), rows.schema, RANGE in subfolders)
         if not segment.rows:
             self.discard(segment)
         return segment
 
+    def stage(self, rows: DataFrame, folder_by: Column | str | None = None) -> Segment:
+        """Write rows for a later commit, optionally with a subfolder per value of `folder_by`."""
+        if folder_by is None:
+            return self._write(rows, {})
+        if self.property(CLUSTER_KEYS):
+            raise TableError(f"{self.path} is clustered and cannot be partitioned into folders")
+        return self._write(rows, {VALUE: folder_name(folder_by)})
+
+    def stage_ranges(self, rows: DataFrame, keys: Sequence[str]) -> Segment:
+        """Write rows whose partitions are ranges of `keys`, sorted, and neighbours to one folder.
+
+        Each of those folders can later be replaced by itself.
+        """
+        tasks = ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / _MOST_RANGES)
+        return self._write(rows, {RANGE: F.floor(F.spark_partition_id() / tasks)}, keys)
+
+    def parts_of(self, segment: Segment) -> list[str]:
+        """The folders under which a version names a segment."""
+        if segment.has_ranges:
+            return [f"{segment.folder}/{name}" for name in self.data.subfolders(segment.folder)]
+        return [segment.folder] if segment.rows else []
+
     def discard(self, segment: Segment) -> None:
         """Remove a segment that this object staged and whose files no commit will use."""
         self.data.remove_own(segment.folder)
@@ -192,12 +201,14 @@ class Table:
     ) -> Version:
         """Publish a changed `base`, unless another commit has come after it.
 
-        `add` brings new or changed rows, `remove` names files or whole folders, and `copied` holds
-        the rows of those that stay. `inserted` and `deleted` in `metrics` adjust the row count.
+        `add` brings new or changed rows, `remove` names folders, and `copied` holds the rows of
+        those that stay. `inserted` and `deleted` in `metrics` adjust the row count.
         """
         base, metrics = base or Version(), metrics or {}
-        folders = self._without(base.folders, remove)
-        folders.update({new.folder: self._use(new.folder) for new in (*add, *copied) if new.rows})
+        gone = set(remove)
+        folders = {folder: size for folder, size in base.folders.items() if folder not in gone}
+        for segment in (*add, *copied):
+            folders |= {part: FolderSize(*self.data.usage(part)) for part in self.parts_of(segment)}
         state = Version(
             operation=operation,
             schema=schema or base.schema,
@@ -209,22 +220,6 @@ class Table:
         )
         return self._publish(state, base)
 
-    def _use(self, folder: str, dropped: Sequence[str] = ()) -> FolderUse:
-        sizes = self.files_in(folder, dropped).values()
-        return FolderUse(len(sizes), sum(sizes), sorted(dropped))
-
-    def _without(
-        self, folders: Mapping[str, FolderUse], locations: Iterable[str]
-    ) -> dict[str, FolderUse]:
-        remaining, losses = dict(folders), defaultdict(list)
-        for location in locations:
-            losses[folder_of(location)].append(location)
-        for folder, lost in losses.items():
-            dropped = [*remaining.pop(folder).dropped, *lost]
-            if folder not in lost and self.files_in(folder, dropped):
-                remaining[folder] = self._use(folder, dropped)
-        return remaining
-
     def _publish(self, state: Version, after: Version) -> Version:
         committed_at = max(self.clock(), after.committed_at)
         numbered = replace(state, number=after.number + 1, committed_at=committed_at)
@@ -246,7 +241,7 @@ class Table:
                 APPEND,
                 base,
                 [segment],
-                schema=_widened(base.schema, segment.schema),
+                schema=widened(base.schema, segment.schema),
                 properties=marks,
                 metrics={"inserted": segment.rows},
             )
@@ -261,7 +256,7 @@ class Table:
             base,
             [segment],
             base.folders,
-            schema=_widened(StructType(), segment.schema),
+            schema=widened(StructType(), segment.schema),
             properties=properties,
             metrics={"inserted": segment.rows, "deleted": base.rows},
         )
@@ -290,18 +285,21 @@ class Table:
         """Commit an empty table with these columns, unless there is a table already."""
         with self._append_lock:
             if not self.exists():
-                self.commit("CREATE", None, schema=_widened(StructType(), schema))
+                self.commit("CREATE", None, schema=widened(StructType(), schema))
 
     def restore(self, number: int) -> Version:
         """Commit an earlier version as a new one; no file is copied.
 
-        Its properties come back with its rows, so a sync or a layer build takes up from there.
-        A stream keeps its place in its checkpoint and does not deliver the undone rows again.
+        Its properties come back with its rows, so a sync or a layer build takes up from there. A
+        stream keeps its place in its checkpoint and does not deliver the undone rows again. The
+        access policy stays as it is now.
         """
+        earlier, base = self.readable_version(number), self.version()
         state = replace(
-            self.readable_version(number),
+            earlier,
             operation=RESTORE,
             new_folders=[],
+            properties={**earlier.properties, ACCESS_POLICY: base.properties.get(ACCESS_POLICY)},
             metrics={"restored_version": number},
         )
-        return self._publish(state, self.version())
+        return self._publish(state, base)

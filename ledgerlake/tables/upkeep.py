@@ -88,7 +88,7 @@ class UpkeepPolicy:
 
 def _recluster(table: Table, policy: UpkeepPolicy) -> tuple[bool, str]:
     state = table.version()
-    pending = sum(use.size_bytes for use in layout.unclustered_folders(state).values())
+    pending = sum(size.size_bytes for size in layout.unclustered_folders(state).values())
     is_due = pending > policy.unclustered_share * state.size_bytes
     if is_due:
         layout.cluster(table, max(1, round(pending / policy.target_file_bytes)))
@@ -121,8 +121,8 @@ def _analyze(table: Table, policy: UpkeepPolicy) -> tuple[bool, str]:
 
 
 def _purge(table: Table, policy: UpkeepPolicy, now: datetime) -> tuple[bool, str]:
-    expired = purge(table, now, policy.retention, dry_run=False).versions
-    return bool(expired), f"{len(expired)} versions are beyond retention"
+    done = purge(table, now, policy.retention, dry_run=False)
+    return bool(done.versions), str(done)
 
 
 def maintain(

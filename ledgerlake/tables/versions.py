@@ -19,12 +19,9 @@ class TableError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class FolderUse:
-    """What a version uses of one written folder: all files but the `dropped` ones."""
-
+class FolderSize:
     file_count: int
     size_bytes: int
-    dropped: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -40,30 +37,24 @@ class Version:
     operation: str = ""
     schema: StructType = field(default_factory=StructType)
     rows: int = 0
-    folders: Mapping[str, FolderUse] = field(default_factory=dict)
+    folders: Mapping[str, FolderSize] = field(default_factory=dict)
     new_folders: Sequence[str] = field(default_factory=list)
     properties: Mapping[str, Any] = field(default_factory=dict)
     metrics: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def file_count(self) -> int:
-        return sum(use.file_count for use in self.folders.values())
+        return sum(size.file_count for size in self.folders.values())
 
     @property
     def size_bytes(self) -> int:
-        return sum(use.size_bytes for use in self.folders.values())
-
-    @property
-    def changes_earlier_rows(self) -> bool:
-        """False if this commit only added rows or rearranged files."""
-        changed = self.metrics.get("updated", 0) + self.metrics.get("deleted", 0)
-        return self.operation == RESTORE or changed > 0
+        return sum(size.size_bytes for size in self.folders.values())
 
     def to_json(self) -> dict[str, Any]:
         return vars(self) | {
             "committed_at": self.committed_at.isoformat(),
             "schema": self.schema.jsonValue(),
-            "folders": {name: asdict(use) for name, use in self.folders.items()},
+            "folders": {name: asdict(size) for name, size in self.folders.items()},
         }
 
     @classmethod
@@ -71,7 +62,7 @@ class Version:
         decoded = {
             "committed_at": datetime.fromisoformat(document["committed_at"]),
             "schema": StructType.fromJson(document["schema"]),
-            "folders": {name: FolderUse(**use) for name, use in document["folders"].items()},
+            "folders": {name: FolderSize(**size) for name, size in document["folders"].items()},
         }
         return cls(**document | decoded)
 

@@ -1,38 +1,46 @@
 """The bronze, silver and gold layers: tables in one folder, and their names in Spark's catalog."""
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.text import quoted, sql_text
+from ledgerlake.operators.access import Policy
 from ledgerlake.storage import Folder, scratch_path
-from ledgerlake.tables.table import FILE_OF_ROW, MIXED_COLUMNS, Table, utc_now
-from ledgerlake.tables.versions import TableError
+from ledgerlake.tables.table import ACCESS_POLICY, MIXED_COLUMNS, Table, utc_now
+from ledgerlake.tables.versions import TableError, Version
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
 
 
-def _select_current_rows(table: Table) -> str:
-    """A SQL query for the table's current version that needs nothing but Spark."""
-    state = table.version()
-    if not state.folders:
-        nulls = [
-            f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+def _select_from_folders(table: Table, state: Version) -> str:
+    """A SQL query for a version's rows that needs nothing but Spark."""
+
+    def select(present: Collection[str]) -> str:
+        values = [
+            quoted(field.name)
+            if field.name in present
+            else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for field in state.schema
         ]
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    columns = ", ".join(map(quoted, state.schema.names))
+        return f"SELECT {', '.join(values)}"
+
+    if not state.folders:
+        return f"{select([])} WHERE false"
     names = ",".join(state.folders)
     pattern = names if len(state.folders) == 1 else "{" + names + "}"
     folders = quoted(f"{table.data.url()}/{pattern}")
     # Spark takes the columns from one file, unless it is told that files differ.
     differ = state.properties.get(MIXED_COLUMNS, False)
-    options = f"recursiveFileLookup = true, mergeSchema = {differ}"
-    query = f"SELECT {columns} FROM parquet.{folders} WITH ({options})"
-    dropped = [sql_text(file) for use in state.folders.values() for file in use.dropped]
-    return f"{query} WHERE {FILE_OF_ROW} NOT IN ({', '.join(dropped)})" if dropped else query
+    source = f"FROM parquet.{folders} WITH (recursiveFileLookup = true, mergeSchema = {differ})"
+    # A column that came in a file without rows is in no folder yet.
+    present = table.spark.sql(f"SELECT * {source}").columns if differ else state.schema.names
+    return f"{select(present)} {source}"
 
 
 class Warehouse:
@@ -96,9 +104,46 @@ class Warehouse:
     def create_view(self, layer: str, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} AS {query}")
 
+    def analyzed_name(self, layer: str, name: str) -> str:
+        """The catalog table that has the planner's statistics of the current folders, if any do."""
+        folders = ",".join(sorted(self.table(layer, name).version().folders))
+        return self.sql_name(layer, f"{name}_{sha256(folders.encode()).hexdigest()[:16]}")
+
+    def forget_statistics(self, layer: str, name: str) -> None:
+        """Take a table's `analyzed_name` and its earlier ones out of the catalog. No file goes."""
+        for row in self.spark.sql(f"SHOW TABLES IN {self.schema(layer)}").collect():
+            if re.fullmatch(f"{re.escape(name)}_[0-9a-f]{{16}}", row.tableName, re.IGNORECASE):
+                self.spark.sql(f"DROP TABLE {self.sql_name(layer, row.tableName)}")
+
+    def stored_rows_sql(self, layer: str, name: str) -> str:
+        """A SQL query for all current rows of a table, whatever its policy."""
+        table, analyzed = self.table(layer, name), self.analyzed_name(layer, name)
+        if self.spark.catalog.tableExists(analyzed):
+            return f"SELECT * FROM {analyzed}"
+        return _select_from_folders(table, table.version())
+
     def publish(self, layer: str, name: str) -> None:
-        """Point a table's catalog name at its current version, for readers that use SQL."""
-        self.create_view(layer, name, _select_current_rows(self.table(layer, name)))
+        """Point a table's catalog name at its current version, as far as its policy shows it."""
+        table, query = self.table(layer, name), self.stored_rows_sql(layer, name)
+        if terms := table.property(ACCESS_POLICY):
+            policy = Policy(**terms)
+            grants = policy.grants.split(".")
+            self.create_schemas(grants[:1])
+            self.publish(*grants)
+            query = policy.guarded(query, table.version().schema.names, self.sql_name(*grants))
+        self.create_view(layer, name, query)
+
+    def protect(self, layer: str, name: str, policy: Policy) -> None:
+        """Keep a policy with a table. SQL on its name obeys it from now on; jobs still read all."""
+        table, (grants_layer, grants) = self.table(layer, name), policy.grants.split(".")
+        self.require(grants_layer, [grants])
+        if table is self.table(grants_layer, grants):
+            raise TableError("the table of grants cannot be guarded by itself")
+        policy.check(table.version().schema.names)
+        table.commit("SET POLICY", table.version(), properties={ACCESS_POLICY: asdict(policy)})
+        self.create_schemas([layer])
+        self.forget_statistics(layer, name)
+        self.publish(layer, name)
 
     def exists(self, layer: str, name: str) -> bool:
         """True for a stored table, and for a view that the catalog has."""

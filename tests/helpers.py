@@ -11,12 +11,14 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources.datasets import COLUMNS
 from ledgerlake.sources.files import export_files, stream_files
 from ledgerlake.steps import run_isolated
 from ledgerlake.tables.table import Table
+from ledgerlake.tables.versions import Version
 
 
 def at(text: str) -> datetime:
@@ -68,16 +70,28 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_of(table: Table, version: Version | None = None) -> dict[Path, int]:
+    """The size of each data file that lies in the folders of a version, by default the newest."""
+    folders = (Path(table.data.path, name) for name in (version or table.version()).folders)
+    return {file: file.stat().st_size for folder in folders for file in folder.rglob("part-*")}
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+def counting_rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many rows scans have produced since the block began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> int:
+        one_task = spark.sparkContext.parallelize([0], 1)
+        return one_task.map(lambda _: TaskContext.get().stageId()).first()
+
+    def rows_read() -> int:
+        numbers = range(first + 1, stages())
+        context.listenerBus().waitUntilEmpty()
+        return sum(context.statusStore().lastStageAttempt(each).inputRecords() for each in numbers)
+
+    first = stages()
+    yield rows_read
 
 
 class Crash(RuntimeError):

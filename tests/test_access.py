@@ -2,20 +2,24 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
-from ledgerlake.operators.access import ProtectedTable, identify, visible_totals
+from ledgerlake import cli
+from ledgerlake.operators.access import Policy, acting_as, visible_totals
+from ledgerlake.tables.warehouse import SILVER, Warehouse
 from tests.helpers import assert_rows
 
 SSN = "900-00-1234"
+PEOPLE = [(1, "qa ", SSN), (2, "QB", SSN), (3, None, None)]
 
 
 @pytest.fixture
 def grants(frame):
     return frame(
         "principal string, role_name string, state string",
-        ("root", "analyst", "QA"),
-        ("root", "compliance", " * "),
+        ("chief", "analyst", "QA"),
+        ("chief", "compliance", " * "),
         ("desk", "support", " qa"),
         ("desk", "analyst", "QA"),
         ("stats", "analyst", "QB"),
@@ -23,31 +27,52 @@ def grants(frame):
     )
 
 
-def test_each_caller_gets_their_rows_and_their_mask(spark, frame, grants):
-    rows = [(1, "qa ", SSN), (2, "QB", SSN), (3, None, None)]
-    people = frame("id int, state string, ssn string", *rows)
-    protected = ProtectedTable(people, grants, "state", {"ssn": "ssn"})
-    principals = ["root", "desk", "stats", "guest", "ROOT"]
-    root, desk, stats, guest, stranger = identify(grants, principals)
+@pytest.fixture
+def warehouse(spark, frame, grants) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(SILVER, "grants").append(grants)
+    warehouse.table(SILVER, "people").append(frame("id int, state string, ssn string", *PEOPLE))
+    warehouse.protect(SILVER, "people", Policy("silver.grants", "state", {"ssn": "ssn"}))
+    return warehouse
+
+
+def seen_by(warehouse: Warehouse, principal: str, condition: str = "true") -> pa.Table:
+    session, people = warehouse.spark.newSession(), warehouse.sql_name(SILVER, "people")
+    with acting_as(session, principal):
+        return session.sql(f"SELECT * FROM {people} WHERE {condition}").toArrow()
+
+
+def test_each_caller_gets_their_rows_and_their_mask(warehouse):
+    assert_rows(seen_by(warehouse, "chief"), *PEOPLE)
+    assert_rows(seen_by(warehouse, "stats"), (2, "QB", sha256(SSN.encode()).hexdigest()))
+    assert_rows(seen_by(warehouse, "guest"))
+    assert_rows(seen_by(warehouse, "CHIEF"))
+    assert_rows(seen_by(warehouse, "desk"), (1, "qa ", "XXX-XX-1234"))
+    assert_rows(seen_by(warehouse, "desk", f"ssn = '{SSN}'"))
+    assert_rows(warehouse.read(SILVER, "people"), *PEOPLE)
+
+
+def test_the_policy_outlasts_writes_restores_and_the_catalog(spark, frame, warehouse, capsys):
+    grants = warehouse.table(SILVER, "grants")
+    own = frame(grants.read().schema.toDDL(), (spark.sparkContext.sparkUser(), "trainee", "QB"))
+    grants.replace(own)
+    warehouse.publish(SILVER, "grants")
+    assert_rows(seen_by(warehouse, "chief"))
 
-    assert_rows(protected.read_as(root), *rows)
-    assert_rows(protected.read_as(stats), (2, "QB", sha256(SSN.encode()).hexdigest()))
-    assert_rows(protected.read_as(guest))
-    assert_rows(protected.read_as(stranger))
-    protected.expose("people", desk)
-    assert_rows(spark.sql("SELECT id, ssn FROM people"), (1, "XXX-XX-1234"))
-    assert_rows(spark.sql("SELECT id FROM people WHERE ssn = ?", [SSN]))
+    warehouse.table(SILVER, "people").restore(0)
+    elsewhere = ["--warehouse", warehouse.root, "--prefix", f"new_{warehouse.prefix}"]
+    statement = f"SELECT concat_ws('/', *) FROM new_{warehouse.prefix}silver.people"
+    assert cli.main(["sql", *elsewhere, statement]) == 0
+    shown = capsys.readouterr().out
+    assert "2/QB " in shown and "1/qa" not in shown and SSN not in shown
 
 
-def test_the_sessions_user_is_the_default_caller(spark, frame):
-    user = spark.sparkContext.sparkUser()
-    grants = frame("principal string, role_name string, state string", (user, "trainee", "QB"))
-    people = frame("id int, state string, ssn string", (1, "QA", SSN), (2, "QB", SSN))
-    ProtectedTable(people, grants, "state", {"ssn": "ssn"}).expose("people")
-    assert_rows(spark.table("people"), (2, "QB", None))
+def test_a_policy_with_a_misspelled_column_is_refused(warehouse):
+    with pytest.raises(ValueError, match="sns"):
+        warehouse.protect(SILVER, "people", Policy("silver.grants", masks={"sns": "ssn"}))
 
 
 def test_overlapping_grants_count_rows_once(frame, grants):
     per_state = frame("state string, rows int", ("QA", 1), ("QB", 10), (None, 100), ("*", 1000))
-    expected = [("root", 1111), ("desk", 1), ("stats", 10), ("guest", None)]
+    expected = [("chief", 1111), ("desk", 1), ("stats", 10), ("guest", None)]
     assert_rows(visible_totals(per_state, grants), *expected)

@@ -13,17 +13,20 @@ from ledgerlake import cli
 from ledgerlake.operators.checks import PersonalDataLeak
 from ledgerlake.plans.bank import diagnostics, inventory, layers, marts
 from ledgerlake.plans.bank.batch_job import run_batch_job
-from ledgerlake.plans.bank.bronze import load_bronze
+from ledgerlake.plans.bank.bronze import load_bronze, upsert_bronze
+from ledgerlake.plans.bank.entities import TRANSACTIONS
 from ledgerlake.plans.bank.landing import Landing
+from ledgerlake.plans.bank.repair import repair_layers
 from ledgerlake.plans.bank.silver import build_silver
 from ledgerlake.plans.bank.stream_job import run_stream_job
+from ledgerlake.session import settings
 from ledgerlake.sources.datasets import EXPORT_COLUMNS
 from ledgerlake.sources.files import MissingSource
 from ledgerlake.steps import StepsFailed
 from ledgerlake.tables.layout import cluster
 from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import BRONZE, GOLD, SILVER, Warehouse
-from tests.helpers import assert_rows
+from tests.helpers import Crash, assert_rows, files_of
 
 TODAY = date(2026, 5, 1)
 
@@ -176,6 +179,62 @@ def test_diagnostics_run_what_they_can_and_change_nothing(warehouse, landing):
     assert versions(warehouse) == before
 
 
+def test_checks_on_an_unreadable_table_fail_until_its_repair(spark, warehouse, landing, capsys):
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    run_batch_job(warehouse, landing, TODAY)
+    for file in files_of(warehouse.table(SILVER, "customers")):
+        file.write_text("corrupted on purpose for the test")
+    report = diagnostics.diagnose(warehouse, TODAY).to_frame(spark)
+    failed = {row.check_name for row in report.collect() if not row.passed}
+    assert report.count() == 11 and {"unmasked_values", "blank_email", "orphan_accounts"} <= failed
+    assert cli.main(["diagnose", *place]) == 1 and "null_amount" in capsys.readouterr().out
+
+    bronze = warehouse.table(BRONZE, "customers").version()
+    assert cli.main(["repair", *place]) == cli.main(["diagnose", *place]) == 0
+    mended = versions(warehouse)
+    assert repair_layers(warehouse, TODAY).restart_layer is None
+    assert versions(warehouse) == mended
+    assert warehouse.table(BRONZE, "customers").version() == bronze
+
+
+def test_the_last_line_of_a_plain_export_wins_across_its_blocks(spark, warehouse, landing):
+    lines = [f"{number % 200},10,,fee,{number // 200},,," for number in range(2000)]
+    land(landing, 1, transactions=lines)
+    for split_bytes in ("3k", "1m"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            upsert_bronze(warehouse, TRANSACTIONS, landing.read(spark, TRANSACTIONS))
+    assert_rows(warehouse.read(BRONZE, "transactions").groupBy("amount").count(), (9.0, 200))
+    assert versions(warehouse) == {"bronze.transactions": 0}
+
+
+@pytest.mark.parametrize("job", [run_batch_job, run_stream_job])
+def test_reordered_and_added_columns_reach_sql(spark, warehouse, landing, job):
+    job(warehouse, landing, TODAY)
+    drifted = "Card Type,amount,ACCOUNT_ID,transaction_id,processed_at\ndebit,-2.5,10,101,noon\n"
+    Path(landing.root, "transactions", "day 2 [new].csv").write_text(drifted)
+    job(warehouse, landing, TODAY)
+    assert_rows(regions(warehouse), ("NORTH", 2, 17.5))
+    silver = spark.table(warehouse.sql_name(SILVER, "transactions")).where("amount != -0.5")
+    expected = [(100, None, None), (101, "debit", "noon")]
+    assert_rows(silver.select("transaction_id", "card_type", "processed_at_"), *expected)
+
+
+def test_a_backlog_is_streamed_in_several_batches_with_the_same_result(warehouse, landing):
+    for day in (2, 3):
+        land(landing, day, transactions=[f"101,10,,fee,-{day},,,"])
+    run_stream_job(warehouse, replace(landing, batch_bytes=1), TODAY)
+    assert all(versions(warehouse)[f"{layer}.transactions"] >= 2 for layer in (BRONZE, SILVER))
+    assert_rows(regions(warehouse), ("NORTH", 2, 17.0))
+
+
+def test_a_check_without_new_files_finishes_an_interrupted_run(warehouse, landing):
+    with mock.patch.object(warehouse.table(GOLD, layers.REGION_MART), "commit", side_effect=Crash):
+        with pytest.raises(StepsFailed):
+            run_stream_job(warehouse, landing, TODAY)
+    assert {layer for layer, _ in run_stream_job(warehouse, landing, TODAY)} == {GOLD}
+    assert_rows(regions(warehouse), ("NORTH", 2, 19.5))
+
+
 def test_a_leak_fails_the_job_without_repeating_the_value(warehouse, landing):
     unmasked = mock.patch.object(marts, "secure_customer_columns", return_value=["*"])
     with unmasked, pytest.raises(PersonalDataLeak):

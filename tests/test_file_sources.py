@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerlake.session import settings
 from ledgerlake.sources import upload_loader, uploads
 from ledgerlake.sources.files import (
     MissingSource,
@@ -20,7 +21,7 @@ from ledgerlake.sources.files import (
 from ledgerlake.streaming.flows import uploads_flow
 from ledgerlake.tables.evolving import read_fields
 from tests.awkward_data import DAYS, FREE_TEXTS, UPLOADS
-from tests.helpers import assert_rows, at, crashing, rows_of, upload
+from tests.helpers import assert_rows, at, crashing, files_of, rows_of, upload
 
 
 def file_name():
@@ -71,19 +72,27 @@ def python_csv_lines(name: str, content: str) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 200, uploads.WHOLE_FILE_BYTES])
-def test_upload_lines_agree_with_pythons_csv_module(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["150", "128m"])
+def test_upload_lines_agree_with_pythons_csv_module(spark, tmp_path, split_bytes):
     contents = {f"file{number}": text or "" for number, text in enumerate(UPLOADS)}
-    lines = uploads.read_upload_lines(spark, upload(tmp_path, **contents), None, whole_file_bytes)
     expected = [row for name, text in contents.items() for row in python_csv_lines(name, text)]
-    found = lines.select(file_name(), "line", "is_header", F.array_join("fields", "|"))
-    assert_rows(found, *expected)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = uploads.read_upload_lines(spark, upload(tmp_path, **contents))
+        found = lines.select(file_name(), "line", "is_header", F.array_join("fields", "|"))
+        assert_rows(found, *expected)
+
+
+def test_a_byte_order_mark_and_a_last_return_mean_the_same_at_any_size(spark, tmp_path):
+    small, large = (f"\ufeffid,fee\n1,2{gap}3,4\r" for gap in ("\n", "\n" * (17 << 20)))
+    lines = uploads.read_upload_lines(spark, upload(tmp_path, small=small, large=large))
+    rows = uploads.typed_rows(lines, {"id": "bigint", "fee": "bigint"})
+    assert_rows(rows.select("id", "fee"), *[(1, 2), (3, 4)] * 2)
 
 
 def test_a_large_upload_is_read_by_several_tasks(spark, tmp_path):
     body = "".join(f"{number},{'x' * 200}\r\n" for number in range(60_000))
     folder = upload(tmp_path, big=f"id,filler\r\n{body}id,filler\r\n")
-    lines = uploads.read_upload_lines(spark, folder, whole_file_bytes=1 << 20)
+    lines = uploads.read_upload_lines(spark, folder)
     rows = uploads.typed_rows(lines, {"id": "bigint"}).withColumn("task", F.spark_partition_id())
     totals = rows.agg(F.sum("id"), F.count_if("is_malformed"), F.count_distinct("task") > 2)
     assert_rows(totals, (sum(range(60_000)), 1, True))
@@ -119,6 +128,25 @@ def test_copying_takes_each_name_once_despite_a_crash(table, tmp_path, after_com
     assert_rows(upload_loader.loaded_files(table).drop(uploads.SOURCE_FILE), (1, 2), (1, 0), (2, 1))
 
 
+def test_a_file_with_thousands_of_columns_blocks_nothing_and_loses_nothing(table, tmp_path):
+    header = ",".join(f"c{number}" for number in range(2001))
+    folder = upload(tmp_path / "in", good="id\n1\n", wide=f"{header},id\n{header.upper()},2\n")
+    assert upload_loader.copy_new_files(table, folder, 1) == 2
+    assert upload_loader.copy_new_files(table, upload(Path(folder), **{"[a]": "fee\n5\n"}), 2) == 1
+    assert {"id", "fee"} < set(table.read().columns)
+    expected = [("1", None, None), ("2", "C2000", None), (None, None, "5")]
+    assert_rows(read_fields(table, [], ["id", "c2000", "fee"]), *expected)
+
+
+def test_uploads_with_hidden_names_are_reported_as_skipped(table, tmp_path):
+    folder = upload(tmp_path / "in", **dict.fromkeys(["a", "_b.csv", "_SUCCESS"], "id\n1\n"))
+    upload(Path(folder, "deep"), **{".c.csv": "id\n1\n"})
+    for run_no in (1, 2):
+        upload_loader.copy_new_files(table, folder, run_no)
+    report = upload_loader.loaded_files(table).select(file_name(), "rows_loaded")
+    assert_rows(report, ("a", 1), ("_b.csv", None), (".c.csv", None))
+
+
 def test_a_backlog_is_copied_whole_in_several_commits(table, tmp_path):
     folder = upload(tmp_path / "in", **{name: f"id\n{name}\n" for name in "abcde"})
     assert upload_loader.copy_new_files(table, folder, 1, files_per_load=2) == 5
@@ -129,13 +157,13 @@ def test_a_backlog_is_copied_whole_in_several_commits(table, tmp_path):
 def test_a_stream_of_uploads_gains_columns_without_rereading(table, tmp_path):
     folder = upload(tmp_path / "in", a="id\n1\n")
     uploads_flow(table, "teller", folder).run()
-    first_files = table.files().keys()
+    first_files = files_of(table).keys()
     upload(Path(folder), a="id\n9\n", b="fee,id,ID,a.b\n0.5,2,3,4\n")
     with crashing(table, after_commit=True):
         uploads_flow(table, "teller", folder).run()
     uploads_flow(table, "teller", folder).run()
 
-    assert first_files < table.files().keys()
+    assert first_files < files_of(table).keys()
     loaded = read_fields(table, [uploads.SOURCE_FILE], ["id", "ID", "fee", "a.b", "never"])
     assert sorted(row[1:] for row in rows_of(loaded)) == [
         ("1", None, None, None, None),

@@ -11,9 +11,17 @@ import pytest
 from ledgerlake.operators.changes import current_state
 from ledgerlake.operators.rules import DROP, FAIL, Rule
 from ledgerlake.plans.bank import bookings, live_activity
+from ledgerlake.session import settings
 from ledgerlake.storage import Folder
 from ledgerlake.streaming import cdc
-from ledgerlake.streaming.flows import Flow, TableFeed, append_flow, append_once, json_fields_flow
+from ledgerlake.streaming.flows import (
+    Flow,
+    append_flow,
+    append_once,
+    json_fields_flow,
+    relay_flow,
+    stream_table,
+)
 from ledgerlake.tables import layout
 from ledgerlake.tables.evolving import read_fields
 from ledgerlake.tables.guarded import RuleViolation, rule_counts
@@ -22,7 +30,7 @@ from ledgerlake.tables.merge import Merge, upsert
 from ledgerlake.tables.table import Table
 from ledgerlake.tables.versions import TableError
 from tests.change_feeds import FEED, FEED_COLUMNS, random_changes, replayed_history
-from tests.helpers import Inbox, assert_rows, at, crashing, rows_of
+from tests.helpers import Inbox, assert_rows, at, counting_rows_read, crashing, rows_of
 
 RULES = [
     Rule("priced", "price > 0"),
@@ -121,30 +129,25 @@ def test_a_flow_can_keep_running(table, inbox):
     assert_rows(table.read(), (1, 5), (2, 6))
 
 
-def test_a_table_feed_ignores_compaction_and_stops_at_updates(spark, table, frame, tmp_path):
-    copy, columns = Table(spark, str(tmp_path / "copy")), "id int, price int"
-    table.append(frame(columns, (1, 1), (2, 2)))
-    TableFeed(table).flow(copy, "feed").run()
+@both_crashes
+def test_a_table_streams_each_append_once_and_nothing_else(table, frame, inbox, after_commit):
+    copy = table.companion("copy")
+    relay_flow(table, "in", inbox.deliver((1, 1), (2, 2))).run()
+    flow = relay_flow(table, "in", inbox.deliver((3, 3)))
+    with crashing(table, after_commit):
+        flow.run()
+    append_flow(copy, "feed", stream_table(table)).run()
+    flow.run()
     layout.compact(table)
-    upsert(table, frame(columns, (3, 3)), Merge(["id"]))
-    TableFeed(table).flow(copy, "feed").run()
-    assert_rows(copy.read(), (1, 1), (2, 2), (3, 3))
-
-    upsert(table, frame(columns, (1, 9), (4, 4)), Merge(["id"]))
-    table.append(frame(columns, (5, 5)))
-    with pytest.raises(TableError, match="changes earlier rows"):
-        TableFeed(table).flow(copy, "feed").run()
-    TableFeed(table, skip_change_commits=True).flow(copy, "feed").run()
+    upsert(table, frame("id int, price int", (1, 9), (4, 4)), Merge(["id"]))
+    relay_flow(table, "in", inbox.deliver((5, 5))).run()
+    append_flow(copy, "feed", stream_table(table)).run()
+    assert_rows(table.read(), (1, 9), (2, 2), (3, 3), (4, 4), (5, 5))
     assert_rows(copy.read(), (1, 1), (2, 2), (3, 3), (5, 5))
 
-
-def test_a_table_feed_can_start_after_updates_and_a_purge(spark, table, frame, tmp_path):
-    copy = Table(spark, str(tmp_path / "copy"))
-    for price in (1, 2):
-        upsert(table, frame("id int, price int", (1, price)), Merge(["id"]))
     purge(table, at("2999-01-01"), dry_run=False)
-    TableFeed(table).flow(copy, "feed").run()
-    assert_rows(copy.read(), (1, 2))
+    append_flow(table.companion("late"), "feed", stream_table(table)).run()
+    assert_rows(table.companion("late").read(), *rows_of(copy.read()))
 
 
 @both_crashes
@@ -182,6 +185,14 @@ def test_sliding_totals_ignore_retries_across_restarts(table, bus, after_commit)
     )
 
 
+def test_payload_amounts_are_rounded_only_after_they_are_added(table, bus):
+    tiny = [booking(number, "08:00", 0.004) for number in range(10)]
+    bookings.sliding_totals_flow(table, bus.deliver(*tiny), width="6 hours").run()
+    assert_rows(bookings.sliding_totals(table).select("net_amount"), (0.04,))
+    bookings.hourly_totals_flow(table.companion("hours"), bus.deliver(booking(11, "20:00"))).run()
+    assert_rows(table.companion("hours").read().select("net_amount"), (0.04,))
+
+
 def test_an_hour_is_emitted_once_and_later_stragglers_are_dropped(table, bus):
     bookings.hourly_totals_flow(table, bus.deliver(booking(1, "08:10"), booking(2, "11:00"))).run()
     assert_rows(table.read().select("window_start", "message_count"), (at("2026-04-01 08:00"), 1))
@@ -237,6 +248,22 @@ def test_history_and_current_state_do_not_depend_on_arrival(spark, frame, tmp_pa
         cdc.history_flow(state, "feed", stream, FEED)
 
 
+def test_a_change_of_one_key_reads_little_of_log_and_history(spark, table, frame, tmp_path):
+    inbox = Inbox(frame, tmp_path / "changes", FEED_COLUMNS)
+    many_files = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_files):
+        first = inbox.deliver(*[(key, 1, key, "a", 1.0, False) for key in range(32_000)])
+        cdc.history_flow(table, "feed", first, FEED).run()
+    second = inbox.deliver((7_000, 2, 40_000, "a", 2.0, False))
+    with counting_rows_read(spark) as rows_read:
+        cdc.history_flow(table, "feed", second, FEED).run()
+        assert rows_read() < 0.1 * 2 * 32_000
+    assert table.read().count() == 32_001
+
+
 @both_crashes
 def test_corrections_withdraw_what_they_replace(table, frame, tmp_path, after_commit):
     columns = """

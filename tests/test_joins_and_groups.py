@@ -9,7 +9,8 @@ from ledgerlake.operators.components import linked_groups
 from ledgerlake.operators.joins import attach_dimension, lookup
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.skew import ROWS_PER_TASK, gathered_by, salt_count
-from tests.helpers import assert_rows, final_plan, rows_of, settings
+from ledgerlake.session import settings
+from tests.helpers import assert_rows, final_plan, rows_of
 
 # No broadcasts, and limits so low that a few thousand rows count as a skewed partition.
 AS_IF_LARGE = {

@@ -9,11 +9,14 @@ import pytest
 
 from ledgerlake.plans.shop.catalogue import export_by_category
 from ledgerlake.queries import operations
+from ledgerlake.session import settings
 from ledgerlake.sources.datasets import read_dataset
 from ledgerlake.tables import layout, upkeep
-from ledgerlake.tables.table import utc_now
+from ledgerlake.tables.planner import collect_statistics, estimated_rows
+from ledgerlake.tables.table import Table, utc_now
 from ledgerlake.tables.versions import TableError
-from tests.helpers import assert_rows, rows_of
+from ledgerlake.tables.warehouse import BRONZE, Warehouse
+from tests.helpers import assert_rows, files_of, rows_of
 
 PLACED = ("record_no", "product_id", "category", "price")
 DATA = ["small_data", "medium_data", "awkward_data", "empty_data"]
@@ -58,7 +61,7 @@ def test_compaction_leaves_large_files_alone(spark, table):
     large = table.append(scattered(spark, 2000, files=1))
     table.append(scattered(spark, 12_000, files=60))
     after = layout.compact(table, target_bytes=large.size_bytes)
-    assert table.files(large).keys() <= table.files(after).keys()
+    assert files_of(table, large).keys() <= files_of(table, after).keys()
     assert 5 <= after.file_count <= 9
     assert table.read().count() == 14_000
 
@@ -116,7 +119,7 @@ def test_clustering_again_touches_only_new_files(spark, table):
     first = layout.cluster(table, 2)
     assert layout.declare_clustering(table, ["digit"]) == layout.cluster(table, 2) == first
     table.append(scattered(spark, 50, files=2))
-    assert table.files(first).keys() < table.files(layout.cluster(table)).keys()
+    assert files_of(table, first).keys() < files_of(table, layout.cluster(table)).keys()
     assert table.read().count() == 150
 
 
@@ -131,15 +134,38 @@ def test_clustering_and_folders_exclude_each_other(spark, table):
         table.append(rows, folder_by="filler")
 
 
-def test_an_export_has_a_folder_per_category_and_a_rerun_replaces_it(frame, table):
-    def exported(*categories: str | None) -> set[str]:
+def test_an_export_has_a_folder_per_category_and_a_rerun_replaces_it(spark, frame, table):
+    def exported(export: Table, *categories: str | None) -> set[str]:
         rows = [(number, category, 1.0) for number, category in enumerate(categories)]
-        export_by_category(table, frame("product_id int, category string, price double", *rows))
-        return {file.split("/")[1] for file in table.files()}
-
-    first = exported("a/b", " A/B", "a b", None, "")
-    assert len(first) == 3 and exported("a/b", "a b", None) == first
-    assert exported("a b") < first and table.read().count() == 1
+        export_by_category(export, frame("product_id int, category string, price double", *rows))
+        on_disk = spark.read.parquet(export.data.path, recursiveFileLookup=True)
+        assert_rows(on_disk.select("product_id"), *zip(range(len(rows))))
+        return {file.parent.name for file in files_of(export)}
+
+    first = exported(table, "a/b", " A/B", "a b", None, "")
+    assert len(first) == 3 and exported(table, "a/b", "a b", None) == first
+    assert exported(table, "a b") < first
+    files = files_of(table)
+    exported(Table(spark, table.path), "a b")
+    assert files_of(table) == files
+
+
+def test_statistics_decide_joins_until_the_table_changes(spark):
+    warehouse = Warehouse.scratch(spark)
+    name = warehouse.sql_name(BRONZE, "numbers")
+    few = f"SELECT * FROM {name} WHERE id < 10"
+
+    def is_broadcast() -> bool:
+        joined = spark.newSession().sql(f"SELECT * FROM {name} JOIN ({few}) USING (digit)")
+        with settings(joined.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+            return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    warehouse.table(BRONZE, "numbers").replace(scattered(spark, 50_000, files=2))
+    assert collect_statistics(warehouse, BRONZE, "numbers")
+    assert estimated_rows(spark, few) == pytest.approx(10, abs=2) and is_broadcast()
+    warehouse.table(BRONZE, "numbers").append(scattered(spark, 5, files=1))
+    assert not collect_statistics(warehouse, BRONZE, "numbers")
+    assert spark.sql(few).count() == 15 and not is_broadcast()
 
 
 def test_upkeep_does_what_is_due_and_then_nothing(spark, table):

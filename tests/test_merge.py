@@ -5,13 +5,15 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ledgerlake import session
 from ledgerlake.functions.times import stamped
 from ledgerlake.tables.merge import Merge, MergeResult, upsert
 from ledgerlake.tables.sync import sync_append, sync_deduped
 from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import scratch_table
-from tests.helpers import assert_rows, at, crashing
+from tests.helpers import assert_rows, at, crashing, files_of
 
 COLUMNS = "key int, step int, name string"
 BY_STEP = Merge(["key"], ["step"])
@@ -44,15 +46,32 @@ def test_an_upsert_reports_what_it_did_and_is_idempotent(table, frame):
 
 def test_only_files_with_replaced_rows_are_rewritten(table, frame):
     table.append(frame(COLUMNS, (1, 1, "a"), (9, 1, "z")).coalesce(1))
-    cold = table.files().keys()
+    cold = files_of(table).keys()
     table.append(frame(COLUMNS, (2, 1, "b"), (3, 1, "c")).coalesce(1))
-    warm = table.files().keys() - cold
+    warm = files_of(table).keys() - cold
     upsert(table, frame(COLUMNS, (1, 0, "stale"), (2, 2, "B")), BY_STEP)
-    assert cold <= table.files().keys()
-    assert not warm & table.files().keys()
+    assert cold <= files_of(table).keys()
+    assert not warm & files_of(table).keys()
     assert_rows(table.read(), (1, 1, "a"), (9, 1, "z"), (2, 2, "B"), (3, 1, "c"))
 
 
+def test_adjacent_keys_rewrite_few_files_without_any_upkeep(spark, table):
+    def rows(start: int, end: int, step: int):
+        shuffled = spark.range(start, end).orderBy(F.hash("id"))
+        return shuffled.selectExpr("id AS key", f"{step} AS step")
+
+    many_files = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session.settings(spark, many_files):
+        upsert(table, rows(0, 200_000, 1), BY_STEP)
+    before = files_of(table).keys()
+    assert upsert(table, rows(99_900, 100_100, 2), BY_STEP).updated == 200
+    assert len(before) == 32 and len(before - files_of(table).keys()) <= 2
+    assert_rows(table.read().groupBy("step").count(), (1, 199_800), (2, 200))
+
+
 def test_deletes_remove_matches_unless_they_are_stale(table, frame):
     table.append(frame(COLUMNS, (1, 1, "a"), (2, 5, "b"), (3, 1, "c")))
     batch = frame(f"{COLUMNS}, op string", (1, 2, None, "D"), (2, 2, None, "D"), (7, 2, None, "D"))

@@ -6,7 +6,8 @@ import pytest
 
 from ledgerlake.queries import gold, insights, quality, shop, silver, streams
 from ledgerlake.queries.index import QUERIES
-from tests.helpers import assert_queries_match, settings
+from ledgerlake.session import settings
+from tests.helpers import assert_queries_match
 
 MODULES = ("silver", "gold", "insights", "governance", "quality", "streams", "shop", "operations")
 

@@ -7,8 +7,9 @@ import pytest
 from ledgerlake.plans.bank import marts
 from ledgerlake.queries import governance, insights, operations, quality, shop
 from ledgerlake.queries.inputs import cleaned_bank
+from ledgerlake.session import settings
 from ledgerlake.storage import pin
-from tests.helpers import final_plan, settings
+from tests.helpers import final_plan
 
 FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 

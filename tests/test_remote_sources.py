@@ -71,3 +71,16 @@ def test_remote_tables_can_be_split_and_joined_with_local_ones(spark, small_data
     local = [read_dataset(spark, small_data, name) for name in ("inventory", "shop_orders")]
     expected = rows_of(sales.restocking_needs(products, *local, today))
     assert_rows(sales.restocking_needs(products, stock, orders, today), *expected)
+
+
+def test_repeated_keys_and_very_long_strings_are_valid_json(spark):
+    # The payloads are made up for the test.
+    payloads = spark.sql("""
+        SELECT explode(array(
+            '{"transaction_id":1,"memo":"a","memo":"b","transaction_id":2}',
+            '{"transaction_id":3,"memo":"' || repeat('x', id) || '"}',
+            '{"transaction_id":4,"memo":"' || repeat('xx', id)
+        )) AS payload FROM range(21000000, 21000001)
+    """)
+    parsed = parse_bookings(payloads).select("transaction_id", "is_malformed", "is_oversized")
+    assert_rows(parsed, (2, False, False), (3, False, False), (None, True, True))

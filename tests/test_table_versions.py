@@ -22,7 +22,7 @@ from ledgerlake.tables.merge import Merge, upsert
 from ledgerlake.tables.table import Table
 from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import BRONZE, Warehouse
-from tests.helpers import assert_rows, at
+from tests.helpers import assert_rows, at, files_of
 
 COLUMNS = "key int, price int"
 NOW = at("2026-03-08")
@@ -107,28 +107,29 @@ def test_rows_that_were_only_copied_do_not_count_as_written(table, frame):
     assert written_between(table, 0, table.restore(1).number) is None
 
 
-def test_a_folder_that_lost_some_files_serves_the_rest(spark, frame):
+def test_a_write_that_lost_some_ranges_serves_the_rest(spark, frame):
     warehouse = Warehouse.scratch(spark)
     table = warehouse.table(BRONZE, "prices")
-    table.append(spark.range(4, numPartitions=4).selectExpr("int(id) AS key", "0 AS price"))
+    rows = spark.range(4, numPartitions=4).selectExpr("int(id) AS key", "0 AS price")
+    table.append_segment(table.stage_ranges(rows, ["key"]))
     for key in (1, 2):
         upsert(table, frame(COLUMNS, (key, 9)), Merge(["key"]))
     assert_rows(changes_between(table, 1, 2, ["key"]), (2, "changed", 9))
     assert_rows(changes_between(table, 2, 1, ["key"]), (2, "changed", 0))
-    assert len(purge(table, at("2999-01-01"), dry_run=False).removed_files) == 2
+    assert sum(purge(table, at("2999-01-01"), dry_run=False).removed.values()) == 2
 
     warehouse.create_schemas()
     warehouse.publish(BRONZE, "prices")
     reopened = Table(spark, table.path)
     for rows in (reopened.read(), spark.table(warehouse.sql_name(BRONZE, "prices"))):
         assert_rows(rows, (0, 0), (1, 9), (2, 9), (3, 0))
-    state, sizes = reopened.version(), reopened.files().values()
+    state, sizes = reopened.version(), files_of(reopened).values()
     assert (state.file_count, state.size_bytes) == (len(sizes), sum(sizes))
 
 
 def test_a_version_does_not_grow_with_the_number_of_files(spark, table):
     table.append(spark.range(50, numPartitions=50))
-    ((_, size),) = table.log.folder.files()
+    _, size = table.log.folder.usage("")
     assert table.version().file_count == 50 and size < 1000
 
 
@@ -141,12 +142,13 @@ def test_an_audited_purge_counts_what_is_left(aged):
 
 def test_purge_spares_what_was_current_within_the_retention(aged):
     planned = purge(aged, NOW)
-    assert (planned.versions, planned.removed_files) == ([0], [])
+    assert (planned.versions, planned.removed) == ([0], {})
+    expired = files_of(aged, aged.version(0))
     assert readable_row_counts(aged) == {0: 1, 1: 1, 2: 2}
 
     done = purge(aged, NOW, dry_run=False)
-    assert done.removed_files == planned.unused_files == sorted(aged.files(aged.version(0)))
-    assert not any(Path(aged.data.path, file).exists() for file in done.removed_files)
+    assert (done.removed, done.listed) == (planned.listed, {})
+    assert sum(done.removed.values()) == len(expired) > 0 and not any(map(Path.exists, expired))
     assert readable_row_counts(aged) == {1: 1, 2: 2}
     for use in (aged.read, aged.restore):
         with pytest.raises(TableError, match="has been purged"):
@@ -167,9 +169,9 @@ def test_a_short_retention_has_to_be_forced(aged):
 
 def test_files_of_an_earlier_run_are_listed_but_left_in_place(spark, aged):
     done = purge(Table(spark, aged.path), NOW, dry_run=False)
-    listed = Folder(spark, f"{aged.path}/purges").read_json(f"{1:012d}.json")["unused_files"]
-    assert done.removed_files == [] and len(listed) == len(done.unused_files) > 0
-    assert all(Path(aged.data.path, file).exists() for file in done.unused_files)
+    listed = Folder(spark, f"{aged.path}/purges").read_json(f"{1:012d}.json")["unused_folders"]
+    assert done.removed == {} and len(listed) == len(done.listed) > 0
+    assert f"0 were removed and {len(files_of(aged, aged.version(0)))} only listed" in str(done)
 
 
 def test_a_backup_follows_its_source_with_files_of_its_own(spark, aged, frame, tmp_path):
