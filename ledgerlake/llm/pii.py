@@ -8,6 +8,7 @@ other digits, social security numbers, titled names and street addresses.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from ledgerlake.llm.words import PUNCTUATION, WHITE_SPACE, split_words
 _CONTEXT = (-2, -1, 0, 1, 2)
 
 # The weight of the Gaussian prior on every parameter.
-_PRIOR = 0.05
+_PRIOR = 0.2
 
 # Kind, start, end, and whether a pattern found it.
 _Span = tuple[str, int, int, bool]
@@ -83,14 +84,17 @@ def _trimmed(text: str, kind: str, start: int, end: int) -> tuple[int, int]:
     return start + len(found) - len(bare), start + len(found)
 
 
-def _without_echoes(spans: Iterable[_Span]) -> Iterator[_Span]:
-    """The spans but for those of the field that lie within one of a pattern."""
-    ruled_until = 0
-    for span in sorted(spans, key=lambda span: (span[1], not span[3])):
-        _, _, end, by_rule = span
-        if by_rule or end > ruled_until:
-            yield span
-        ruled_until = max(ruled_until, end * by_rule)
+def _combined(text: str, tagged: Iterable[tuple[str, int, int]]) -> Iterator[_Span]:
+    """The spans of the patterns, and the plausible tagged ones that add a letter or a digit."""
+    ruled = np.zeros(len(text), bool)
+    for kind, start, end in rule_spans(text):
+        ruled[start:end] = True
+        yield kind, start, end, True
+    for kind, *words in tagged:
+        start, end = _trimmed(text, kind, *words)
+        added = compress(text[start:end], ~ruled[start:end])
+        if any(map(str.isalnum, added)) and is_plausible(kind, text[start:end]):
+            yield kind, start, end, False
 
 
 def _redacted(text: str, spans: Iterable[_Span]) -> str:
@@ -133,13 +137,8 @@ class SpanTagger:
         traced = pc.indices_nonzero(pc.match_substring_regex(texts, TRACE)).to_pylist()
         for row in sorted({*traced, *tagged}):
             text = texts[row].as_py()
-            spans = [(*span, True) for span in rule_spans(text)]
-            for kind, *words in tagged[row]:
-                start, end = _trimmed(text, kind, *words)
-                if start < end and is_plausible(kind, text[start:end]):
-                    spans.append((kind, start, end, False))
-            kept = _without_echoes(spans)
-            yield row, text, sorted(kept, key=lambda span: (span[1], self.kinds.index(span[0])))
+            spans = _combined(text, tagged[row])
+            yield row, text, sorted(spans, key=lambda span: (span[1], self.kinds.index(span[0])))
 
     def find_spans(self, texts: pa.Array) -> pa.ListArray:
         found = {row: spans for row, _, spans in self._spans(texts)}
@@ -171,7 +170,7 @@ def fit_span_tagger(
     It uses at most `max_rows` rows, drawn by hash from those of at most `max_characters`. Null
     spans and incomplete ones count as none. Without any, the tagger adds nothing to the patterns.
     """
-    complete = F.filter("spans", lambda span: span["kind"].isNotNull() & (span["start"] < span["end"]))
+    complete = F.expr("filter(spans, span -> span.kind IS NOT NULL AND span.start < span.end)")
     rows = labelled.select(whole_text().alias("text"), complete.alias("spans"))
     short = rows.where(F.length("text") <= max_characters)
     sample = short.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
@@ -188,7 +187,8 @@ def fit_span_tagger(
         "features": np.zeros((len(_CONTEXT), len(features) + 1, tag_count), np.float32),
         "transitions": np.zeros((tag_count, tag_count), np.float32),
     }
-    optimizer = Adam(weights, rate=0.2, steps=steps)
+    # The first gradients dwarf the later ones, and would stall an optimizer that remembered them.
+    optimizer = Adam(weights, rate=0.2, steps=steps, memory=0.85)
     for _ in range(steps):
         at_emissions, at_transitions = likelihood_gradients(
             lines.emissions(weights, numbers), weights["transitions"], lines.lengths, tags

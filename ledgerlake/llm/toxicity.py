@@ -37,6 +37,9 @@ _INPUTS = {"words": whole_words, "characters": character_ngrams}
 _VOCABULARY_SIZE = 2048
 _EMBEDDING_SIZE = 6
 
+# Training hides this share of the whole words, so that spelling alone gives unseen forms away.
+_WORD_DROPOUT = 0.5
+
 _SEARCHES = 3
 _TRAINING_BATCH = 64
 _SCORING_BATCH = 512
@@ -83,12 +86,17 @@ class ToxicityModel:
 
 
 def _gradients(
-    weights: Weights, bags: Mapping[str, Bags], windows: np.ndarray, targets: np.ndarray
+    weights: Weights,
+    bags: Mapping[str, Bags],
+    codes: np.ndarray,
+    unknown: np.ndarray,
+    targets: np.ndarray,
 ) -> Weights:
-    codes = windows.T
-    used = {name: bags[name].of(codes.ravel()) for name in _INPUTS}
+    no_word = len(bags["words"].offsets) - 2
+    shown = {"words": np.where(unknown, no_word, codes), "characters": codes}
+    used = {name: bags[name].of(shown[name].ravel()) for name in _INPUTS}
     inputs = _embedded(weights, used).reshape(*codes.shape, -1)
-    applied = RecurrentPass(weights, inputs, codes < len(bags["words"].offsets) - 2)
+    applied = RecurrentPass(weights, inputs, codes < no_word)
     gradients, at_inputs = applied.gradients((sigmoid(applied.logits) - targets) / len(targets))
     for name, at_pooled in zip(_INPUTS, np.hsplit(at_inputs.reshape(codes.size, -1), len(_INPUTS))):
         gradients[name] = used[name].gradient(weights[name], at_pooled)
@@ -116,7 +124,7 @@ def train(texts: pa.Array, toxic: np.ndarray, shares: np.ndarray, steps: int) ->
     bags = {name: known.bags(spellings) for name, known in vocabularies.items()}
 
     # Embeddings move slowly, or they would learn the training texts by heart.
-    optimizers = [(network, Adam(network, 0.02, steps)), (tables, Adam(tables, 0.001, steps))]
+    optimizers = [Adam(network, 0.02, steps), Adam(tables, 0.001, steps)]
     owners, _ = ragged_range(counts)
     for search in range(_SEARCHES):
         if search:
@@ -125,9 +133,10 @@ def train(texts: pa.Array, toxic: np.ndarray, shares: np.ndarray, steps: int) ->
             badness = _embedded(weights, bags).max(axis=1)[windows].max(axis=1)
         worst = windows[np.lexsort((badness, owners))[offsets_of(counts)[1:] - 1]]
         for rows in random.choice(len(worst), (steps // _SEARCHES, _TRAINING_BATCH), p=shares):
-            gradients = _gradients(weights, bags, worst[rows], toxic[rows])
-            for part, optimizer in optimizers:
-                optimizer.step({name: gradients[name] for name in part})
+            unknown = random.random((_WINDOW, len(rows))) < _WORD_DROPOUT
+            gradients = _gradients(weights, bags, worst[rows].T, unknown, toxic[rows])
+            for optimizer in optimizers:
+                optimizer.step(gradients)
     return ToxicityModel(vocabularies, weights)
 
 

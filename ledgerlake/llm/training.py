@@ -63,20 +63,24 @@ def random_weights(random: np.random.Generator, scale: float, *shape: int) -> np
 
 
 class Adam:
-    """Updates `weights` in place, at a rate that falls to zero over `steps` (Kingma, Ba 2015)."""
+    """Updates `weights` in place, at a rate that falls to zero over `steps` (Kingma, Ba 2015).
 
-    def __init__(self, weights: Weights, rate: float, steps: int, decay: float = 0.0):
-        self._weights, self._rate, self._steps, self._decay = weights, rate, steps, decay
+    `memory` is how much of the gradients' mean square one step keeps.
+    """
+
+    def __init__(self, weights: Weights, rate: float, steps: int, memory: float = 0.999):
+        self._weights, self._rate, self._steps, self._memory = weights, rate, steps, memory
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
         self._taken = 0
 
     def step(self, gradients: Mapping[str, np.ndarray]) -> None:
+        """Take one step. Gradients of other weights are ignored."""
         rate = self._rate * (1 - self._taken / self._steps)
         self._taken += 1
-        warm_up = (1 - 0.999**self._taken) ** 0.5 / (1 - 0.9**self._taken)
-        for name, gradient in gradients.items():
-            weights, mean, square = self._weights[name], self._means[name], self._squares[name]
+        rate *= (1 - self._memory**self._taken) ** 0.5 / (1 - 0.9**self._taken)
+        for name, weights in self._weights.items():
+            gradient, mean, square = gradients[name], self._means[name], self._squares[name]
             mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient * gradient - square)
-            weights -= rate * (warm_up * mean / (np.sqrt(square) + 1e-8) + self._decay * weights)
+            square += (1 - self._memory) * (gradient * gradient - square)
+            weights -= rate * mean / (np.sqrt(square) + 1e-8)
