@@ -66,9 +66,9 @@ class BackoffAutomaton:
             if counts is None:
                 probabilities = (level.counts + 1) / unigram_total
             else:
-                seen = counts[level.prefixes]
+                seen, backed_off = counts[level.prefixes], probabilities[level.suffixes]
                 mass = backoff_mass(seen)
-                probabilities = (level.counts + mass * probabilities[level.suffixes]) / (seen + mass)
+                probabilities = (level.counts + mass * backed_off) / (seen + mass)
             counts, known = level.counts, np.flatnonzero(level.counts)
             keys.append(states[level.prefixes[known]] * self._tokens + level.tokens[known])
             weights.append(np.log10(probabilities[known]))

@@ -72,7 +72,7 @@ class _Boxes:
 
 
 class CountRTree:
-    """A packed R-tree of sets. Their `parts` are a leading coordinate, in which pairs must agree."""
+    """A packed R-tree of sets. Their `parts` are a first coordinate, in which pairs agree."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray, parts: np.ndarray):
         self._order = np.lexsort((sizes, parts))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import offsets_of, ragged_range, run_bounds, slices, window_counts
-from ledgerlake.llm.documents import id_and_text, text_batches, whole_text
+from ledgerlake.llm.documents import id_and_text, per_text, text_batches, whole_text
 from ledgerlake.llm.stages import stored
 from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.storage import temporary_folder
@@ -135,7 +135,7 @@ class PassageIndex:
     def _align(
         self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that turn each passage into text within its band, and where that ends."""
+        """The fewest edits that turn each passage into text in its band, and where that ends."""
         lanes = np.arange(2 * self._step, dtype=np.int32)[:, None]
         lengths, starts = self._lengths[passages], self._starts[passages]
         region = text.take(diagonals + np.arange(self._reach)[:, None], mode="clip")

@@ -166,16 +166,17 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
         # Chunks are numbered as they are stored, so a retried task cannot number them anew.
         chunks = stored(encoded.withColumn("chunk", F.monotonically_increasing_id()), folder)
         taught = F.sum(F.size(F.array_remove("training", False)))
-        size, training_texts = (each or 0 for each in chunks.agg(F.sum("text_bytes"), taught).first())
+        size, training_texts = chunks.agg(F.sum("text_bytes"), taught).fillna(0).first()
         buckets = bucket_count(size)
         answers = {
             length: stored(_corpus_counts(chunks, length, buckets), folder)
             for length in range(1, order + 1)
         }
-        occurrences, different = answers[1].agg(F.sum("occurrences"), F.sum("different")).first()
+        unigrams = answers[1].agg(F.sum("occurrences"), F.sum("different"))
+        occurrences, different = unigrams.fillna(0).first()
         # The mark that begins a text is a history but no token.
-        tokens = (occurrences or 0) - training_texts
-        total = tokens + (different or 0) - min(training_texts, 1) + 1
+        tokens = occurrences - training_texts
+        total = tokens + different - min(training_texts, 1) + 1
         counts = union_labelled("length", answers).select("chunk", "length", "bucket", "counts")
         scores = (
             chunks.groupBy("chunk")

@@ -11,13 +11,15 @@ REPEATED_PASSAGES = r"""
     windows AS (
         SELECT *, if(count() OVER ahead = 35, md5(string_agg(word, ' ') OVER ahead), NULL) AS run
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
     ),
     judged AS (
         SELECT *, run IS NOT NULL AND count() OVER (PARTITION BY run) > 1 AS recurs FROM windows
     ),
     covered AS (
-        SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
+        SELECT *,
+            bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
         FROM judged
     )
     SELECT doc_id, count(word) AS n_words, count() FILTER (goes) AS n_removed,
@@ -29,7 +31,8 @@ REPEATED_PASSAGES = r"""
 SHINGLE_COMPONENTS = r"""
     WITH RECURSIVE texts AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) AS words
         FROM documents
@@ -40,7 +43,8 @@ SHINGLE_COMPONENTS = r"""
     shingles AS (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
         QUALIFY place = 1 OR count() OVER ahead = 3
     ),
     sizes AS (
@@ -50,7 +54,8 @@ SHINGLE_COMPONENTS = r"""
     ),
     shared AS (
         SELECT one.doc_id, two.doc_id AS other, count() AS common
-        FROM shingles one JOIN shingles two ON one.shingle = two.shingle AND one.doc_id <> two.doc_id
+        FROM shingles one
+        JOIN shingles two ON one.shingle = two.shingle AND one.doc_id <> two.doc_id
         GROUP BY ALL
     ),
     links AS MATERIALIZED (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerlake.session import settings
 from ledgerlake.storage import pin
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -20,10 +21,5 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Spark would keep the shuffle files until it next collects garbage. Freeing them at once makes a
     job's need for disk that of its largest stage and not that of all stages together.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with settings(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
         return pin(rows, folder, **_WRITE_OPTIONS)
-    finally:
-        settings.set(_FREE_SHUFFLES, earlier)

@@ -3,7 +3,7 @@
 A repeat of at least `window` words contains a whole block of half that length, wherever the blocks
 of its document begin. So only non-overlapping blocks are indexed, and every rolling run of a
 block's length probes them. A block that was hit is extended to each window that contains it, and
-these extensions are compared with each other. Overlapping ones that recur fuse into maximal repeats.
+these extensions are compared with each other. Those that recur fuse into maximal repeats.
 
 No step pairs two occurrences, so a passage that a third of all documents share costs no more than
 any other. The texts are shuffled once, and all three passes over them read that shuffle.

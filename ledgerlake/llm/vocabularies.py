@@ -85,8 +85,8 @@ def word_pieces(model_file: str | Path) -> list[str]:
     for number in range(model.vocab_size()):
         piece = model.id_to_piece(number)
         body = piece.removeprefix("▁")
-        is_text = not (model.is_control(number) or model.is_unknown(number) or model.is_byte(number))
-        if not (is_text and body) or "▁" in body:
+        is_special = model.is_control(number) or model.is_unknown(number) or model.is_byte(number)
+        if is_special or not body or "▁" in body:
             continue
         if body == piece:
             pieces.add(CONTINUATION + body)

@@ -64,7 +64,8 @@ class Bags:
         rows, _ = ragged_range(np.diff(self.offsets))
         entries, columns = np.nonzero(table[self.numbers] == self.pooled(table)[rows])
         cells = self.numbers[entries] * table.shape[1] + columns
-        return np.bincount(cells, at_pooled[rows[entries], columns], table.size).reshape(table.shape)
+        sums = np.bincount(cells, at_pooled[rows[entries], columns], table.size)
+        return sums.reshape(table.shape)
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,8 @@ def word_types(words: pa.StringArray) -> tuple[list[str], np.ndarray]:
     """The few types that many words fall into, for `features_of`, and the type of each word."""
     cores = pc.utf8_trim(words, PUNCTUATION)
     is_mixed = pc.invert(pc.utf8_is_alpha(cores))
-    by_case = pc.if_else(pc.utf8_is_upper(cores), "A", pc.if_else(pc.utf8_is_title(cores), "Aa", "a"))
+    not_capitals = pc.if_else(pc.utf8_is_title(cores), "Aa", "a")
+    by_case = pc.if_else(pc.utf8_is_upper(cores), "A", not_capitals)
     mixed = pa.array(map(_mixed_shape, cores.filter(is_mixed).to_pylist()), pa.string())
     bare_ends = pc.utf8_rtrim(words, "".join(set(PUNCTUATION) - set(_CLOSING)))
     cues = pa.array(_CUE_CLASSES).take(pc.index_in(pc.utf8_lower(cores), pa.array(_CUE_WORDS)))

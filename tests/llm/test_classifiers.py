@@ -32,7 +32,8 @@ def test_the_convolutional_gradients_are_slopes():
     windows = numbers.integers(256, size=(4, 128))
 
     def loss() -> float:
-        return -np.log(language.NetworkPass(weights, windows).probabilities[range(4), targets]).mean()
+        probabilities = language.NetworkPass(weights, windows).probabilities
+        return -np.log(probabilities[range(4), targets]).mean()
 
     assert_gradients(weights, language.NetworkPass(weights, windows).gradients(targets), loss)
 
@@ -62,9 +63,10 @@ def test_the_language_of_most_of_a_text_wins(documents):
     chance, other = random.Random(9), "szy brz wü ått xe"
     rows = [(n, babble(chance, 30, other) if n % 2 else babble(chance, 30)) for n in range(40)]
     taught = F.expr("CASE WHEN doc_id < 30 THEN if(doc_id % 2 = 0, 'even', 'odd') END")
-    identifier = language.fit_language_identifier(documents(rows).withColumn("lang", taught), steps=80)
+    labelled = documents(rows).withColumn("lang", taught)
+    identifier = language.fit_language_identifier(labelled, steps=80)
     mixed = f"{babble(chance, 5_000)} {babble(chance, 9_000, other)}"
-    docs = documents([(1, mixed), (1, mixed), (None, "kalo mine"), (2, None), (3, ""), (4, "1 + 2")])
+    docs = documents([(1, mixed), (1, mixed), (None, "kalo mine"), (2, None), (3, ""), (4, "1+2")])
     assert_rows(
         language.identify_languages(docs, identifier).withColumn("score", F.col("score") > 0.5),
         *[(1, "odd", True)] * 2,
@@ -91,7 +93,8 @@ def test_abuse_is_found_anywhere_in_a_long_text(frame, documents):
     )
     long = babble(random.Random(10), 30_000)
     clean = [(1, long), (1, long), (2, None), (3, " ")]
-    abusive = [(4, f"{long} GRUMBLEWORT!"), (5, f"{long} snargfuzzles {long}"), (None, "snargfuzzle")]
+    abusive = [(4, f"{long} GRUMBLEWORT!"), (5, f"{long} snargfuzzles {long}")]
+    abusive.append((None, "snargfuzzle"))
     assert_rows(toxicity.drop_toxic(documents(clean + abusive), model), *rows_of(documents(clean)))
     odd = toxicity.score_toxicity(documents(enumerate(ODD_TEXTS)), model)
     assert odd.where("score BETWEEN 0 AND 0.3").count() == len(ODD_TEXTS)

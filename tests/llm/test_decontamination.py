@@ -58,8 +58,8 @@ def test_matches_equal_a_full_alignment(frame, documents, monkeypatch, rule):
     items = [babble(chance, length) for length in (1, 7, 9, 14, 20, 35)]
     quotes = [chance.choice(items)[chance.choice([0, 0, 5, 40]) :] or "-" for _ in range(90)]
     texts = [
-        f"{babble(chance, number % 3)} {garbled(chance, quote, number % 18)} {babble(chance, number % 2)}"
-        for number, quote in enumerate(quotes)
+        f"{babble(chance, n % 3)} {garbled(chance, quote, n % 18)} {babble(chance, n % 2)}"
+        for n, quote in enumerate(quotes)
     ]
     expected, benchmark = brute_force(texts, items, rule), frame(ITEM_COLUMNS, *enumerate(items))
     assert 15 < len({doc_id for doc_id, *_ in expected}) < 80
@@ -70,7 +70,8 @@ def test_odd_rows_on_either_side(frame, documents):
     item = babble(random.Random(5), 12)
     benchmark = frame(ITEM_COLUMNS, (1, item), (1, item), (2, None), (3, ""), (None, "one"))
     clean = list(enumerate(ODD_TEXTS))
-    leaks = [(20, "y" * 1_200_000 + item.upper()), *[(21, item.replace(" ", ",\n"))] * 2, (None, item)]
+    repeated = [(21, item.replace(" ", ",\n"))] * 2
+    leaks = [(20, "y" * 1_200_000 + item.upper()), *repeated, (None, item)]
     docs = documents(clean + leaks)
     assert_rows(
         contamination_report(docs, benchmark),

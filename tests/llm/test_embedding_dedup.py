@@ -42,7 +42,8 @@ def test_links_and_groups_equal_brute_force(frame, monkeypatch):
     pairs = turned(numbers, spread, numbers.uniform(0.9, 0.97, 300))
     units = np.vstack([spread, pairs, crowd, crowd[[5] * 100], spread[:40]])
     labels = (np.arange(len(units)) % 10 == 9).astype(int)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     least = least_reachable(range(len(units)), np.argwhere(linked).tolist())
     rows = zip(range(len(units)), (3 * units).tolist(), labels.tolist())
     assert_rows(

@@ -9,7 +9,8 @@ import pytest
 from ledgerlake.llm import jaccard_join, queries, sql
 from ledgerlake.llm.count_rtree import CountRTree, count_vectors
 from ledgerlake.llm.jaccard_join import Resemblance, drop_near_duplicates, similar_groups
-from tests.helpers import assert_rows, rows_of, settings
+from ledgerlake.session import settings
+from tests.helpers import assert_rows, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -70,7 +71,8 @@ def test_the_tree_prunes_unlike_sets_and_keeps_like_ones_of_any_size():
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(documents):
-    rows = [(3, "a b"), (2, "A B"), (2, "A B"), (4, "x"), (4, "y"), (5, None), (6, None), (None, "y")]
+    rows = [(3, "a b"), (2, "A B"), (2, "A B"), (4, "x"), (4, "y"), (5, None), (6, None)]
+    rows.append((None, "y"))
     kept = drop_near_duplicates(documents(rows))
     assert kept.columns == documents(rows).columns
     assert_rows(kept["doc_id", "text"], (2, "A B"), (4, "y"), (5, None), (6, None), (None, "y"))

@@ -42,7 +42,7 @@ def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, text):
     assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
-def test_pieces_give_back_every_document_and_fill_sequences_without_gaps(documents, encoder, ids_of):
+def test_pieces_give_back_every_document_and_leave_no_gaps(documents, encoder, ids_of):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, *(babble(chance, chance.randrange(90)) for _ in range(300))]
     placed = packing.pack_documents(documents(enumerate(texts)), encoder, capacity=48).collect()
@@ -86,8 +86,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(documents, e
 
 
 def test_the_query_digests_the_ids_of_every_piece(spark, small_data, ids_of):
-    expected = []
-    for number, text in rows_of(queries.read_table(spark, small_data, "documents")["doc_id", "text"]):
+    docs, expected = queries.read_table(spark, small_data, "documents"), []
+    for number, text in rows_of(docs["doc_id", "text"]):
         ids = np.array([*ids_of(text), 0], "<u4")
         for start in range(0, len(ids), 1024):
             piece = ids[start : start + 1024]

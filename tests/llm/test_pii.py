@@ -24,7 +24,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@.+-_ (a0", "1.", "255.", "256", "a@b.c", "1.2.3.4", "+1 555", "4111 1111", "11111111"]
+FRAGMENTS = [*"@.+-_ (a0", "1.", "255.", "256", "a@b.c", "1.2.3.4", "+1 555", "4111 1111", "1" * 8]
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -66,7 +66,7 @@ def test_decoding_and_gradients_equal_a_sum_over_all_paths():
     for places in filter(len, np.split(np.arange(11), np.cumsum(lengths))):
         paths = list(product(range(3), repeat=len(places)))
         moves = [tuple(zip(*pairwise([0, *path, 0]))) for path in paths]
-        odds = np.exp([emissions[places, p].sum() + transitions[m].sum() for p, m in zip(paths, moves)])
+        odds = np.exp(emissions[places, paths].sum(axis=1) + [transitions[m].sum() for m in moves])
         best += paths[odds.argmax()]
         for path, move, share in zip(paths, moves, odds / odds.sum()):
             surplus = share - (path == tuple(tags[places]))
@@ -86,7 +86,8 @@ def test_the_field_finds_the_spans_of_lines_it_has_not_seen(tagger):
 
 def test_the_field_adds_what_patterns_miss(documents, tagger):
     texts = {
-        "Ask Dr. Jane Roe, 12 Elm Street, on (555) 010-0199.": "Ask Dr. [NAME], [ADDRESS], on [PHONE].",
+        "Ask Dr. Jane Roe, 12 Elm Street, now": "Ask Dr. [NAME], [ADDRESS], now",
+        "on (555) 010-0199.": "on [PHONE].",
         "🙂 000-12-3456\njo [at] example [dot] org": "🙂 [SSN]\n[EMAIL]",
         "zoë.roe@example.com, a@example.com;10.0.0.1": "[EMAIL], [EMAIL];[IP]",
         "so +1 (555) 010-0199 4111111111111111 ends": "so [PHONE] [CARD] ends",
@@ -106,7 +107,8 @@ def test_odd_rows_are_searched_each(spark, documents, tagger):
         (None, "email", 0, 7, True),
     )
     untaught = fit_span_tagger(labelled_examples(spark).limit(0))
-    assert_rows(redact(documents([(1, None), (2, "a@b.org")]), untaught)[["text"]], (None,), ("[EMAIL]",))
+    hidden = redact(documents([(1, None), (2, "a@b.org")]), untaught)
+    assert_rows(hidden.select("text"), (None,), ("[EMAIL]",))
     assert find_personal_data(documents([]), tagger).isEmpty()
 
 

@@ -34,8 +34,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, write_corpus):
     chance, (rows, labels) = random.Random(11), rated_corpus(120)
     item = babble(chance, 25)
     # The address is made up for the test.
-    added = {200: f"{rows[1][1]} su", 201: f"so {item}", 202: "to a@example.org", 203: None, None: ""}
-    folder = write_corpus([*rows, rows[2], *added.items()], labels, [(1, item)])
+    added = {200: f"{rows[1][1]} su", 201: f"so {item}", 202: "to a@example.org", 203: None}
+    folder = write_corpus([*rows, rows[2], *added.items(), (None, "")], labels, [(1, item)])
 
     docs = original = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:

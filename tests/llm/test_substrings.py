@@ -5,7 +5,8 @@ import pytest
 
 from ledgerlake.llm import buckets, queries, sql
 from ledgerlake.llm.substrings import remove_repeats
-from tests.helpers import assert_rows, final_plan, rows_of, settings
+from ledgerlake.session import settings
+from tests.helpers import assert_rows, final_plan, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, sql_on_documents, words_of
 
 
@@ -14,7 +15,7 @@ def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
     runs = [list(zip(*[words[shift:] for shift in range(window)])) for words in documents]
     seen = Counter(run for each in runs for run in each)
     gone = [
-        {start + shift for start, run in enumerate(each) if seen[run] > 1 for shift in range(window)}
+        {at + shift for at, run in enumerate(each) if seen[run] > 1 for shift in range(window)}
         for each in runs
     ]
     return [
