@@ -43,7 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with personal data replaced and any `n_chars` counted anew. Null stays null."""
+    """Keep every row, with personal data replaced and any `n_chars` recounted. Null stays null."""
     hidden = redact(docs, fit_span_tagger(labelled_examples(spark)))
     if "n_chars" not in docs.columns:
         return hidden
