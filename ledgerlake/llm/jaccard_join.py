@@ -202,10 +202,9 @@ def _verified_links(ratio: Fraction, tiles: pa.RecordBatch) -> Links:
 
 def _paged(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The members of groups of two or more, with their `load` of shingles, dealt into pages."""
-    needed = F.greatest(F.count(F.lit(1)) / PAGE_SETS, F.sum("load") / PAGE_SHINGLES)
-    groups = members.groupBy("group").agg(
-        F.count(F.lit(1)).alias("members"), F.ceil(needed).alias("pages")
-    )
+    count = F.count(F.lit(1))
+    pages = F.least(F.ceil(F.greatest(count / PAGE_SETS, F.sum("load") / PAGE_SHINGLES)), count)
+    groups = members.groupBy("group").agg(count.alias("members"), pages.alias("pages"))
     paged = lookup(members, groups.where("members > 1"), ["group"], "inner").select(
         "node", "group", "pages", F.pmod(F.xxhash64("node"), "pages").alias("page")
     )

@@ -127,3 +127,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rule), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+QUERIES = (
+    packed_pieces,
+    word_piece_counts,
+    benchmark_contamination,
+    document_languages,
+    repeated_passages,
+    language_model_scores,
+    shingle_components,
+    embedding_components,
+    toxicity_scores,
+    personal_data_spans,
+)

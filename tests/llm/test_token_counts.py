@@ -3,6 +3,7 @@ from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from ledgerlake.llm import queries
+from ledgerlake.llm.__main__ import main
 from ledgerlake.llm.token_counts import LongestMatchAutomaton, count_tokens
 from ledgerlake.llm.vocabularies import tokenizer_file, word_pieces
 from tests.helpers import assert_rows, rows_of
@@ -47,3 +48,9 @@ def test_the_query_agrees_with_a_word_piece_tokenizer(spark, small_data):
         queries.word_piece_counts(spark, small_data).select("doc_id", "n_tokens"),
         *[(number, sum(len(model.tokenize(word)) for word in words_of(t))) for number, t in docs],
     )
+
+
+def test_the_command_line_writes_the_whole_result(spark, small_data, tmp_path):
+    main(["word_piece_counts", "--data", small_data, "--output", f"{tmp_path}/counts"])
+    expected = rows_of(queries.word_piece_counts(spark, small_data))
+    assert_rows(spark.read.parquet(f"{tmp_path}/counts"), *expected)
