@@ -112,8 +112,10 @@ class Warehouse:
     def forget_statistics(self, layer: str, name: str) -> None:
         """Take a table's `analyzed_name` and its earlier ones out of the catalog. No file goes."""
         for row in self.spark.sql(f"SHOW TABLES IN {self.schema(layer)}").collect():
-            if re.fullmatch(f"{re.escape(name)}_[0-9a-f]{{16}}", row.tableName, re.IGNORECASE):
-                self.spark.sql(f"DROP TABLE {self.sql_name(layer, row.tableName)}")
+            entry = self.sql_name(layer, row.tableName)
+            fits = re.fullmatch(f"{re.escape(name)}_[0-9a-f]{{16}}", row.tableName, re.IGNORECASE)
+            if fits and self.spark.catalog.getTable(entry).tableType == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {entry}")
 
     def stored_rows_sql(self, layer: str, name: str) -> str:
         """A SQL query for all current rows of a table, whatever its policy."""
