@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import holds
 from ledgerlake.llm.arrays import run_bounds
 from ledgerlake.llm.duplicate_groups import digest_of, duplicate_groups
 from ledgerlake.llm.projection_forest import Forest, trees_needed
@@ -129,19 +130,14 @@ def _paged_leaves(points: DataFrame, forest: Forest, trees: range, folder: str)
         .agg(
             F.sum("count").alias("members"),
             F.max_by("crowd", crowd_size).alias("largest_crowd"),
-            F.ceil(F.max(crowd_size) / PAGE_VECTORS).alias("crowd_pages"),
-            F.ceil(others / PAGE_VECTORS).alias("other_pages"),
+            F.ceil(F.max(crowd_size) / PAGE_VECTORS).alias("inner_pages"),
+            F.ceil(others / PAGE_VECTORS).alias("outer_pages"),
         )
         .where(F.col("members") > PAGE_VECTORS)
     )
-    in_crowd, draw = F.col("crowd") == F.col("largest_crowd"), F.xxhash64("node")
-    outer, inner = F.greatest("other_pages", F.lit(1)), F.coalesce("crowd_pages", F.lit(0))
-    return lookup(placed, stored(large, folder), ["leaf"]).select(
-        *placed.columns,
-        F.col("leaf").alias("group"),
-        F.when(in_crowd, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("page"),
-        F.when(in_crowd, outer).otherwise(outer + inner).alias("pages"),
-    )
+    is_inner = holds(F.col("crowd") == F.col("largest_crowd"))
+    members = lookup(placed, stored(large, folder), ["leaf"])
+    return members.withColumns({"group": F.col("leaf"), "inner": is_inner}).drop("largest_crowd")
 
 
 def _share_a_leaf(count: int, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:

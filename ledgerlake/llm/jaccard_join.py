@@ -8,7 +8,7 @@ which sets share a tree, and none of them can lose a link:
    one stands for all.
 2. Similar sets share one of their rarest shingles. The sets that have such a shingle form a tree of
    count vectors only; pairs that pass its bound join their sets into a family.
-3. A family forms a tree again, now with the shingles, and every pair that passes is verified once.
+3. A family forms a tree again, now with the shingles, and the pairs that pass are verified.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import (
@@ -39,7 +39,7 @@ from ledgerlake.llm.count_rtree import GROUPS, CountRTree, count_vectors, is_sim
 from ledgerlake.llm.documents import one_text_per_id, text_batches, text_bytes
 from ledgerlake.llm.duplicate_groups import digest_of, duplicate_groups
 from ledgerlake.llm.stages import stored
-from ledgerlake.llm.tiles import Links, link_within_tiles
+from ledgerlake.llm.tiles import Links, link_within_groups
 from ledgerlake.llm.words import run_fingerprints, split_words
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import lookup
@@ -130,36 +130,26 @@ def _document_sets(docs: DataFrame, rule: Resemblance) -> DataFrame:
 
 
 def _rare_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """As `group`, so many of each `node`'s rarest shingles that a similar set must pick one too."""
+    """As `group`, so many of each `node`'s rarest shingles that a similar set must pick one too.
+
+    The smaller set of a pair shares a larger part of itself, so that shingle is among its very
+    rarest. Where a set's shingle is not, the set is `inner` (Xiao et al., 2008).
+    """
     held = sets.select("node", "n_shingles", F.explode("shingles").alias("group"))
     shared = held.groupBy("group").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "group")
+
+    def is_beyond(part: Fraction) -> Column:
+        return F.col("rank") * part.denominator >= F.col("n_shingles") * part.numerator
+
     return (
         lookup(held, shared, ["group"], "inner")
         .withColumn("rank", F.row_number().over(commonest_first).cast("bigint"))
-        .where(F.col("rank") * ratio.denominator >= F.col("n_shingles") * ratio.numerator)
-        .select("node", "group")
+        .where(is_beyond(ratio))
+        .select("node", "group", "n_shingles", (~is_beyond(2 * ratio / (1 + ratio))).alias("inner"))
     )
 
 
-def _tree_of(tiles: pa.RecordBatch) -> CountRTree:
-    points = from_binary(tiles["point"], np.uint8)[0].reshape(-1, GROUPS)
-    return CountRTree(points, tiles["n_shingles"].to_numpy(), tiles["tile"].to_numpy())
-
-
-def _possible_links(ratio: Fraction, tiles: pa.RecordBatch) -> Links:
-    """Joins all sets that the bound lets be similar. Pairs that are joined already are skipped."""
-    links = Links(tiles["node"].to_numpy(), np.ones(tiles.num_rows, np.int64))
-    sides = tiles["side"].to_numpy()
-
-    def wanted(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (sides[left] + sides[right] == 0) & links.apart(left, right)
-
-    for left, right in _tree_of(tiles).candidate_pairs(ratio, wanted):
-        links.add(left, right)
-    return links
-
-
 class _SharedBits:
     """Each set as bits, one for every shingle that at least two sets of its tile have."""
 
@@ -190,51 +180,63 @@ class _SharedBits:
         return overlaps
 
 
-def _verified_links(ratio: Fraction, tiles: pa.RecordBatch) -> Links:
-    links, bits = Links(tiles["node"].to_numpy(), tiles["copies"].to_numpy()), _SharedBits(tiles)
+def _search_tiles(ratio: Fraction, all_links: bool, tiles: pa.RecordBatch) -> Links:
+    """Link the pairs that pass the tree's bound and, if the tiles have them, share enough shingles.
+
+    Without `all_links`, pairs that other links have joined already are skipped.
+    """
+    links = Links(tiles["node"].to_numpy(), tiles["copies"].to_numpy())
     sides, sizes = tiles["side"].to_numpy(), tiles["n_shingles"].to_numpy()
-    pairs = _tree_of(tiles).candidate_pairs(ratio, lambda one, other: sides[one] == -sides[other])
-    for left, right in pairs:
-        linked = is_similar(bits.overlaps(left, right), sizes[left] + sizes[right], ratio)
-        links.add(left[linked], right[linked])
-    return links
+    points = from_binary(tiles["point"], np.uint8)[0].reshape(-1, GROUPS)
+    tree = CountRTree(points, sizes, tiles["tile"].to_numpy())
+    bits = _SharedBits(tiles) if "shingles" in tiles.schema.names else None
 
+    def wanted(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (sides[left] == -sides[right]) & (all_links or links.apart(left, right))
+
+    for left, right in tree.candidate_pairs(ratio, wanted):
+        if bits:
+            linked = is_similar(bits.overlaps(left, right), sizes[left] + sizes[right], ratio)
+            left, right = left[linked], right[linked]
+        links.add(left, right)
+    return links
 
-def _paged(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The members of groups of two or more, with their `load` of shingles, dealt into pages."""
-    count = F.count(F.lit(1))
-    pages = F.least(F.ceil(F.greatest(count / PAGE_SETS, F.sum("load") / PAGE_SHINGLES)), count)
-    groups = members.groupBy("group").agg(count.alias("members"), pages.alias("pages"))
-    paged = lookup(members, groups.where("members > 1"), ["group"], "inner").select(
-        "node", "group", "pages", F.pmod(F.xxhash64("node"), "pages").alias("page")
-    )
-    return paged.join(sets, "node")
 
+def _links_between(ratio: Fraction, all_links: bool, sets: DataFrame, folder: str) -> DataFrame:
+    """The `Links.summary` of the similar pairs of different sets."""
+    rare = stored(_rare_shingles(sets, ratio), folder)
+    by_shingle = rare.select("node", "group", "inner", F.lit(1 / PAGE_SETS).alias("share"))
+    bounded = partial(_search_tiles, ratio, False)
+    possible = link_within_groups(by_shingle, sets.drop("shingles"), bounded, folder, False)
 
-def _links_between(ratio: Fraction, sets: DataFrame, folder: str) -> DataFrame:
-    """The `Links.summary` of all similar pairs of different sets."""
-    by_shingle = stored(_rare_shingles(sets, ratio), folder).withColumn("load", F.lit(0))
-    points = sets.select("node", "n_shingles", "point")
-    possible = link_within_tiles(_paged(by_shingle, points), partial(_possible_links, ratio))
-    families = sets.join(connected_components(possible, folder), "node", "left").selectExpr(
-        "node", "coalesce(group_id, node) AS group", "n_shingles AS load"
+    share = F.greatest(F.max("n_shingles") / PAGE_SHINGLES, F.lit(1 / PAGE_SETS))
+    by_family = (
+        rare.groupBy("node")
+        .agg(F.bool_and("inner").alias("inner"), share.alias("share"))
+        .join(connected_components(possible, folder), "node", "left")
+        .select("node", F.coalesce("group_id", "node").alias("group"), "inner", "share")
     )
-    verified = link_within_tiles(_paged(families, sets), partial(_verified_links, ratio))
-    return stored(verified, folder)
+    verified = partial(_search_tiles, ratio, all_links)
+    return link_within_groups(by_family, sets, verified, folder, all_links)
+
 
+def similar_groups(
+    docs: DataFrame, rule: Resemblance = Resemblance(), count_links: bool = False
+) -> DataFrame:
+    """Per document: `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
 
-def similar_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    `count_links` adds `n_links`, the other documents linked directly. That verifies every pair of a
+    family of different near copies, whereas components alone need about one link for each of them.
 
-    `component_id` is the least id that links lead to, and `n_links` counts the other documents
-    linked directly. A to Z are read in lower case, and shingles are told apart by 64-bit
-    fingerprints. A similarity of exactly the threshold links. A text with fewer words than a
-    shingle has one shingle of them all; a null or blank text has none and links with nothing. Rows
-    that share an id are one document, with the greatest of their texts; a row without an id is no
-    document.
+    A to Z are read in lower case, and shingles are told apart by 64-bit fingerprints. A similarity
+    of exactly the threshold links. A text with fewer words than a shingle has one shingle of them
+    all; a null or blank text has none and links with nothing. Rows that share an id are one
+    document, with the greatest of their texts; a row without an id is no document. An empty table
+    gives no rows.
     """
-    search = partial(_links_between, rule.ratio)
-    return duplicate_groups(_document_sets(docs, rule), "doc_id", search)
+    search = partial(_links_between, rule.ratio, count_links)
+    groups = duplicate_groups(_document_sets(docs, rule), "doc_id", search)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:

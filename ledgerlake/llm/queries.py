@@ -89,7 +89,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and links, where links share 90% of their three-word shingles."""
+    """Each document's group, in which links share 90% of their three-word shingles."""
     rule = jaccard_join.Resemblance(shingle_words=3, threshold=0.9)
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), rule)
 

@@ -68,8 +68,7 @@ SHINGLE_COMPONENTS = r"""
         UNION
         SELECT reached.doc_id, other FROM reached JOIN links ON member = links.doc_id
     )
-    SELECT doc_id, size AS n_shingles, min(member) AS component_id,
-        (SELECT count() FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    SELECT doc_id, size AS n_shingles, min(member) AS component_id
     FROM sizes JOIN reached USING (doc_id)
     GROUP BY doc_id, size
 """

@@ -2,6 +2,9 @@
 
 A group is dealt into pages of bounded size, and each pair of pages that must meet is a tile. A task
 works on whole tiles, counts each member's links there, and returns only a spanning forest of them.
+
+Members are rows of `group`, `node`, `share` (how much of a page they fill) and `inner`. Two inner
+members need not meet, so a group that is nearly all inner costs work in proportion to its size.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -9,10 +12,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import run_bounds
+from ledgerlake.llm.stages import stored
+from ledgerlake.operators.components import connected_components
+from ledgerlake.operators.joins import lookup
+
+# Up to so many outer pages, meeting all pages at once is cheaper than two sweeps.
+FEW_PAGES = 8
+
+_PAGING_COLUMNS = "group share inner members outer_pages inner_pages page met".split()
 
 
 class Links:
@@ -63,23 +74,84 @@ def _compare(
         yield find(batch).summary()
 
 
-def link_within_tiles(members: DataFrame, find: Callable[[pa.RecordBatch], Links]) -> DataFrame:
+def page_counts(members: DataFrame) -> DataFrame:
+    """Each group's `members` and its `outer_pages` and `inner_pages`. A small one has one page."""
+
+    def pages(kind: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(kind, F.col("share")))), F.count_if(kind))
+
+    outer, inner, is_large = pages(~F.col("inner")), pages(F.col("inner")), F.sum("share") > 1
+    return members.groupBy("group").agg(
+        F.count(F.lit(1)).alias("members"),
+        outer.alias("outer_pages"),
+        F.when(is_large, inner).otherwise(0).alias("inner_pages"),
+    )
+
+
+def link_within_tiles(
+    members: DataFrame, find: Callable[[pa.RecordBatch], Links], first_sweep: bool = False
+) -> DataFrame:
     """Apply `find` to batches of whole tiles, and return the `Links.summary` of each.
 
-    A member has a `group`, a `page` in it, and meets the pages numbered below its `pages`. `find`
-    gets the other columns with `tile` and `side`. Two rows of a tile are a pair if their sides add
-    up to 0; that way every pair of a group is met exactly once.
+    Members come with the stored `page_counts` of their group; null stands for one page. `find` gets
+    their other columns with `tile` and `side`. Two rows of a tile are a pair if their sides add up
+    to 0; that way no pair is met twice. In a `first_sweep`, the pages of a group with many outer
+    ones meet only themselves and the first.
     """
-    met = members.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+    outer, inner = F.greatest("outer_pages", F.lit(1)), F.coalesce("inner_pages", F.lit(0))
+    is_inner, draw, page = F.col("inner") & (inner > 0), F.xxhash64("node"), F.col("page")
+    own_page = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    if first_sweep:
+        nearest = F.array_compact(F.array(F.lit(0), F.when(~is_inner, page)))
+        others = F.when((outer > FEW_PAGES) & (page > 0), nearest).otherwise(others)
+    met = members.withColumn("page", own_page).withColumn("met", F.explode(others))
     placed = met.withColumns(
         {
-            "tile": F.xxhash64("group", F.least("page", "met"), F.greatest("page", "met")),
-            "side": F.signum(F.col("page") - F.col("met")).cast("tinyint"),
+            "tile": F.xxhash64("group", F.least(page, "met"), F.greatest(page, "met")),
+            "side": F.signum(page - F.col("met")).cast("tinyint"),
         }
     )
     return (
-        placed.drop("group", "page", "pages", "met")
+        placed.drop(*_PAGING_COLUMNS)
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_compare, find), "node bigint, other bigint, n_links bigint")
     )
+
+
+def _with_largest_component_inner(members: DataFrame, components: DataFrame) -> DataFrame:
+    """In each group, that component becomes the inner members, unless it has fewer than they."""
+    placed = members.join(components, "node", "left").withColumn(
+        "component", F.coalesce("group_id", "node")
+    )
+    sizes = placed.groupBy("group", "component").agg(
+        F.count(F.lit(1)).alias("size"), F.count_if("inner").alias("inner_size")
+    )
+    top = F.when(F.max("size") > F.sum("inner_size"), F.max_by("component", "size"))
+    largest = sizes.groupBy("group").agg(top.alias("top"))
+    is_inner = F.coalesce(F.col("component") == F.col("top"), "inner")
+    return lookup(placed, largest, ["group"]).withColumn("inner", is_inner).select(*members.columns)
+
+
+def link_within_groups(
+    members: DataFrame,
+    contents: DataFrame,
+    find: Callable[[pa.RecordBatch], Links],
+    folder: str,
+    all_links: bool,
+) -> DataFrame:
+    """The stored `Links.summary` of members, whose `contents` are joined on `node`.
+
+    Without `all_links` it holds only enough of them to give the same components. A first sweep then
+    connects most of a very large group in linear time, and only the rest meets all its members.
+    """
+    sizes = stored(page_counts(members).where("members > 1 AND outer_pages > 0"), folder)
+    paged = lookup(members, sizes, ["group"], "inner").join(contents, "node")
+    links = stored(link_within_tiles(paged, find, first_sweep=not all_links), folder)
+    unfinished = sizes.where(F.col("outer_pages") > FEW_PAGES)
+    if all_links or unfinished.isEmpty():
+        return links
+    rest = lookup(members, unfinished, ["group"], "left_semi")
+    rest = stored(_with_largest_component_inner(rest, connected_components(links, folder)), folder)
+    return links.unionByName(link_within_groups(rest, contents, find, folder, all_links=True))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgerlake.llm import jaccard_join, queries, sql
+from ledgerlake.llm import jaccard_join, queries, sql, tiles
 from ledgerlake.llm.count_rtree import CountRTree, count_vectors
 from ledgerlake.llm.jaccard_join import Resemblance, drop_near_duplicates, similar_groups
 from ledgerlake.session import settings
@@ -57,7 +57,35 @@ def test_groups_and_link_counts_equal_brute_force(spark, documents, monkeypatch,
     texts = [*ODD_TEXTS, *ODD_TEXTS, *edited_copies(random.Random(vocabulary), vocabulary)]
     texts += [texts[-1]] * (len(texts) // 2)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        assert_rows(similar_groups(documents(enumerate(texts)), rule), *brute_force(texts, rule))
+        counted = similar_groups(documents(enumerate(texts)), rule, count_links=True)
+        assert_rows(counted, *brute_force(texts, rule))
+
+
+@pytest.mark.parametrize("rule", [Resemblance(), Resemblance(1, 0.5)])
+def test_large_families_are_connected_exactly_in_two_sweeps(documents, monkeypatch, rule):
+    monkeypatch.setattr(jaccard_join, "PAGE_SETS", 3)
+    monkeypatch.setattr(tiles, "FEW_PAGES", 1)
+    texts = edited_copies(random.Random(12), 200)
+    expected = [row[:3] for row in brute_force(texts, rule)]
+    assert_rows(similar_groups(documents(enumerate(texts)), rule), *expected)
+
+
+@pytest.mark.parametrize("own_words", [1, 20])
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, own_words):
+    monkeypatch.setattr(jaccard_join, "PAGE_SETS", 16)
+    verified, search = spark.sparkContext.accumulator(0), jaccard_join._search_tiles
+
+    def counting(ratio, all_links, batch):
+        verified.add(batch.num_rows * ("shingles" in batch.schema.names))
+        return search(ratio, all_links, batch)
+
+    monkeypatch.setattr(jaccard_join, "_search_tiles", counting)
+    # All have the hundred words of document 777. With twenty more, they resemble only that one.
+    places = f"sequence(1, if(id = 777, 100, 100 + {own_words}))"
+    words = f"transform({places}, place -> place + if(place > 100, id * 1000, 0))"
+    docs = spark.range(2000).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    assert_rows(similar_groups(docs).select("component_id").distinct(), (0,))
+    assert verified.value < 5 * 2000
 
 
 def test_the_tree_prunes_unlike_sets_and_keeps_like_ones_of_any_size():
