@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ledgerlake.session import report_frame
-from ledgerlake.sources.files import SOURCE_FILE, first_lines, read_files, read_lines
+from ledgerlake.sources.files import SOURCE_FILE, first_lines, listed_urls, read_files, read_lines
 
 
 class UnfitExport(RuntimeError):
@@ -31,6 +31,19 @@ def _file_schema(header: str, known: StructType, reserved: Collection[str]) -> S
     return schema
 
 
+def _files_by_header(
+    lines: DataFrame, source: str | Sequence[str], usual: str
+) -> dict[str, str | Sequence[str]]:
+    """What to read for each header. No file is named as long as all have the `usual` one."""
+    unusual_file = F.when(F.col("first_line") != usual, F.col(SOURCE_FILE))
+    headers = first_lines(lines.where("block = 0")).groupBy("first_line")
+    files = dict(headers.agg(F.collect_list(unusual_file)).collect())
+    if usual in files:
+        others = set().union(*files.values())
+        files[usual] = sorted(set(listed_urls(lines)) - others) if others else source
+    return files
+
+
 def read_exports(
     spark: SparkSession,
     source: str | Sequence[str],
@@ -48,16 +61,11 @@ def read_exports(
     `per_scan` may add columns from `_metadata`, and `listing` holds options that choose files.
     """
     known = StructType.fromDDL(columns)
-    firsts = first_lines(read_lines(spark, source, **listing))
-    examples = dict(firsts.groupBy("first_line").agg(F.min(SOURCE_FILE)).collect())
-    schemas = {header: _file_schema(header, known, reserved) for header in sorted(examples)}
+    sources = _files_by_header(read_lines(spark, source, **listing), source, ",".join(known.names))
+    schemas = {header: _file_schema(header, known, reserved) for header in sorted(sources)}
     for header, schema in schemas.items():
         if missing := sorted(set(required) - set(schema.names)):
-            raise UnfitExport(f"{examples[header]} has no column {', '.join(missing)}")
-
-    sources = dict.fromkeys(schemas, source)
-    if len(schemas) > 1:
-        sources = dict(firsts.groupBy("first_line").agg(F.collect_list(SOURCE_FILE)).collect())
+            raise UnfitExport(f"{sources[header][0]} has no column {', '.join(missing)}")
 
     def scan(files: str | Sequence[str], schema: StructType, header: str) -> DataFrame:
         # Where it can, Spark checks the header again, in case another file has arrived meanwhile.

@@ -1,5 +1,6 @@
 """Folders of CSV, JSON, Parquet or ORC files with a declared schema, as batches or as streams."""
 
+import json
 from collections.abc import Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -131,6 +132,14 @@ def stream_file_urls(spark: SparkSession, folder: str, **options: Any) -> DataFr
     return files.select(F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
+def listed_urls(scan: DataFrame) -> list[str]:
+    """The files that Spark has listed for a scan, empty ones too, fetched in one call."""
+    encoder = getattr(scan.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    urls = json.loads(encoder.writeValueAsString(scan._jdf.inputFiles()))
+    # A URL without a host is listed as `file:///x`, but its rows name it `file:/x`.
+    return [url.replace(":///", ":/", 1) for url in urls]
+
+
 def urls_of(files: DataFrame) -> list[str]:
     """The `SOURCE_FILE` of each row of one bounded load, for `read_files`."""
     return [url for (url,) in files.select(SOURCE_FILE).collect()]

@@ -1,6 +1,5 @@
 """Loading CSV uploads: with learned types, or as text with a column for every header name."""
 
-import json
 import logging
 import re
 from collections.abc import Mapping, Sequence
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_fields import field_named
 from ledgerlake.session import report_frame
-from ledgerlake.sources.files import SOURCE_FILE, urls_of
+from ledgerlake.sources.files import SOURCE_FILE, listed_urls, read_lines, urls_of
 from ledgerlake.sources.uploads import (
     as_types,
     infer_types,
@@ -65,14 +64,6 @@ def skipped_uploads(spark: SparkSession, folder: str) -> list[str]:
     return skipped
 
 
-def _listed_urls(spark: SparkSession, folder: str) -> list[str]:
-    """Spark's listing, which unlike a scan has the empty files too, fetched in one call."""
-    listing = spark.read.text(folder, recursiveFileLookup=True)._jdf.inputFiles()
-    encoder = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
-    # A URL without a host is listed as `file:///x`, but its rows name it `file:/x`.
-    return [url.replace(":///", ":/", 1) for url in json.loads(encoder.writeValueAsString(listing))]
-
-
 def _claim(ledger: Table, files: Sequence[str], run_no: int) -> int:
     """Enter those of `files` in the ledger that it does not have yet. Returns how many."""
     new = report_frame(ledger.spark, [(file, run_no) for file in files], _LEDGER_COLUMNS)
@@ -100,7 +91,8 @@ def copy_new_files(
     that stops in between is completed by the next one, so no file is lost or loaded twice. The
     `skipped_uploads` are entered in a ledger of their own.
     """
-    ledger, listed = table.companion("ledger"), _listed_urls(table.spark, folder)
+    ledger = table.companion("ledger")
+    listed = listed_urls(read_lines(table.spark, folder, recursiveFileLookup=True))
     starts = range(0, max(len(listed), 1), files_per_load)
     claimed = sum(_claim(ledger, listed[at : at + files_per_load], run_no) for at in starts)
     _load_claimed(table, ledger, set(listed))
