@@ -8,24 +8,35 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import slices
 
 # A task works on this much text at a time, or on one document if that is longer.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+
+# Spark would hand it over 64 MiB at a time, of which an executor holds several copies off its heap.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 * BATCH_BYTES
 
 # What a row costs besides its text, so that batches of empty texts are bounded too.
 _ROW_BYTES = 64
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small from now on, unless its user has chosen their size."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty and with broken UTF-8 sequences as replacement characters."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
+    _limit_transfers(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *others)
 
 
@@ -62,5 +73,6 @@ def per_text(
             for part in _bounded_slices(texts, limit):
                 yield function(texts[part])
 
+    _limit_transfers(SparkSession.active())
     # Spark would otherwise run it once for a filter on the result and again for the result itself.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())

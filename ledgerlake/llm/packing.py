@@ -130,7 +130,7 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS
     placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return (
         pieces.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "start", "length"), shards))
-        .repartition(shards, "_shard")
+        .repartitionById(shards, F.col("_shard").cast("int"))
         .sortWithinPartitions("_shard", F.desc("length"), *pieces.columns)
         .mapInArrow(partial(_place, capacity, shards), placed)
     )
