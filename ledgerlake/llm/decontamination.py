@@ -214,7 +214,8 @@ def contamination_report(
     """Per row: `doc_id`, `contaminated`, `n_items`, `n_passages` and `min_edits` (null if clean).
 
     Null, empty and too short texts match nothing, on either side, and so does an empty benchmark.
-    Repeated items count once. Rows that share an id, or have none, share their findings.
+    Repeated items count once. Rows that share an id, or have none, share their findings. An empty
+    table gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
     findings = (
         benchmark_matches(docs, benchmark, rule)

@@ -208,7 +208,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no label links
     with nothing, and neither do vectors of different lengths. Rows that share an id are one vector,
-    with the greatest of their labels and embeddings; a row without an id is no vector.
+    with the greatest of their labels and embeddings; a row without an id is no vector. An empty
+    table gives no rows, and other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("needs 0 < threshold <= 1 and 0 < miss_rate < 1")

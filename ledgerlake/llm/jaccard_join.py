@@ -232,7 +232,7 @@ def similar_groups(
     of exactly the threshold links. A text with fewer words than a shingle has one shingle of them
     all; a null or blank text has none and links with nothing. Rows that share an id are one
     document, with the greatest of their texts; a row without an id is no document. An empty table
-    gives no rows.
+    gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
     search = partial(_links_between, rule.ratio, count_links)
     groups = duplicate_groups(_document_sets(docs, rule), "doc_id", search)

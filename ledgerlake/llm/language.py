@@ -159,6 +159,6 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """Per row: `doc_id`, `lang_pred` and `score`, in one pass over whole texts without a shuffle.
 
     See `LanguageIdentifier.prediction` for odd texts. Every row is judged by itself, also if its id
-    is null or repeated; an empty table gives no rows.
+    is null or repeated; an empty table gives no rows. Other columns are ignored.
     """
     return docs.select("doc_id", identifier.prediction().alias("found")).select("doc_id", "found.*")

@@ -151,7 +151,8 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
 
     A null text is empty and has only the end mark. Every row is counted and scored by itself, also
     if its id is null or repeated. Without training rows every token is the unknown one, so all
-    scores are 0. An empty table gives no rows.
+    scores are 0. An empty table gives no rows. Texts of any length are read whole, and other
+    columns are ignored.
     """
     if order < 1:
         raise ValueError("a model needs an order of at least 1")

@@ -93,7 +93,8 @@ def cut_documents(
 
     Returns per piece `doc_id`, `start` (the document's ids before it), `length`, `token_ids`
     (little-endian unsigned 32-bit) and `doc_tokens`. A null or empty text gives one piece that
-    holds only `end_id`. Every row is cut by itself, also if its id is null or repeated.
+    holds only `end_id`. Every row is cut by itself, also if its id is null or repeated. Texts of
+    any length are read whole, and other columns are ignored.
     """
     columns = "doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint"
     return id_and_text(docs).mapInArrow(partial(_cut, encoder, capacity, end_id), columns)

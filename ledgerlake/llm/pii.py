@@ -208,7 +208,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     Offsets are code points, ends exclusive. Spans come by start and then by kind, and may overlap.
     A null or empty text has none. Every row is searched by itself, also if its id is null or
-    repeated; an empty table gives no rows.
+    repeated; an empty table gives no rows. Texts of any length are read whole, and other columns
+    are ignored.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint, by_rule: boolean>>"
     return docs.select("doc_id", per_text(tagger.find_spans, spans).alias("spans"))

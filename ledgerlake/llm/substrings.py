@@ -128,8 +128,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     document `doc_id`, `n_words`, `n_removed`, `repeats` (word numbers, end exclusive) and `text`,
     what is left with its own white space.
 
-    A null text is empty, and a text of fewer than `window` words stays whole. Rows that share an
-    id are one document, with the greatest of their texts; a row without an id is no document.
+    A null text is empty, and a text of fewer than `window` words stays whole. Rows that share an id
+    are one document, with the greatest of their texts; a row without an id is no document. An empty
+    table gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

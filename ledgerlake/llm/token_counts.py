@@ -85,7 +85,8 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
 
     Words are separated by white space and may be of any length. One that the vocabulary cannot
     spell is unknown and counts as one token. A null or empty text has no tokens. Every row is
-    counted by itself, also if its id is null or repeated; an empty table gives no rows.
+    counted by itself, also if its id is null or repeated; an empty table gives no rows. Texts of
+    any length are read whole, and other columns are ignored.
     """
     automaton = LongestMatchAutomaton(pieces)
     counts = per_text(automaton.count_texts, "n_words bigint, n_tokens bigint, n_unknown bigint")

@@ -166,7 +166,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id` and `score`, in one pass over all windows of all texts without a shuffle.
 
     See `ToxicityModel.score` for odd texts. Every row is scored by itself, also if its id is null
-    or repeated; an empty table gives no rows.
+    or repeated; an empty table gives no rows. Other columns are ignored.
     """
     return docs.select("doc_id", model.score().alias("score"))
 
