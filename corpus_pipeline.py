@@ -4,6 +4,8 @@
 
 Every stage takes what the one before it kept. All but the last return the columns they were given,
 and each result is written to shared storage and read back, so a lost executor repeats no stage.
+Texts of any length are read whole, and extra columns of any name ride along until packing. Only
+the near-duplicate stage compares rows; the others treat repeated rows and null ids like any other.
 `ledgerlake.llm.queries` describes the tables in the data folder.
 """
 
