@@ -13,8 +13,9 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-# How byte-level BPE splits a text before it merges bytes.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before it merges bytes. The group changes no match; it lets
+# tiktoken try those alternatives in one step, apart from the one that looks ahead.
+_SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 # Very long runs overflow tiktoken's stack, and regex engines disagree on the newest characters.
 _UNUSUAL_TEXT = (
