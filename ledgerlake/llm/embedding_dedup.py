@@ -6,7 +6,8 @@ without ever being emitted. Three things keep dense regions from swamping a task
 
 - Of equal vectors, one stands for all.
 - A crowd is the vectors within half the threshold's angle of a centre. By the triangle inequality
-  they all link with each other, so they are counted and not compared.
+  they all link with each other, so they are counted and not compared. Centres are looked for in the
+  fullest leaves of one tree, so a crowd is found by its size, however small its share of the table.
 - A leaf that is still too large is compared page by page.
 """
 
@@ -18,9 +19,10 @@ from math import acos, cos, log, pi
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.search import looked_up
 from ledgerlake.functions.text import holds
 from ledgerlake.llm.arrays import run_bounds
 from ledgerlake.llm.duplicate_groups import digest_of, duplicate_groups
@@ -36,9 +38,10 @@ PAGE_VECTORS = 1024
 # Every tree shuffles the vectors once. So many do it in one job, which bounds the need for disk.
 TREES_PER_PASS = 4
 
-# Crowds and the typical angle are looked for in a sample of this size. They only affect the cost.
+# Crowds and the typical angle are looked for in samples of this size. They only affect the cost.
 SAMPLE_VECTORS = 2048
-_LEAST_SAMPLED_CROWD = 16
+_SAMPLED_LEAVES = 128
+_LEAST_SAMPLED_CROWD = 8
 
 _COMPONENTS_AT_ONCE = 1 << 18
 
@@ -77,22 +80,42 @@ def _identified(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _study_sample(points: DataFrame, threshold: float) -> tuple[list[_Crowd], float]:
-    """The crowds in a sample, and the chance that a split keeps two unrelated vectors together."""
-    share = min(1.0, SAMPLE_VECTORS / max(points.count(), 1))
-    drawn = points.where(F.pmod(F.xxhash64("node"), 1 << 52) < share * (1 << 52))
-    sample = drawn.toArrow().sort_by([("scope", "ascending"), ("node", "ascending")])
-    scopes, crowds, unrelated = sample["scope"].to_numpy(), [], [np.zeros(1)]
+def _sample(points: DataFrame, share: Column | float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each scope with the unit vectors of that share of its points."""
+    drawn = points.where(F.pmod(F.xxhash64("node"), 1 << 52) / (1 << 52) < share)
+    sample = drawn.select("scope", "node", "embedding").distinct().toArrow()
+    sample = sample.sort_by([("scope", "ascending"), ("node", "ascending")])
+    scopes = sample["scope"].to_numpy()
     for start, stop in pairwise(run_bounds(scopes)):
-        units = _units(sample["embedding"][start:stop].combine_chunks())
+        yield scopes[start], _units(sample["embedding"][start:stop].combine_chunks())
+
+
+def _depths(points: DataFrame, threshold: float) -> DataFrame:
+    """For each `scope` that needs splitting, the `depth` at which its leaves are small enough."""
+    unrelated = [np.zeros(1)]
+    for _, units in _sample(points, SAMPLE_VECTORS / max(points.count(), 1)):
         cosines = units @ units.T
-        near = cosines >= threshold
-        unrelated.append(cosines[~near])
+        unrelated.append(cosines[cosines < threshold])
+    kept_together = 1 - acos(np.clip(np.concatenate(unrelated).mean(), 0, 0.7)) / pi
+    splits = F.ceil(F.log(F.count(F.lit(1)) / LEAF_VECTORS) / -log(kept_together))
+    return points.groupBy("scope").agg(splits.cast("int").alias("depth")).where("depth > 0")
+
+
+def _find_crowds(points: DataFrame, threshold: float) -> list[_Crowd]:
+    """The crowds among the members of the first tree's fullest leaves, if those exceed a page."""
+    placed = _placed(points, Forest(1), range(1))
+    sizes = placed.groupBy("leaf").count().where(F.col("count") > PAGE_VECTORS)
+    fullest = dict(sizes.orderBy(F.desc("count"), "leaf").take(_SAMPLED_LEAVES))
+    if not fullest:
+        return []
+    share, crowds = SAMPLE_VECTORS / len(fullest) / looked_up(F.col("leaf"), fullest), []
+    for scope, units in _sample(placed, share):
+        near = units @ units.T >= threshold
         while (members := near[near.sum(axis=1).argmax()].copy()).sum() >= _LEAST_SAMPLED_CROWD:
             centre = units[members].sum(axis=0)
-            crowds.append((scopes[start], centre / np.linalg.norm(centre)))
+            crowds.append((scope, centre / np.linalg.norm(centre)))
             near[members] = near[:, members] = False
-    return crowds, 1 - acos(np.clip(np.concatenate(unrelated).mean(), 0, 0.7)) / pi
+    return crowds
 
 
 def _join_crowds(
@@ -117,10 +140,14 @@ def _route(
         yield batch.take(rows).append_column("leaf", pa.array(leaves))
 
 
+def _placed(points: DataFrame, forest: Forest, trees: range) -> DataFrame:
+    with_leaf = f"{points.schema.toDDL()}, leaf bigint"
+    return points.mapInArrow(partial(_route, forest, trees), with_leaf)
+
+
 def _paged_leaves(points: DataFrame, forest: Forest, trees: range, folder: str) -> DataFrame:
     """The members of each leaf in pages. Those of its largest crowd need not meet each other."""
-    with_leaf = f"{points.schema.toDDL()}, leaf bigint"
-    placed = points.mapInArrow(partial(_route, forest, trees), with_leaf)
+    placed = _placed(points, forest, trees)
     crowd_size = F.when(F.col("crowd").isNotNull(), F.col("count")).otherwise(0)
     others = F.sum("count") - F.max(crowd_size)
     large = (
@@ -180,13 +207,12 @@ def _links_between(
     threshold: float, miss_rate: float, distinct: DataFrame, folder: str
 ) -> DataFrame:
     """The `Links.summary` of all pairs of different vectors that are found to be close enough."""
-    crowds, kept_together = _study_sample(distinct, threshold)
-    splits = F.ceil(F.log(F.count(F.lit(1)) / LEAF_VECTORS) / -log(kept_together))
-    depths = distinct.groupBy("scope").agg(F.greatest(splits, F.lit(0)).cast("int").alias("depth"))
-    points = lookup(distinct, depths, ["scope"])
+    depths = stored(_depths(distinct, threshold), folder)
+    points = lookup(distinct, depths, ["scope"]).fillna(0, "depth")
+    crowds = _find_crowds(points, threshold)
     with_crowd = f"{points.schema.toDDL()}, crowd int"
     points = stored(points.mapInArrow(partial(_join_crowds, crowds, threshold), with_crowd), folder)
-    deepest = points.agg(F.max("depth")).first()[0]
+    deepest = depths.agg(F.max("depth")).first()[0]
     forest = Forest(trees_needed(threshold, deepest, miss_rate) if deepest else 1)
     found = [_crowd_links(points)]
     for first in range(0, forest.trees, TREES_PER_PASS):

@@ -52,6 +52,22 @@ def test_links_and_groups_equal_brute_force(frame, monkeypatch):
     )
 
 
+def test_a_crowd_too_rare_for_a_plain_sample_is_counted_and_not_compared(frame, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SAMPLE_VECTORS", 64)
+    monkeypatch.setattr(embedding_dedup, "LEAF_VECTORS", 8)
+    monkeypatch.setattr(embedding_dedup, "PAGE_VECTORS", 100)
+    no_links = frame("node bigint, other bigint, n_links bigint")
+    monkeypatch.setattr(embedding_dedup, "link_within_tiles", lambda members, find: no_links)
+    numbers = np.random.default_rng(3)
+    spread = unit(numbers.standard_normal((6000, 48)))
+    units = np.vstack([turned(numbers, spread[[0] * 150], 0.999), spread[1:]])
+    rows = [(row, vector, 0) for row, vector in enumerate(units.tolist())]
+    assert_rows(
+        near_duplicate_vectors(frame(COLUMNS, *rows)).where("n_links > 0"),
+        *[(row, 149, 0, row == 0) for row in range(150)],
+    )
+
+
 def test_odd_vectors_link_with_nothing(frame):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     alone = [*((vector, 1) for vector in odd * 2), *[([1.0, 0.0], None)] * 2, ([1.0, 0.0, 0.0], 1)]
