@@ -11,18 +11,19 @@ are counted in overlapping bands of diagonals, and only the bands that reach tha
 No match is missed, and every one that is reported has been verified.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import offsets_of, ragged_range, run_bounds, slices, window_counts
 from ledgerlake.llm.documents import id_and_text, per_text, text_batches, whole_text
+from ledgerlake.llm.duplicate_groups import digest_of
 from ledgerlake.llm.stages import stored
 from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.storage import temporary_folder
@@ -186,6 +187,11 @@ def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[pa.Table]:
             yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()
 
 
+def _found_in(blocks: Iterable[pa.Table], find: Callable[[pa.Table], DataFrame]) -> list[DataFrame]:
+    """Each block's findings, stored before the next is indexed so that no plan holds them all."""
+    return [stored(find(items)) for items in blocks]
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -199,10 +205,12 @@ def benchmark_matches(
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     columns = f"doc_id bigint, item_id {item_type}, passage bigint, edits int"
-    found = union_all(
-        id_and_text(docs).mapInArrow(PassageIndex(items, rule).search, columns)
-        for items in _blocks(benchmark, block_characters)
-    )
+
+    def matches(items: pa.Table) -> DataFrame:
+        return id_and_text(docs).mapInArrow(PassageIndex(items, rule).search, columns)
+
+    blocks = _blocks(benchmark, block_characters)
+    found = union_all([matches(next(blocks)), *_found_in(blocks, matches)])
     return found.groupBy("doc_id", "item_id").agg(
         F.size(F.collect_set("passage")).alias("n_passages"), F.min("edits").alias("min_edits")
     )
@@ -237,9 +245,24 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
-    """The rows whose own text holds no passage of `benchmark`, with all columns and no shuffle."""
-    for items in _blocks(benchmark, BLOCK_CHARACTERS):
-        docs = docs.where(per_text(PassageIndex(items, rule).is_clean, "boolean", _BATCH_BYTES))
-    return docs
+    """The rows whose own text holds no passage of `benchmark`, with all their columns.
+
+    The benchmark's first block is a plain filter. Any others leave the digests of the texts that
+    they reject, and an anti-join takes those out. Odd rows fare as in `contamination_report`.
+    """
+
+    def is_clean(items: pa.Table) -> Column:
+        return per_text(PassageIndex(items, rule).is_clean, "boolean", _BATCH_BYTES)
+
+    digest, blocks = digest_of("text").alias("digest"), _blocks(benchmark, block_characters)
+    kept = docs.where(is_clean(next(blocks)))
+    rejected = _found_in(blocks, lambda items: docs.where(~is_clean(items)).select(digest))
+    if not rejected:
+        return kept
+    rows = kept.select(digest, F.struct("*").alias("row"))
+    return lookup(rows, union_all(rejected).distinct(), ["digest"], "left_anti").select("row.*")

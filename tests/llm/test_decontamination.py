@@ -83,6 +83,20 @@ def test_odd_rows_on_either_side(frame, documents):
     assert contamination_report(documents([]), benchmark).isEmpty()
 
 
+def test_a_benchmark_of_many_blocks_leaves_one_index_in_the_plan(frame, documents):
+    chance = random.Random(6)
+    items = [babble(chance, 12) for _ in range(9)]
+    benchmark, block = frame(ITEM_COLUMNS, *enumerate(items)), sum(map(len, items)) // 3
+    clean = [*enumerate(ODD_TEXTS), (None, babble(chance, 30))]
+    docs = documents([*clean, *enumerate(items), *((None, item) for item in items)])
+    kept = drop_contaminated(docs, benchmark, block_characters=block)
+    matches = benchmark_matches(docs, benchmark, block_characters=block)
+    assert_rows(kept, *rows_of(documents(clean)))
+    assert kept.columns == docs.columns and matches.count() == 2 * len(items)
+    for result, step in ((kept, "ArrowEvalPython"), (matches, "MapInArrow")):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count(step) == 1
+
+
 def test_the_query_flags_verbatim_items_and_hardly_anything_else(spark, medium_data):
     items = queries.read_table(spark, medium_data, "benchmark").toPandas().text
     docs = rows_of(queries.read_table(spark, medium_data, "documents")["doc_id", "text"])
