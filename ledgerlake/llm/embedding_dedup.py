@@ -35,9 +35,6 @@ from ledgerlake.operators.latest import latest_per_key
 LEAF_VECTORS = 128
 PAGE_VECTORS = 1024
 
-# Every tree shuffles the vectors once. So many do it in one job, which bounds the need for disk.
-TREES_PER_PASS = 4
-
 # Crowds and the typical angle are looked for in samples of this size. They only affect the cost.
 SAMPLE_VECTORS = 2048
 _SAMPLED_LEAVES = 128
@@ -103,7 +100,7 @@ def _depths(points: DataFrame, threshold: float) -> DataFrame:
 
 def _find_crowds(points: DataFrame, threshold: float) -> list[_Crowd]:
     """The crowds among the members of the first tree's fullest leaves, if those exceed a page."""
-    placed = _placed(points, Forest(1), range(1))
+    placed = _placed(points, Forest(1), 0)
     sizes = placed.groupBy("leaf").count().where(F.col("count") > PAGE_VECTORS)
     fullest = dict(sizes.orderBy(F.desc("count"), "leaf").take(_SAMPLED_LEAVES))
     if not fullest:
@@ -127,31 +124,41 @@ def _join_crowds(
         joined = np.full(batch.num_rows, -1, np.int32)
         for number, (scope, centre) in enumerate(crowds):
             if len(rows := np.flatnonzero((scopes == scope) & (joined < 0))):
-                joined[rows[units[rows] @ centre >= inside]] = number
+                # Unlike a matrix product, this rounds alike however a pass batches the rows.
+                joined[rows[(units[rows] * centre).sum(axis=1) >= inside]] = number
         yield batch.append_column("crowd", pa.array(joined, mask=joined < 0))
 
 
+def _with_crowd(points: DataFrame, crowds: Sequence[_Crowd], threshold: float) -> DataFrame:
+    alone = points.withColumn("crowd", F.lit(None).cast("int"))
+    join = partial(_join_crowds, crowds, threshold)
+    return points.mapInArrow(join, alone.schema) if crowds else alone
+
+
 def _route(
-    forest: Forest, trees: range, batches: Iterable[pa.RecordBatch]
+    forest: Forest, trees: Iterable[int], columns: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in _of_equal_length(batches):
         scopes, depths = batch["scope"].to_numpy(), batch["depth"].to_numpy()
-        rows, leaves = forest.leaves(_units(batch["embedding"]), scopes, depths, trees)
-        yield batch.take(rows).append_column("leaf", pa.array(leaves))
+        units = _units(batch["embedding"])
+        for tree in trees:
+            rows, leaves = forest.leaves(units, scopes, depths, range(tree, tree + 1))
+            yield batch.select(columns).take(rows).append_column("leaf", pa.array(leaves))
 
 
-def _placed(points: DataFrame, forest: Forest, trees: range) -> DataFrame:
-    with_leaf = f"{points.schema.toDDL()}, leaf bigint"
-    return points.mapInArrow(partial(_route, forest, trees), with_leaf)
+def _placed(points: DataFrame, forest: Forest, tree: int) -> DataFrame:
+    route = partial(_route, forest, [tree], points.columns)
+    return points.mapInArrow(route, f"{points.schema.toDDL()}, leaf bigint")
 
 
-def _paged_leaves(points: DataFrame, forest: Forest, trees: range, folder: str) -> DataFrame:
-    """The members of each leaf in pages. Those of its largest crowd need not meet each other."""
-    placed = _placed(points, forest, trees)
+def _large_leaves(points: DataFrame, forest: Forest) -> DataFrame:
+    """The leaves of all trees that exceed a page, with their pages and their largest crowd."""
+    route = partial(_route, forest, range(forest.trees), ["crowd"])
     crowd_size = F.when(F.col("crowd").isNotNull(), F.col("count")).otherwise(0)
     others = F.sum("count") - F.max(crowd_size)
-    large = (
-        placed.groupBy("leaf", "crowd")
+    return (
+        points.mapInArrow(route, "crowd int, leaf bigint")
+        .groupBy("leaf", "crowd")
         .count()
         .groupBy("leaf")
         .agg(
@@ -162,8 +169,12 @@ def _paged_leaves(points: DataFrame, forest: Forest, trees: range, folder: str)
         )
         .where(F.col("members") > PAGE_VECTORS)
     )
+
+
+def _paged(placed: DataFrame, large_leaves: DataFrame) -> DataFrame:
+    """The members of each leaf in pages. Those of its largest crowd need not meet each other."""
     is_inner = holds(F.col("crowd") == F.col("largest_crowd"))
-    members = lookup(placed, stored(large, folder), ["leaf"])
+    members = lookup(placed, large_leaves, ["leaf"])
     return members.withColumns({"group": F.col("leaf"), "inner": is_inner}).drop("largest_crowd")
 
 
@@ -210,14 +221,14 @@ def _links_between(
     depths = stored(_depths(distinct, threshold), folder)
     points = lookup(distinct, depths, ["scope"]).fillna(0, "depth")
     crowds = _find_crowds(points, threshold)
-    with_crowd = f"{points.schema.toDDL()}, crowd int"
-    points = stored(points.mapInArrow(partial(_join_crowds, crowds, threshold), with_crowd), folder)
+    points = _with_crowd(points, crowds, threshold)
     deepest = depths.agg(F.max("depth")).first()[0]
     forest = Forest(trees_needed(threshold, deepest, miss_rate) if deepest else 1)
-    found = [_crowd_links(points)]
-    for first in range(0, forest.trees, TREES_PER_PASS):
-        trees = range(first, min(first + TREES_PER_PASS, forest.trees))
-        members = _paged_leaves(points, forest, trees, folder)
+    large_leaves = stored(_large_leaves(points, forest), folder)
+    found = [stored(_crowd_links(points), folder)] if crowds else []
+    # Every tree shuffles the vectors once. One job for each keeps only that much on disk.
+    for tree in range(forest.trees):
+        members = _paged(_placed(points, forest, tree), large_leaves)
         verified = link_within_tiles(members, partial(_verified_links, forest, threshold))
         found.append(stored(verified, folder))
     return union_all(found)
