@@ -47,7 +47,8 @@ _BANDS_AT_ONCE = 20_000
 class MatchRule:
     """Passages have `passage_length` characters and may be off by `edit_rate` of them.
 
-    A shorter item is one passage. One under `min_length` would match by chance and is not sought.
+    A shorter item is one passage. One under `min_length` would occur in clean prose by chance, so
+    it matches only a text that is nothing but that item.
     """
 
     passage_length: int = 80
@@ -75,6 +76,13 @@ def _folded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(points[kept], bounds[1:][filled] - 1), np.diff(bounds) - filled
 
 
+def _short_texts(points: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[tuple[int, bytes]]:
+    """The number and the spelling of each folded text that is not empty but under `limit`."""
+    bounds = offsets_of(sizes)
+    for row in np.flatnonzero((sizes > 0) & (sizes < limit)):
+        yield row, points[bounds[row] : bounds[row + 1]].tobytes()
+
+
 def _grams(points: np.ndarray, size: int) -> np.ndarray:
     """A hash of the `size` code points from each position. Collisions only cost an alignment."""
     count = max(len(points) - size + 1, 0)
@@ -113,6 +121,12 @@ class PassageIndex:
         self._hashes = pd.Index(hashes[order][self._bounds[:-1]])
         self._passages, self._places = (each[order].astype(np.int32) for each in (passages, places))
 
+        self._min_length, self._short_passages = rule.min_length, {}
+        short = dict(_short_texts(self._points, sizes, rule.min_length))
+        for passage, spelling in enumerate(short.values(), len(self._items)):
+            self._short_passages.setdefault(spelling, []).append(passage)
+        self._items = np.append(self._items, np.fromiter(short, np.int64))
+
     def _promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passages and first diagonals of the bands that hold enough shared q-grams."""
         grams = self._hashes.get_indexer(_grams(text, self._gram))
@@ -152,6 +166,9 @@ class PassageIndex:
     def _matches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The text's number, the passage and the edits of every band that holds a match."""
         points, sizes = _folded(texts.to_pylist())
+        for row, spelling in _short_texts(points, sizes, self._min_length):
+            if same := self._short_passages.get(spelling):
+                yield np.full(len(same), row), np.array(same), np.zeros(len(same), np.int32)
         text = np.insert(points, np.repeat(offsets_of(sizes), self._reach), _GAP)
         next_starts = offsets_of(sizes + self._reach)[1:] + self._reach
         for passages, diagonals in self._promising_bands(text):
@@ -221,9 +238,10 @@ def contamination_report(
 ) -> DataFrame:
     """Per row: `doc_id`, `contaminated`, `n_items`, `n_passages` and `min_edits` (null if clean).
 
-    Null, empty and too short texts match nothing, on either side, and so does an empty benchmark.
-    Repeated items count once. Rows that share an id, or have none, share their findings. An empty
-    table gives no rows. Texts of any length are read whole, and other columns are ignored.
+    Texts without a letter or digit match nothing, on either side, and so does an empty benchmark.
+    A null text is empty, and repeated items count once. Rows that share an id, or have none, share
+    their findings. An empty table gives no rows. Texts of any length are read whole, and other
+    columns are ignored.
     """
     findings = (
         benchmark_matches(docs, benchmark, rule)

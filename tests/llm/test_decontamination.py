@@ -36,7 +36,9 @@ def brute_force(texts: list[str], items: list[str], rule: MatchRule) -> list[tup
     for item_id, item in enumerate(map(folded, items)):
         length = min(len(item), rule.passage_length)
         starts = {*range(0, len(item) - length, rule.passage_length // 2), len(item) - length}
-        for doc_id, text in enumerate(map(folded, texts) if length >= rule.min_length else []):
+        for doc_id, text in enumerate(map(folded, texts)):
+            if length < rule.min_length and text != item:
+                continue
             edits = [fewest_edits(item[start : start + length], text) for start in starts]
             if close := [count for count in edits if count <= length * rule.edit_rate + 1e-9]:
                 matches.append((doc_id, item_id, len(close), min(close)))
@@ -69,9 +71,9 @@ def test_matches_equal_a_full_alignment(frame, documents, monkeypatch, rule):
 def test_odd_rows_on_either_side(frame, documents):
     item = babble(random.Random(5), 12)
     benchmark = frame(ITEM_COLUMNS, (1, item), (1, item), (2, None), (3, ""), (None, "one"))
-    clean = list(enumerate(ODD_TEXTS))
+    clean = [*enumerate(text for text in ODD_TEXTS if text != "one"), (19, "one more")]
     repeated = [(21, item.replace(" ", ",\n"))] * 2
-    leaks = [(20, "y" * 1_200_000 + item.upper()), *repeated, (None, item)]
+    leaks = [(20, "y" * 1_200_000 + item.upper()), *repeated, (None, item), (22, " One!")]
     docs = documents(clean + leaks)
     assert_rows(
         contamination_report(docs, benchmark),
