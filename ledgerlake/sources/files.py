@@ -105,11 +105,14 @@ def read_lines(spark: SparkSession, source: str | Sequence[str], **options: Any)
 def first_lines(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """Per file of `read_lines`: its `first_line`, the `first_block` with it, and `aggregates`."""
     placed = lines.withColumn("position", F.struct("block", F.monotonically_increasing_id()))
-    return placed.groupBy(SOURCE_FILE).agg(
+    # For `min_by` of text alone Spark would sort all lines. With a collecting aggregate it hashes
+    # them by file, and the filter keeps that one in the plan even if the caller does not use it.
+    firsts = placed.groupBy(SOURCE_FILE).agg(
         F.min_by("line", "position").alias("first_line"),
-        F.min("block").alias("first_block"),
+        F.array_min(F.collect_set("block")).alias("first_block"),
         *aggregates,
     )
+    return firsts.where("first_block >= 0")
 
 
 def stream_files(

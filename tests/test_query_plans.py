@@ -8,8 +8,9 @@ from ledgerlake.plans.bank import marts
 from ledgerlake.queries import governance, insights, operations, quality, shop
 from ledgerlake.queries.inputs import cleaned_bank
 from ledgerlake.session import settings
+from ledgerlake.sources.files import first_lines, read_lines
 from ledgerlake.storage import pin
-from tests.helpers import final_plan
+from tests.helpers import assert_rows, final_plan
 
 FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -31,6 +32,13 @@ def test_no_python_and_no_pairing_of_all_rows(spark, small_data, query):
     assert not re.search("Python|Cartesian|NestedLoop", final_plan(query(spark, small_data)))
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\nname,age\n" + "a,1\n" * 100)
+    headers = first_lines(read_lines(spark, str(tmp_path))).select("first_line")
+    assert "Sort" not in final_plan(headers)
+    assert_rows(headers, ("name,age",))
+
+
 def test_marts_read_narrow_transactions_and_aggregate_them_before_joining(spark, small_data):
     with settings(spark, FULL_PLAN_TEXT):
         plan = final_plan(insights.region_volume(spark, small_data))
