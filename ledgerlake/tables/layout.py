@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
-from math import isnan
+from math import ceil, isnan
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ _SAMPLED_PER_FILE = 1024
 
 
 def _file_count(size_bytes: int, target_bytes: int) -> int:
-    return max(1, round(size_bytes / target_bytes))
+    return max(1, ceil(size_bytes / target_bytes))
 
 
 def needs_compaction(
@@ -73,9 +73,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
         rows, count = table.scan(base.schema, folders), _file_count(size_bytes, target_bytes)
         if keys:
             return _stage_clustered(table, rows, keys, count)
-        # With a file to write for every core, joining input splits avoids the shuffle.
-        is_wide = count >= table.spark.sparkContext.defaultParallelism
-        return table.stage(rows.coalesce(count) if is_wide else rows.repartition(count))
+        # Joining input splits needs no shuffle, so a task reads just the files that it replaces.
+        has_splits = rows.rdd.getNumPartitions() >= count
+        return table.stage(rows.coalesce(count) if has_splits else rows.repartition(count))
 
     segment = packed(small, sum(small.values()))
     # Tiny files are mostly footers, so their size can overstate what the rows need.

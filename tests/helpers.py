@@ -94,6 +94,19 @@ def counting_rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
     yield rows_read
 
 
+@contextmanager
+def recording_stages(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that, once the block has ended, holds the figures of the stages it ran."""
+    context, found = spark.sparkContext._jsc.sc(), []
+    one_task = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId())
+    first = one_task.first()
+    yield found
+    numbers = range(first + 1, one_task.first())
+    context.listenerBus().waitUntilEmpty()
+    stages = map(context.statusStore().lastStageAttempt, numbers)
+    found.extend(stage for stage in stages if stage.numCompleteTasks())
+
+
 class Crash(RuntimeError):
     """Stands for the death of the process."""
 
