@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerlake.functions.search import constant_array, cuts_up_to
-from ledgerlake.operators.skew import sorted_sample
+from ledgerlake.operators.skew import rows_per_task, sorted_sample
 from ledgerlake.operators.slices import as_number
-from ledgerlake.tables.table import CLUSTER_KEYS, VALUE, Segment, Table
+from ledgerlake.tables.table import CLUSTER_KEYS, RANGE, VALUE, Segment, Table
 from ledgerlake.tables.versions import FolderSize, TableError, Version
 
 TARGET_FILE_BYTES = 1 << 30
@@ -19,6 +19,9 @@ TARGET_FILE_BYTES = 1 << 30
 _CLUSTERED_FOLDERS = "cluster.folders"
 _SPREAD = "_spread"
 
+# The rows of one clustered file are sorted by at most this many tasks.
+_MOST_SORTS_PER_FILE = 32
+
 # A Z-order column is reduced to its quantile with this many bits, learned from a sample.
 _RANK_BITS = 10
 _SAMPLE_ROWS = 2048
@@ -45,13 +48,27 @@ def _with_spread(stored: DataFrame) -> DataFrame:
 
 
 def _stage_clustered(
-    table: Table, stored: DataFrame, keys: Sequence[str], file_count: int
+    table: Table, stored: DataFrame, keys: Sequence[str], file_count: int, row_count: float
 ) -> Segment:
     """Write consecutive key ranges of equal size; a hot key is spread over several."""
-    ranges = _with_spread(stored).repartitionByRange(file_count, *keys, _SPREAD)
+    needed = ceil(row_count / file_count / rows_per_task(table.spark))
+    sorts = min(max(needed, 1), _MOST_SORTS_PER_FILE)
+    ranges = _with_spread(stored).repartitionByRange(file_count * sorts, *keys, _SPREAD)
+    if sorts > 1:
+        return table.stage_fused(ranges.drop(_SPREAD), keys, sorts)
     return table.stage_ranges(ranges.drop(_SPREAD), keys)
 
 
+def _estimated_rows(version: Version, folders: Iterable[str]) -> float:
+    size_bytes = sum(version.folders[folder].size_bytes for folder in folders)
+    return version.rows * size_bytes / max(version.size_bytes, 1)
+
+
+def _usage(table: Table, segment: Segment) -> tuple[int, int]:
+    parts = [table.data.usage(part) for part in table.parts_of(segment)]
+    return sum(files for files, _ in parts), sum(size_bytes for _, size_bytes in parts)
+
+
 def _clustered_folders(version: Version) -> list[str]:
     recorded = version.properties.get(_CLUSTERED_FOLDERS, [])
     return [folder for folder in recorded if folder in version.folders]
@@ -72,14 +89,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
     def packed(folders: Iterable[str], size_bytes: int) -> Segment:
         rows, count = table.scan(base.schema, folders), _file_count(size_bytes, target_bytes)
         if keys:
-            return _stage_clustered(table, rows, keys, count)
+            return _stage_clustered(table, rows, keys, count, _estimated_rows(base, small))
         # Joining input splits needs no shuffle, so a task reads just the files that it replaces.
         has_splits = rows.rdd.getNumPartitions() >= count
         return table.stage(rows.coalesce(count) if has_splits else rows.repartition(count))
 
     segment = packed(small, sum(small.values()))
     # Tiny files are mostly footers, so their size can overstate what the rows need.
-    while needs_compaction(*(written := table.data.usage(segment.folder)), target_bytes):
+    while needs_compaction(*(written := _usage(table, segment)), target_bytes):
         loose, segment = segment, packed([segment.folder], written[1])
         table.discard(loose)
     sorted_folders = [*_clustered_folders(base), *table.parts_of(segment)]
@@ -117,8 +134,8 @@ def cluster(table: Table, file_count: int | None = None) -> Version:
         return base
     size_bytes = sum(size.size_bytes for size in pending.values())
     count = file_count or _file_count(size_bytes, TARGET_FILE_BYTES)
-    rows = table.scan(base.schema, pending)
-    segment = _stage_clustered(table, rows, base.properties[CLUSTER_KEYS], count)
+    rows, keys = table.scan(base.schema, pending), base.properties[CLUSTER_KEYS]
+    segment = _stage_clustered(table, rows, keys, count, _estimated_rows(base, pending))
     properties = {_CLUSTERED_FOLDERS: [*_clustered_folders(base), *table.parts_of(segment)]}
     return table.commit("CLUSTER", base, remove=pending, copied=[segment], properties=properties)
 
@@ -202,7 +219,9 @@ def zorder(table: Table, columns: Sequence[str], file_count: int | None = None)
 def read_with_file_no(table: Table) -> DataFrame:
     """The current rows with `file_no`, the place of their file within the write that made it."""
     number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-    return table.read().withColumn("file_no", number)
+    # A fused file is numbered by its range. No other file has a number below that of its range.
+    of_range = F.regexp_extract("_metadata.file_path", rf"/{RANGE}=(\d+)/[^/]+$", 1).try_cast("int")
+    return table.read().withColumn("file_no", F.greatest(number, of_range))
 
 
 def layout_figures(table: Table, checksums: Sequence[Column]) -> DataFrame:

@@ -11,6 +11,8 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
+from itertools import groupby
 from math import ceil
 from typing import Any
 
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerlake.functions.text import folder_name
+from ledgerlake.operators.joins import union_all
+from ledgerlake.steps import run_isolated
 from ledgerlake.storage import Folder
 from ledgerlake.tables.versions import (
     APPEND,
@@ -177,6 +181,29 @@ class Table:
         tasks = ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / _MOST_RANGES)
         return self._write(rows, {RANGE: F.floor(F.spark_partition_id() / tasks)}, keys)
 
+    def stage_fused(self, rows: DataFrame, keys: Sequence[str], per_file: int) -> Segment:
+        """Like `stage_ranges`, with one file and folder for `per_file` neighbouring partitions.
+
+        Each partition is sorted by a task of its own. The sorted pieces are then only strung
+        together, so no task fetches or sorts the rows of a whole file.
+        """
+        pieces = self._write(rows, {RANGE: F.spark_partition_id()}, keys)
+        fused = replace(pieces, folder=self.data.new_subfolder())
+        parts = {int(part.rpartition("=")[2]): part for part in self.parts_of(pieces)}
+
+        def fuse(name: str, numbers: Sequence[int]) -> None:
+            file = union_all(self.scan(pieces.schema, [parts[each]]) for each in numbers)
+            file.coalesce(1).write.parquet(f"{self.data.path}/{name}")
+
+        steps = {}
+        for file_no, numbers in groupby(sorted(parts), lambda number: number // per_file):
+            name = f"{fused.folder}/{RANGE}={file_no}"
+            steps[name] = partial(fuse, name, list(numbers))
+        if steps:
+            run_isolated(self.spark, steps, at_once=self.spark.sparkContext.defaultParallelism)
+        self.discard(pieces)
+        return fused
+
     def parts_of(self, segment: Segment) -> list[str]:
         """The folders under which a version names a segment."""
         if segment.has_ranges:

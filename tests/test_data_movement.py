@@ -1,7 +1,9 @@
 """How much jobs shuffle and write, and in how many tasks. All rows are made up for the tests."""
 
+import pyarrow.parquet as pq
+
 from ledgerlake.tables import layout
-from tests.helpers import assert_rows, recording_stages, rows_of
+from tests.helpers import assert_rows, files_of, recording_stages, rows_of
 
 
 def shuffled_bytes(stages: list) -> int:
@@ -14,3 +16,14 @@ def test_compaction_shuffles_nothing(spark, table):
         assert layout.compact(table).file_count == 1
     assert shuffled_bytes(stages) == 0
     assert_rows(table.read(), *rows_of(table.read(before.number)))
+
+
+def test_a_clustered_file_is_sorted_by_several_tasks(spark, table):
+    table.append(spark.range(1200, numPartitions=2).selectExpr("id * 7 % 1200 AS key"))
+    layout.declare_clustering(table, ["key"])
+    with recording_stages(spark) as stages:
+        layout.cluster(table)
+    fetched = [stage.shuffleReadRecords() / stage.numCompleteTasks() for stage in stages]
+    assert max(fetched) == 100
+    (file,) = files_of(table)
+    assert pq.ParquetFile(file).read()["key"].to_pylist() == list(range(1200))
