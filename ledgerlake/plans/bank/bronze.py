@@ -18,13 +18,15 @@ from ledgerlake.tables.warehouse import BRONZE, Warehouse
 logger = logging.getLogger(__name__)
 
 
-def upsert_bronze(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> MergeResult:
+def upsert_bronze(
+    warehouse: Warehouse, entity: Entity, landed: DataFrame, reload: bool = False
+) -> MergeResult:
     """Merge landed rows by id, so that a rerun is harmless, and add any new columns.
 
-    Rows without an id are rejected.
+    Rows without an id are rejected. `reload` says that the rows of earlier loads come again.
     """
     table = warehouse.table(BRONZE, entity.name)
-    merge = Merge([entity.key], ARRIVAL, add_columns=True)
+    merge = Merge([entity.key], ARRIVAL, add_columns=True, reload=reload)
     if EXPORT_FILE in landed.columns:
         # A line's number in a plain export depends on how a run splits its files among tasks.
         merge = replace(merge, sequence=[EXPORT_FILE], ties=ARRIVAL)
@@ -34,12 +36,12 @@ def upsert_bronze(warehouse: Warehouse, entity: Entity, landed: DataFrame) -> Me
 
 
 def build_bronze(
-    warehouse: Warehouse, landed: Callable[[Entity], DataFrame]
+    warehouse: Warehouse, landed: Callable[[Entity], DataFrame], reload: bool = False
 ) -> dict[str, MergeResult]:
     """Upsert and publish all four bronze tables from the rows that `landed` gives for each."""
 
     def load(entity: Entity) -> MergeResult:
-        result = upsert_bronze(warehouse, entity, landed(entity))
+        result = upsert_bronze(warehouse, entity, landed(entity), reload)
         warehouse.publish(BRONZE, entity.name)
         return result
 
@@ -50,4 +52,4 @@ def build_bronze(
 def load_bronze(warehouse: Warehouse, landing: Landing) -> dict[str, MergeResult]:
     """Load the four CSV folders, provided that all of them hold files."""
     landing.require_files(warehouse.spark)
-    return build_bronze(warehouse, partial(landing.read, warehouse.spark))
+    return build_bronze(warehouse, partial(landing.read, warehouse.spark), reload=not landing.since)

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 from ledgerlake.functions.text import holds, quoted
 from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.operators.joins import all_of
+from ledgerlake.operators.sieve import sift
 from ledgerlake.operators.skew import fits_broadcast
 from ledgerlake.tables.table import FOLDER_OF_ROW, MIXED_COLUMNS, Segment, Table, widened
 from ledgerlake.tables.versions import MERGE, TableError, Version
@@ -41,6 +42,9 @@ class Merge:
         unique: A promise that the batch has one row per key, which saves checking it.
         ties: Columns that break ties of the sequence, within the batch only.
         add_columns: Whether the batch may bring new columns, and lack some, which are then null.
+        reload: Whether the batch is a whole source, most of which is stored already. With a
+            `sequence`, its keys are then compared first, and it is read again for the rows that
+            can change the table. It must have the same rows both times.
     """
 
     keys: Sequence[str]
@@ -53,6 +57,11 @@ class Merge:
     unique: bool = False
     ties: Sequence[str] = ()
     add_columns: bool = False
+    reload: bool = False
+
+    def has_key(self) -> Column:
+        """True for the rows that are not rejected."""
+        return all_of(F.isnotnull(key) for key in self.keys if not self.null_keys)
 
     def same_key(self) -> Column:
         """The join condition between rows under the aliases `stored` and `incoming`."""
@@ -106,18 +115,24 @@ class _Matches:
     unbeaten_folders: Sequence[str] = ()
 
 
-def _stage_batch(table: Table, rows: DataFrame, merge: Merge) -> tuple[Segment, dict[str, Any]]:
-    """Write one row per key. Counts are taken in the writing stage, where no retry repeats them."""
+def _stage_batch(
+    table: Table, rows: DataFrame, merge: Merge, only: DataFrame | None = None
+) -> tuple[Segment, dict[str, Any]]:
+    """Write one row per key, or per key that `only` has.
+
+    Counts are taken in the writing stage, where no retry repeats them.
+    """
     batch = rows.withColumn("_copies", F.lit(1))
     if merge.sequence:
         values = F.struct(*[column for column in rows.columns if column not in merge.keys])
         newest = F.max_by(values, F.struct(*merge.sequence, *merge.ties)).alias("_newest")
         batch = rows.groupBy(*merge.keys).agg(newest, F.count(F.lit(1)).alias("_copies"))
         batch = batch.select(*merge.keys, "_newest.*", "_copies").select(*rows.columns, "_copies")
+    if only is not None:
+        batch = batch.alias("incoming").join(only.alias("stored"), merge.same_key(), "left_semi")
     if merge.delete_when:
         batch = batch.withColumn(_REMOVE, holds(F.expr(merge.delete_when)))
-    has_key = all_of(F.isnotnull(key) for key in merge.keys if not merge.null_keys)
-    seen = Observation()
+    has_key, seen = merge.has_key(), Observation()
     batch = batch.repartitionByRange(*merge.keys).observe(
         seen,
         F.sum("_copies").alias("source_rows"),
@@ -127,7 +142,46 @@ def _stage_batch(table: Table, rows: DataFrame, merge: Merge) -> tuple[Segment,
         F.max(merge.keys[0]).alias("greatest_key"),
     )
     segment = table.stage_ranges(batch.where(has_key).drop("_copies", *merge.omit), merge.keys)
-    return segment, {name: value or 0 for name, value in seen.get.items()}
+    counts = {name: value or 0 for name, value in seen.get.items()}
+    return segment, {**counts, "batch_keys": segment.rows}
+
+
+def _read_in_full(rows: DataFrame) -> DataFrame:
+    """All rows, under a filter that needs every column, so a reader still rejects unfit values."""
+    nulls = F.array(*[F.isnull(quoted(column)) for column in rows.columns])
+    return rows.where(F.array_max(nulls).isNotNull())
+
+
+def _stage_reload(
+    table: Table, base: Version, rows: DataFrame, merge: Merge
+) -> tuple[Segment, dict[str, Any]]:
+    """Count all rows, but stage only the keys that are new or have a greater sequence."""
+    sequence, seen = F.struct(*merge.sequence), Observation()
+    incoming = _read_in_full(rows).select(*merge.keys, sequence.alias("_incoming"))
+    stored = table.scan(base.schema, base.folders).select(*merge.keys, sequence.alias("_stored"))
+    compared = (
+        incoming.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*merge.keys)
+        .agg(
+            F.count("_incoming").alias("_copies"),
+            holds(F.max("_incoming") <= F.min("_stored")).alias("_is_known"),
+        )
+    )
+    is_sent = merge.has_key() & (F.col("_copies") > 0)
+    counted = compared.observe(
+        seen,
+        F.sum("_copies").alias("source_rows"),
+        F.sum(F.when(~merge.has_key(), F.col("_copies"))).alias("rejected"),
+        F.count_if(is_sent).alias("batch_keys"),
+    )
+    news = table.stage(counted.where(is_sent & ~F.col("_is_known")).select(*merge.keys))
+    batch, counts = replace(news, schema=rows.drop(*merge.omit).schema), {"removals": 0}
+    if news.rows:
+        keys = table.read_segment(news)
+        candidates, _ = sift(rows, keys, merge.keys, news.rows)
+        batch, counts = _stage_batch(table, candidates, merge, only=keys)
+        table.discard(news)
+    return batch, counts | {name: value or 0 for name, value in seen.get.items()}
 
 
 def _find_matches(
@@ -192,11 +246,17 @@ def _stage_survivors(
     is_beaten = merge.same_key()
     if merge.sequence:
         is_beaten &= merge.wins(base.schema.names)
-    stored = table.scan(base.schema, matches.losing_folders).alias("stored")
-    survivors = stored.join(rivals.alias("incoming"), is_beaten, "left_anti")
-    # A broadcast leaves the stored rows in their ranges; a shuffle scatters them.
-    ranged = survivors if fits_broadcast(rivals) else survivors.repartitionByRange(*merge.keys)
-    return table.stage_ranges(ranged, merge.keys)
+    stored = table.scan(base.schema, matches.losing_folders)
+
+    def unbeaten(rows: DataFrame) -> DataFrame:
+        return rows.alias("stored").join(rivals.alias("incoming"), is_beaten, "left_anti")
+
+    # A broadcast leaves the stored rows in their ranges; a shuffle scatters those that it gets.
+    if fits_broadcast(rivals):
+        return table.stage_ranges(unbeaten(stored), merge.keys)
+    contested, others = sift(stored, rivals, merge.keys, winners.rows + matches.deleted)
+    survivors = others.unionByName(unbeaten(contested).repartitionByRange(*merge.keys))
+    return table.stage_ranges(survivors, merge.keys)
 
 
 def _with_all_columns(base: Version, rows: DataFrame, merge: Merge) -> tuple[Version, DataFrame]:
@@ -237,7 +297,10 @@ def upsert(
     if base and merge.add_columns:
         base, rows = _with_all_columns(base, rows, merge)
     _check_columns(table, base, rows.drop(*merge.omit))
-    batch, seen = _stage_batch(table, rows, merge)
+    if merge.reload and merge.sequence and not merge.add and base and base.rows:
+        batch, seen = _stage_reload(table, base, rows, merge)
+    else:
+        batch, seen = _stage_batch(table, rows, merge)
     if not (merge.sequence or merge.unique):
         _check_unique_keys(table, batch, merge)
     if not seen["removals"]:
@@ -248,7 +311,7 @@ def upsert(
     result = MergeResult(
         source_rows=seen["source_rows"],
         rejected=seen["rejected"],
-        batch_keys=batch.rows,
+        batch_keys=seen["batch_keys"],
         inserted=batch.rows - seen["removals"] - matches.updated - matches.unbeaten,
         updated=matches.updated,
         deleted=matches.deleted,

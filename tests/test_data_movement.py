@@ -1,9 +1,38 @@
 """How much jobs shuffle and write, and in how many tasks. All rows are made up for the tests."""
 
 import pyarrow.parquet as pq
+import pytest
 
+from ledgerlake.operators.sieve import sift
+from ledgerlake.plans.bank.bronze import upsert_bronze
+from ledgerlake.plans.bank.entities import TRANSACTIONS
+from ledgerlake.plans.bank.landing import Landing
+from ledgerlake.session import settings
 from ledgerlake.tables import layout
-from tests.helpers import assert_rows, files_of, recording_stages, rows_of
+from ledgerlake.tables.merge import MergeResult
+from ledgerlake.tables.warehouse import BRONZE, Warehouse
+from tests.helpers import assert_rows, files_of, recording_stages, rows_of, upload
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# One shuffle of 2000 `bookings` takes more than this, as their descriptions do not compress there.
+ALL_BYTES = 2000 * 1024
+
+
+def bookings(spark, end: int, record_no: int = 0):
+    digests = ", ".join(f"sha2(concat(id, '-{part}'), 512)" for part in range(8))
+    return spark.range(0, end, numPartitions=2).selectExpr(
+        "id AS transaction_id",
+        "id % 50 AS account_id",
+        "'2026-01-01' AS transaction_date",
+        "'fee' AS transaction_type",
+        f"double({record_no}) AS amount",
+        "'kiosk' AS merchant",
+        "'pos' AS channel",
+        f"concat({digests}) AS description",
+        "timestamp'2026-01-02' AS landed_at",
+        f"bigint({record_no}) AS record_no",
+    )
 
 
 def shuffled_bytes(stages: list) -> int:
@@ -27,3 +56,38 @@ def test_a_clustered_file_is_sorted_by_several_tasks(spark, table):
     assert max(fetched) == 100
     (file,) = files_of(table)
     assert pq.ParquetFile(file).read()["key"].to_pylist() == list(range(1200))
+
+
+@pytest.mark.parametrize("announced", [0, 100])
+def test_a_sieve_loses_no_row_and_no_match(spark, announced):
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key < 100")
+    candidates, others = sift(rows, wanted, ["key"], announced)
+    assert set(rows_of(wanted)) <= set(rows_of(candidates))
+    assert_rows(candidates.union(others), *rows_of(rows))
+
+
+def test_a_reload_shuffles_only_the_keys_of_unchanged_rows(spark):
+    warehouse, first = Warehouse.scratch(spark), bookings(spark, 2000)
+    upsert_bronze(warehouse, TRANSACTIONS, first)
+    keyless = bookings(spark, 1).replace(0, None, "transaction_id")
+    source = bookings(spark, 2010).union(bookings(spark, 20, record_no=1)).union(keyless)
+    with settings(spark, NO_BROADCAST), recording_stages(spark) as stages:
+        results = [upsert_bronze(warehouse, TRANSACTIONS, source, reload=True) for _ in range(2)]
+    assert results == [MergeResult(2031, 1, 2010, 10, 20), MergeResult(2031, 1, 2010)]
+    assert shuffled_bytes(stages) < ALL_BYTES / 2
+    stored = warehouse.read(BRONZE, TRANSACTIONS.name)
+    assert_rows(stored.groupBy("record_no").count(), (0, 1990), (1, 20))
+
+
+def test_a_reload_refuses_an_unfit_value_in_a_row_that_would_not_win(spark, tmp_path):
+    warehouse, landing = Warehouse.scratch(spark), Landing(str(tmp_path))
+
+    def load(name: str, line: str) -> None:
+        content = f"transaction_id,amount,landed_at,record_no\n{line}"
+        upload(tmp_path / TRANSACTIONS.name, **{name: content})
+        upsert_bronze(warehouse, TRANSACTIONS, landing.read(spark, TRANSACTIONS), reload=True)
+
+    load("a", "1,2.5,2026-01-02,2")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load("b", "1,much,2026-01-01,1")
