@@ -20,7 +20,13 @@ from ledgerlake.plans.bank.gold import prepare_gold, refresh_gold, refresh_star
 from ledgerlake.plans.bank.housekeeping import publish_all
 from ledgerlake.plans.bank.landing import Landing
 from ledgerlake.session import report_frame
-from ledgerlake.sources.datasets import ARRIVAL, COLUMNS, EXPORT_FILE, current_rows
+from ledgerlake.sources.datasets import (
+    ARRIVAL,
+    COLUMNS,
+    EXPORT_FILE,
+    current_rows,
+    current_stored_rows,
+)
 from ledgerlake.sources.files import BATCH_BYTES, urls_of
 from ledgerlake.steps import run_isolated
 from ledgerlake.storage import pin, temporary_folder
@@ -110,7 +116,11 @@ def _current_silver(warehouse: Warehouse, as_of: date, folder: str, entity: Enti
     silver = warehouse.table(SILVER, entity.name)
     if not silver.exists():
         return entity.clean(report_frame(warehouse.spark, [], COLUMNS[entity.dataset]), as_of)
-    rows = pin(current_rows(silver.read()).drop(*ARRIVAL, EXPORT_FILE, PROCESSED_AT), folder)
+    unused = (*ARRIVAL, EXPORT_FILE, PROCESSED_AT)
+    if entity is TRANSACTIONS:
+        # They are many and seldom corrected. The others are copied, so that joins know their size.
+        return current_stored_rows(silver.read(), folder).drop(*unused)
+    rows = pin(current_rows(silver.read()).drop(*unused), folder)
     # A stored row has the ages of the day it arrived; gold reports those of `as_of`.
     return entity.derive(rows, as_of) if entity.ages else rows
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.latest import latest_per_key
+from ledgerlake.operators.sieve import sift
 from ledgerlake.sources.files import BATCH_BYTES, read_files, stream_files
+from ledgerlake.storage import pin
 
 # Rows of exports get these two columns on arrival. Together they order the versions of a record.
 ARRIVAL = ("landed_at", "record_no")
@@ -81,6 +83,20 @@ def current_rows(landed: DataFrame) -> DataFrame:
     return latest_per_key(landed.where(landed[key].isNotNull()), [key], arrival_order(landed))
 
 
+def current_stored_rows(landed: DataFrame, folder: str | None = None) -> DataFrame:
+    """`current_rows` for stored rows among which most ids come once.
+
+    Only ids that may repeat have their rows shuffled, once, and the winners are kept below
+    `folder`. All other rows are read where they lie.
+    """
+    key = landed.columns[0]
+    keyed = landed.where(landed[key].isNotNull())
+    copies = keyed.select(keyed[key].alias("id")).groupBy("id").count()
+    repeated = pin(copies.where("count > 1").select("id").toDF(key), folder)
+    contested, single = sift(keyed, repeated, [key], repeated.count())
+    return single.unionByName(pin(current_rows(contested), folder))
+
+
 def read_current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The `current_rows` of a data set of landed exports."""
     return current_rows(read_dataset(spark, data_dir, name))

@@ -8,6 +8,7 @@ from ledgerlake.plans.bank.bronze import upsert_bronze
 from ledgerlake.plans.bank.entities import TRANSACTIONS
 from ledgerlake.plans.bank.landing import Landing
 from ledgerlake.session import settings
+from ledgerlake.sources.datasets import current_rows, current_stored_rows
 from ledgerlake.tables import layout
 from ledgerlake.tables.merge import MergeResult
 from ledgerlake.tables.warehouse import BRONZE, Warehouse
@@ -91,3 +92,12 @@ def test_a_reload_refuses_an_unfit_value_in_a_row_that_would_not_win(spark, tmp_
     load("a", "1,2.5,2026-01-02,2")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load("b", "1,much,2026-01-01,1")
+
+
+def test_only_repeated_ids_are_shuffled_to_find_the_current_rows(spark, table):
+    corrections = bookings(spark, 20, record_no=1).replace(0, None, "transaction_id")
+    table.append(bookings(spark, 2000).union(corrections).union(corrections))
+    with recording_stages(spark) as stages:
+        found = current_stored_rows(table.read()).toArrow()
+    assert shuffled_bytes(stages) < ALL_BYTES / 4
+    assert_rows(found, *rows_of(current_rows(table.read())))
