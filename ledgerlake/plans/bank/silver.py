@@ -30,14 +30,16 @@ def upsert_silver(
     as_of: date,
     sequence: Sequence[str] = (),
     properties: Mapping[str, object] | None = None,
+    ranged: bool = False,
 ) -> MergeResult:
     """Clean raw rows and store those that differ from the silver table.
 
     They must be one per id, unless a `sequence` says which of an id's rows is the latest.
+    `ranged` rows lie in ranges of their id already, as those of a bronze table do.
     """
     table = warehouse.table(SILVER, entity.name)
     marks = {**initial_layout(table, entity), **(properties or {})}
-    merge = Merge([entity.key], sequence, unique=not sequence, add_columns=True)
+    merge = Merge([entity.key], sequence, unique=not sequence, add_columns=True, ranged=ranged)
     result = upsert(table, stamped(entity.clean(raw, as_of)), merge, marks)
     logger.info("silver %s: %s", entity.name, result)
     return result
@@ -55,7 +57,7 @@ def _refine(warehouse: Warehouse, as_of: date, entity: Entity) -> MergeResult:
         news = written_between(bronze, silver.property(_CLEANED_VERSION), source.number)
     raw = bronze.read(source.number) if news is None else news
     sequence = () if news is None else arrival_order(news)
-    result = upsert_silver(warehouse, entity, raw, as_of, sequence, mark)
+    result = upsert_silver(warehouse, entity, raw, as_of, sequence, mark, ranged=True)
     if silver.version().rows < source.rows:
         raise TableError(f"silver {entity.name} has fewer rows than bronze")
     warehouse.publish(SILVER, entity.name)
@@ -79,7 +81,7 @@ def rebuild_silver(warehouse: Warehouse, as_of: date) -> None:
     def rebuild(entity: Entity) -> None:
         bronze, silver = (warehouse.table(layer, entity.name) for layer in (BRONZE, SILVER))
         source = bronze.version()
-        cleaned = entity.clean(bronze.read(source.number).repartitionByRange(entity.key), as_of)
+        cleaned = entity.clean(bronze.read(source.number), as_of)
         marks = {**initial_layout(silver, entity), **_cleaned_mark(entity, source, as_of)}
         silver.replace_segment(silver.stage_ranges(stamped(cleaned), [entity.key]), marks)
         warehouse.publish(SILVER, entity.name)

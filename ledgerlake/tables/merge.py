@@ -45,6 +45,8 @@ class Merge:
         reload: Whether the batch is a whole source, most of which is stored already. With a
             `sequence`, its keys are then compared first, and it is read again for the rows that
             can change the table. It must have the same rows both times.
+        ranged: A promise that the batch is read from files that lie in ranges of its keys. Without
+            a `sequence` it is then stored without a shuffle.
     """
 
     keys: Sequence[str]
@@ -58,6 +60,7 @@ class Merge:
     ties: Sequence[str] = ()
     add_columns: bool = False
     reload: bool = False
+    ranged: bool = False
 
     def has_key(self) -> Column:
         """True for the rows that are not rejected."""
@@ -132,8 +135,10 @@ def _stage_batch(
         batch = batch.alias("incoming").join(only.alias("stored"), merge.same_key(), "left_semi")
     if merge.delete_when:
         batch = batch.withColumn(_REMOVE, holds(F.expr(merge.delete_when)))
+    if merge.sequence or not merge.ranged:
+        batch = batch.repartitionByRange(*merge.keys)
     has_key, seen = merge.has_key(), Observation()
-    batch = batch.repartitionByRange(*merge.keys).observe(
+    batch = batch.observe(
         seen,
         F.sum("_copies").alias("source_rows"),
         F.sum(F.when(~has_key, F.col("_copies"))).alias("rejected"),

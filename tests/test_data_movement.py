@@ -1,17 +1,20 @@
 """How much jobs shuffle and write, and in how many tasks. All rows are made up for the tests."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.operators.sieve import sift
-from ledgerlake.plans.bank.bronze import upsert_bronze
+from ledgerlake.plans.bank.bronze import build_bronze, upsert_bronze
 from ledgerlake.plans.bank.entities import TRANSACTIONS
 from ledgerlake.plans.bank.landing import Landing
+from ledgerlake.plans.bank.silver import build_silver, rebuild_silver
 from ledgerlake.session import settings
-from ledgerlake.sources.datasets import current_rows, current_stored_rows
+from ledgerlake.sources.datasets import COLUMNS, current_rows, current_stored_rows
 from ledgerlake.tables import layout
 from ledgerlake.tables.merge import MergeResult
-from ledgerlake.tables.warehouse import BRONZE, Warehouse
+from ledgerlake.tables.warehouse import BRONZE, SILVER, Warehouse
 from tests.helpers import assert_rows, files_of, recording_stages, rows_of, upload
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -101,3 +104,14 @@ def test_only_repeated_ids_are_shuffled_to_find_the_current_rows(spark, table):
         found = current_stored_rows(table.read()).toArrow()
     assert shuffled_bytes(stages) < ALL_BYTES / 4
     assert_rows(found, *rows_of(current_rows(table.read())))
+
+
+@pytest.mark.parametrize("build", [build_silver, rebuild_silver])
+def test_silver_is_built_from_bronze_without_a_shuffle(spark, frame, build):
+    warehouse, rows = Warehouse.scratch(spark), bookings(spark, 200)
+    build_bronze(warehouse, lambda of: rows if of is TRANSACTIONS else frame(COLUMNS[of.dataset]))
+    with recording_stages(spark) as stages:
+        build(warehouse, date(2026, 5, 1))
+    assert shuffled_bytes(stages) == 0
+    cleaned = warehouse.read(SILVER, TRANSACTIONS.name).select("transaction_id", "merchant")
+    assert_rows(cleaned, *[(number, "KIOSK") for number in range(200)])
