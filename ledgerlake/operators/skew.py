@@ -25,6 +25,9 @@ DEFAULT_ROWS_PER_TASK = 500_000
 # No sample for cut points is larger. Spark's own range partitioner has the same bound.
 MAX_SAMPLE_ROWS = 1_000_000
 
+# A key that just fills a task has about this many rows in a sample of the keys.
+_SAMPLED_PER_TASK = 100
+
 
 def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
@@ -56,6 +59,13 @@ def hot_keys(
     return dict(counts.where(F.col(KEY_ROWS) > rows_per_task(rows.sparkSession)).collect())
 
 
+def sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Estimated `counts` for `hot_keys`, which spare shuffling keys that are mostly distinct."""
+    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / fraction).alias(KEY_ROWS))
+
+
 def sorted_sample(rows: DataFrame, row_count: int, size: int) -> list[tuple]:
     """About `size` of `row_count` rows without nulls, in order. It only ever places cut points."""
     fraction = min(1.0, min(size, MAX_SAMPLE_ROWS) / max(row_count, 1))

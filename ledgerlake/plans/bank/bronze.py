@@ -24,9 +24,10 @@ def upsert_bronze(
     """Merge landed rows by id, so that a rerun is harmless, and add any new columns.
 
     Rows without an id are rejected. `reload` says that the rows of earlier loads come again.
+    `landed` is read more than once and must give the same rows each time, as files do.
     """
     table = warehouse.table(BRONZE, entity.name)
-    merge = Merge([entity.key], ARRIVAL, add_columns=True, reload=reload)
+    merge = Merge([entity.key], ARRIVAL, add_columns=True, reload=reload, stable=True)
     if EXPORT_FILE in landed.columns:
         # A line's number in a plain export depends on how a run splits its files among tasks.
         merge = replace(merge, sequence=[EXPORT_FILE], ties=ARRIVAL)

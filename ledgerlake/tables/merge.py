@@ -1,7 +1,7 @@
 """Applying batches of changed rows to a table, rewriting only the folders that hold those rows.
 
-A batch is written once before it meets the table. That evaluates its source a single time and tells
-Spark its size, so a small batch is broadcast and the table's keys are scanned without a shuffle.
+A batch is written once before it meets the table. Later steps then leave its source alone and
+know its size, so a small batch is broadcast and the table's keys are scanned without a shuffle.
 Batches are laid out in ranges of their key, so that later changes to nearby keys touch few folders.
 """
 
@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from ledgerlake.functions.search import looked_up
 from ledgerlake.functions.text import holds, quoted
 from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.operators.joins import all_of
 from ledgerlake.operators.sieve import sift
-from ledgerlake.operators.skew import fits_broadcast
+from ledgerlake.operators.skew import fits_broadcast, hot_keys, key_hash, sampled_counts
 from ledgerlake.tables.table import FOLDER_OF_ROW, MIXED_COLUMNS, Segment, Table, widened
 from ledgerlake.tables.versions import MERGE, TableError, Version
 
@@ -47,6 +48,8 @@ class Merge:
             can change the table. It must have the same rows both times.
         ranged: A promise that the batch is read from files that lie in ranges of its keys. Without
             a `sequence` it is then stored without a shuffle.
+        stable: A promise that the batch has the same rows whenever it is read, as files have. With
+            a `sequence`, sampling its keys first then saves one of two shuffles.
     """
 
     keys: Sequence[str]
@@ -61,6 +64,7 @@ class Merge:
     add_columns: bool = False
     reload: bool = False
     ranged: bool = False
+    stable: bool = False
 
     def has_key(self) -> Column:
         """True for the rows that are not rejected."""
@@ -118,6 +122,22 @@ class _Matches:
     unbeaten_folders: Sequence[str] = ()
 
 
+def _newest(batch: DataFrame, merge: Merge) -> DataFrame:
+    """The winning row of each key, with the sum of its `_copies`."""
+    values = F.struct(*[name for name in batch.columns if name not in (*merge.keys, "_copies")])
+    newest = F.max_by(values, F.struct(*merge.sequence, *merge.ties)).alias("_newest")
+    per_key = batch.groupBy(*merge.keys).agg(newest, F.sum("_copies").alias("_copies"))
+    return per_key.select(*merge.keys, "_newest.*", "_copies").select(*batch.columns)
+
+
+def _newest_in_ranges(batch: DataFrame, merge: Merge) -> DataFrame:
+    """`_newest`, grouped by the shuffle that forms the ranges. Hot keys are reduced before it."""
+    if hot := hot_keys(batch, merge.keys, sampled_counts(batch, merge.keys)):
+        is_hot = looked_up(key_hash(batch, merge.keys), hot).isNotNull()
+        batch = batch.where(~is_hot).unionByName(_newest(batch.where(is_hot), merge))
+    return _newest(batch.repartitionByRange(*merge.keys), merge)
+
+
 def _stage_batch(
     table: Table, rows: DataFrame, merge: Merge, only: DataFrame | None = None
 ) -> tuple[Segment, dict[str, Any]]:
@@ -126,16 +146,16 @@ def _stage_batch(
     Counts are taken in the writing stage, where no retry repeats them.
     """
     batch = rows.withColumn("_copies", F.lit(1))
-    if merge.sequence:
-        values = F.struct(*[column for column in rows.columns if column not in merge.keys])
-        newest = F.max_by(values, F.struct(*merge.sequence, *merge.ties)).alias("_newest")
-        batch = rows.groupBy(*merge.keys).agg(newest, F.count(F.lit(1)).alias("_copies"))
-        batch = batch.select(*merge.keys, "_newest.*", "_copies").select(*rows.columns, "_copies")
+    is_ranged = merge.ranged and not merge.sequence
+    if merge.sequence and merge.stable and only is None:
+        batch, is_ranged = _newest_in_ranges(batch, merge), True
+    elif merge.sequence:
+        batch = _newest(batch, merge)
     if only is not None:
         batch = batch.alias("incoming").join(only.alias("stored"), merge.same_key(), "left_semi")
     if merge.delete_when:
         batch = batch.withColumn(_REMOVE, holds(F.expr(merge.delete_when)))
-    if merge.sequence or not merge.ranged:
+    if not is_ranged:
         batch = batch.repartitionByRange(*merge.keys)
     has_key, seen = merge.has_key(), Observation()
     batch = batch.observe(

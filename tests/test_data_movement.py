@@ -115,3 +115,14 @@ def test_silver_is_built_from_bronze_without_a_shuffle(spark, frame, build):
     assert shuffled_bytes(stages) == 0
     cleaned = warehouse.read(SILVER, TRANSACTIONS.name).select("transaction_id", "merchant")
     assert_rows(cleaned, *[(number, "KIOSK") for number in range(200)])
+
+
+def test_a_first_load_shuffles_its_rows_once_and_not_the_copies_of_a_hot_id(spark):
+    warehouse = Warehouse.scratch(spark)
+    copies = bookings(spark, 2000, record_no=1)
+    rows = bookings(spark, 2000).union(copies.withColumn("transaction_id", copies.record_no))
+    with recording_stages(spark) as stages:
+        assert upsert_bronze(warehouse, TRANSACTIONS, rows) == MergeResult(4000, 0, 2000, 2000)
+    assert shuffled_bytes(stages) < ALL_BYTES * 1.5
+    stored = warehouse.read(BRONZE, TRANSACTIONS.name)
+    assert_rows(stored.groupBy("record_no").count(), (0, 1999), (1, 1))
