@@ -17,6 +17,9 @@ SOURCE_FILE = "source_file"
 # A stateless stream takes this much of a backlog per micro-batch, which is all a failure can undo.
 BATCH_BYTES = 256 << 30
 
+# What opening a small file counts for when files are dealt to tasks: a thousand fill one.
+_SMALL_FILE_BYTES = 128 << 10
+
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # With these options every value survives a write and a read: outer spaces, quotes, backslashes,
@@ -57,6 +60,21 @@ def require_files(spark: SparkSession, folders: Iterable[str]) -> None:
         raise MissingSource(f"no files in: {', '.join(empty)}")
 
 
+def small_files_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark`, whose tasks each list and read many small files.
+
+    By default Spark starts a task to look up each file that is named, and one to read every 32.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith(("spark.ledgerlake.", "fs.")):
+            session.conf.set(name, value)
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    session.conf.set("spark.sql.files.openCostInBytes", _SMALL_FILE_BYTES)
+    return session
+
+
 def _options(file_format: str, line_breaks: bool = False, **others: Any) -> dict[str, Any]:
     # For JSON, `multiLine` would mean one record per file and lose all lines but the first.
     multi_line = {"multiLine": line_breaks} if file_format == "csv" else {}

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.csv_fields import field_named
 from ledgerlake.session import report_frame
-from ledgerlake.sources.files import SOURCE_FILE, listed_urls, read_lines, urls_of
+from ledgerlake.sources.files import (
+    SOURCE_FILE,
+    listed_urls,
+    read_lines,
+    small_files_session,
+    urls_of,
+)
 from ledgerlake.sources.uploads import (
     as_types,
     infer_types,
@@ -47,7 +53,7 @@ def read_as_learned(schema_table: Table, folder: str) -> DataFrame:
 def append_uploads(table: Table, files: Sequence[str], properties: Mapping[str, Any]) -> None:
     """Append the well-formed lines of `files`, each with its `SOURCE_FILE`."""
     with temporary_folder(table.spark) as scratch:
-        lines = read_upload_lines(table.spark, files, scratch)
+        lines = read_upload_lines(small_files_session(table.spark), files, scratch)
         fields = Fields("header", field_named, announced_by=lines.where("is_header"))
         append_fields(table, well_formed(lines), [SOURCE_FILE], fields, properties)
 
@@ -64,15 +70,25 @@ def skipped_uploads(spark: SparkSession, folder: str) -> list[str]:
     return skipped
 
 
-def _claim(ledger: Table, files: Sequence[str], run_no: int) -> int:
+def _unclaimed(ledger: Table, files: Sequence[str]) -> Sequence[str]:
+    """Those of `files` that the ledger lacks. It is not broadcast, and only numbers come back."""
+    if not ledger.exists():
+        return files
+    listed = report_frame(ledger.spark, enumerate(files), f"number int, {SOURCE_FILE} string")
+    new = listed.join(ledger.read().hint("merge"), SOURCE_FILE, "left_anti")
+    return [files[number] for (number,) in sorted(new.select("number").collect())]
+
+
+def _claim(
+    ledger: Table, files: Sequence[str], run_no: int, per_commit: int = FILES_PER_LOAD
+) -> int:
     """Enter those of `files` in the ledger that it does not have yet. Returns how many."""
-    new = report_frame(ledger.spark, [(file, run_no) for file in files], _LEDGER_COLUMNS)
-    if ledger.exists():
-        new = new.join(ledger.read(), SOURCE_FILE, "left_anti")
-    claim = ledger.stage(new.hint("rebalance"))
-    if claim.rows or not ledger.exists():
-        ledger.append_segment(claim)
-    return claim.rows
+    new = [(file, run_no) for file in _unclaimed(ledger, files)]
+    if new or not ledger.exists():
+        for start in range(0, max(len(new), 1), per_commit):
+            claim = report_frame(ledger.spark, new[start : start + per_commit], _LEDGER_COLUMNS)
+            ledger.append(claim.hint("rebalance"))
+    return len(new)
 
 
 def _load_claimed(table: Table, ledger: Table, present: set[str]) -> None:
@@ -93,8 +109,7 @@ def copy_new_files(
     """
     ledger = table.companion("ledger")
     listed = listed_urls(read_lines(table.spark, folder, recursiveFileLookup=True))
-    starts = range(0, max(len(listed), 1), files_per_load)
-    claimed = sum(_claim(ledger, listed[at : at + files_per_load], run_no) for at in starts)
+    claimed = _claim(ledger, listed, run_no, files_per_load)
     _load_claimed(table, ledger, set(listed))
     if skipped := skipped_uploads(table.spark, folder):
         _claim(table.companion("skipped"), skipped, run_no)

@@ -12,6 +12,7 @@ from ledgerlake.plans.bank.landing import Landing
 from ledgerlake.plans.bank.silver import build_silver, rebuild_silver
 from ledgerlake.session import settings
 from ledgerlake.sources.datasets import COLUMNS, current_rows, current_stored_rows
+from ledgerlake.sources.upload_loader import copy_new_files
 from ledgerlake.tables import layout
 from ledgerlake.tables.merge import MergeResult
 from ledgerlake.tables.warehouse import BRONZE, SILVER, Warehouse
@@ -126,3 +127,17 @@ def test_a_first_load_shuffles_its_rows_once_and_not_the_copies_of_a_hot_id(spar
     assert shuffled_bytes(stages) < ALL_BYTES * 1.5
     stored = warehouse.read(BRONZE, TRANSACTIONS.name)
     assert_rows(stored.groupBy("record_no").count(), (0, 1999), (1, 1))
+
+
+@pytest.fixture
+def many_uploads(tmp_path) -> str:
+    return upload(tmp_path / "in", **{f"file{each}": f"id\n{each}\n" for each in range(400)})
+
+
+def test_small_uploads_are_copied_by_few_tasks(spark, table, many_uploads):
+    before = spark.conf.getAll
+    with recording_stages(spark) as stages:
+        assert copy_new_files(table, many_uploads, 1) == 400
+    assert max(stage.numCompleteTasks() for stage in stages) <= 10
+    assert spark.conf.getAll == before
+    assert_rows(table.read().select("id"), *zip(map(str, range(400))))
