@@ -21,6 +21,7 @@ from ledgerlake.sources.uploads import (
     as_types,
     infer_types,
     read_upload_lines,
+    read_uploads,
     typed_rows,
     well_formed,
 )
@@ -53,8 +54,8 @@ def read_as_learned(schema_table: Table, folder: str) -> DataFrame:
 def append_uploads(table: Table, files: Sequence[str], properties: Mapping[str, Any]) -> None:
     """Append the well-formed lines of `files`, each with its `SOURCE_FILE`."""
     with temporary_folder(table.spark) as scratch:
-        lines = read_upload_lines(small_files_session(table.spark), files, scratch)
-        fields = Fields("header", field_named, announced_by=lines.where("is_header"))
+        headers, lines = read_uploads(small_files_session(table.spark), files, scratch)
+        fields = Fields("header", field_named, announced_by=headers)
         append_fields(table, well_formed(lines), [SOURCE_FILE], fields, properties)
 
 

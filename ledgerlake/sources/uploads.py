@@ -28,6 +28,13 @@ def read_upload_lines(
     and its unquoted `fields`, which are null unless the line is well-formed. Files of every size
     are split across tasks by line. Their headers are stored first, below `scratch` if it is given.
     """
+    return read_uploads(spark, source, scratch)[1]
+
+
+def read_uploads(
+    spark: SparkSession, source: str | Sequence[str], scratch: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored `header` of each file, and the lines as `read_upload_lines` gives them."""
     lines = read_lines(spark, source, recursiveFileLookup=True)
     firsts = first_lines(lines, F.count(F.lit(1)).alias(KEY_ROWS))
     # Once written, the headers have a known size, and few of them are joined without a shuffle.
@@ -42,7 +49,8 @@ def read_upload_lines(
     # The generator keeps Spark from copying the split into every filter that follows.
     split = marked.withColumn("fields", F.explode(F.array(split_line(F.col("line")))))
     fields = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
-    return split.select(SOURCE_FILE, "header", "line", "is_header", fields.alias("fields"))
+    columns = [SOURCE_FILE, "header", "line", "is_header", fields.alias("fields")]
+    return headers.select("header"), split.select(*columns)
 
 
 def well_formed(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.json_fields import with_object
 from ledgerlake.operators.rules import Rule
-from ledgerlake.sources.files import BATCH_BYTES, stream_file_urls, stream_files, urls_of
+from ledgerlake.sources.files import (
+    BATCH_BYTES,
+    small_files_session,
+    stream_file_urls,
+    stream_files,
+    urls_of,
+)
 from ledgerlake.sources.upload_loader import FILES_PER_LOAD, append_uploads, skipped_uploads
 from ledgerlake.storage import Folder
 from ledgerlake.tables.evolving import Fields, append_fields
@@ -142,14 +148,18 @@ def upsert_flow(
 
 
 def uploads_flow(target: Table, name: str, folder: str) -> Flow:
-    """Append each new CSV upload once, adding columns to the target as headers bring them."""
+    """Append each new CSV upload once, adding columns to the target as headers bring them.
+
+    The stream runs in a `small_files_session`; follow it by the query that `start` returns.
+    """
     skipped_uploads(target.spark, folder)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": FILES_PER_LOAD}
 
     def write(batch: DataFrame, progress: Mapping[str, Any]) -> None:
         append_uploads(target, urls_of(batch), progress)
 
-    return Flow(target, name, stream_file_urls(target.spark, folder, **options), write)
+    files = stream_file_urls(small_files_session(target.spark), folder, **options)
+    return Flow(target, name, files, write)
 
 
 def json_fields_flow(target: Table, name: str, messages: DataFrame, payload: str) -> Flow:

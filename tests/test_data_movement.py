@@ -13,6 +13,7 @@ from ledgerlake.plans.bank.silver import build_silver, rebuild_silver
 from ledgerlake.session import settings
 from ledgerlake.sources.datasets import COLUMNS, current_rows, current_stored_rows
 from ledgerlake.sources.upload_loader import copy_new_files
+from ledgerlake.streaming.flows import uploads_flow
 from ledgerlake.tables import layout
 from ledgerlake.tables.merge import MergeResult
 from ledgerlake.tables.warehouse import BRONZE, SILVER, Warehouse
@@ -141,3 +142,10 @@ def test_small_uploads_are_copied_by_few_tasks(spark, table, many_uploads):
     assert max(stage.numCompleteTasks() for stage in stages) <= 10
     assert spark.conf.getAll == before
     assert_rows(table.read().select("id"), *zip(map(str, range(400))))
+
+
+def test_small_uploads_are_streamed_by_few_tasks(spark, table, many_uploads):
+    with recording_stages(spark) as stages:
+        uploads_flow(table, "teller", many_uploads).run()
+    assert max(stage.numCompleteTasks() for stage in stages) <= 10
+    assert_rows(table.read().select("id"), *zip(map(str, range(400))))
