@@ -18,7 +18,7 @@ from ledgerlake.plans.bank.layers import (
     SECURE_CUSTOMERS,
 )
 from ledgerlake.steps import run_isolated
-from ledgerlake.storage import pin, temporary_folder
+from ledgerlake.storage import COMPACT_PARQUET, pin, temporary_folder
 from ledgerlake.tables.table import ACCESS_POLICY
 from ledgerlake.tables.versions import TableError
 from ledgerlake.tables.warehouse import GOLD, SILVER, Warehouse
@@ -42,9 +42,10 @@ def refresh_star(
     """Replace the fact and the marts in full. One pass counts for the marts and the fact's join."""
     spark = warehouse.spark
     with temporary_folder(spark) as folder:
+        store = partial(pin, folder=folder, **COMPACT_PARQUET)
         shared = {
-            "dimension": lambda: pin(marts.account_dimension(bank), folder),
-            "activity": lambda: pin(marts.account_activity(bank.transactions), folder),
+            "dimension": lambda: store(marts.account_dimension(bank)),
+            "activity": lambda: store(marts.account_activity(bank.transactions)),
         }
         dimension, activity = run_isolated(spark, shared).values()
         contents = {

@@ -29,7 +29,7 @@ from ledgerlake.sources.datasets import (
 )
 from ledgerlake.sources.files import BATCH_BYTES, urls_of
 from ledgerlake.steps import run_isolated
-from ledgerlake.storage import pin, temporary_folder
+from ledgerlake.storage import COMPACT_PARQUET, pin, temporary_folder
 from ledgerlake.streaming.flows import Flow, append_flow, relay_flow, stream_table, upsert_flow
 from ledgerlake.tables.merge import Merge
 from ledgerlake.tables.table import Table
@@ -120,7 +120,7 @@ def _current_silver(warehouse: Warehouse, as_of: date, folder: str, entity: Enti
     if entity is TRANSACTIONS:
         # They are many and seldom corrected. The others are copied, so that joins know their size.
         return current_stored_rows(silver.read(), folder).drop(*unused)
-    rows = pin(current_rows(silver.read()).drop(*unused), folder)
+    rows = pin(current_rows(silver.read()).drop(*unused), folder, **COMPACT_PARQUET)
     # A stored row has the ages of the day it arrived; gold reports those of `as_of`.
     return entity.derive(rows, as_of) if entity.ages else rows
 

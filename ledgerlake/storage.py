@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Version 2 of the format stores rising ids and sorted texts as differences to their neighbours.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class Folder:
     """Listings and small JSON documents below one path. Table rows never pass through here."""

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 from ledgerlake.functions.text import folder_name
 from ledgerlake.operators.joins import union_all
 from ledgerlake.steps import run_isolated
-from ledgerlake.storage import Folder
+from ledgerlake.storage import COMPACT_PARQUET, Folder
 from ledgerlake.tables.versions import (
     APPEND,
     REPLACE,
@@ -159,7 +159,8 @@ class Table:
         placed = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
         if subfolders:
             placed = placed.withColumns(dict(subfolders)).sortWithinPartitions(*subfolders, *order)
-        placed.write.parquet(f"{self.data.path}/{folder}", partitionBy=list(subfolders) or None)
+        writer = placed.write.options(**COMPACT_PARQUET)
+        writer.parquet(f"{self.data.path}/{folder}", partitionBy=list(subfolders) or None)
         segment = Segment(folder, counted.get.get("rows", 0), rows.schema, RANGE in subfolders)
         if not segment.rows:
             self.discard(segment)
@@ -193,7 +194,7 @@ class Table:
 
         def fuse(name: str, numbers: Sequence[int]) -> None:
             file = union_all(self.scan(pieces.schema, [parts[each]]) for each in numbers)
-            file.coalesce(1).write.parquet(f"{self.data.path}/{name}")
+            file.coalesce(1).write.options(**COMPACT_PARQUET).parquet(f"{self.data.path}/{name}")
 
         steps = {}
         for file_no, numbers in groupby(sorted(parts), lambda number: number // per_file):

@@ -149,3 +149,8 @@ def test_small_uploads_are_streamed_by_few_tasks(spark, table, many_uploads):
         uploads_flow(table, "teller", many_uploads).run()
     assert max(stage.numCompleteTasks() for stage in stages) <= 10
     assert_rows(table.read().select("id"), *zip(map(str, range(400))))
+
+
+def test_rising_ids_take_less_than_a_byte_each(spark, table):
+    assert table.append(spark.range(200_000, numPartitions=1)).size_bytes < 200_000
+    assert_rows(table.read().groupBy().sum("id"), (sum(range(200_000)),))
