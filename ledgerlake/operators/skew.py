@@ -33,6 +33,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def sorting_tasks(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks sort that many rows without spilling; None if a usual shuffle has enough."""
+    tasks = ceil(row_count / rows_per_task(spark))
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """True if the rows' size, as Spark knows it before running them, allows a broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -44,6 +50,13 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
 
 
+def _counts_by_hash(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None) -> DataFrame:
+    hashed = key_hash(rows, keys).alias("_hash")
+    if counts is None:
+        return rows.groupBy(hashed).agg(F.count(F.lit(1)).alias(KEY_ROWS))
+    return counts.select(hashed, KEY_ROWS)
+
+
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> dict[int, int]:
@@ -51,12 +64,18 @@ def hot_keys(
 
     `counts`, with the keys and `KEY_ROWS`, spares the pass over `rows`.
     """
-    hashed = key_hash(rows, keys)
-    if counts is None:
-        counts = rows.groupBy(hashed).agg(F.count(F.lit(1)).alias(KEY_ROWS))
-    else:
-        counts = counts.select(hashed, KEY_ROWS)
-    return dict(counts.where(F.col(KEY_ROWS) > rows_per_task(rows.sparkSession)).collect())
+    is_hot = F.col(KEY_ROWS) > rows_per_task(rows.sparkSession)
+    return dict(_counts_by_hash(rows, keys, counts).where(is_hot).collect())
+
+
+def hot_keys_and_total(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> tuple[dict[int, int], int]:
+    """The `hot_keys` and the number of all rows, from the same pass."""
+    hot_key = F.when(F.col(KEY_ROWS) > rows_per_task(rows.sparkSession), F.col("_hash"))
+    found = dict(_counts_by_hash(rows, keys, counts).groupBy(hot_key).sum(KEY_ROWS).collect())
+    others = found.pop(None, 0)
+    return found, others + sum(found.values())
 
 
 def sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

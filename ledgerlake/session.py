@@ -90,6 +90,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str | int]) -> SparkSession:
+    """A session with the settings of `spark` and these, which other threads' jobs do not see."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith(("spark.ledgerlake.", "fs.")):
+            session.conf.set(name, value)
+    for name, value in values.items():
+        session.conf.set(name, value)
+    return session
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A job's few report rows as a local relation, which needs no task to be read."""
     struct = StructType.fromDDL(schema)

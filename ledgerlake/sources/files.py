@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake.session import session_with
 from ledgerlake.storage import Folder
 
 # The URL of the file that a row or line was read from.
@@ -65,14 +66,12 @@ def small_files_session(spark: SparkSession) -> SparkSession:
 
     By default Spark starts a task to look up each file that is named, and one to read every 32.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name) or name.startswith(("spark.ledgerlake.", "fs.")):
-            session.conf.set(name, value)
     cores = spark.sparkContext.defaultParallelism
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-    session.conf.set("spark.sql.files.openCostInBytes", _SMALL_FILE_BYTES)
-    return session
+    values = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": _SMALL_FILE_BYTES,
+    }
+    return session_with(spark, values)
 
 
 def _options(file_format: str, line_breaks: bool = False, **others: Any) -> dict[str, Any]:

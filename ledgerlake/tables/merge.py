@@ -18,7 +18,13 @@ from ledgerlake.functions.text import holds, quoted
 from ledgerlake.functions.times import PROCESSED_AT
 from ledgerlake.operators.joins import all_of
 from ledgerlake.operators.sieve import sift
-from ledgerlake.operators.skew import fits_broadcast, hot_keys, key_hash, sampled_counts
+from ledgerlake.operators.skew import (
+    fits_broadcast,
+    hot_keys_and_total,
+    key_hash,
+    sampled_counts,
+    sorting_tasks,
+)
 from ledgerlake.tables.table import FOLDER_OF_ROW, MIXED_COLUMNS, Segment, Table, widened
 from ledgerlake.tables.versions import MERGE, TableError, Version
 
@@ -130,12 +136,18 @@ def _newest(batch: DataFrame, merge: Merge) -> DataFrame:
     return per_key.select(*merge.keys, "_newest.*", "_copies").select(*batch.columns)
 
 
-def _newest_in_ranges(batch: DataFrame, merge: Merge) -> DataFrame:
-    """`_newest`, grouped by the shuffle that forms the ranges. Hot keys are reduced before it."""
-    if hot := hot_keys(batch, merge.keys, sampled_counts(batch, merge.keys)):
+def _newest_in_ranges(batch: DataFrame, merge: Merge) -> tuple[DataFrame, int | None]:
+    """`_newest`, grouped by the shuffle that forms the ranges, and that shuffle's `sorting_tasks`.
+
+    Hot keys are reduced before it. A larger batch gets more ranges, not larger ones.
+    """
+    hot, total = hot_keys_and_total(batch, merge.keys, sampled_counts(batch, merge.keys))
+    if hot:
         is_hot = looked_up(key_hash(batch, merge.keys), hot).isNotNull()
         batch = batch.where(~is_hot).unionByName(_newest(batch.where(is_hot), merge))
-    return _newest(batch.repartitionByRange(*merge.keys), merge)
+    if tasks := sorting_tasks(batch.sparkSession, total - sum(hot.values())):
+        return _newest(batch.repartitionByRange(tasks, *merge.keys), merge), tasks
+    return _newest(batch.repartitionByRange(*merge.keys), merge), None
 
 
 def _stage_batch(
@@ -146,9 +158,10 @@ def _stage_batch(
     Counts are taken in the writing stage, where no retry repeats them.
     """
     batch = rows.withColumn("_copies", F.lit(1))
-    is_ranged = merge.ranged and not merge.sequence
+    is_ranged, tasks = merge.ranged and not merge.sequence, None
     if merge.sequence and merge.stable and only is None:
-        batch, is_ranged = _newest_in_ranges(batch, merge), True
+        batch, tasks = _newest_in_ranges(batch, merge)
+        is_ranged = True
     elif merge.sequence:
         batch = _newest(batch, merge)
     if only is not None:
@@ -166,7 +179,8 @@ def _stage_batch(
         F.min(merge.keys[0]).alias("least_key"),
         F.max(merge.keys[0]).alias("greatest_key"),
     )
-    segment = table.stage_ranges(batch.where(has_key).drop("_copies", *merge.omit), merge.keys)
+    accepted = batch.where(has_key).drop("_copies", *merge.omit)
+    segment = table.stage_ranges(accepted, merge.keys, tasks)
     counts = {name: value or 0 for name, value in seen.get.items()}
     return segment, {**counts, "batch_keys": segment.rows}
 
@@ -183,9 +197,9 @@ def _stage_reload(
     """Count all rows, but stage only the keys that are new or have a greater sequence."""
     sequence, seen = F.struct(*merge.sequence), Observation()
     incoming = _read_in_full(rows).select(*merge.keys, sequence.alias("_incoming"))
-    stored = table.scan(base.schema, base.folders).select(*merge.keys, sequence.alias("_stored"))
+    stored = table.scan_for_sorting(base).select(*merge.keys, sequence.alias("_stored"))
     compared = (
-        incoming.unionByName(stored, allowMissingColumns=True)
+        stored.unionByName(incoming, allowMissingColumns=True)
         .groupBy(*merge.keys)
         .agg(
             F.count("_incoming").alias("_copies"),

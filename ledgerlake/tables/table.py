@@ -22,6 +22,8 @@ from pyspark.sql.types import StructField, StructType
 
 from ledgerlake.functions.text import folder_name
 from ledgerlake.operators.joins import union_all
+from ledgerlake.operators.skew import rows_per_task
+from ledgerlake.session import session_with
 from ledgerlake.steps import run_isolated
 from ledgerlake.storage import COMPACT_PARQUET, Folder
 from ledgerlake.tables.versions import (
@@ -150,6 +152,22 @@ class Table:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*[f"{self.data.path}/{folder}" for folder in folders])
 
+    def scan_for_sorting(self, state: Version) -> DataFrame:
+        """A version's rows, read and shuffled by so many tasks that each can sort its share.
+
+        Spark would size the tasks by bytes, which say little about well compressed rows. The choice
+        holds for any job that starts from this frame.
+        """
+        tasks = ceil(state.rows / rows_per_task(self.spark))
+        if tasks <= self.spark.sparkContext.defaultParallelism:
+            return self.scan(state.schema, state.folders)
+        values = {
+            "spark.sql.files.minPartitionNum": tasks,
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        return Table(session_with(self.spark, values), self.path).scan(state.schema, state.folders)
+
     # Writing in two steps
 
     def _write(
@@ -174,12 +192,16 @@ class Table:
             raise TableError(f"{self.path} is clustered and cannot be partitioned into folders")
         return self._write(rows, {VALUE: folder_name(folder_by)})
 
-    def stage_ranges(self, rows: DataFrame, keys: Sequence[str]) -> Segment:
+    def stage_ranges(
+        self, rows: DataFrame, keys: Sequence[str], partitions: int | None = None
+    ) -> Segment:
         """Write rows whose partitions are ranges of `keys`, sorted, and neighbours to one folder.
 
-        Each of those folders can later be replaced by itself.
+        Each of those folders can later be replaced by itself. `partitions` says how many the rows
+        have, if that is not the session's number for shuffles.
         """
-        tasks = ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / _MOST_RANGES)
+        partitions = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = ceil(partitions / _MOST_RANGES)
         return self._write(rows, {RANGE: F.floor(F.spark_partition_id() / tasks)}, keys)
 
     def stage_fused(self, rows: DataFrame, keys: Sequence[str], per_file: int) -> Segment:

@@ -45,6 +45,10 @@ def shuffled_bytes(stages: list) -> int:
     return sum(stage.shuffleWriteBytes() for stage in stages)
 
 
+def rows_per_file(table) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in files_of(table)]
+
+
 def test_compaction_shuffles_nothing(spark, table):
     before = table.append(spark.range(400, numPartitions=8))
     with recording_stages(spark) as stages:
@@ -130,6 +134,35 @@ def test_a_first_load_shuffles_its_rows_once_and_not_the_copies_of_a_hot_id(spar
     assert_rows(stored.groupBy("record_no").count(), (0, 1999), (1, 1))
 
 
+@pytest.mark.parametrize("count", [1000, 3000])
+def test_a_larger_load_is_sorted_in_more_ranges_and_not_in_larger_ones(spark, count):
+    warehouse = Warehouse.scratch(spark)
+    rows = bookings(spark, count).union(bookings(spark, 20, record_no=1))
+    assert upsert_bronze(warehouse, TRANSACTIONS, rows) == MergeResult(count + 20, 0, count, count)
+    bronze = warehouse.table(BRONZE, TRANSACTIONS.name)
+    assert max(rows_per_file(bronze)) <= 150
+    assert_rows(bronze.read().groupBy("record_no").count(), (0, count - 20), (1, 20))
+
+
+def test_the_ranges_of_a_large_load_share_a_bounded_number_of_folders(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlake.tables.table._MOST_RANGES", 5)
+    warehouse = Warehouse.scratch(spark)
+    upsert_bronze(warehouse, TRANSACTIONS, bookings(spark, 1000))
+    state = warehouse.table(BRONZE, TRANSACTIONS.name).version()
+    assert (state.rows, state.file_count, len(state.folders)) == (1000, 10, 5)
+
+
+def test_a_reload_compares_a_bounded_number_of_keys_in_each_task(spark):
+    warehouse, rows = Warehouse.scratch(spark), bookings(spark, 2000)
+    upsert_bronze(warehouse, TRANSACTIONS, rows)
+    before = spark.conf.getAll
+    with recording_stages(spark) as stages:
+        result = upsert_bronze(warehouse, TRANSACTIONS, rows, reload=True)
+    assert result == MergeResult(2000, 0, 2000)
+    assert max(stage.shuffleReadRecords() / stage.numCompleteTasks() for stage in stages) == 200
+    assert spark.conf.getAll == before
+
+
 @pytest.fixture
 def many_uploads(tmp_path) -> str:
     return upload(tmp_path / "in", **{f"file{each}": f"id\n{each}\n" for each in range(400)})
