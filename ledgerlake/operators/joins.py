@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from ledgerlake.operators.skew import SALT, fits_broadcast, salt_count, with_salt
+from ledgerlake.operators.skew import (
+    SALT,
+    fits_broadcast,
+    hot_keys_and_total,
+    salt_count,
+    salts_for,
+    sorting_tasks,
+    with_salt,
+)
 
 # Spark reduces a longer list to its bounds before it hands it to Parquet.
 _MOST_LISTED_KEYS = 10
@@ -35,6 +43,7 @@ def lookup(
     how: str = "left",
     row_id: str | None = None,
     counts: DataFrame | None = None,
+    sized: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of facts with a dimension that has one row per key.
 
@@ -42,13 +51,24 @@ def lookup(
     adaptive execution splits oversized partitions. Given a `row_id` column that tells facts apart,
     hot keys (null included) are also salted by it, and only their dimension rows are repeated.
     Finding them takes a pass over the facts' keys, unless `counts` has each key's `KEY_ROWS`.
+    With `sized`, that pass also decides how many tasks sort the facts, which suits short rows.
     """
     is_shuffled = row_id is not None and not fits_broadcast(dimension)
-    salts = salt_count(facts, keys, counts) if is_shuffled else None
+    salts = tasks = None
+    # Keys of different types are cast for the join, which would then shuffle the facts again.
+    if is_shuffled and sized and facts.select(*keys).dtypes == dimension.select(*keys).dtypes:
+        hot, total = hot_keys_and_total(facts, keys, counts)
+        salts, tasks = salts_for(facts, keys, hot), sorting_tasks(facts.sparkSession, total)
+    elif is_shuffled:
+        salts = salt_count(facts, keys, counts)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return (left.repartition(tasks, *on) if tasks else left).join(right, on, how)
+
     if salts is None:
-        return facts.join(splittable(dimension, keys), list(keys), how)
+        return join(facts, splittable(dimension, keys), list(keys))
     repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return with_salt(facts, row_id, salts).join(repeated, [*keys, SALT], how).drop(SALT)
+    return join(with_salt(facts, row_id, salts), repeated, [*keys, SALT]).drop(SALT)
 
 
 def attach_dimension(
@@ -60,7 +80,7 @@ def attach_dimension(
 ) -> DataFrame:
     """One step of a star join: keep every fact, with a null `key` where no dimension row has it."""
     marked = dimension.withColumn("_found", F.lit(True))
-    joined = lookup(facts, marked, [key], row_id=row_id, counts=counts)
+    joined = lookup(facts, marked, [key], row_id=row_id, counts=counts, sized=True)
     return joined.withColumn(key, F.when(F.col("_found"), F.col(key))).drop("_found")
 
 

@@ -5,7 +5,7 @@ are combined in each task and then per key, so no reducer's input grows with the
 Only the hot keys come back, at most one for each task's worth of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,13 +92,18 @@ def sorted_sample(rows: DataFrame, row_count: int, size: int) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in columns]))
 
 
+def salts_for(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> Column | None:
+    """`salt_count` for `hot_keys` that are known already."""
+    limit = rows_per_task(rows.sparkSession)
+    salts = {key: ceil(count / limit) for key, count in hot.items()}
+    return F.coalesce(looked_up(key_hash(rows, keys), salts), F.lit(1)) if salts else None
+
+
 def salt_count(
     rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> Column | None:
     """The number of salts that a key needs, 1 unless it is hot in `rows`; None if no key is."""
-    limit = rows_per_task(rows.sparkSession)
-    salts = {key: ceil(count / limit) for key, count in hot_keys(rows, keys, counts).items()}
-    return F.coalesce(looked_up(key_hash(rows, keys), salts), F.lit(1)) if salts else None
+    return salts_for(rows, keys, hot_keys(rows, keys, counts))
 
 
 def with_salt(rows: DataFrame, row_id: str, salts: Column | None) -> DataFrame:

@@ -55,7 +55,7 @@ def _refine(warehouse: Warehouse, as_of: date, entity: Entity) -> MergeResult:
     mark, news = _cleaned_mark(entity, source, as_of), None
     if silver.property(_CLEANED_AS_OF) == mark[_CLEANED_AS_OF]:
         news = written_between(bronze, silver.property(_CLEANED_VERSION), source.number)
-    raw = bronze.read(source.number) if news is None else news
+    raw = bronze.scan_for_sorting(source) if news is None else news
     sequence = () if news is None else arrival_order(news)
     result = upsert_silver(warehouse, entity, raw, as_of, sequence, mark, ranged=True)
     if silver.version().rows < source.rows:
@@ -81,7 +81,7 @@ def rebuild_silver(warehouse: Warehouse, as_of: date) -> None:
     def rebuild(entity: Entity) -> None:
         bronze, silver = (warehouse.table(layer, entity.name) for layer in (BRONZE, SILVER))
         source = bronze.version()
-        cleaned = entity.clean(bronze.read(source.number), as_of)
+        cleaned = entity.clean(bronze.scan_for_sorting(source), as_of)
         marks = {**initial_layout(silver, entity), **_cleaned_mark(entity, source, as_of)}
         silver.replace_segment(silver.stage_ranges(stamped(cleaned), [entity.key]), marks)
         warehouse.publish(SILVER, entity.name)

@@ -198,9 +198,9 @@ class Table:
         """Write rows whose partitions are ranges of `keys`, sorted, and neighbours to one folder.
 
         Each of those folders can later be replaced by itself. `partitions` says how many the rows
-        have, if that is not the session's number for shuffles.
+        have, if that is not their session's number for shuffles.
         """
-        partitions = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tasks = ceil(partitions / _MOST_RANGES)
         return self._write(rows, {RANGE: F.floor(F.spark_partition_id() / tasks)}, keys)
 

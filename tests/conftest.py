@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[4, 2]",
         # So few that the small test tables have hot keys.
         ROWS_PER_TASK: "100",
+        # Beyond this number Spark forgets stages, recent ones too, whose figures tests look up.
+        "spark.ui.retainedStages": "100000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

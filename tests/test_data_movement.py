@@ -163,6 +163,17 @@ def test_a_reload_compares_a_bounded_number_of_keys_in_each_task(spark):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("build", [build_silver, rebuild_silver])
+def test_silver_sorts_the_ranges_of_a_large_bronze_table_one_by_one(spark, frame, build):
+    warehouse, rows = Warehouse.scratch(spark), bookings(spark, 1000)
+    build_bronze(warehouse, lambda of: rows if of is TRANSACTIONS else frame(COLUMNS[of.dataset]))
+    build(warehouse, date(2026, 5, 1))
+    silver = warehouse.table(SILVER, TRANSACTIONS.name)
+    assert max(rows_per_file(silver)) <= 150
+    cleaned = silver.read().select("transaction_id", "merchant")
+    assert_rows(cleaned, *[(number, "KIOSK") for number in range(1000)])
+
+
 @pytest.fixture
 def many_uploads(tmp_path) -> str:
     return upload(tmp_path / "in", **{f"file{each}": f"id\n{each}\n" for each in range(400)})

@@ -51,6 +51,18 @@ def test_salting_balances_tasks_without_adaptive_execution(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 2 * 90_000 / 32
 
 
+@pytest.mark.parametrize("key", ["id % 2000", "if(id % 3 = 0, NULL, id % 2000)"])
+def test_a_star_join_shuffles_once_into_as_many_tasks_as_its_facts_need(spark, key):
+    facts = spark.range(6000).selectExpr("id", f"{key} AS key")
+    dimension = spark.range(1500).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = attach_dimension(facts, dimension, "key", row_id="id")
+        assert final_plan(joined).count("Exchange hashpartitioning") == 2
+        assert joined.rdd.getNumPartitions() == 60
+        plain = facts.join(dimension, facts.key == dimension.key, "left")
+        assert_rows(joined, *rows_of(plain.select(dimension.key, "id", "value")))
+
+
 def test_gathering_keeps_cold_keys_together_and_splits_a_hot_one(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
